@@ -1,0 +1,99 @@
+"""Elastic-net multinomial logistic regression on weighted rows, for fits that run inside one task.
+
+The method is proximal Newton (Lee, Sun and Saunders, 2014), with each step found by feature-sign search
+(Lee, Battle, Raina and Ng, 2007). With a few dozen coefficients it converges in about ten steps.
+"""
+
+import numpy as np
+
+MAX_ITERATIONS = 100
+_TOLERANCE = 1e-11
+
+# The loss ignores a shift common to all classes, which makes its Hessian singular without this ridge.
+_RIDGE = 1e-9
+
+
+def log_softmax(scores: np.ndarray) -> np.ndarray:
+    """Log probabilities from scores, with one class per row and one observation per column."""
+    shifted = scores - scores.max(axis=0)
+    return shifted - np.log(np.exp(shifted).sum(axis=0))
+
+
+def fit_softmax(
+    x: np.ndarray, y: np.ndarray, counts: np.ndarray, elastic_net: float, reg: float
+) -> tuple[np.ndarray, np.ndarray, list[float]]:
+    """Return the intercepts, the weights (class by feature) and the objective after each step.
+
+    `x` has one feature per row and one observation per column. `y` holds classes from 0, each of which
+    must occur, and `counts` how often each observation does.
+    """
+    share = counts / counts.sum()
+    centre = x @ share
+    design = np.vstack([np.ones(len(y)), x - centre[:, None]])
+    n_classes, width = y.max() + 1, len(design)
+    observed = (y == np.arange(n_classes)[:, None]) * share
+    is_weight = np.tile(np.arange(width) > 0, n_classes)
+    l1, l2 = reg * elastic_net * is_weight, reg * (1 - elastic_net) * is_weight
+
+    def evaluate(theta: np.ndarray) -> tuple[float, np.ndarray]:
+        log_p = log_softmax(theta.reshape(n_classes, width) @ design)
+        return float(l1 @ np.abs(theta) + l2 @ theta**2 / 2 - (observed * log_p).sum()), np.exp(log_p)
+
+    theta = np.zeros(n_classes * width)
+    theta[::width] = np.log(observed.sum(axis=1))
+    objective, p = evaluate(theta)
+    history = [objective]
+    while len(history) <= MAX_ITERATIONS:
+        gradient = ((p * share - observed) @ design.T).ravel() + l2 * theta
+        hessian = _loss_hessian(design, p, share) + np.diag(l2 + _RIDGE)
+        step = _minimise_quadratic(hessian, gradient, l1, theta) - theta
+        promised = gradient @ step + l1 @ (np.abs(theta + step) - np.abs(theta))
+        while promised < -_TOLERANCE:
+            objective, p = evaluate(theta + step)
+            if objective <= history[-1] + 0.1 * promised:
+                break
+            step, promised = step / 2, promised / 2
+        else:
+            break
+        theta = theta + step
+        history.append(objective)
+
+    coefficients = theta.reshape(n_classes, width)
+    intercepts = coefficients[:, 0] - coefficients[:, 1:] @ centre
+    return intercepts - intercepts.mean(), coefficients[:, 1:], history
+
+
+def _loss_hessian(design: np.ndarray, p: np.ndarray, share: np.ndarray) -> np.ndarray:
+    n_classes, width = len(p), len(design)
+    hessian = np.empty((n_classes, width, n_classes, width))
+    for a in range(n_classes):
+        for b in range(a + 1):
+            hessian[a, :, b] = hessian[b, :, a] = (design * (share * p[a] * ((a == b) - p[b]))) @ design.T
+    return hessian.reshape(n_classes * width, -1)
+
+
+def _minimise_quadratic(hessian: np.ndarray, gradient: np.ndarray, l1: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Minimise the quadratic model around `start` plus ``l1 @ |z|``.
+
+    With the signs of z fixed this is a linear system. A coefficient leaves the system when it reaches
+    zero, and enters it when its slope exceeds its penalty.
+    """
+    z, sign = start.copy(), np.sign(start)
+    for _ in range(20 * len(z)):
+        free = (sign != 0) | (l1 == 0)
+        slope = gradient + hessian @ (z - start)
+        move = np.zeros_like(z)
+        move[free] = np.linalg.solve(hessian[free][:, free], -(slope + l1 * sign)[free])
+        crossing = np.flatnonzero((l1 > 0) & ((z + move) * sign < 0))
+        if crossing.size:
+            reach = -z[crossing] / move[crossing]
+            z += reach.min() * move
+            z[crossing[reach.argmin()]] = sign[crossing[reach.argmin()]] = 0
+            continue
+        z += move
+        slope += hessian @ move
+        excess = np.where(free, 0, np.abs(slope) - l1)
+        if excess.max() <= _TOLERANCE:
+            break
+        sign[excess.argmax()] = -np.sign(slope[excess.argmax()])
+    return z

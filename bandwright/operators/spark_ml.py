@@ -1,0 +1,90 @@
+"""Fitting with Spark ML's own stages, which spreads every step of the optimiser over the cluster."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import ElementwiseProduct, IndexToString, StringIndexerModel, VectorAssembler
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import DataFrame
+
+from bandwright.model import Feature, Model, NoTrainingRowsError, Penalty, Task
+from bandwright.operators.counting import WEIGHT, count_profiles
+from bandwright.operators.newton import MAX_ITERATIONS
+from bandwright.operators.vocabulary import Vocabulary, code_column
+from bandwright.sources.folders import materialize
+
+
+class SparkMlTrainer:
+    """Learns the encoding once from counted profiles, then fits any number of candidates with it."""
+
+    def __init__(self, task: Task, encode_on: DataFrame, train_on: DataFrame) -> None:
+        vocabulary = Vocabulary(encode_on, task.columns)
+        self._label = task.label
+        self._profiles = train_on
+        self._levels = vocabulary.levels(task.columns)
+        self._deviations = {row.column_name: row.deviation for row in vocabulary.moments().collect()}
+        learned = {row[0] for row in train_on.select(task.label).distinct().collect()}
+        self.labels = [label for label in self._levels[task.label] if label in learned]
+
+    def fit(self, features: Sequence[str], penalty: Penalty) -> PipelineModel:
+        """Fit all stages from text to `predicted_label`. Scoring needs no label and drops unseen values."""
+        if not self.labels:
+            raise NoTrainingRowsError
+        codes = [code_column(name) for name in features]
+        levels = [self._levels[name] for name in features]
+        factors = Vectors.dense([_reciprocal(self._deviations[name]) for name in features])
+        stages = [
+            StringIndexerModel.from_labels(self.labels, self._label, "label_code"),
+            StringIndexerModel.from_arrays_of_labels(levels, list(features), codes, handleInvalid="skip"),
+            VectorAssembler(inputCols=codes, outputCol="vec_features"),
+            # StandardScaler cannot weight rows, so the deviations come from the vocabulary's counts.
+            ElementwiseProduct(scalingVec=factors, inputCol="vec_features", outputCol="features"),
+            LogisticRegression(
+                labelCol="label_code",
+                weightCol=WEIGHT,
+                family="multinomial",
+                elasticNetParam=penalty.elastic_net,
+                regParam=penalty.reg,
+                standardization=False,
+                maxIter=MAX_ITERATIONS,
+            ),
+            IndexToString(inputCol="prediction", outputCol="predicted_label", labels=self.labels),
+        ]
+        return Pipeline(stages=stages).fit(self._profiles)
+
+
+def fit_spark_ml(rows: DataFrame, task: Task, penalty: Penalty) -> PipelineModel:
+    """Fit a stock Spark ML model on the usable rows, for systems that load and serve that format."""
+    profiles = materialize(count_profiles(task.usable_rows(rows), *task.columns))
+    return SparkMlTrainer(task, profiles, profiles).fit(task.features, penalty)
+
+
+def from_spark_ml(fitted: PipelineModel) -> Model:
+    """The numbers of a fitted or reloaded result of `SparkMlTrainer.fit`."""
+    stages = _last_stage_of_each_type(fitted)
+    indexer, regression = stages[StringIndexerModel], stages[LogisticRegressionModel]
+    per_feature = zip(
+        indexer.getInputCols(),
+        indexer.labelsArray,
+        stages[ElementwiseProduct].getScalingVec().toArray().tolist(),
+        regression.coefficientMatrix.toArray().T.tolist(),
+    )
+    labels = tuple(stages[IndexToString].getLabels())
+    # Spark ML gives a lone class an infinite intercept.
+    intercepts = tuple(regression.interceptVector.toArray().tolist()) if len(labels) > 1 else (0.0,)
+    features = (Feature(name, tuple(levels), _reciprocal(k), tuple(w)) for name, levels, k, w in per_feature)
+    return Model(regression.getElasticNetParam(), regression.getRegParam(), labels, intercepts, tuple(features))
+
+
+def objective_history(fitted: PipelineModel) -> list[float]:
+    """The objective at the start and after each step. Spark ML does not keep it in a saved model."""
+    return _last_stage_of_each_type(fitted)[LogisticRegressionModel].summary.objectiveHistory
+
+
+def _last_stage_of_each_type(fitted: PipelineModel) -> Mapping:
+    return {type(stage): stage for stage in fitted.stages}
+
+
+def _reciprocal(number: float) -> float:
+    return 1 / number if number else 0.0

@@ -1,0 +1,85 @@
+"""Encoding, fitting and measuring one counted training set inside a task."""
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+
+from bandwright.functions.metrics import MIN_PROBABILITY
+from bandwright.operators.newton import fit_softmax, log_softmax
+
+# A candidate is a list of features, an elastic-net share and a penalty strength.
+Candidate = tuple[tuple[str, ...], float, float]
+
+
+def fit_in_task(cells: pa.Table, label: str, candidates: Sequence[Candidate]) -> Iterator[dict]:
+    """One record per candidate, as `TrainingSets.fit` describes it."""
+    n_encode, n_train, n_test = (cells[name].to_numpy() for name in ("n_encode", "n_train", "n_test"))
+    trained = n_train > 0
+    classes, actual = _frequency_codes(cells[label], n_encode)
+    learned = np.unique(actual[trained])
+
+    levels, deviation, scaled, known = {}, {}, {}, {}
+    for name in {name for features, _, _ in candidates for name in features}:
+        values, codes = _frequency_codes(cells[name], n_encode)
+        levels[name] = values[: codes[n_encode > 0].max(initial=-1) + 1]
+        deviation[name] = _sample_deviation(codes, n_encode)
+        scaled[name] = codes / (deviation[name] or np.inf)
+        known[name] = codes < len(levels[name])
+
+    for position, (features, elastic_net, reg) in enumerate(candidates):
+        intercepts, weights, objectives = np.zeros(0), np.zeros((0, len(features))), []
+        predicted, loss = np.full(len(actual), -1), np.zeros(len(actual))
+        if learned.size:
+            x = np.array([scaled[name] for name in features])
+            y = np.searchsorted(learned, actual[trained])
+            intercepts, weights, objectives = fit_softmax(x[:, trained], y, n_train[trained], elastic_net, reg)
+            scores = np.full((len(classes), len(actual)), -np.inf)
+            scores[learned] = intercepts[:, None] + weights @ x
+            predicted = np.where(np.all([known[name] for name in features], axis=0), scores.argmax(axis=0), -1)
+            loss = -np.maximum(log_softmax(scores)[actual, np.arange(len(actual))], np.log(MIN_PROBABILITY))
+        yield {
+            "n_encode": n_encode.sum(),
+            "n_train": n_train.sum(),
+            "n_test": n_test.sum(),
+            "candidate": position,
+            "elastic_net": elastic_net,
+            "reg": reg,
+            "labels": [classes[code] for code in learned],
+            "intercepts": intercepts.tolist(),
+            "features": [
+                {"name": name, "levels": levels[name], "deviation": deviation[name], "weights": column.tolist()}
+                for name, column in zip(features, weights.T)
+            ],
+            "objectives": objectives,
+            "train": _confusion(classes, actual, predicted, loss, n_train),
+            "test": _confusion(classes, actual, predicted, loss, n_test),
+        }
+
+
+def _frequency_codes(column: pa.ChunkedArray, counts: np.ndarray) -> tuple[list[str], np.ndarray]:
+    """The distinct values by descending count, ties by code point, and each cell's position among them."""
+    encoded = column.combine_chunks().dictionary_encode()
+    values, indices = encoded.dictionary.to_pylist(), encoded.indices.to_numpy()
+    totals = np.bincount(indices, counts).tolist()
+    order = sorted(range(len(values)), key=lambda i: (-totals[i], values[i]))
+    return [values[i] for i in order], np.argsort(order)[indices]
+
+
+def _sample_deviation(codes: np.ndarray, counts: np.ndarray) -> float:
+    if counts.sum() < 2:
+        return 0.0
+    return float(np.sqrt(counts @ (codes - np.average(codes, weights=counts)) ** 2 / (counts.sum() - 1)))
+
+
+def _confusion(
+    classes: list[str], actual: np.ndarray, predicted: np.ndarray, loss: np.ndarray, counts: np.ndarray
+) -> list[dict]:
+    """A confusion list; a prediction of -1 stands for none."""
+    names = [None, *classes]
+    pair = actual * len(names) + predicted + 1
+    n, total_loss = np.bincount(pair, counts), np.bincount(pair, counts * loss)
+    return [
+        {"actual": classes[i // len(names)], "predicted": names[i % len(names)], "n": int(n[i]), "loss": total_loss[i]}
+        for i in np.flatnonzero(n)
+    ]

@@ -1,0 +1,155 @@
+"""Choosing penalties and features. Only each fit's score is collected, so the settings bound what is."""
+
+from collections.abc import Sequence
+from itertools import groupby
+from math import ceil, inf
+from statistics import fmean
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from bandwright.functions.metrics import is_larger_better, metric
+from bandwright.functions.sampling import first_sample, is_training_side
+from bandwright.model import NoTrainingRowsError, Penalty, Task
+from bandwright.operators.counting import count_profiles
+from bandwright.operators.fitting import TrainingResult, TrainingSets
+
+# The key of the training set that holds out no fold.
+_REFIT = -1
+
+
+def best_first(values: Sequence[float | None], metric_name: str) -> list[int]:
+    """Positions from the best value to the worst. Ties keep their order and missing values come last."""
+    sign = -1 if is_larger_better(metric_name) else 1
+    return sorted(range(len(values)), key=lambda i: inf if values[i] is None else sign * values[i])
+
+
+class GridScores:
+    """The outcome of a grid search: each candidate's metric per fold, their means and the winner."""
+
+    def __init__(self, fold_scores: DataFrame, metric_name: str) -> None:
+        fits = sorted(fold_scores.select("grid_pos", "fold", "n_validation", "value").collect())
+        if not fits:
+            raise NoTrainingRowsError
+        self.n_rows = sum(fit.n_validation for fit in fits if fit.grid_pos == 0)
+        self.per_fold = [[fit.value for fit in folds] for _, folds in groupby(fits, lambda fit: fit.grid_pos)]
+        # A fold of a tiny table may be empty, and is then left out of the mean.
+        measured = ([value for value in values if value is not None] for values in self.per_fold)
+        self.means = [fmean(values) if values else None for values in measured]
+        self.best = best_first(self.means, metric_name)[0]
+
+
+class CrossValidation:
+    """K-fold cross-validation and the final refit, all from one count of the rows.
+
+    `profiles` has a column `fold`, which is null on the hold-out side. By default every row takes part in
+    the vocabularies and deviations, so that all held-out rows can be scored and candidates share their
+    codes. With `encode_on_all` off, each fit learns its encoding from its own training rows alone.
+    """
+
+    def __init__(self, profiles: DataFrame, task: Task, folds: int, *, encode_on_all: bool = True) -> None:
+        self._folds = folds
+        self._sets = TrainingSets(
+            profiles.withColumn("held_out", F.expr(f"explode(sequence({_REFIT}, {folds - 1}))")),
+            task,
+            "held_out",
+            train="fold <> held_out",
+            test=f"coalesce(fold, {_REFIT}) = held_out",
+            encode=str(encode_on_all),
+        )
+
+    def fold_scores(self, grid: Sequence[Penalty], metric_name: str) -> DataFrame:
+        """One row per `grid_pos` and `fold`: the fold's size `n_validation` and the metric's `value`."""
+        return self._sets.fit(grid, only=range(self._folds)).select(
+            F.col("candidate").alias("grid_pos"),
+            F.col("held_out").alias("fold"),
+            "elastic_net",
+            "reg",
+            F.col("n_test").alias("n_validation"),
+            metric(metric_name, "test").alias("value"),
+        )
+
+    def search(self, grid: Sequence[Penalty], metric_name: str) -> GridScores:
+        return GridScores(self.fold_scores(grid, metric_name), metric_name)
+
+    def refit(self, penalty: Penalty) -> TrainingResult:
+        """Fit on all folds together and measure on both sides."""
+        return self._sets.fit_and_measure(penalty, _REFIT)
+
+
+def nested_samples(rows: DataFrame, task: Task, key: str, shares: Sequence[float]) -> TrainingSets:
+    """One training set per share of the training side, keyed by the share's position as `sample`.
+
+    Larger samples contain the smaller ones, and all are measured on the same held-out rows.
+    """
+    is_training = is_training_side(key)
+    profiles = count_profiles(
+        task.usable_rows(rows),
+        *task.columns,
+        is_training.alias("is_training"),
+        F.when(is_training, first_sample(key, shares)).alias("first_sample"),
+    )
+    return TrainingSets(
+        profiles.withColumn("sample", F.expr(f"explode(sequence(0, {len(shares) - 1}))")),
+        task,
+        "sample",
+        train="first_sample <= sample",
+        test="NOT is_training",
+        encode="true",
+    )
+
+
+def successive_halving(
+    rows: DataFrame,
+    task: Task,
+    key: str,
+    grid: Sequence[Penalty],
+    metric_name: str,
+    *,
+    stages: int = 3,
+    factor: int = 3,
+) -> list[dict]:
+    """Try the whole grid on a small sample, then the best 1/`factor` of it on `factor` times the rows.
+
+    The last stage uses the whole training side and keeps one candidate. Returns one record per fit.
+    """
+    shares = [factor ** (stage + 1 - stages) for stage in range(stages)]
+    samples = nested_samples(rows, task, key, shares)
+    alive, trials = list(range(len(grid))), []
+    for stage, share in enumerate(shares):
+        fits = samples.fit([grid[position] for position in alive], only=[stage]).select(
+            "candidate",
+            "elastic_net",
+            "reg",
+            "n_train",
+            F.col("n_test").alias("n_validation"),
+            metric(metric_name, "test").alias("metric_value"),
+        )
+        scores = sorted(fits.collect())
+        if not scores:
+            raise NoTrainingRowsError
+        n_kept = 1 if share == 1 else ceil(len(alive) / factor)
+        kept = sorted(alive[i] for i in best_first([s.metric_value for s in scores], metric_name)[:n_kept])
+        for position, fit in zip(alive, scores):
+            trial = {"stage": stage + 1, "share": float(share), "grid_pos": position, "is_kept": position in kept}
+            trials.append(trial | fit.asDict())
+        alive = kept
+    return trials
+
+
+def forward_selection(rows: DataFrame, task: Task, penalty: Penalty) -> list[dict]:
+    """Order the task's features by adding, each time, the one that lowers the objective most."""
+    cells = TrainingSets(rows, task)
+    chosen: list[str] = []
+    steps = []
+    while unused := [name for name in task.features if name not in chosen]:
+        fits = cells.fit([penalty], feature_lists=[[*chosen, name] for name in unused]).select(
+            F.element_at("objectives", -1), "candidate", "n_train"
+        )
+        scores = fits.collect()
+        if not scores:
+            raise NoTrainingRowsError
+        objective, position, n_rows = min(scores)
+        chosen.append(unused[position])
+        steps.append({"step": len(chosen), "feature": chosen[-1], "n_rows": n_rows, "objective": objective})
+    return steps
