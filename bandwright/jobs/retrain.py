@@ -1,0 +1,64 @@
+"""Replacing the model in service, and training a model for each dealer."""
+
+import logging
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from bandwright.cars import PRICE_TASK
+from bandwright.functions.metrics import metric
+from bandwright.model import MODEL_COLUMNS, Model, Penalty
+from bandwright.operators.counting import count_profiles, weight_of
+from bandwright.operators.fitting import TrainingSets
+from bandwright.operators.scoring import score
+from bandwright.sources.models import ModelFolder
+
+log = logging.getLogger(__name__)
+
+
+class Promotion(NamedTuple):
+    n_compared: int
+    old_recall: float | None
+    new_recall: float | None
+    is_promoted: bool
+
+
+def promote_if_better(models: ModelFolder, challenger: Model, labelled: DataFrame, label: str) -> Promotion:
+    """Put `challenger` into service if it beats the current model on the labelled rows that both can score."""
+    is_hit = F.col("predicted_label") == F.col(label)
+    old = score(labelled, models.load()).withColumn("old_hit", is_hit)
+    both = score(old, challenger).withColumn("new_hit", is_hit)
+    compared = F.when(F.expr("old_hit IS NOT NULL AND new_hit IS NOT NULL"), weight_of(labelled))
+    totals = (F.zeroifnull(F.sum(F.when(F.expr(part), compared))) for part in ("true", "old_hit", "new_hit"))
+    n_compared, old_hits, new_hits = both.agg(*totals).first()
+
+    recalls = [hits / n_compared if n_compared else None for hits in (old_hits, new_hits)]
+    promotion = Promotion(n_compared, *recalls, is_promoted=new_hits > old_hits)
+    if promotion.is_promoted:
+        models.save(challenger)
+    log.info("%s: %s", models.path, promotion)
+    return promotion
+
+
+def train_dealer_models(cars: DataFrame, penalty: Penalty, output: str, min_cars: int = 50) -> DataFrame:
+    """Fit a model for each dealer with enough usable cars in two or more bands, and write them as a table.
+
+    Each row of the new table `output` is a complete model with its own vocabularies, and says how well it
+    fits that dealer's cars. Returns that table.
+    """
+    listed = PRICE_TASK.usable_rows(cars).where("dealer_id IS NOT NULL")
+    profiles = count_profiles(listed, "dealer_id", *PRICE_TASK.columns)
+    dealers = profiles.groupBy("dealer_id").agg(
+        F.expr(f"sum(n_rows) >= {min_cars} AND size(collect_set(buying)) > 1").alias("is_eligible")
+    )
+    eligible = profiles.join(dealers.where("is_eligible"), "dealer_id", "left_semi")
+    models = TrainingSets(eligible, PRICE_TASK, "dealer_id").fit([penalty]).select(
+        "dealer_id",
+        *MODEL_COLUMNS,
+        F.col("n_train").alias("n_cars"),
+        F.element_at("objectives", -1).alias("objective"),
+        metric("accuracy", "train").alias("accuracy"),
+    )
+    models.write.parquet(output)
+    return cars.sparkSession.read.schema(models.schema).parquet(output)

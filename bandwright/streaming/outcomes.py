@@ -1,0 +1,104 @@
+"""A live confusion matrix from the stream of requests and the stream of reported true bands.
+
+A stream-stream join cannot take back a match, but a correction or a withdrawal must. So the state holds
+each request's prediction and latest outcome, a batch emits how it changes the cells of the matrix, and
+those changes are added to the stored counts. The work follows the size of the batch, not of the history.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from bandwright.cars import FEATURES
+from bandwright.functions.dates import epoch_micros
+from bandwright.model import Model
+from bandwright.operators.scoring import label_at, predict, scorable_rows
+from bandwright.operators.vocabulary import position_in
+from bandwright.sources.stored import BatchTable
+
+# What is known of a request. Bands are positions in the model's labels; -1 is none.
+_FACT = np.dtype(
+    [("request_id", "i8"), ("predicted", "i1"), ("confirmed", "i8"), ("outcome_id", "i8"), ("truth", "i1")]
+)
+_NEVER = -(2**63)
+
+# State is kept per block of 4096 consecutive ids: a bounded group, yet large enough to work on as arrays.
+_BLOCK_BITS = 12
+
+
+def confusion_table(spark: SparkSession, path: str) -> BatchTable:
+    return BatchTable(spark, path, "true_band string, predicted_band string, n_requests bigint")
+
+
+def track_confusion(requests: DataFrame, outcomes: DataFrame, model: Model, table: BatchTable) -> DataStreamWriter:
+    """Keep the number of requests per true and predicted band in `table`. Either side may arrive first."""
+    answers = predict(scorable_rows(requests, model, FEATURES), model).selectExpr(
+        "request_id", "tinyint(prediction)", f"{_NEVER}L", f"{_NEVER}L", "-1Y"
+    )
+    truth = F.coalesce(position_in(model.labels, "buying"), F.lit(-1)).cast("tinyint")
+    reports = outcomes.select("request_id", F.expr("-1Y"), epoch_micros("confirmed_at"), "outcome_id", truth)
+    facts = answers.union(reports).toDF(*_FACT.names)
+    changes = (
+        facts.mapInPandas(_condense_before_shuffle, facts.schema)
+        .withColumn("block", F.shiftright("request_id", _BLOCK_BITS))
+        .groupBy("block")
+        .applyInPandasWithState(
+            _update_block,
+            outputStructType="truth int, predicted int, change bigint",
+            stateStructType="facts binary",
+            outputMode="append",
+            timeoutConf=GroupStateTimeout.NoTimeout,
+        )
+        .select(label_at(model.labels, "truth"), label_at(model.labels, "predicted"), "change")
+    )
+
+    def add_changes(batch: DataFrame, batch_id: int) -> None:
+        cells = batch.toDF("true_band", "predicted_band", "n_requests").unionByName(table.read())
+        totals = cells.groupBy("true_band", "predicted_band").agg(F.sum("n_requests").alias("n_requests"))
+        table.commit(totals.where("n_requests > 0"), batch_id, whole=True)
+
+    return changes.writeStream.foreachBatch(add_changes)
+
+
+def _condense_before_shuffle(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        yield pd.DataFrame(_one_per_request(_as_facts(frame)))
+
+
+def _update_block(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    before = after = np.frombuffer(state.get[0] if state.exists else b"", _FACT)
+    for frame in frames:
+        after = _one_per_request(np.concatenate([after, _as_facts(frame)]))
+    state.update((after.tobytes(),))
+    size = 1 + int(max(facts[band].max(initial=0) for facts in (before, after) for band in ("truth", "predicted")))
+    change = _matrix(after, size) - _matrix(before, size)
+    truth, predicted = change.nonzero()
+    if truth.size:
+        yield pd.DataFrame({"truth": truth, "predicted": predicted, "change": change[truth, predicted]})
+
+
+def _as_facts(frame: pd.DataFrame) -> np.ndarray:
+    facts = np.empty(len(frame), _FACT)
+    for name in _FACT.names:
+        facts[name] = frame[name].to_numpy()
+    return facts
+
+
+def _one_per_request(facts: np.ndarray) -> np.ndarray:
+    """Each request's latest outcome together with its prediction, from whichever rows hold them."""
+    facts = facts[np.lexsort((facts["outcome_id"], facts["confirmed"], facts["request_id"]))]
+    _, starts, sizes = np.unique(facts["request_id"], return_index=True, return_counts=True)
+    latest = facts[starts + sizes - 1]
+    latest["predicted"] = np.maximum.reduceat(facts["predicted"], starts)
+    return latest
+
+
+def _matrix(facts: np.ndarray, size: int) -> np.ndarray:
+    matched = facts[(facts["truth"] >= 0) & (facts["predicted"] >= 0)]
+    cells = matched["truth"].astype(int) * size + matched["predicted"]
+    return np.bincount(cells, minlength=size * size).reshape(size, size)
