@@ -1,12 +1,11 @@
-"""Classification metrics as expressions over a confusion list.
+"""Classification metrics as expressions over a tally.
 
-A confusion list is an array with one entry for each pair of actual and predicted label that occurs: the
-number of rows and their summed log loss. Rows that the model could not score have a null prediction and
-take no part in any metric. The list is tiny however many rows it describes, so any number of models, folds
-or resamples are measured side by side, one per row, without a shuffle.
+A tally is an array with one entry per class. Among the scored rows it counts those of the class, those of
+other classes, those predicted as the class and the hits, and it sums the class's log loss. It is tiny however
+many rows it describes, so any number of models, folds or resamples are measured side by side, one per row.
 
-The functions take the name of the list's column and expect the model's `labels` array in the same row.
-Names and definitions are those of Spark ML's multiclass evaluator; a rate of 0/0 is 0.
+The functions take the name of the tally's column. Metric names and definitions are those of Spark ML's
+multiclass evaluator, with ByLabel meaning the tally's first class. A rate of 0/0 is 0.
 """
 
 from collections.abc import Sequence
@@ -14,103 +13,80 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CONFUSION_TYPE = "array<struct<actual string, predicted string, n bigint, loss double>>"
+TALLY_TYPE = (
+    "array<struct<label string, n_actual bigint, n_other bigint, n_predicted bigint, n_hits bigint, loss double>>"
+)
 MIN_PROBABILITY = 1e-15
 
-# How each metric follows from one field of the per-class figures: a rate weighted by class size, a sum
-# divided by the number of rows, or the first class's rate. Recall weighted by class size is accuracy.
-_DEFINITIONS = {
-    "f1": ("weighted", "f1"),
-    "accuracy": ("mean", "n_hits"),
-    "weightedPrecision": ("weighted", "precision"),
-    "weightedRecall": ("mean", "n_hits"),
-    "weightedTruePositiveRate": ("mean", "n_hits"),
-    "weightedFalsePositiveRate": ("weighted", "false_positive_rate"),
-    "weightedFMeasure": ("weighted", "f1"),
-    "truePositiveRateByLabel": ("first", "recall"),
-    "falsePositiveRateByLabel": ("first", "false_positive_rate"),
-    "precisionByLabel": ("first", "precision"),
-    "recallByLabel": ("first", "recall"),
-    "fMeasureByLabel": ("first", "f1"),
-    "logLoss": ("mean", "loss"),
-    "hammingLoss": ("mean", "n_misses"),
+# The rates of one class `c`.
+PRECISION = "c.n_hits / greatest(c.n_predicted, 1)"
+RECALL = "c.n_hits / greatest(c.n_actual, 1)"
+F1 = "2 * c.n_hits / greatest(c.n_actual + c.n_predicted, 1)"
+FALSE_POSITIVE_RATE = "(c.n_predicted - c.n_hits) / greatest(c.n_other, 1)"
+
+# Metrics that are a sum over the classes, divided by the number of rows. Recall weighted by class size is accuracy.
+_MEAN_OVER_ROWS = {
+    "f1": f"c.n_actual * ({F1})",
+    "accuracy": "c.n_hits",
+    "weightedPrecision": f"c.n_actual * ({PRECISION})",
+    "weightedRecall": "c.n_hits",
+    "weightedTruePositiveRate": "c.n_hits",
+    "weightedFalsePositiveRate": f"c.n_actual * ({FALSE_POSITIVE_RATE})",
+    "weightedFMeasure": f"c.n_actual * ({F1})",
+    "logLoss": "c.loss",
+    "hammingLoss": "c.n_actual - c.n_hits",
 }
-METRIC_NAMES = tuple(_DEFINITIONS)
-
-
-def _definition(name: str) -> tuple[str, str]:
-    if name not in _DEFINITIONS:
-        raise ValueError(f"unknown metric {name!r}; choose one of {', '.join(METRIC_NAMES)}")
-    return _DEFINITIONS[name]
-
+_OF_FIRST_CLASS = {
+    "truePositiveRateByLabel": RECALL,
+    "falsePositiveRateByLabel": FALSE_POSITIVE_RATE,
+    "precisionByLabel": PRECISION,
+    "recallByLabel": RECALL,
+    "fMeasureByLabel": F1,
+}
+_SMALLER_IS_BETTER = ("logLoss", "hammingLoss", "weightedFalsePositiveRate", "falsePositiveRateByLabel")
 
-def _count(confusion: str, condition: str = "true") -> str:
-    counted = f"e.predicted IS NOT NULL AND {condition}"
-    return f"aggregate({confusion}, 0L, (total, e) -> total + if({counted}, e.n, 0L))"
+METRIC_NAMES = (*_MEAN_OVER_ROWS, *_OF_FIRST_CLASS)
 
 
-def _per_class(confusion: str) -> str:
-    counts = f"""
-        transform(array_union(labels, {confusion}.actual), label -> named_struct(
-            'label', label,
-            'n_actual', {_count(confusion, "e.actual = label")},
-            'n_other', {_count(confusion, "e.actual <> label")},
-            'n_predicted', {_count(confusion, "e.predicted = label")},
-            'n_hits', {_count(confusion, "e.actual = label AND e.predicted = label")},
-            'loss', aggregate({confusion}, 0D, (total, e) ->
-                total + if(e.predicted IS NOT NULL AND e.actual = label, e.loss, 0D))))"""
-    return f"""
-        transform({counts}, c -> named_struct(
-            'label', c.label, 'n_actual', c.n_actual, 'n_predicted', c.n_predicted,
-            'n_hits', c.n_hits, 'n_misses', c.n_actual - c.n_hits, 'loss', c.loss,
-            'precision', c.n_hits / greatest(c.n_predicted, 1),
-            'recall', c.n_hits / greatest(c.n_actual, 1),
-            'f1', 2 * c.n_hits / greatest(c.n_actual + c.n_predicted, 1),
-            'false_positive_rate', (c.n_predicted - c.n_hits) / greatest(c.n_other, 1)))"""
+def metric(name: str, tally: str) -> Column:
+    """The named metric; null if no row was scored. An unknown name is an error."""
+    return F.expr(_formula(name, tally))
 
 
-def per_class(confusion: str) -> Column:
-    """An array with the counts and rates of each class, in the order of the model's labels."""
-    return F.expr(_per_class(confusion))
+def metric_map(names: Sequence[str], tally: str) -> Column:
+    """A map from each name to that metric."""
+    entries = (f"'{name}', {_formula(name, tally)}" for name in names)
+    return F.expr(f"map({', '.join(entries)})")
 
 
-def n_scored(confusion: str) -> Column:
+def n_scored(tally: str) -> Column:
     """The number of rows that have a prediction."""
-    return F.expr(_count(confusion))
-
-
-def n_unseen(confusion: str) -> Column:
-    """The number of rows with a value that the model does not know."""
-    return F.expr(f"aggregate({confusion}, 0L, (total, e) -> total + if(e.predicted IS NULL, e.n, 0L))")
-
-
-def metric_map(names: Sequence[str], confusion: str) -> Column:
-    """A map from each name to that metric, null if no row was scored. ByLabel means the first label."""
-    n_rows = "aggregate(classes, 0L, (total, c) -> total + c.n_actual)"
-    entries = []
-    for name in names:
-        kind, field = _definition(name)
-        if kind == "first":
-            value = f"if({n_rows} > 0, get(classes, 0).{field}, NULL)"
-        else:
-            term = f"c.n_actual * c.{field}" if kind == "weighted" else f"c.{field}"
-            value = f"try_divide(aggregate(classes, 0D, (total, c) -> total + {term}), {n_rows})"
-        entries.append(f"'{name}', {value}")
-    # The one-element array only gives the per-class figures a name, so that they are computed once.
-    return F.expr(f"transform(array({_per_class(confusion)}), classes -> map({', '.join(entries)}))[0]")
-
-
-def metric(name: str, confusion: str) -> Column:
-    """One metric of `metric_map`."""
-    return metric_map([name], confusion)[name]
+    return F.expr(_n_scored(tally))
 
 
 def is_larger_better(name: str) -> bool:
     """False for losses and false-positive rates."""
-    return _definition(name)[1] not in ("loss", "n_misses", "false_positive_rate")
+    _require_known(name)
+    return name not in _SMALLER_IS_BETTER
 
 
 def row_loss(label: str) -> Column:
     """The log loss of one scored row whose true class is in the column `label`."""
     probability = f"get(probabilities, int(array_position(labels, `{label}`)) - 1)"
     return F.expr(f"-ln(greatest({probability}, {MIN_PROBABILITY}D))")
+
+
+def _require_known(name: str) -> None:
+    if name not in METRIC_NAMES:
+        raise ValueError(f"unknown metric {name!r}; choose one of {', '.join(METRIC_NAMES)}")
+
+
+def _n_scored(tally: str) -> str:
+    return f"aggregate({tally}, 0L, (total, c) -> total + c.n_actual)"
+
+
+def _formula(name: str, tally: str) -> str:
+    _require_known(name)
+    if name in _OF_FIRST_CLASS:
+        return f"if({_n_scored(tally)} > 0, transform({tally}, c -> {_OF_FIRST_CLASS[name]})[0], NULL)"
+    return f"try_divide(aggregate({tally}, 0D, (total, c) -> total + {_MEAN_OVER_ROWS[name]}), {_n_scored(tally)})"

@@ -17,11 +17,6 @@ def row_bytes(rows: DataFrame) -> Column:
     return F.expr(" + ".join(parts))
 
 
-def size_summary(rows: DataFrame) -> list[Column]:
-    """Aggregates for the number of rows (`n_entries`), their total size (`n_bytes`) and the `widest`."""
-    size = row_bytes(rows)
-    return [
-        F.count("*").alias("n_entries"),
-        F.zeroifnull(F.sum(size)).alias("n_bytes"),
-        F.zeroifnull(F.max(size)).alias("widest"),
-    ]
+def total_bytes(rows: DataFrame) -> Column:
+    """The aggregate size of the rows, 0 if there are none."""
+    return F.zeroifnull(F.sum(row_bytes(rows)))

@@ -1,10 +1,17 @@
-"""Checks on text columns. Only null and the empty string count as missing; nothing is trimmed."""
+"""Text columns. Only null and the empty string count as missing, and text is always compared exactly."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The position of a value that is not in a list.
+NOT_FOUND = -1
+
+# Up to this many values are searched in a literal list, which is cheaper than any join.
+MAX_LITERAL_TEXTS = 64
+
 
 def all_present(names: Sequence[str]) -> Column:
     """True if no named column is null or empty. Never null, and Parquet scans can apply it."""
@@ -16,6 +23,21 @@ def missing_names(names: Sequence[str]) -> Column:
     return F.concat_ws(",", *(F.when(~all_present([name]), name) for name in names))
 
 
+def text_array(texts: Sequence[str]) -> Column:
+    """A constant array of texts. It reaches Spark as one JSON literal instead of one call per text."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+
+
+def position_in(texts: Sequence[str], name: str) -> Column:
+    """The position from 0 of the column's value among `texts`; `NOT_FOUND` for any other value and for null."""
+    return F.zeroifnull(F.array_position(text_array(texts), F.col(name))).cast("int") - 1
+
+
+def text_at(texts: Sequence[str], position: str | Column) -> Column:
+    """The inverse of `position_in`; null for a position that is null or outside `texts`."""
+    return F.get(text_array(texts), position)
+
+
 def require_text_columns(rows: DataFrame, names: Sequence[str]) -> None:
     """Fail with one clear message unless every name is a string column of `rows`."""
     types = dict(rows.dtypes)

@@ -1,16 +1,13 @@
 """The table of labelled requests that retraining reads, kept current as outcomes are reported."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from bandwright.cars import BANDS, FEATURES
-from bandwright.limits import BROADCAST_BYTES
-from bandwright.operators.requests import OUTCOME_ORDER, distinct_requests
-from bandwright.sources.stored import KeyedTable, latest_per_key
+from bandwright.cars import FEATURES
+from bandwright.operators.outcomes import latest_outcomes, latest_outcomes_with_features, with_true_band
+from bandwright.sources.stored import MergedTable
 from bandwright.sources.tables import SCHEMAS, text_schema
 
 _SCHEMA = f"{SCHEMAS['request_outcomes']}, {text_schema(FEATURES)}"
-_ID_BYTES = 16
 
 
 class LabelledRequests:
@@ -21,23 +18,15 @@ class LabelledRequests:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = KeyedTable(spark, path, _SCHEMA, keys=["request_id"], order=OUTCOME_ORDER)
+        self._table = MergedTable(spark, path, _SCHEMA, latest_outcomes)
 
     def apply(self, outcomes: DataFrame, requests: DataFrame) -> None:
         """Apply a batch of outcomes. Batches may come in any order and any number of times.
 
         Outcomes whose request is not in `requests` are ignored.
         """
-        n_outcomes, low, high = outcomes.selectExpr("count(*)", "min(request_id)", "max(request_id)").first()
-        if not n_outcomes:
-            return
-        # The range lets the scan skip files; the ids of a small batch keep other requests out of the shuffle.
-        wanted = requests.where(F.col("request_id").between(low, high)).select("request_id", *FEATURES)
-        if n_outcomes * _ID_BYTES <= BROADCAST_BYTES.of(outcomes.sparkSession):
-            wanted = wanted.join(F.broadcast(outcomes.select("request_id")), "request_id", "left_semi")
-        latest = latest_per_key(outcomes, ["request_id"], OUTCOME_ORDER)
-        self._table.upsert(latest.join(distinct_requests(wanted), "request_id"))
+        self._table.add(latest_outcomes_with_features(outcomes, requests))
 
     def read(self) -> DataFrame:
-        live = self._table.read().where(F.col("buying").isin(*BANDS))
-        return live.select("request_id", "outcome_id", "buying", *FEATURES)
+        """The requests that have a true band now."""
+        return with_true_band(self._table.merged()).select("request_id", "outcome_id", "buying", *FEATURES)

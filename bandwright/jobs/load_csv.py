@@ -7,12 +7,26 @@ cannot end up in both or in neither.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bandwright.cars import CSV_COLUMNS
+from bandwright.cars import CSV_COLUMNS, PRICE_TASK
 from bandwright.sources.csv_files import CSV_SCHEMA, is_blank, parse_lines, read_csv_lines, shape_fault
 
 _SCHEMA = f"file_name string, {CSV_SCHEMA}, line_text string, n_fields int, reason string, destination string"
 
 
+def audit_files(lines: DataFrame) -> DataFrame:
+    """Per file, how many lines are blank, short, long or fit for training, to spot broken deliveries."""
+    judged = parse_lines(lines).select(
+        "file_name",
+        F.when(is_blank(), "blank").otherwise(shape_fault()).alias("fault"),
+        PRICE_TASK.is_usable().alias("is_usable"),
+    )
+    return judged.groupBy("file_name").agg(
+        F.count("*").alias("n_lines"),
+        *(F.count_if(F.col("fault") == fault).alias(f"n_{fault}") for fault in ("blank", "short", "long")),
+        F.count_if("is_usable").alias("n_usable"),
+    )
+
+
 def route_lines(lines: DataFrame, fault: Column) -> DataFrame:
     """Parse the non-blank lines and give each its `destination`; `fault` is a line's reason for refusal."""
     return (
@@ -36,10 +50,12 @@ def load_csv_folder(spark: SparkSession, csv_folder: str, output: str) -> None:
 
 
 def loaded_rows(spark: SparkSession, output: str) -> DataFrame:
+    """The accepted lines, as their file's name and their seven fields."""
     return _read(spark, output, "table").select("file_name", *CSV_COLUMNS)
 
 
 def quarantined_lines(spark: SparkSession, output: str) -> DataFrame:
+    """The refused lines, unchanged, with the reason."""
     return _read(spark, output, "quarantine").select("file_name", "line_text", "n_fields", "reason")
 
 

@@ -1,29 +1,31 @@
-"""The scoring jobs: price one car, all requests at once, the requests day by day, or every possible input."""
+"""The scoring jobs: price one car, all requests at once, or the requests day by day."""
 
 import logging
 from collections.abc import Mapping
 from datetime import date, timedelta
-from math import prod
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from bandwright.cars import FEATURES
 from bandwright.functions.dates import in_period
 from bandwright.model import Model
-from bandwright.operators.requests import answer_requests, distinct_requests, with_price_range
-from bandwright.operators.scoring import code_columns, predict, scorable_rows
+from bandwright.operators.id_sets import pack_ids, unpack_ids
+from bandwright.operators.requests import answer_requests, spell_out, with_price_range, with_verdict
 from bandwright.sources.models import ModelFolder
 from bandwright.sources.stored import DatedTable
-from bandwright.sources.tables import SCHEMAS, local_table
+from bandwright.sources.tables import SCHEMAS, local_table, write_table
 
 log = logging.getLogger(__name__)
 
+_DAILY_SCHEMA = "request_id bigint, status string, predicted_band string, price_range string, received_day date"
+
 
 def price_requests(requests: DataFrame, model_folder: str, ranges: DataFrame, output: str) -> DataFrame:
     """Record the answer or the rejection of every request in the new table `output`, and return that."""
     model = ModelFolder(requests.sparkSession, model_folder).load()
-    return _record(answer_requests(requests, model, ranges), output)
+    answers = write_table(answer_requests(requests, model, ranges), output)
+    log.info("recorded the answers of the model at %s in %s", model_folder, output)
+    return answers
 
 
 def quote(car: Mapping[str, str | None], model_folder: str, ranges: DataFrame) -> Row:
@@ -40,10 +42,8 @@ class DailyAnswers:
     becomes visible all at once when it has finished; after a stop, the next run simply covers its days.
     """
 
-    _SCHEMA = "request_id bigint, status string, predicted_band string, price_range string, received_day date"
-
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = DatedTable(spark, path, self._SCHEMA, "received_day")
+        self._table = DatedTable(spark, path, _DAILY_SCHEMA, "received_day")
 
     def score_new_days(self, requests: DataFrame, model: Model, ranges: DataFrame, until: date | None) -> None:
         """Answer the days after the last finished one and before `until`, the first day not yet complete."""
@@ -51,7 +51,9 @@ class DailyAnswers:
         self._score(requests, model, ranges, finished[-1] + timedelta(days=1) if finished else None, until)
 
     def rescore_day(self, requests: DataFrame, model: Model, ranges: DataFrame, day: date) -> None:
-        """Replace the answers of one day."""
+        """Replace the answers of one finished day. A later day is refused: it would hide the days before it."""
+        if not any(day <= finished for finished in self._table.dates()):
+            raise ValueError(f"{day} lies after the last finished day, so it cannot be scored again")
         self._score(requests, model, ranges, day, day + timedelta(days=1))
 
     def read(self) -> DataFrame:
@@ -60,44 +62,9 @@ class DailyAnswers:
     def _score(
         self, requests: DataFrame, model: Model, ranges: DataFrame, start: date | None, end: date | None
     ) -> None:
-        due = requests.where(in_period("received_at", start, end)).withColumn(
-            "received_day", F.to_date("received_at")
-        )
+        due = with_verdict(requests.where(in_period("received_at", start, end)), model)
+        packed = pack_ids(due, F.to_date("received_at").alias("received_day"), "verdict")
         # Without the hint every task would write a file for every day. It splits a day that is too large.
-        answers = answer_requests(due, model, ranges, keep=["received_day"]).hint("rebalance", "received_day")
-        self._table.commit(answers)
+        by_day = packed.hint("rebalance", "received_day")
+        self._table.commit(unpack_ids(with_price_range(spell_out(by_day, model.labels), ranges, model.labels)))
         log.info("answered the requests received from %s until %s", start or "the start", end or "now")
-
-
-def write_price_table(requests: DataFrame, model: Model, ranges: DataFrame, output: str) -> DataFrame:
-    """Write the answer to every combination of the model's levels, with the number of requests for it.
-
-    A combination is numbered by reading its codes as the digits of one number. A range of those numbers
-    then spreads the combinations over the cluster, and requests are counted under one narrow key.
-    """
-    sizes = [len(feature.levels) for feature in model.features]
-    digits = [(code, size, prod(sizes[:i])) for i, (code, size) in enumerate(zip(code_columns(model), sizes))]
-    number = " + ".join(f"{code} * {step}L" for code, _, step in digits)
-    asked = scorable_rows(requests, model, FEATURES).selectExpr("request_id", f"{number} AS id")
-    demand = distinct_requests(asked).groupBy("id").count()
-
-    combinations = requests.sparkSession.range(prod(sizes)).join(demand, "id", "left")
-    encoded = combinations.selectExpr(
-        "coalesce(count, 0) AS n_requests",
-        *(f"int(pmod(id DIV {step}L, {size})) AS {code}" for code, size, step in digits),
-    )
-    values = {f.name: F.get(F.lit(list(f.levels)), code) for f, code in zip(model.features, code_columns(model))}
-    answers = predict(encoded, model).select(
-        *(values.get(name, F.lit(None)).cast("string").alias(name) for name in FEATURES),
-        F.col("predicted_label").alias("predicted_band"),
-        "confidence",
-        "n_requests",
-    )
-    table = with_price_range(answers, ranges, model.labels)
-    return _record(table.select(*FEATURES, "predicted_band", "confidence", "price_range", "n_requests"), output)
-
-
-def _record(rows: DataFrame, output: str) -> DataFrame:
-    rows.write.parquet(output)
-    log.info("wrote %s", output)
-    return rows.sparkSession.read.schema(rows.schema).parquet(output)

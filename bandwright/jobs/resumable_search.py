@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bandwright.functions.sampling import fold_of
+from bandwright.learning.tuning import CrossValidation, GridScores
 from bandwright.model import Penalty, Task
 from bandwright.operators.counting import count_profiles
-from bandwright.operators.tuning import CrossValidation, GridScores
-from bandwright.sources.folders import materialize
+from bandwright.sources.folders import materialize_and_measure
 from bandwright.sources.models import ModelFolder
 from bandwright.sources.stored import BatchTable
 
@@ -35,10 +35,11 @@ class ResumableSearch:
         self._grid = grid
         self._metric = metric_name
         self._table = BatchTable(rows.sparkSession, path, _SCHEMA)
-        fold = fold_of(key, folds).alias("fold")
-        profiles = materialize(count_profiles(task.usable_rows(rows), *task.columns, fold))
+        profiles = count_profiles(task.usable_rows(rows), *task.columns, fold_of(key, folds).alias("fold"))
         settings = F.lit(repr((task, tuple(grid), metric_name, folds)))
-        self._id = profiles.agg(F.zeroifnull(F.bit_xor(F.xxhash64(settings, *profiles.columns)))).first()[0]
+        fingerprint = F.zeroifnull(F.bit_xor(F.xxhash64(settings, *profiles.columns)))
+        profiles, measured = materialize_and_measure(profiles, fingerprint=fingerprint)
+        self._id = measured["fingerprint"]
         self._validation = CrossValidation(profiles, task, folds)
 
     def scores(self) -> DataFrame:

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bandwright.cars import BANDS, CANDIDATE_FEATURES
 from bandwright.functions.sampling import training_fold
+from bandwright.learning.training_sets import TrainingResult
+from bandwright.learning.tuning import CrossValidation
 from bandwright.model import NoTrainingRowsError
 from bandwright.operators.counting import count_profiles
-from bandwright.operators.fitting import TrainingResult
-from bandwright.operators.tuning import CrossValidation
 from bandwright.settings import InvalidSettings, TrainingSettings
-from bandwright.sources.csv_files import read_csv_folder
+from bandwright.sources.csv_files import count_csv_folder
 from bandwright.sources.folders import materialize
 from bandwright.sources.models import ModelFolder
 from bandwright.sources.tables import local_table
@@ -32,7 +32,8 @@ def train_from_csv(
     spark: SparkSession, csv_folder: str, settings: TrainingSettings, model_folder: str
 ) -> TrainingResult:
     """Train on a folder of CSV files and put the best model into service in `model_folder`."""
-    return train(read_csv_folder(spark, csv_folder), settings, model_folder)
+    fold = training_fold(None, settings.folds).alias("fold")
+    return _tune_and_save(count_csv_folder(spark, csv_folder, fold), settings, model_folder)
 
 
 def train(rows: DataFrame, settings: TrainingSettings, model_folder: str, key: str | None = None) -> TrainingResult:

@@ -1,0 +1,79 @@
+"""Encoding, fitting and measuring the cells of one small training set inside a task."""
+
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+from bandwright.functions.metrics import MIN_PROBABILITY
+from bandwright.learning.newton import fit_softmax, log_softmax
+
+
+class Candidate(NamedTuple):
+    """One model to fit: its features and its penalty."""
+
+    features: tuple[str, ...]
+    elastic_net: float
+    reg: float
+
+
+def fit_in_task(cells: pa.Table, label: str, candidates: Sequence[Candidate]) -> Iterator[dict]:
+    """One record per candidate, as `TrainingSets.fit` describes it."""
+    counts = {name: cells[name].to_numpy() for name in ("n_encode", "n_train", "n_test")}
+    n_encode, n_train, n_test = counts.values()
+    trained = n_train > 0
+    classes, actual = _frequency_codes(cells[label], n_encode)
+    learned, y = np.unique(actual[trained], return_inverse=True)
+
+    levels, deviation, codes = {}, {}, {}
+    for name in {name for candidate in candidates for name in candidate.features}:
+        values, codes[name] = _frequency_codes(cells[name], n_encode)
+        levels[name] = values[: codes[name][n_encode > 0].max(initial=-1) + 1]
+        deviation[name] = _sample_deviation(codes[name], n_encode)
+
+    for position, (features, elastic_net, reg) in enumerate(candidates):
+        record = {name: n.sum() for name, n in counts.items()}
+        record |= {"candidate": position, "elastic_net": elastic_net, "reg": reg}
+        if not learned.size:
+            yield record
+            continue
+        x = np.array([codes[name] / (deviation[name] or np.inf) for name in features])
+        intercepts, weights, objectives = fit_softmax(x[:, trained], y, n_train[trained], elastic_net, reg)
+
+        scores = np.full((len(classes), len(actual)), -np.inf)
+        scores[learned] = intercepts[:, None] + weights @ x
+        is_known = np.all([codes[name] < len(levels[name]) for name in features], axis=0)
+        yield record | {
+            "labels": [classes[code] for code in learned],
+            "intercepts": intercepts.tolist(),
+            "features": [(name, levels[name], deviation[name], w) for name, w in zip(features, weights.T.tolist())],
+            "objectives": objectives,
+            "train": _tally(classes, actual, scores, n_train),
+            "test": _tally(classes, actual, scores, n_test * is_known),
+        }
+
+
+def _frequency_codes(column: pa.ChunkedArray, counts: np.ndarray) -> tuple[list[str], np.ndarray]:
+    """The distinct values by descending count, ties by code point, and each cell's position among them."""
+    encoded = column.combine_chunks().dictionary_encode()
+    values, indices = encoded.dictionary.to_pylist(), encoded.indices.to_numpy()
+    totals = np.bincount(indices, counts).tolist()
+    order = sorted(range(len(values)), key=lambda i: (-totals[i], values[i]))
+    return [values[i] for i in order], np.argsort(order)[indices]
+
+
+def _sample_deviation(codes: np.ndarray, counts: np.ndarray) -> float:
+    total = counts.sum()
+    if total < 2:
+        return 0.0
+    mean = counts / total @ codes
+    return float(np.sqrt(counts @ (codes - mean) ** 2 / (total - 1)))
+
+
+def _tally(classes: list[str], actual: np.ndarray, scores: np.ndarray, counts: np.ndarray) -> list[tuple]:
+    """The entries of `metrics.TALLY_TYPE`."""
+    is_actual, is_predicted = (codes == np.arange(len(classes))[:, None] for codes in (actual, scores.argmax(axis=0)))
+    loss = -np.maximum(log_softmax(scores), np.log(MIN_PROBABILITY))
+    fields = (is_actual, ~is_actual, is_predicted, is_actual & is_predicted, is_actual * loss)
+    return list(zip(classes, *((field @ counts).tolist() for field in fields)))

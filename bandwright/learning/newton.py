@@ -64,12 +64,15 @@ def fit_softmax(
 
 
 def _loss_hessian(design: np.ndarray, p: np.ndarray, share: np.ndarray) -> np.ndarray:
-    n_classes, width = len(p), len(design)
-    hessian = np.empty((n_classes, width, n_classes, width))
-    for a in range(n_classes):
-        for b in range(a + 1):
-            hessian[a, :, b] = hessian[b, :, a] = (design * (share * p[a] * ((a == b) - p[b]))) @ design.T
-    return hessian.reshape(n_classes * width, -1)
+    """The block of classes a and b is the mean of ``p[a] * ((a == b) - p[b]) * outer(x, x)``."""
+    width = len(design)
+    by_class = (p[:, None] * design).reshape(-1, len(share))
+    weighted = by_class * share
+    hessian = -(weighted @ by_class.T)
+    for start in range(0, len(hessian), width):
+        block = slice(start, start + width)
+        hessian[block, block] += weighted[block] @ design.T
+    return hessian
 
 
 def _minimise_quadratic(hessian: np.ndarray, gradient: np.ndarray, l1: np.ndarray, start: np.ndarray) -> np.ndarray:
@@ -78,22 +81,23 @@ def _minimise_quadratic(hessian: np.ndarray, gradient: np.ndarray, l1: np.ndarra
     With the signs of z fixed this is a linear system. A coefficient leaves the system when it reaches
     zero, and enters it when its slope exceeds its penalty.
     """
-    z, sign = start.copy(), np.sign(start)
+    z, sign, is_penalised = start.copy(), np.sign(start), l1 > 0
     for _ in range(20 * len(z)):
-        free = (sign != 0) | (l1 == 0)
+        free = (sign != 0) | ~is_penalised
         slope = gradient + hessian @ (z - start)
-        move = np.zeros_like(z)
+        move = np.zeros(len(z))
         move[free] = np.linalg.solve(hessian[free][:, free], -(slope + l1 * sign)[free])
-        crossing = np.flatnonzero((l1 > 0) & ((z + move) * sign < 0))
+        (crossing,) = (is_penalised & ((z + move) * sign < 0)).nonzero()
         if crossing.size:
             reach = -z[crossing] / move[crossing]
+            leaving = crossing[reach == reach.min()]
             z += reach.min() * move
-            z[crossing[reach.argmin()]] = sign[crossing[reach.argmin()]] = 0
+            z[leaving] = sign[leaving] = 0
             continue
         z += move
         slope += hessian @ move
-        excess = np.where(free, 0, np.abs(slope) - l1)
-        if excess.max() <= _TOLERANCE:
+        entering = ~free & (np.abs(slope) > l1 + _TOLERANCE)
+        if not entering.any():
             break
-        sign[excess.argmax()] = -np.sign(slope[excess.argmax()])
+        sign[entering] = -np.sign(slope[entering])
     return z

@@ -1,6 +1,8 @@
 """Fitting with Spark ML's own stages, which spreads every step of the optimiser over the cluster."""
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import asdict
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -8,15 +10,24 @@ from pyspark.ml.feature import ElementwiseProduct, IndexToString, StringIndexerM
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 
+from bandwright.learning.in_task import Candidate
+from bandwright.learning.newton import MAX_ITERATIONS
 from bandwright.model import Feature, Model, NoTrainingRowsError, Penalty, Task
 from bandwright.operators.counting import WEIGHT, count_profiles
-from bandwright.operators.newton import MAX_ITERATIONS
+from bandwright.operators.evaluation import grade, tally
+from bandwright.operators.scoring import score
 from bandwright.operators.vocabulary import Vocabulary, code_column
 from bandwright.sources.folders import materialize
 
+# Fits that run at the same time, to fill the gaps between each one's steps.
+_CONCURRENT_FITS = 4
+
 
 class SparkMlTrainer:
-    """Learns the encoding once from counted profiles, then fits any number of candidates with it."""
+    """Learns the encoding once from counted profiles, then fits any number of candidates with it.
+
+    `classes` are those of the task, most frequent first, and `labels` the ones that training rows have.
+    """
 
     def __init__(self, task: Task, encode_on: DataFrame, train_on: DataFrame) -> None:
         vocabulary = Vocabulary(encode_on, task.columns)
@@ -25,7 +36,8 @@ class SparkMlTrainer:
         self._levels = vocabulary.levels(task.columns)
         self._deviations = {row.column_name: row.deviation for row in vocabulary.moments().collect()}
         learned = {row[0] for row in train_on.select(task.label).distinct().collect()}
-        self.labels = [label for label in self._levels[task.label] if label in learned]
+        self.classes = list(dict.fromkeys([*self._levels[task.label], *task.classes]))
+        self.labels = [label for label in self.classes if label in learned]
 
     def fit(self, features: Sequence[str], penalty: Penalty) -> PipelineModel:
         """Fit all stages from text to `predicted_label`. Scoring needs no label and drops unseen values."""
@@ -54,6 +66,29 @@ class SparkMlTrainer:
         return Pipeline(stages=stages).fit(self._profiles)
 
 
+def fit_across_cluster(cells: DataFrame, task: Task, candidates: Sequence[Candidate]) -> list[dict]:
+    """One record per candidate, as `TrainingSets.fit` describes it, for the cells of one large training set."""
+    cells = materialize(cells)
+    roles = ("n_encode", "n_train", "n_test")
+    sizes = cells.selectExpr(*(f"sum({n}) AS {n}" for n in roles)).first().asDict()
+    encode_on, train_on, test_on = (cells.where(f"{n} > 0").withColumnRenamed(n, WEIGHT) for n in roles)
+    trainer = SparkMlTrainer(task, encode_on, train_on)
+
+    def fit_candidate(position: int, candidate: Candidate) -> dict:
+        penalty = Penalty(candidate.elastic_net, candidate.reg)
+        record = {**sizes, "candidate": position, **penalty._asdict()}
+        if not trainer.labels:
+            return record
+        fitted = trainer.fit(candidate.features, penalty)
+        model = from_spark_ml(fitted)
+        for side, rows in (("train", train_on), ("test", test_on)):
+            record[side] = tally(grade(score(rows, model), task.label), trainer.classes).first().tally
+        return {**record, **asdict(model), "objectives": _objective_history(fitted)}
+
+    with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
+        return list(pool.map(fit_candidate, range(len(candidates)), candidates))
+
+
 def fit_spark_ml(rows: DataFrame, task: Task, penalty: Penalty) -> PipelineModel:
     """Fit a stock Spark ML model on the usable rows, for systems that load and serve that format."""
     profiles = materialize(count_profiles(task.usable_rows(rows), *task.columns))
@@ -77,7 +112,7 @@ def from_spark_ml(fitted: PipelineModel) -> Model:
     return Model(regression.getElasticNetParam(), regression.getRegParam(), labels, intercepts, tuple(features))
 
 
-def objective_history(fitted: PipelineModel) -> list[float]:
+def _objective_history(fitted: PipelineModel) -> list[float]:
     """The objective at the start and after each step. Spark ML does not keep it in a saved model."""
     return _last_stage_of_each_type(fitted)[LogisticRegressionModel].summary.objectiveHistory
 

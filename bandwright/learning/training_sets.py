@@ -2,38 +2,39 @@
 
 All inputs are categories, so rows with equal features and label are interchangeable. Counting them gives
 weighted cells on which the fit is exactly the fit on the rows, and the cells are read in their place from
-then on. Each training set's cells are measured. The small sets are fitted side by side, one per task; a set
-beyond `TASK_BYTES` never enters a single task and is fitted by Spark ML across the cluster.
+then on. Each training set's cells are measured. The small sets are fitted side by side, each within a task; a
+set beyond `TASK_BYTES` never enters a single task and is fitted by Spark ML across the cluster.
 """
 
 import logging
 from collections.abc import Collection, Hashable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from bandwright.functions.metrics import CONFUSION_TYPE, METRIC_NAMES, metric_map
-from bandwright.functions.sizes import row_bytes
+from bandwright.functions.metrics import METRIC_NAMES, TALLY_TYPE, metric_map
+from bandwright.functions.sizes import total_bytes
+from bandwright.functions.text import position_in
+from bandwright.learning.in_task import Candidate, fit_in_task
+from bandwright.learning.spark_ml import fit_across_cluster
 from bandwright.limits import TASK_BYTES
 from bandwright.model import MODEL_COLUMNS, MODEL_SCHEMA, Model, NoTrainingRowsError, Penalty, Task
 from bandwright.operators.counting import WEIGHT, weight_of
-from bandwright.operators.evaluation import confusion_list
-from bandwright.operators.scoring import score
-from bandwright.operators.spark_ml import SparkMlTrainer, from_spark_ml, objective_history
-from bandwright.operators.task_fit import Candidate, fit_in_task
-from bandwright.sources.folders import materialize
+from bandwright.sources.folders import materialize, materialize_and_measure
 from bandwright.sources.tables import arrow_schema, local_table
 
 log = logging.getLogger(__name__)
 
-_ROLES = ("encode", "train", "test")
+# The key of the one training set that there is when no key column is given.
+ONLY_SET = 0
 
-# Spark ML fits that run at the same time, to fill the gaps between each one's steps.
-_CONCURRENT_FITS = 4
+_FIT_SCHEMA = (
+    f"n_encode bigint, n_train bigint, n_test bigint, candidate int, {MODEL_SCHEMA}, "
+    f"objectives array<double>, train {TALLY_TYPE}, test {TALLY_TYPE}"
+)
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,8 @@ class TrainingSets:
     `rows` are single rows or counted profiles; those unfit for the task are left out. `key` names the
     non-null column that tells the sets apart; without it there is one set. Three SQL conditions say what a
     row does in its set: the model is fitted on `train`, measured on `test`, and takes its vocabularies and
-    deviations from the training rows and those that meet `encode`.
+    deviations from the training rows and those that meet `encode`. With `min_rows`, sets that have fewer
+    training rows or only one class are left out.
     """
 
     def __init__(
@@ -65,21 +67,23 @@ class TrainingSets:
         train: str = "true",
         test: str = "false",
         encode: str = "false",
+        min_rows: int = 0,
     ) -> None:
         self._task = task
         self._spark = rows.sparkSession
         self._key = key or "training_set"
         roles = {"n_encode": f"({train}) OR ({encode})", "n_train": train, "n_test": test}
-        counts = [F.sum(F.when(F.expr(role), weight_of(rows)).otherwise(0)).alias(n) for n, role in roles.items()]
-        grouped = task.usable_rows(rows).groupBy(key or F.lit(0).alias(self._key), *task.columns)
-        self._cells = materialize(grouped.agg(*counts))
-        sizes = self._cells.groupBy(self._key).agg(F.sum(row_bytes(self._cells)).alias("n_bytes"))
-        self._large = [row[0] for row in sizes.where(f"n_bytes > {TASK_BYTES.of(self._spark)}").collect()]
-        self._schema = (
-            f"`{self._key}` {self._cells.dtypes[0][1]}, n_encode bigint, n_train bigint, n_test bigint, "
-            f"candidate int, {MODEL_SCHEMA}, "
-            f"objectives array<double>, train {CONFUSION_TYPE}, test {CONFUSION_TYPE}"
+        cells = (
+            task.usable_rows(rows)
+            .withColumn(WEIGHT, weight_of(rows))
+            .groupBy(key or F.lit(ONLY_SET).alias(self._key), *task.columns)
+            .agg(*(F.expr(f"sum(if({condition}, {WEIGHT}, 0)) AS {name}") for name, condition in roles.items()))
         )
+        self._schema = f"`{self._key}` {dict(cells.dtypes)[self._key]}, {_FIT_SCHEMA}"
+        self._cells, size = materialize_and_measure(cells, n_bytes=total_bytes(cells))
+        self._large: list[Hashable] = []
+        if min_rows or size["n_bytes"] > TASK_BYTES.of(self._spark):
+            self._measure_each_set(min_rows)
 
     def fit(
         self,
@@ -92,22 +96,25 @@ class TrainingSets:
 
         A result row has the set's key and its rows in each role (`n_encode`, `n_train`, `n_test`), the
         position of the `candidate`, the columns of `MODEL_SCHEMA`, the `objectives` from the start to the
-        last step, and the confusion lists `train` and `test`. A set without training rows gives a model
-        without labels.
+        last step, and the tallies `train` and `test`. A set without training rows has nulls for a model.
         """
         pairs = product(feature_lists or [self._task.features], penalties)
-        candidates = [(tuple(features), float(p.elastic_net), float(p.reg)) for features, p in pairs]
+        candidates = [Candidate(tuple(features), float(p.elastic_net), float(p.reg)) for features, p in pairs]
         key = F.col(self._key)
         cells = self._cells if only is None else self._cells.where(key.isin(*only))
         large = [value for value in self._large if only is None or value in only]
         if not large:
             return self._fit_in_tasks(cells, candidates)
-        records = [record for value in large for record in self._fit_across_cluster(value, candidates)]
+        records = [
+            {self._key: value, **record}
+            for value in large
+            for record in fit_across_cluster(cells.where(key == value), self._task, candidates)
+        ]
         small_fits = self._fit_in_tasks(cells.where(~key.isin(*large)), candidates)
         return small_fits.unionByName(local_table(self._spark, records, self._schema))
 
-    def fit_and_measure(self, penalty: Penalty, key: Hashable = 0) -> TrainingResult:
-        """Fit one set, by default the only one, and log and return every metric of both of its sides."""
+    def fit_and_measure(self, penalty: Penalty, key: Hashable = ONLY_SET) -> TrainingResult:
+        """Fit one set, and log and return every metric of both of its sides."""
         metrics = (metric_map(METRIC_NAMES, side).alias(side) for side in ("train", "test"))
         fit = _only_fit(self.fit([penalty], only=[key]).select(*MODEL_COLUMNS, "n_train", "n_test", *metrics))
         result = TrainingResult(Model.from_row(fit), fit.n_train, fit.n_test, fit.train, fit.test)
@@ -115,44 +122,30 @@ class TrainingSets:
         log.info("%s on %d held-out rows: %s", penalty, result.n_holdout, result.holdout)
         return result
 
+    def _measure_each_set(self, min_rows: int) -> None:
+        """Drop the sets that are too small to learn from, and note those that are too large for a task."""
+        label = F.when(F.col("n_train") > 0, position_in(self._task.classes, self._task.label))
+        sets = self._cells.groupBy(self._key).agg(
+            total_bytes(self._cells).alias("n_bytes"),
+            ((F.sum("n_train") >= min_rows) & (F.min(label) < F.max(label))).alias("is_learnable"),
+        )
+        if min_rows:
+            sets = materialize(sets.where("is_learnable"))
+            self._cells = self._cells.join(sets.select(self._key), self._key, "left_semi")
+        # Each of these keys stands for more than TASK_BYTES of cells, so there are few.
+        self._large = [row[self._key] for row in sets.where(F.col("n_bytes") > TASK_BYTES.of(self._spark)).collect()]
+
     def _fit_in_tasks(self, cells: DataFrame, candidates: list[Candidate]) -> DataFrame:
         key, label, schema = self._key, self._task.label, arrow_schema(self._schema)
 
-        def fit_set(group):
-            records = fit_in_task(group, label, candidates)
-            return pa.Table.from_pylist([{key: group[key][0].as_py(), **record} for record in records], schema)
+        def fit_set(group: pa.Table) -> pa.Table:
+            value = group[key][0].as_py()
+            return pa.Table.from_pylist([{key: value, **fit} for fit in fit_in_task(group, label, candidates)], schema)
 
         # The cells are few bytes but much work, so the partition count is fixed against being coalesced.
         partitions = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
         return cells.repartition(partitions, key).groupBy(key).applyInArrow(fit_set, self._schema)
 
-    def _fit_across_cluster(self, value: Hashable, candidates: list[Candidate]) -> list[dict]:
-        cells = self._cells.where(F.col(self._key) == value).persist()
-        sizes = cells.agg(*(F.sum(f"n_{role}").alias(f"n_{role}") for role in _ROLES)).first().asDict()
-        parts = {
-            role: cells.where(f"n_{role} > 0").select(*self._task.columns, F.col(f"n_{role}").alias(WEIGHT))
-            for role in _ROLES
-        }
-
-        def fit_candidate(position: int) -> dict:
-            features, elastic_net, reg = candidates[position]
-            record = {self._key: value, **sizes, "candidate": position, "elastic_net": elastic_net, "reg": reg}
-            if not trainer.labels:
-                return record | dict.fromkeys(("labels", "intercepts", "features", "objectives", "train", "test"), ())
-            fitted = trainer.fit(features, Penalty(elastic_net, reg))
-            model = from_spark_ml(fitted)
-            for role in ("train", "test"):
-                confusion = confusion_list(score(parts[role], model), self._task.label).first().confusion
-                record[role] = [entry.asDict() for entry in confusion]
-            return record | asdict(model) | {"objectives": objective_history(fitted)}
-
-        try:
-            trainer = SparkMlTrainer(self._task, parts["encode"], parts["train"])
-            with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-                return list(pool.map(fit_candidate, range(len(candidates))))
-        finally:
-            cells.unpersist()
-
 
 def fit_model(rows: DataFrame, task: Task, penalty: Penalty) -> Model:
     """Fit one model on all usable rows."""
@@ -161,6 +154,6 @@ def fit_model(rows: DataFrame, task: Task, penalty: Penalty) -> Model:
 
 def _only_fit(fits: DataFrame) -> Row:
     rows = fits.collect()
-    if not rows:
+    if not rows or not rows[0].labels:
         raise NoTrainingRowsError
     return rows[0]

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from bandwright.functions.metrics import is_larger_better, metric
 from bandwright.functions.sampling import first_sample, is_training_side
+from bandwright.learning.training_sets import TrainingResult, TrainingSets
 from bandwright.model import NoTrainingRowsError, Penalty, Task
 from bandwright.operators.counting import count_profiles
-from bandwright.operators.fitting import TrainingResult, TrainingSets
 
 # The key of the training set that holds out no fold.
 _REFIT = -1

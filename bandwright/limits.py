@@ -17,7 +17,7 @@ class Limit(NamedTuple):
 BROADCAST_BYTES = Limit("spark.bandwright.maxBroadcastBytes", 32 << 20)
 
 # A larger group of aggregated rows is ranked or fitted by the whole cluster instead of one task.
-TASK_BYTES = Limit("spark.bandwright.maxTaskBytes", 32 << 20)
+TASK_BYTES = Limit("spark.bandwright.maxTaskBytes", 64 << 20)
 
 # A model is stored as one row together with its vocabularies, so larger vocabularies are refused.
 MODEL_BYTES = Limit("spark.bandwright.maxModelBytes", 256 << 20)

@@ -89,8 +89,8 @@ class Model:
     features: tuple[Feature, ...]
 
     def __post_init__(self) -> None:
-        if not self.labels:
-            raise NoTrainingRowsError
+        if not self.labels or not self.features:
+            raise ValueError("a model needs at least one label and one feature")
         if any(len(v) != len(self.labels) for v in (self.intercepts, *(f.weights for f in self.features))):
             raise ValueError("the model's intercepts and weights do not line up with its labels")
 

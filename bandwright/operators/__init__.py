@@ -1 +1 @@
-"""Steps that take and return DataFrames and work for any label and feature columns."""
+"""Steps that take and return DataFrames. They read no fixed tables and write no results."""

@@ -1,14 +1,13 @@
 """Reducing rows of categories to counts, which is all that encoding, fitting and evaluating need."""
 
 from collections.abc import Sequence
-from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WEIGHT = "n_rows"
+from bandwright.sources.tables import local_table
 
-_SKETCH_GROUPS = 512
+WEIGHT = "n_rows"
 
 
 def weight_of(rows: DataFrame) -> Column:
@@ -32,20 +31,10 @@ def count_values(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
     return count_profiles(values, *by, "column_name", "category")
 
 
-def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
-    """The values that at least `share` of the rows hold, with `n_rows` estimated, and none below half of it.
+def with_zero_rows(counts: DataFrame, groups: Sequence[dict]) -> DataFrame:
+    """Add a row with `n_rows` 0 for each of `groups`, so that an aggregate also reports those without data.
 
-    Each partition sends one fixed-size Misra-Gries sketch instead of its long tail, and the sketches are
-    merged in two levels. With k counters a count is off by at most 3.5 / k of the rows, whatever the data;
-    k is chosen to make that a quarter of `share`.
+    A group is given as the values of its key columns. The row's other columns are null.
     """
-    counters = ceil(14 / share)
-    partial = rows.groupBy(F.spark_partition_id() % _SKETCH_GROUPS).agg(
-        F.expr(f"approx_top_k_accumulate(`{column}`, {counters}) AS sketch"), F.count("*").alias("n")
-    )
-    merged = partial.groupBy(F.lit(0).alias("all")).agg(
-        F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("n").alias("n")
-    )
-    estimates = merged.selectExpr("n", f"inline(approx_top_k_estimate(sketch, {counters}))")
-    heavy = estimates.where(F.col("count") >= 0.75 * share * F.col("n"))
-    return heavy.select(F.col("item").alias(column), F.col("count").alias(WEIGHT))
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in counts.dtypes)
+    return counts.unionByName(local_table(counts.sparkSession, [{**group, WEIGHT: 0} for group in groups], schema))

@@ -1,97 +1,157 @@
 """Measuring scored rows against their true labels. Rows may be single ones or counted profiles."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bandwright.functions.metrics import metric_map, row_loss
-from bandwright.operators.counting import WEIGHT, weight_of
+from bandwright.functions.metrics import F1, FALSE_POSITIVE_RATE, PRECISION, RECALL, metric_map, row_loss
+from bandwright.functions.text import NOT_FOUND, position_in, text_array
+from bandwright.model import Task
+from bandwright.operators.counting import WEIGHT, count_profiles, weight_of, with_zero_rows
+from bandwright.operators.scoring import score_by_key
 
 # Probabilities are compared at this many decimals, and ranked within this many equal ranges.
 _AUC_DECIMALS = 9
 _AUC_RANGES = 10_000
 
 
-def confusion_list(scored: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
-    """One row per `by` group, or one in all, with its `confusion` list (see `functions.metrics`)."""
-    weight = weight_of(scored)
-    pairs = scored.groupBy(*by, F.col(label).alias("actual"), F.col("predicted_label").alias("predicted"))
-    counts = pairs.agg(F.sum(weight).alias("n"), F.sum(weight * row_loss(label)).alias("loss"))
-    # A group has one entry per pair of labels.
-    entries = F.expr("sort_array(collect_list(struct(actual, predicted, n, loss)))")
-    return counts.groupBy(*by).agg(entries.alias("confusion"))
-
-
 def grade(scored: DataFrame, label: str) -> DataFrame:
-    """Add `is_hit` and the log `loss` of each row; both are null where there is no prediction."""
+    """Add `actual_label`, `n_rows`, and `is_hit` and the log `loss`, which are null without a prediction.
+
+    The other functions of this module take the result.
+    """
     is_hit = F.col("predicted_label") == F.col(label)
-    return scored.withColumns({"is_hit": is_hit, "loss": F.when(is_hit.isNotNull(), row_loss(label))})
+    loss = F.when(is_hit.isNotNull(), row_loss(label))
+    return scored.withColumns({"actual_label": F.col(label), WEIGHT: weight_of(scored), "is_hit": is_hit, "loss": loss})
+
+
+def tally(graded: DataFrame, classes: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """One row per `by` group, or one in all, with its `tally` (see `functions.metrics`)."""
+    coded = graded.withColumns({side: position_in(classes, f"{side}_label") for side in ("actual", "predicted")})
+    per_class = (
+        f"""struct(
+            zeroifnull(sum(if(actual = {k} AND predicted <> {NOT_FOUND}, n_rows, 0))) AS n_actual,
+            zeroifnull(sum(if(actual <> {k} AND predicted <> {NOT_FOUND}, n_rows, 0))) AS n_other,
+            zeroifnull(sum(if(predicted = {k}, n_rows, 0))) AS n_predicted,
+            zeroifnull(sum(if(predicted = {k} AND actual = {k}, n_rows, 0))) AS n_hits,
+            zeroifnull(sum(if(actual = {k}, n_rows * loss, 0D))) AS loss
+        )"""
+        for k in range(len(classes))
+    )
+    sums = coded.groupBy(*by).agg(F.expr(f"array({', '.join(per_class)}) AS sums"))
+    entry = "struct(classes[k] AS label, c.n_actual, c.n_other, c.n_predicted, c.n_hits, c.loss)"
+    return sums.withColumn("classes", text_array(classes)).selectExpr(*by, f"transform(sums, (c, k) -> {entry}) AS tally")
+
+
+def metric_report(graded: DataFrame, classes: Sequence[str], metric_names: Sequence[str]) -> DataFrame:
+    """One row per `metric_name` with its `metric_value`. An unknown name is an error."""
+    metrics = metric_map(metric_names, "tally")
+    return tally(graded, classes).select(F.explode(metrics).alias("metric_name", "metric_value"))
+
+
+def class_report(graded: DataFrame, classes: Sequence[str]) -> DataFrame:
+    """The counts and rates of each class, also of one that never occurs."""
+    entries = tally(graded, classes).select(F.explode("tally").alias("c"))
+    return entries.selectExpr(
+        "c.label AS class_label",
+        "c.n_actual",
+        "c.n_predicted",
+        "c.n_hits",
+        f"{PRECISION} AS precision",
+        f"{RECALL} AS recall",
+        f"{F1} AS f1",
+        f"{FALSE_POSITIVE_RATE} AS false_positive_rate",
+    )
 
 
-def accuracy_and_loss(graded: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group, the number of rows with a prediction (`n_rows`), their `accuracy` and mean `log_loss`."""
-    weighted = graded.withColumn("n", F.when(F.isnotnull("is_hit"), weight_of(graded)).otherwise(0))
-    return weighted.groupBy(*by).agg(
-        F.sum("n").alias(WEIGHT),
-        F.expr("try_divide(sum(if(is_hit, n, 0)), sum(n)) AS accuracy"),
-        F.expr("try_divide(sum(n * loss), sum(n)) AS log_loss"),
-    )
+def confusion_counts(graded: DataFrame, classes: Sequence[str]) -> DataFrame:
+    """`n_rows` for every pair of `actual_label` and `predicted_label`, empty pairs included."""
+    pair = ("actual_label", "predicted_label")
+    cells = [dict(zip(pair, labels)) for labels in product(classes, repeat=2)]
+    return count_profiles(with_zero_rows(graded.select(*pair, WEIGHT), cells), *pair)
 
 
-def one_against_rest(scored: DataFrame, label: str) -> DataFrame:
-    """Each row once per `class_label`, with that class's `probability`, `n_rows` and `n_positive`."""
-    per_class = scored.select(
-        F.col(label).alias("actual"),
-        weight_of(scored).alias(WEIGHT),
-        F.inline(F.arrays_zip("labels", "probabilities")).alias("class_label", "probability"),
-    )
-    return per_class.selectExpr(
-        "class_label", "probability", "n_rows", "if(actual = class_label, n_rows, 0L) AS n_positive"
+def accuracy_and_loss(graded: DataFrame, by: Sequence[str], always: Sequence[dict] = ()) -> DataFrame:
+    """Per group, the number of rows with a prediction (`n_rows`), their `accuracy` and mean `log_loss`.
+
+    The groups in `always` are reported even if they have no rows.
+    """
+    rows = with_zero_rows(graded.select(*by, WEIGHT, "is_hit", "loss"), always)
+    n_scored = "sum(if(is_hit IS NULL, 0, n_rows))"
+    return rows.groupBy(*by).agg(
+        F.expr(f"{n_scored} AS n_rows"),
+        F.expr(f"try_divide(sum(if(is_hit, n_rows, 0)), {n_scored}) AS accuracy"),
+        F.expr(f"try_divide(sum(n_rows * loss), {n_scored}) AS log_loss"),
     )
 
 
-def calibration(scored: DataFrame, label: str, bins: int = 10) -> DataFrame:
+def slice_report(graded: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """`accuracy_and_loss` for each `column_name` and non-null value (`category`) of the given columns."""
+    slices = graded.unpivot([WEIGHT, "is_hit", "loss"], list(columns), "column_name", "category")
+    return accuracy_and_loss(slices.where("category IS NOT NULL"), ["column_name", "category"])
+
+
+def compare_models(rows: DataFrame, history: DataFrame, task: Task) -> DataFrame:
+    """`accuracy_and_loss` of every model in a model folder's history, from one pass over the rows.
+
+    `is_best` marks the most accurate one, the earliest on ties. The history has one row per retraining, which
+    bounds the list of ids and the final ranking.
+    """
+    ids = F.lit([model.model_id for model in history.select("model_id").collect()]).cast("array<bigint>")
+    profiles = count_profiles(task.usable_rows(rows), *task.columns).withColumn("model_id", F.explode(ids))
+    quality = accuracy_and_loss(grade(score_by_key(profiles, history, "model_id", task), task.label), ["model_id"])
+    report = history.select("model_id", "saved_at", "elastic_net", "reg").join(quality, "model_id", "left")
+    is_measured = F.col("accuracy").isNotNull()
+    place = F.row_number().over(Window.partitionBy(is_measured).orderBy(F.desc("accuracy"), "saved_at", "model_id"))
+    return report.withColumn("is_best", is_measured & (place == 1)).fillna({WEIGHT: 0})
+
+
+def calibration(graded: DataFrame, bins: int = 10) -> DataFrame:
     """Per class and probability bin, the mean predicted probability next to the share that was observed."""
-    probability_bin = F.expr(f"int(least({bins - 1}, floor({bins} * probability)))").alias("probability_bin")
-    return one_against_rest(scored, label).groupBy("class_label", probability_bin).agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.expr("sum(n_rows * probability) / sum(n_rows)").alias("mean_probability"),
-        F.expr("sum(n_positive) / sum(n_rows)").alias("observed_share"),
+    probability_bin = F.expr(f"int(least({bins - 1}, floor({bins} * probability))) AS probability_bin")
+    return (
+        _one_against_rest(graded)
+        .groupBy("class_label", probability_bin)
+        .agg(
+            F.expr("sum(n_rows) AS n_rows"),
+            F.expr("sum(n_rows * probability) / sum(n_rows) AS mean_probability"),
+            F.expr("sum(if(is_positive, n_rows, 0)) / sum(n_rows) AS observed_share"),
+        )
     )
 
 
-def roc_auc(scored: DataFrame, label: str) -> DataFrame:
+def roc_auc(graded: DataFrame, classes: Sequence[str]) -> DataFrame:
     """Per class, the exact area under the ROC curve; null unless it has positive and negative rows.
 
     The area is the share of positive-negative pairs that are ordered correctly, ties counting half. No pair
     is formed: a positive beats the negatives below it, which is a running sum. That sum runs first within
     narrow probability ranges and then over the ranges, so neither window can outgrow a task.
     """
-    ties = one_against_rest(scored, label).groupBy(
-        "class_label", F.round("probability", _AUC_DECIMALS).alias("probability")
+    rows = with_zero_rows(_one_against_rest(graded), [{"class_label": label} for label in classes])
+    ties = rows.groupBy("class_label", F.round("probability", _AUC_DECIMALS).alias("probability")).agg(
+        F.expr("sum(if(is_positive, n_rows, 0)) AS n_positive"), F.expr("sum(if(is_positive, 0, n_rows)) AS n_negative")
     )
-    counts = ties.agg(F.sum("n_positive").alias("n_positive"), F.expr("sum(n_rows - n_positive) AS n_negative"))
-    groups = counts.selectExpr(
-        "*", f"floor(probability * {_AUC_RANGES}) AS range", "0.5D * n_positive * n_negative AS wins"
+    ties = ties.selectExpr("*", f"floor(probability * {_AUC_RANGES}) AS range", "0.5D * n_positive * n_negative AS wins")
+    ranges = _merge_in_order(ties, ["class_label", "range"], order="probability")
+    return _merge_in_order(ranges, ["class_label"], order="range").selectExpr(
+        "class_label", "n_positive", "n_negative", "try_divide(wins, double(n_positive) * n_negative) AS auc"
     )
-    for keys, order in ((["class_label", "range"], "probability"), (["class_label"], "range")):
-        below = F.sum("n_negative").over(Window.partitionBy(*keys).orderBy(order)) - F.col("n_negative")
-        groups = groups.withColumn("n_below", below).groupBy(*keys).agg(
-            F.sum("n_positive").alias("n_positive"),
-            F.sum("n_negative").alias("n_negative"),
-            F.expr("sum(wins + double(n_positive) * n_below)").alias("wins"),
-        )
-    auc = "try_divide(wins, double(n_positive) * n_negative) AS auc"
-    return groups.selectExpr("class_label", "n_positive", "n_negative", auc)
 
 
 def bootstrap_intervals(
-    confusion: DataFrame, metric_names: Sequence[str], level: float = 0.95, resamples: int = 1000, seed: int = 0
+    graded: DataFrame,
+    classes: Sequence[str],
+    metric_names: Sequence[str],
+    *,
+    level: float = 0.95,
+    resamples: int = 1000,
+    seed: int = 0,
 ) -> DataFrame:
-    """Percentile bootstrap intervals for one row that holds a model's `labels` and its `confusion` list.
+    """Per metric, its `estimate` and the ends of its percentile bootstrap interval.
 
     Resampling rows with replacement changes only how many fall on each pair of labels, and those counts
     are multinomial. Drawing them directly is the same bootstrap at a cost that ignores the number of rows.
@@ -99,22 +159,41 @@ def bootstrap_intervals(
     if "logLoss" in metric_names:
         raise ValueError("logLoss does not follow from confusion counts, so it cannot be resampled from them")
 
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for position, counts in enumerate(batch["counts"].to_pylist()):
-                total = sum(counts)
-                shares = np.array(counts) / total if total else [1.0]
-                drawn = np.random.default_rng(seed).multinomial(total, shares, resamples)
-                copies = batch.drop_columns("counts").take([position] * resamples)
-                yield copies.append_column("counts", pa.array(drawn.tolist(), pa.list_(pa.int64())))
-
-    estimates = metric_map(metric_names, "confusion").alias("estimates")
-    observed = confusion.select("labels", "confusion", estimates, F.col("confusion.n").alias("counts"))
-    resampled = observed.mapInArrow(draw, observed.schema).withColumn(
-        "confusion", F.transform("confusion", lambda entry, i: entry.withField("n", F.get("counts", i)))
+    def draw(pairs: pa.Table) -> pa.Table:
+        pairs = pairs.sort_by([("actual_label", "ascending"), ("predicted_label", "ascending")])
+        counts = pairs["n_rows"].to_numpy()
+        drawn = np.random.default_rng(seed).multinomial(counts.sum(), counts / max(counts.sum(), 1), resamples)
+        return pairs.drop_columns("n_rows").append_column("counts", pa.array(np.vstack([counts, drawn]).T.tolist()))
+
+    # The group has one row per pair of labels. Resample 0 is the data itself.
+    schema = "actual_label string, predicted_label string, counts array<bigint>"
+    pairs = confusion_counts(graded, classes).groupBy(F.lit(True)).applyInArrow(draw, schema)
+    resampled = pairs.selectExpr("*", "posexplode(counts) AS (resample, n_rows)", "0D AS loss")
+    metrics = F.explode(metric_map(metric_names, "tally")).alias("metric_name", "value")
+    values = tally(resampled, classes, by=["resample"]).select("resample", metrics)
+    return values.groupBy("metric_name").agg(
+        F.expr("max(value) FILTER (WHERE resample = 0) AS estimate"),
+        F.expr(f"percentile(value, {(1 - level) / 2}D) FILTER (WHERE resample > 0) AS lower_end"),
+        F.expr(f"percentile(value, {(1 + level) / 2}D) FILTER (WHERE resample > 0) AS upper_end"),
     )
-    values = resampled.select("estimates", F.explode(metric_map(metric_names, "confusion")))
-    return values.groupBy(F.col("key").alias("metric_name"), F.expr("estimates[key] AS estimate")).agg(
-        F.percentile("value", (1 - level) / 2).alias("lower_end"),
-        F.percentile("value", (1 + level) / 2).alias("upper_end"),
+
+
+def _one_against_rest(graded: DataFrame) -> DataFrame:
+    """Each scored row once per `class_label`, with that class's `probability` and whether it `is_positive`."""
+    per_class = F.inline(F.arrays_zip("labels", "probabilities")).alias("class_label", "probability")
+    rows = graded.select("actual_label", WEIGHT, per_class)
+    return rows.selectExpr("class_label", "probability", WEIGHT, "actual_label = class_label AS is_positive")
+
+
+def _merge_in_order(parts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Merge the parts of each group. To its own `wins`, a part's positives add the negatives of lower parts."""
+    below = F.sum("n_negative").over(Window.partitionBy(*keys).orderBy(order)) - F.col("n_negative")
+    return (
+        parts.withColumn("n_below", below)
+        .groupBy(*keys)
+        .agg(
+            F.expr("sum(n_positive) AS n_positive"),
+            F.expr("sum(n_negative) AS n_negative"),
+            F.expr("sum(wins + double(n_positive) * n_below) AS wins"),
+        )
     )

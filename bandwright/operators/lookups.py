@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bandwright.functions.sizes import size_summary
+from bandwright.functions.sizes import row_bytes, total_bytes
 from bandwright.limits import BROADCAST_BYTES
-from bandwright.sources.folders import materialize
+from bandwright.sources.folders import materialize, materialize_and_measure
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
@@ -15,12 +15,11 @@ def lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     frequent keys are: fewer than n keys can each hold more than 1/n of the rows, which bounds their size.
     """
     limit = BROADCAST_BYTES.of(rows.sparkSession)
-    size = table.agg(*size_summary(table)).first()
-    if size.n_bytes <= limit:
+    table, size = materialize_and_measure(table, total=total_bytes(table), widest=F.max(row_bytes(table)))
+    if size["total"] <= limit:
         return rows.join(F.broadcast(table), key, "left")
-    uses = materialize(rows.groupBy(key).count())
-    n_rows = uses.agg(F.zeroifnull(F.sum("count"))).first()[0]
-    hot_keys = uses.where(F.col("count") * float(limit // size.widest) > n_rows)
+    uses, counted = materialize_and_measure(rows.groupBy(key).count(), n_rows=F.zeroifnull(F.sum("count")))
+    hot_keys = uses.where(F.col("count") * float(limit // size["widest"]) > counted["n_rows"])
     return split_lookup(rows, table, key, head=materialize(table.join(hot_keys, key, "left_semi")))
 
 

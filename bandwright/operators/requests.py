@@ -1,52 +1,49 @@
-"""Answering price requests and matching them with the true bands reported later."""
+"""Checking and answering price requests. A request that was delivered several times counts once."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bandwright.cars import BANDS, FEATURES, PRICE_TASK
-from bandwright.functions.text import all_present
+from bandwright.functions.text import all_present, missing_names, position_in, text_at
 from bandwright.model import Model
-from bandwright.operators.scoring import code_columns, label_at, predict, scorable_rows, score, score_by_key
-from bandwright.operators.vocabulary import position_in
+from bandwright.operators.id_sets import pack_ids, unpack_ids
+from bandwright.operators.scoring import code_columns, predict, scorable_rows, score, score_by_key
 from bandwright.sources.models import ModelFolder
-from bandwright.sources.stored import latest_per_key
 
 # A verdict is the position of the predicted band, or one of these reasons for giving none.
-MISSING, UNSEEN, NO_MODEL = -1, -2, -3
-_REJECTIONS = {MISSING: "missing", UNSEEN: "unseen", NO_MODEL: "no_model"}
-
-# Of several outcomes of one request, the last in this order counts.
-OUTCOME_ORDER = ("confirmed_at", "outcome_id")
+UNSEEN, MISSING, NO_MODEL = -1, -2, -3
+_REJECTIONS = {UNSEEN: "unseen", MISSING: "missing", NO_MODEL: "no_model"}
 
 
 def distinct_requests(rows: DataFrame) -> DataFrame:
-    """One row per `request_id`, of a table or a stream. Rows with one id are copies, so any will do.
+    """One row per `request_id`. Rows with one id are copies, so any will do.
 
-    This is the only shuffle of most request jobs, so callers first narrow the rows to what they need.
-    Copies collapse before the shuffle, so a request that is redelivered without end burdens no task.
+    Copies collapse before the shuffle, so a request that is redelivered without end burdens no task. Callers
+    first narrow the rows to what they need; where that has few distinct values, `pack_ids` is cheaper still.
     """
-    if rows.isStreaming:
-        rows = rows.mapInArrow(_drop_nearby_copies, rows.schema)
     return rows.dropDuplicates(["request_id"])
 
 
-def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The partial step that Spark's deduplication has on tables but lacks on streams."""
-    for batch in batches:
-        yield batch.take(np.unique(batch["request_id"].to_numpy(), return_index=True)[1])
+def complete_requests(requests: DataFrame) -> DataFrame:
+    """The id and the features of each request that gives all required inputs."""
+    return requests.where(all_present(FEATURES)).select("request_id", *FEATURES).distinct()
+
+
+def incomplete_requests(requests: DataFrame) -> DataFrame:
+    """Each request that lacks a required input, with the names and the number of those that it lacks."""
+    lacking = requests.where(~all_present(FEATURES))
+    named = lacking.select("request_id", "dealer_id", missing_names(FEATURES).alias("missing_features"))
+    return named.distinct().withColumn("n_missing", F.size(F.split("missing_features", ",")))
 
 
 def with_verdict(requests: DataFrame, model: Model) -> DataFrame:
     """Add the `verdict` on each request and, where it is a band, its `confidence`."""
     is_complete = all_present(FEATURES)
     verdict = F.when(is_complete, F.coalesce("prediction", F.lit(UNSEEN))).otherwise(MISSING)
-    return score(requests, model).withColumns(
-        {"verdict": verdict, "confidence": F.when(is_complete, F.col("confidence"))}
-    )
+    confidence = F.when(is_complete, F.col("confidence"))
+    return score(requests, model).withColumns({"verdict": verdict, "confidence": confidence})
 
 
 def with_verdict_as_of(requests: DataFrame, models: ModelFolder) -> DataFrame:
@@ -55,16 +52,17 @@ def with_verdict_as_of(requests: DataFrame, models: ModelFolder) -> DataFrame:
     verdict = (
         F.when(~all_present(FEATURES), MISSING)
         .when(F.isnull("model_id"), NO_MODEL)
-        .otherwise(F.coalesce(position_in(BANDS, "predicted_label"), F.lit(UNSEEN)))
+        .when(F.isnull("predicted_label"), UNSEEN)
+        .otherwise(position_in(BANDS, "predicted_label"))
     )
-    return score_by_key(dated, models.history(), "model_id", PRICE_TASK).withColumn("verdict", verdict.cast("int"))
+    return score_by_key(dated, models.history(), "model_id", PRICE_TASK).withColumn("verdict", verdict)
 
 
 def spell_out(decided: DataFrame, labels: Sequence[str]) -> DataFrame:
     """Replace `verdict` by `status` and `predicted_band`."""
     reasons = " ".join(f"WHEN {verdict} THEN '{status}'" for verdict, status in _REJECTIONS.items())
     status = F.expr(f"CASE verdict {reasons} ELSE 'ok' END")
-    return decided.withColumns({"status": status, "predicted_band": label_at(labels, "verdict")}).drop("verdict")
+    return decided.withColumns({"status": status, "predicted_band": text_at(labels, "verdict")}).drop("verdict")
 
 
 def with_price_range(answers: DataFrame, ranges: DataFrame, labels: Sequence[str]) -> DataFrame:
@@ -74,33 +72,33 @@ def with_price_range(answers: DataFrame, ranges: DataFrame, labels: Sequence[str
     return answers.join(F.broadcast(used), "predicted_band", "left").select(*answers.columns, "price_range")
 
 
-def answer_requests(requests: DataFrame, model: Model, ranges: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per request: `status`, `predicted_band`, `price_range` and the columns named in `keep`.
+def answer_requests(requests: DataFrame, model: Model, ranges: DataFrame, *, confidence: bool = False) -> DataFrame:
+    """One row per request with its `status`, `predicted_band`, `price_range` and, if asked for, `confidence`.
 
     `status` is 'missing' if a required input is null or empty, 'unseen' if the model does not know one of
-    the values, and else 'ok'. `keep` may name columns of the requests, and `confidence`.
+    the values, and else 'ok'.
     """
-    decided = distinct_requests(with_verdict(requests, model).select("request_id", "verdict", *keep))
-    answers = spell_out(decided, model.labels).select("request_id", "status", "predicted_band", *keep)
-    return with_price_range(answers, ranges, model.labels)
+    decided = with_verdict(requests, model)
+    if confidence:
+        once = distinct_requests(decided.select("request_id", "verdict", "confidence"))
+    else:
+        once = unpack_ids(pack_ids(decided, "verdict"))
+    return with_price_range(spell_out(once, model.labels), ranges, model.labels)
 
 
-def scored_requests(requests: DataFrame, model: Model, keep: Sequence[str] = ()) -> DataFrame:
-    """Each request that the model can answer, once, with `keep` and all that `scoring.predict` adds."""
-    encoded = scorable_rows(requests, model, FEATURES).select("request_id", *keep, *code_columns(model))
-    return predict(distinct_requests(encoded), model)
-
+def answers_as_of(requests: DataFrame, models: ModelFolder) -> DataFrame:
+    """Each request's `status` and `predicted_band` by the model that was in service when it was received."""
+    return unpack_ids(spell_out(pack_ids(with_verdict_as_of(requests, models), "model_id", "verdict"), BANDS))
 
-def true_bands(outcomes: DataFrame) -> DataFrame:
-    """`request_id` and `buying` of the requests whose latest outcome is a band, not a withdrawal or a slip."""
-    latest = latest_per_key(outcomes, ["request_id"], OUTCOME_ORDER)
-    return latest.where(F.col("buying").isin(*BANDS)).select("request_id", "buying")
 
+def scored_requests(requests: DataFrame, model: Model) -> DataFrame:
+    """Each request that the model can answer, once, with all that `scoring.predict` adds."""
+    encoded = scorable_rows(requests, model, FEATURES).select("request_id", *code_columns(model))
+    return predict(distinct_requests(encoded), model)
 
-def labelled_requests(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Each complete request that has a true band, once, with its features and `buying`.
 
-    Both sides are reduced to one row per request first, so the join has no hot key and no further shuffle.
-    """
-    complete = requests.where(all_present(FEATURES)).select("request_id", *FEATURES)
-    return distinct_requests(complete).join(true_bands(outcomes), "request_id")
+def predicted_bands(requests: DataFrame, model: Model, *keep: str) -> DataFrame:
+    """Each request that the model can answer, once, with `keep`, its `confidence` and its `predicted_band`."""
+    scored = predict(scorable_rows(requests, model, FEATURES), model)
+    once = distinct_requests(scored.select("request_id", *keep, "confidence", "prediction"))
+    return once.withColumn("predicted_band", text_at(model.labels, "prediction")).drop("prediction")

@@ -1,13 +1,15 @@
-"""Applying models as plain column expressions: no shuffle, no Python, all inside generated code.
+"""Applying models as plain arithmetic on columns: no shuffle, no Python, all inside generated code.
 
 Scoring has two steps so that a caller can remove repeated rows between them, while a row is only a few
 integers. `encode` adds ``code_<i>`` for each model feature, and `predict` turns those into:
 
-- `labels`, `scores`, `probabilities`: arrays in the model's label order
 - `prediction`: the position of the highest score, the first on ties
 - `predicted_label` and `confidence`: that position's label and probability
+- `labels`, `scores`, `probabilities`: arrays in the model's label order
 
-A row that cannot be scored stays, with nulls. Columns that the caller does not select are never computed.
+A row with a value that the model does not know stays, with nulls in all but `labels`. Columns that the caller
+does not select are never computed. To drop such rows use `scorable_rows`: a filter on an output would make
+Spark copy the whole formula into the filter.
 """
 
 from collections.abc import Sequence
@@ -15,45 +17,60 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bandwright.functions.text import all_present, require_text_columns
-from bandwright.model import Feature, Model, Task
+from bandwright.functions.text import (
+    MAX_LITERAL_TEXTS,
+    NOT_FOUND,
+    all_present,
+    position_in,
+    require_text_columns,
+    text_array,
+    text_at,
+)
+from bandwright.model import Model, Task
 from bandwright.operators.lookups import lookup
-from bandwright.operators.vocabulary import MAX_LITERAL_LEVELS, position_in
 from bandwright.sources.tables import local_table
 
+# The score of a label that takes no part.
+_NO_SCORE = "double('-inf')"
+
 
 def code_columns(model: Model) -> list[str]:
-    return [f"code_{position}" for position in range(len(model.features))]
+    return _numbered("code", len(model.features))
 
 
 def encode(rows: DataFrame, model: Model) -> DataFrame:
-    """Add each feature's code by the model's own vocabulary; null for a value that it does not hold."""
+    """Add each feature's code by the model's own vocabulary; `NOT_FOUND` for a value that it does not hold."""
     require_text_columns(rows, model.feature_names)
-    rows = rows.drop(*code_columns(model))
-    inline = {}
+    codes = {}
     for code, feature in zip(code_columns(model), model.features):
-        if len(feature.levels) <= MAX_LITERAL_LEVELS:
-            inline[code] = position_in(feature.levels, feature.name)
+        if len(feature.levels) <= MAX_LITERAL_TEXTS:
+            codes[code] = position_in(feature.levels, feature.name)
         else:
             entries = [{feature.name: level, code: position} for position, level in enumerate(feature.levels)]
-            levels = local_table(rows.sparkSession, entries, f"`{feature.name}` string, {code} bigint")
-            rows = lookup(rows, levels, feature.name)
-    return rows.withColumns(inline)
+            levels = local_table(rows.sparkSession, entries, f"`{feature.name}` string, {code} int")
+            rows = lookup(rows.drop(code), levels, feature.name)
+            codes[code] = F.coalesce(code, F.lit(NOT_FOUND))
+    return rows.withColumns(codes)
 
 
 def is_known(model: Model) -> Column:
     """True for an encoded row all of whose values the model knows."""
-    return F.expr(" AND ".join(f"{code} IS NOT NULL" for code in code_columns(model)))
+    return F.expr(_all_found(code_columns(model)))
+
+
+def scorable_rows(rows: DataFrame, model: Model, required: Sequence[str]) -> DataFrame:
+    """The encoded rows that have all `required` inputs and only values that the model knows."""
+    return encode(rows.where(all_present(required)), model).where(is_known(model))
 
 
 def predict(encoded: DataFrame, model: Model) -> DataFrame:
     """Add the model's scores and prediction to encoded rows."""
-    scaled = [_scaled(code, feature) for code, feature in zip(code_columns(model), model.features)]
-    scores = [
-        " + ".join([_double(intercept), *(f"{_double(f.weights[k])} * {x}" for f, x in zip(model.features, scaled))])
-        for k, intercept in enumerate(model.intercepts)
-    ]
-    return _decide(encoded.withColumn("labels", F.lit(list(model.labels))), scores)
+    return _softmax_regression(
+        encoded.withColumn("labels", text_array(model.labels)),
+        intercepts=[_literal(intercept) for intercept in model.intercepts],
+        deviations=[_literal(feature.deviation) for feature in model.features],
+        weights=[[_literal(weight) for weight in feature.weights] for feature in model.features],
+    )
 
 
 def score(rows: DataFrame, model: Model) -> DataFrame:
@@ -62,26 +79,32 @@ def score(rows: DataFrame, model: Model) -> DataFrame:
 
 
 def score_by_key(rows: DataFrame, models: DataFrame, key: str, task: Task) -> DataFrame:
-    """Score each row with the model that has its `key`; `labels` is null where there is none.
+    """Score each row with the model that has its `key`; all outputs are null where there is none.
 
     The models are joined as data, so the plan is the same for two models or a million. Each may use any of
-    the task's features and classes, in its own order.
+    the task's features and classes, in its own order. A feature that it does not use has code 0 and weight 0.
     """
-    inputs = {f"input_{position}": name for position, name in enumerate(task.features)}
-    unpacked = [f"get(filter(features, f -> f.name = '{name}'), 0) AS {i}" for i, name in inputs.items()]
-    joined = lookup(rows, models.selectExpr(key, "labels", "intercepts", *unpacked), key)
-    scaled = {
-        f"{i}_scaled": F.expr(
-            f"if({i} IS NULL, 0D, (nullifzero(array_position({i}.levels, `{name}`)) - 1)"
-            f" / if({i}.deviation = 0, double('inf'), {i}.deviation))"
-        )
-        for i, name in inputs.items()
+    classes, inputs = range(len(task.classes)), range(len(task.features))
+    by_name = (f"get(filter(features, f -> f.name = '{name}'), 0) AS f{i}" for i, name in enumerate(task.features))
+    parameters = {
+        **{f"levels_{i}": f"f{i}.levels" for i in inputs},
+        **{f"deviation_{i}": f"f{i}.deviation" for i in inputs},
+        **{f"weight_{i}_{k}": f"get(f{i}.weights, {k})" for i in inputs for k in classes},
+        **{f"intercept_{k}": f"get(intercepts, {k})" for k in classes},
+    }
+    flat = _add(models.selectExpr(key, "labels", "intercepts", *by_name), parameters).select(key, "labels", *parameters)
+    codes = {
+        f"code_{i}": f"if(isnotnull(labels) AND isnull(levels_{i}), 0, "
+        f"int(zeroifnull(array_position(levels_{i}, `{name}`))) - 1)"
+        for i, name in enumerate(task.features)
     }
-    scores = [
-        " + ".join([f"get(intercepts, {k})", *(f"coalesce(get({i}.weights, {k}), 0D) * {i}_scaled" for i in inputs)])
-        for k in range(len(task.classes))
-    ]
-    return _decide(joined.withColumns(scaled), scores).drop("intercepts", *inputs, *scaled)
+    scored = _softmax_regression(
+        _add(lookup(rows, flat, key), codes),
+        intercepts=[f"coalesce(intercept_{k}, {_NO_SCORE})" for k in classes],
+        deviations=[f"deviation_{i}" for i in inputs],
+        weights=[[f"zeroifnull(weight_{i}_{k})" for k in classes] for i in inputs],
+    )
+    return scored.drop(*parameters)
 
 
 def explain(scored: DataFrame, model: Model) -> DataFrame:
@@ -93,61 +116,79 @@ def explain(scored: DataFrame, model: Model) -> DataFrame:
     others = ", ".join(f"if(prediction = {k}, NULL, scores[{k}])" for k in range(len(model.labels)))
     contributions = []
     for code, feature in zip(code_columns(model), model.features):
-        weights = f"array({', '.join(map(_double, feature.weights))})"
+        weights = f"array({', '.join(map(_literal, feature.weights))})"
+        lead = f"get({weights}, prediction) - get({weights}, second_best)"
         # Adding zero turns a negative zero into a plain one.
-        contributions.append(f"{_scaled(code, feature)} * (get({weights}, prediction) - get({weights}, second)) + 0D")
-    ranked = (
-        scored.withColumn("other_scores", F.expr(f"array({others})").cast("array<double>"))
-        .withColumn("second", _first_highest("other_scores"))
-        .withColumn("contributions", F.expr(f"array({', '.join(contributions)})"))
+        contributions.append(f"{_scaled(code, _literal(feature.deviation))} * ({lead}) + 0D")
+    ranked = _add(
+        scored,
+        {"other_scores": f"CAST(array({others}) AS array<double>)"},
+        {"second_best": _first_highest("other_scores")},
+        {"contributions": f"array({', '.join(contributions)})"},
+        {
+            "runner_up": "get(labels, second_best)",
+            "margin": "array_max(scores) - array_max(other_scores)",
+            "top_contribution": "array_max(contributions)",
+        },
     )
-    explained = {
-        "runner_up": F.expr("get(labels, second)"),
-        "margin": F.expr("array_max(scores) - array_max(other_scores)"),
-        "top_feature": F.get(F.lit(list(model.feature_names)), _first_highest("contributions")),
-        "top_contribution": F.array_max("contributions"),
+    top_feature = text_at(model.feature_names, F.expr(_first_highest("contributions")))
+    return ranked.withColumn("top_feature", top_feature).drop("other_scores", "second_best")
+
+
+def _softmax_regression(
+    encoded: DataFrame, intercepts: Sequence[str], deviations: Sequence[str], weights: Sequence[Sequence[str]]
+) -> DataFrame:
+    """Add the outputs, given the parameters as SQL terms; ``weights[i][k]`` belongs to feature i and label k.
+
+    Every intermediate value is a number that cannot be null. That keeps the generated code short enough for
+    the JVM to compile, which is worth a factor of ten.
+    """
+    codes, scaled = _numbered("code", len(deviations)), _numbered("scaled", len(deviations))
+    scores = _numbered("score", len(intercepts))
+    sums = (" + ".join([b, *(f"{w[k]} * {x}" for w, x in zip(weights, scaled))]) for k, b in enumerate(intercepts))
+    # Shifting by the highest score keeps the exponentials finite.
+    odds = [f"exp({name} - top_score)" for name in scores]
+    first_top = " ".join(f"WHEN {name} THEN {k}" for k, name in enumerate(scores))
+    outputs = {
+        "prediction": f"CASE top_score {first_top} END",
+        "confidence": "1 / total_odds",
+        "scores": f"array({', '.join(scores)})",
+        "probabilities": f"array({', '.join(f'{term} / total_odds' for term in odds)})",
     }
-    return ranked.withColumns(explained).drop("other_scores", "second")
+    decided = _add(
+        encoded,
+        dict(zip(scaled, map(_scaled, codes, deviations))),
+        dict(zip(scores, sums)),
+        {"top_score": f"greatest({_NO_SCORE}, {', '.join(scores)})"},
+        {"total_odds": " + ".join(odds)},
+        {name: f"if({_all_found(codes)}, {value}, NULL)" for name, value in outputs.items()},
+        {"predicted_label": "get(labels, prediction)"},
+    )
+    return decided.drop(*scaled, *scores, "top_score", "total_odds")
 
 
-def label_at(labels: Sequence[str], position: str) -> Column:
-    """The label at a position such as `prediction`; null for a null or negative one."""
-    return F.get(F.lit(list(labels)), position)
+def _add(rows: DataFrame, *steps: dict[str, str]) -> DataFrame:
+    """Add columns given as SQL; each step may use the columns of the steps before it."""
+    for step in steps:
+        rows = rows.withColumns({name: F.expr(value) for name, value in step.items()})
+    return rows
 
 
-def scorable_rows(rows: DataFrame, model: Model, required: Sequence[str]) -> DataFrame:
-    """The encoded rows that have all `required` inputs and only values that the model knows."""
-    return encode(rows.where(all_present(required)), model).where(is_known(model))
+def _numbered(stem: str, count: int) -> list[str]:
+    return [f"{stem}_{position}" for position in range(count)]
 
 
-def _decide(rows: DataFrame, scores: Sequence[str]) -> DataFrame:
-    """Add everything that follows from the scores. A null score stands for a label that the model lacks."""
-    positions = range(len(scores))
-    # Shifting by the highest score keeps the exponentials finite.
-    odds = ", ".join(f"exp(scores[{k}] - get(scores, prediction))" for k in positions)
-    total = " + ".join(f"coalesce(odds[{k}], 0D)" for k in positions)
-    shares = ", ".join(f"odds[{k}] / total_odds" for k in positions)
-    decided = (
-        rows.withColumn("scores", F.expr(f"array({', '.join(scores)})"))
-        .withColumn("prediction", _first_highest("scores"))
-        .withColumn("odds", F.expr(f"array({odds})"))
-        .withColumn("total_odds", F.expr(f"nullifzero({total})"))
-    )
-    outputs = {
-        "probabilities": F.expr(f"array({shares})"),
-        "predicted_label": F.expr("get(labels, prediction)"),
-        "confidence": F.expr("1 / total_odds"),
-    }
-    return decided.withColumns(outputs).drop("odds", "total_odds")
+def _all_found(codes: Sequence[str]) -> str:
+    return " AND ".join(f"{code} <> {NOT_FOUND}" for code in codes)
 
 
-def _first_highest(array: str) -> Column:
-    return F.expr(f"int(array_position({array}, array_max({array}))) - 1")
+def _scaled(code: str, deviation: str) -> str:
+    return f"zeroifnull(try_divide({code}, {deviation}))"
 
 
-def _scaled(code: str, feature: Feature) -> str:
-    return f"({code} / {_double(feature.deviation)})" if feature.deviation else f"({code} * 0D)"
+def _first_highest(array: str) -> str:
+    return f"int(array_position({array}, array_max({array}))) - 1"
 
 
-def _double(number: float) -> str:
+def _literal(number: float) -> str:
     return f"{float(number)!r}D"

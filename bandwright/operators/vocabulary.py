@@ -8,17 +8,13 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bandwright.functions.sizes import size_summary
-from bandwright.functions.text import require_text_columns
+from bandwright.functions.sizes import row_bytes
+from bandwright.functions.text import MAX_LITERAL_TEXTS, NOT_FOUND, position_in, require_text_columns, text_at
 from bandwright.limits import BROADCAST_BYTES, MODEL_BYTES
-from bandwright.operators.counting import count_values
+from bandwright.operators.counting import count_values, with_zero_rows
 from bandwright.operators.lookups import split_lookup
 from bandwright.operators.ranking import number_rows
-from bandwright.sources.folders import materialize
-from bandwright.sources.tables import local_table
-
-# Up to this many values are searched in a literal list, which is cheaper than any join.
-MAX_LITERAL_LEVELS = 64
+from bandwright.sources.folders import materialize, materialize_and_measure
 
 UNKNOWN_POLICIES = ("error", "skip", "keep", "null")
 
@@ -27,11 +23,6 @@ def code_column(name: str) -> str:
     return f"{name}_indexer"
 
 
-def position_in(levels: Sequence[str], name: str) -> Column:
-    """The position from 0 of the column's value among `levels`, null if it is not there."""
-    return F.nullifzero(F.array_position(F.lit(list(levels)).cast("array<string>"), F.col(name))) - 1
-
-
 def rank_by_frequency(counts: DataFrame, group: Sequence[str], largest_group_bytes: int) -> DataFrame:
     """Add `code`: the rank from 0 of `category` by descending `n_rows`, ties by ascending code point."""
     return number_rows(counts, group, [F.desc("n_rows"), F.asc("category")], "code", largest_group_bytes)
@@ -40,26 +31,29 @@ def rank_by_frequency(counts: DataFrame, group: Sequence[str], largest_group_byt
 class Vocabulary:
     """The non-null values of some columns, each with its count and its code.
 
-    `table` (column_name, category, n_rows, code) stays distributed. Each column's measured size decides
-    whether it is applied as a literal list, by a broadcast join, or by a shuffle join of its rare values.
+    `rows` are single rows or counted profiles. `table` (column_name, category, n_rows, code) stays
+    distributed. Each column's measured size decides whether it is applied as a literal list, by a broadcast
+    join, or by a shuffle join of its rare values.
     """
 
     def __init__(self, rows: DataFrame, columns: Sequence[str]) -> None:
         require_text_columns(rows, columns)
         self._spark = rows.sparkSession
         self.columns = tuple(columns)
-        counts = materialize(count_values(rows, columns).where("category IS NOT NULL"))
-        sizes = counts.groupBy("column_name").agg(*size_summary(counts)).collect()
-        self._sizes = {size.column_name: size for size in sizes}
-        self.table = rank_by_frequency(counts, ["column_name"], max((s.n_bytes for s in sizes), default=0))
+        counts = count_values(rows, columns).where("category IS NOT NULL")
+        counts, self._sizes = materialize_and_measure(
+            counts.withColumn("n_bytes", row_bytes(counts)), **{column: _size_of(column) for column in columns}
+        )
+        largest = max(size.n_bytes for size in self._sizes.values())
+        self.table = rank_by_frequency(counts.drop("n_bytes"), ["column_name"], largest)
 
     def size(self, column: str) -> int:
         """The number of values of a column."""
-        return self._sizes[column].n_entries if column in self._sizes else 0
+        return self._sizes[column].n_values
 
     def levels(self, columns: Sequence[str]) -> dict[str, list[str]]:
         """The values of `columns` in code order, as a model stores them."""
-        if sum(map(self._bytes, columns)) > MODEL_BYTES.of(self._spark):
+        if sum(self._sizes[column].n_bytes for column in columns) > MODEL_BYTES.of(self._spark):
             raise ValueError(f"the vocabularies of {list(columns)} exceed {MODEL_BYTES.key}")
         levels: dict[str, list[str]] = {column: [] for column in columns}
         if columns:
@@ -78,43 +72,34 @@ class Vocabulary:
             raise ValueError(f"unknown must be one of {UNKNOWN_POLICIES}, not {unknown!r}")
         require_text_columns(rows, self.columns)
         originals = rows.columns
-        codes = {column: position_in(levels, column) for column, levels in self._literal_levels.items()}
-        is_split = False
-        for column in self.columns:
-            if column not in codes:
-                # A split lookup reads its input twice; stacking several would double that each time.
-                if is_split and not self._fits_broadcast(column):
-                    rows = materialize(rows)
-                rows = self._join(rows, column, category=column, code=code_column(column), key=column)
-                is_split |= not self._fits_broadcast(column)
-                codes[column] = F.col(code_column(column))
-        outputs = {code_column(c): F.coalesce(codes[c], self._fallback(c, unknown)) for c in self.columns}
-        encoded = rows.select(*originals, *(code.cast("double").alias(name) for name, code in outputs.items()))
-        return encoded.dropna(subset=list(outputs)) if unknown == "skip" else encoded
+        rows = self._join_codes(rows, [column for column in self.columns if column not in self._literal_levels])
+        codes = {code_column(column): self._code(column, unknown).cast("double") for column in self.columns}
+        encoded = rows.withColumns(codes).select(*originals, *codes)
+        return encoded.dropna(subset=list(codes)) if unknown == "skip" else encoded
 
     def decode(self, rows: DataFrame, column: str, code: str, output: str) -> DataFrame:
         """Add `output`, the value of `column` that has the code in `code`. An unknown code fails the job."""
         whole = F.col(code).try_cast("long")
         keyed = rows.withColumn("whole_code", F.when(whole == F.col(code), whole))
         if column in self._literal_levels:
-            levels = F.lit(self._literal_levels[column]).cast("array<string>")
-            found = keyed.withColumn(output, F.get(levels, F.col("whole_code").try_cast("int")))
+            found = keyed.withColumn(output, text_at(self._literal_levels[column], F.col("whole_code").try_cast("int")))
         else:
             found = self._join(keyed, column, category=output, code="whole_code", key="whole_code")
         failure = F.raise_error(F.format_string("no value of %s has the code %s", F.lit(column), code))
         return found.select(*rows.columns, F.coalesce(output, failure).alias(output))
 
+    def shares(self) -> DataFrame:
+        """Per `column_name` and `code`, the value's `share` of the rows that have a value in that column."""
+        totals = " ".join(f"WHEN '{column}' THEN {size.n_rows}L" for column, size in self._sizes.items())
+        return self.table.selectExpr("column_name", "code", f"n_rows / CASE column_name {totals} END AS share")
+
     def moments(self) -> DataFrame:
         """Per column, `n_rows` and the mean and sample deviation of the code, from the counts alone."""
-        # An entry of weight 0 gives a result row also to a column without values.
-        seeds = [{"column_name": column, "n_rows": 0, "code": 0} for column in self.columns]
-        entries = self.table.drop("category").unionByName(
-            local_table(self._spark, seeds, "column_name string, n_rows bigint, code bigint")
-        )
+        entries = with_zero_rows(self.table, [{"column_name": column} for column in self.columns])
         sums = entries.groupBy("column_name").agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.expr("sum(n_rows * double(code))").alias("total"),
-            F.expr("sum(n_rows * double(code) * code)").alias("squares"),
+            F.expr("sum(n_rows) AS n_rows"),
+            F.expr("sum(n_rows * double(code)) AS total"),
+            F.expr("sum(n_rows * double(code) * code) AS squares"),
         )
         # Low codes are the most frequent, so the mean never dwarfs the deviation and nothing cancels.
         variance = "(squares - try_divide(total * total, n_rows)) / greatest(n_rows - 1, 1)"
@@ -130,21 +115,32 @@ class Vocabulary:
         }
         return encoded.withColumns(scaled)
 
-    def _bytes(self, column: str) -> int:
-        return self._sizes[column].n_bytes if column in self._sizes else 0
-
     def _fits_broadcast(self, column: str) -> bool:
-        return self._bytes(column) <= BROADCAST_BYTES.of(self._spark)
+        return self._sizes[column].n_bytes <= BROADCAST_BYTES.of(self._spark)
 
     @cached_property
     def _literal_levels(self) -> dict[str, list[str]]:
-        short = [column for column in self.columns if self.size(column) <= MAX_LITERAL_LEVELS]
+        short = [column for column in self.columns if self.size(column) <= MAX_LITERAL_TEXTS]
         return self.levels([column for column in short if self._fits_broadcast(column)])
 
-    def _fallback(self, column: str, unknown: str) -> Column:
+    def _code(self, column: str, unknown: str) -> Column:
+        if column in self._literal_levels:
+            code = F.nullif(position_in(self._literal_levels[column], column), F.lit(NOT_FOUND))
+        else:
+            code = F.col(code_column(column))
         if unknown == "error":
-            return F.raise_error(F.format_string("null or unseen value in %s: %s", F.lit(column), column))
-        return F.lit(self.size(column) if unknown == "keep" else None)
+            message = F.format_string("null or unseen value in %s: %s", F.lit(column), column)
+            return F.coalesce(code, F.raise_error(message))
+        return F.coalesce(code, F.lit(self.size(column))) if unknown == "keep" else code
+
+    def _join_codes(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        split = [column for column in columns if not self._fits_broadcast(column)]
+        for column in columns:
+            # A split lookup reads its input twice; stacking several would double that each time.
+            if column in split[1:]:
+                rows = materialize(rows)
+            rows = self._join(rows, column, category=column, code=code_column(column), key=column)
+        return rows
 
     def _join(self, rows: DataFrame, column: str, *, category: str, code: str, key: str) -> DataFrame:
         """Left join one column's entries, named `category` and `code`, on whichever of the two is `key`."""
@@ -153,5 +149,19 @@ class Vocabulary:
         )
         if self._fits_broadcast(column):
             return rows.join(F.broadcast(entries), key, "left")
+        # Codes follow frequency, so the lowest ones that fit a broadcast include every hot value.
         n_head = BROADCAST_BYTES.of(self._spark) // self._sizes[column].widest
         return split_lookup(rows, entries, key, head=entries.where(F.col(code) < n_head))
+
+
+def _size_of(column: str) -> Column:
+    """An aggregate over the counted values that measures those of one column."""
+    own = f"int(column_name = '{column}')"
+    return F.expr(
+        f"""struct(
+            zeroifnull(sum({own})) AS n_values,
+            zeroifnull(sum({own} * n_rows)) AS n_rows,
+            zeroifnull(sum({own} * n_bytes)) AS n_bytes,
+            max({own} * n_bytes) AS widest
+        )"""
+    )

@@ -1,121 +1,89 @@
-"""How good the saved models are on the labelled cars.
-
-A car counts if it is usable for training and the model knows its values. Equal cars get equal answers, so
-the cars are counted by profile first and each profile is scored once.
-"""
+"""How good the saved models are on the labelled cars that are usable and whose values they know."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from bandwright.cars import CANDIDATE_FEATURES, PRICE_TASK
-from bandwright.functions.metrics import METRIC_NAMES, metric_map, per_class
+from bandwright.cars import CANDIDATE_FEATURES, CSV_COLUMNS, FEATURES, PRICE_TASK
+from bandwright.functions.metrics import METRIC_NAMES
 from bandwright.model import Model
 from bandwright.operators.counting import count_profiles
 from bandwright.operators.evaluation import (
-    accuracy_and_loss,
     bootstrap_intervals,
     calibration,
-    confusion_list,
+    class_report,
+    compare_models,
+    confusion_counts,
     grade,
+    metric_report,
     roc_auc,
+    slice_report,
 )
-from bandwright.operators.scoring import predict, scorable_rows, score_by_key
-from bandwright.plans.inputs import one_row_each, saved_models, usable_cars
-from bandwright.sources.tables import local_table
-
-
-def _scored_profiles(spark: SparkSession, data_dir: str, model: Model, *extra: str) -> DataFrame:
-    profiles = count_profiles(usable_cars(spark, data_dir), *PRICE_TASK.columns, *extra)
-    return predict(scorable_rows(profiles, model, PRICE_TASK.features), model)
-
-
-def _confusion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row with the latest model's `labels` and its `confusion` list."""
-    model = saved_models(spark, data_dir).load()
-    confusion = confusion_list(_scored_profiles(spark, data_dir, model), "buying")
-    return confusion.withColumn("labels", F.lit(list(model.labels)))
+from bandwright.operators.scoring import predict, scorable_rows
+from bandwright.plans.inputs import Inputs
 
 
 def evaluate_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest model's value of each metric that a training run can select by."""
-    metrics = metric_map(METRIC_NAMES, "confusion")
-    return _confusion(spark, data_dir).select(F.explode(metrics).alias("metric_name", "metric_value"))
+    inputs = Inputs(spark, data_dir)
+    return metric_report(_graded(inputs.usable_cars, inputs.model), inputs.model.labels, METRIC_NAMES)
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many cars of each true band the latest model gives each band, empty cells included."""
-    cells = (
-        _confusion(spark, data_dir)
-        .withColumn("true_band", F.explode("labels"))
-        .selectExpr(
-            "true_band",
-            "explode(labels) AS predicted_band",
-            "filter(confusion, pair -> pair.actual = true_band) AS pairs",
-        )
-    )
-    n_cars = "aggregate(pairs, 0L, (n, pair) -> n + if(pair.predicted = predicted_band, pair.n, 0L))"
-    n_true = "aggregate(pairs, 0L, (n, pair) -> n + pair.n)"
-    return cells.selectExpr(
-        "true_band", "predicted_band", f"{n_cars} AS n_cars", f"try_divide({n_cars}, {n_true}) AS share_of_true"
+    inputs = Inputs(spark, data_dir)
+    return confusion_counts(_graded(inputs.usable_cars, inputs.model), inputs.model.labels).selectExpr(
+        "actual_label AS true_band",
+        "predicted_label AS predicted_band",
+        "n_rows AS n_cars",
+        "try_divide(n_rows, sum(n_rows) OVER (PARTITION BY actual_label)) AS share_of_true",
     )
 
 
 def per_band_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest model's precision, recall, F1 and false-positive rate for each band."""
-    return _confusion(spark, data_dir).select(F.inline(per_class("confusion"))).selectExpr(
-        "label AS band",
-        "n_actual",
-        "n_predicted",
-        "n_hits",
-        "precision AS band_precision",
-        "recall AS band_recall",
-        "f1 AS band_f1",
-        "false_positive_rate",
+    inputs = Inputs(spark, data_dir)
+    return class_report(_graded(inputs.usable_cars, inputs.model), inputs.model.labels).withColumnsRenamed(
+        {"class_label": "band", "precision": "band_precision", "recall": "band_recall", "f1": "band_f1"}
     )
 
 
 def bootstrap_metric_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """95% intervals around the latest model's weighted precision, recall and F score."""
+    inputs = Inputs(spark, data_dir)
     names = ("weightedPrecision", "weightedRecall", "weightedFMeasure")
-    return bootstrap_intervals(_confusion(spark, data_dir), names)
+    return bootstrap_intervals(_graded(inputs.usable_cars, inputs.model), inputs.model.labels, names)
 
 
 def slice_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest model's accuracy and loss for each value of each attribute, to find its weak spots."""
-    model = saved_models(spark, data_dir).load()
-    graded = grade(_scored_profiles(spark, data_dir, model, "person"), "buying")
-    slices = graded.unpivot(["n_rows", "is_hit", "loss"], list(CANDIDATE_FEATURES), "column_name", "category")
-    report = accuracy_and_loss(slices.where("category IS NOT NULL"), ["column_name", "category"])
-    return report.withColumnRenamed("n_rows", "n_cars")
+    graded = _graded_profiles(Inputs(spark, data_dir), CSV_COLUMNS)
+    return slice_report(graded, CANDIDATE_FEATURES).withColumnRenamed("n_rows", "n_cars")
 
 
 def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per band and tenth of the probability range, what the latest model predicts and what occurs."""
-    scored = _scored_profiles(spark, data_dir, saved_models(spark, data_dir).load())
-    return calibration(scored, "buying").withColumnsRenamed({"class_label": "band", "n_rows": "n_cars"})
+    graded = _graded_profiles(Inputs(spark, data_dir), PRICE_TASK.columns)
+    return calibration(graded).withColumnsRenamed({"class_label": "band", "n_rows": "n_cars"})
 
 
 def band_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the latest model's probability separates each band from the others."""
-    model = saved_models(spark, data_dir).load()
-    areas = roc_auc(_scored_profiles(spark, data_dir, model), "buying").withColumnRenamed("class_label", "band")
-    return one_row_each(areas, "band", model.labels, counts=["n_positive", "n_negative"])
+    inputs = Inputs(spark, data_dir)
+    areas = roc_auc(_graded_profiles(inputs, PRICE_TASK.columns), inputs.model.labels)
+    return areas.withColumnRenamed("class_label", "band")
 
 
 def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recall and loss of every saved model from one pass over the cars; the earliest best one is marked."""
-    history = saved_models(spark, data_dir).history()
-    models = sorted(history.select("saved_at", "model_id", "elastic_net", "reg").collect())
-    ids = F.lit([model.model_id for model in models]).cast("array<bigint>")
-    profiles = count_profiles(usable_cars(spark, data_dir), *PRICE_TASK.columns)
-    scored = score_by_key(profiles.withColumn("model_id", F.explode(ids)), history, "model_id", PRICE_TASK)
-    quality = {row.model_id: row.asDict() for row in accuracy_and_loss(grade(scored, "buying"), ["model_id"]).collect()}
-
-    records = [model.asDict() | quality.get(model.model_id, {"n_rows": 0}) for model in models]
-    best = max((record for record in records if record["n_rows"]), key=lambda r: r["accuracy"], default=None)
-    schema = (
-        "model_id bigint, elastic_net double, reg double, n_rows bigint, accuracy double, log_loss double, "
-        "is_best boolean"
+    """Recall and loss of every saved model, with its penalty; the earliest best one is marked."""
+    inputs = Inputs(spark, data_dir)
+    return compare_models(inputs.cars, inputs.models.history(), PRICE_TASK).selectExpr(
+        "model_id", "elastic_net", "reg", "n_rows AS n_cars", "accuracy AS weighted_recall", "log_loss", "is_best"
     )
-    report = local_table(spark, [record | {"is_best": record is best} for record in records], schema)
-    return report.withColumnsRenamed({"n_rows": "n_cars", "accuracy": "weighted_recall"})
+
+
+def _graded(cars: DataFrame, model: Model) -> DataFrame:
+    return grade(predict(scorable_rows(cars, model, FEATURES), model), PRICE_TASK.label)
+
+
+def _graded_profiles(inputs: Inputs, columns: tuple[str, ...]) -> DataFrame:
+    """For reports that count each car several times: equal cars are counted first and scored once."""
+    return _graded(count_profiles(inputs.usable_cars, *columns), inputs.model)

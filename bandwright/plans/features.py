@@ -12,32 +12,26 @@ from bandwright.jobs.vocabulary_history import VocabularyHistory
 from bandwright.operators.counting import count_profiles
 from bandwright.operators.requests import distinct_requests
 from bandwright.operators.vocabulary import Vocabulary, code_column
-from bandwright.plans.inputs import usable_cars
+from bandwright.plans.inputs import Inputs
 from bandwright.sources.folders import scratch_folder
-from bandwright.sources.tables import read_table
 
 _CODES = [code_column(name) for name in FEATURES]
 
 
-def _learn(cars: DataFrame, columns: tuple[str, ...]) -> Vocabulary:
-    """These columns combine into few profiles, so counting those first takes one hash lookup per car."""
-    return Vocabulary(count_profiles(cars, *columns), columns)
-
-
 def index_vocab(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vocabulary of each category column over all cars, with counts and codes."""
-    return _learn(read_table(spark, data_dir, "cars"), CSV_COLUMNS).table.withColumnRenamed("n_rows", "n_cars")
+    return _learn(Inputs(spark, data_dir).cars, CSV_COLUMNS).table.withColumnRenamed("n_rows", "n_cars")
 
 
 def index_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five feature codes of each usable car."""
-    cars = usable_cars(spark, data_dir)
+    cars = Inputs(spark, data_dir).usable_cars
     return _learn(cars, FEATURES).encode(cars).select("car_id", *_CODES)
 
 
 def index_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled car's label code, and the text recovered from that code alone."""
-    cars = read_table(spark, data_dir, "cars").where("buying IS NOT NULL")
+    cars = Inputs(spark, data_dir).cars.where("buying IS NOT NULL")
     vocabulary = Vocabulary(cars, ["buying"])
     coded = vocabulary.encode(cars).select("car_id", F.col(code_column("buying")).alias("label"))
     return vocabulary.decode(coded, "buying", code="label", output="decoded_label")
@@ -45,35 +39,36 @@ def index_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_trim_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The code of each car's trim, whose vocabulary grows with the table."""
-    cars = read_table(spark, data_dir, "cars").select("car_id", "trim_code")
+    cars = Inputs(spark, data_dir).cars.select("car_id", "trim_code")
     coded = Vocabulary(cars, ["trim_code"]).encode(cars, unknown="null")
     return coded.select(*cars.columns, F.col(code_column("trim_code")).cast("long").alias("trim_index"))
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable car's label code and its unscaled feature codes as one array, in feature order."""
-    cars = usable_cars(spark, data_dir)
+    cars = Inputs(spark, data_dir).usable_cars
     coded = _learn(cars, PRICE_TASK.columns).encode(cars)
     return coded.select("car_id", F.col(code_column("buying")).alias("label"), F.array(_CODES).alias("vec_features"))
 
 
 def scaler_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean and sample deviation of each feature's code over the usable cars."""
-    moments = _learn(usable_cars(spark, data_dir), FEATURES).moments()
+    moments = _learn(Inputs(spark, data_dir).usable_cars, FEATURES).moments()
     return moments.withColumnsRenamed({"column_name": "feature", "n_rows": "n_cars"})
 
 
 def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable car's feature codes divided by their deviations."""
-    cars = usable_cars(spark, data_dir)
+    cars = Inputs(spark, data_dir).usable_cars
     vocabulary = _learn(cars, FEATURES)
     return vocabulary.scale(vocabulary.encode(cars)).select("car_id", *(f"{name}_scaled" for name in FEATURES))
 
 
 def encode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request coded with the cars' vocabularies. Other values get the next free code and are counted."""
-    vocabulary = _learn(usable_cars(spark, data_dir), FEATURES)
-    coded = vocabulary.encode(read_table(spark, data_dir, "price_requests"), unknown="keep")
+    inputs = Inputs(spark, data_dir)
+    vocabulary = _learn(inputs.usable_cars, FEATURES)
+    coded = vocabulary.encode(inputs.requests, unknown="keep")
     n_unknown = " + ".join(f"int({code_column(name)} = {vocabulary.size(name)})" for name in FEATURES)
     return distinct_requests(coded.select("request_id", *_CODES)).withColumn("n_unknown", F.expr(n_unknown))
 
@@ -81,14 +76,19 @@ def encode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each car's side of the 70/30 split and, on the training side, its fold; both follow from its id."""
     fold = training_fold("car_id", STANDARD_FOLDS)
-    folded = read_table(spark, data_dir, "cars").select("car_id", fold.alias("fold"))
+    folded = Inputs(spark, data_dir).cars.select("car_id", fold.alias("fold"))
     return folded.selectExpr("car_id", "if(fold IS NULL, 'test', 'train') AS side", "fold")
 
 
 def merge_vocab_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's vocabularies and how their codes moved: a backfill, then the merge of the last month."""
-    cars = read_table(spark, data_dir, "cars")
+    cars = Inputs(spark, data_dir).cars
     history = VocabularyHistory(spark, scratch_folder(spark, "vocabularies"))
     history.merge(cars, until=cars.agg(F.to_date(F.max("listed_at"))).first()[0])
     history.merge(cars)
     return history.read()
+
+
+def _learn(cars: DataFrame, columns: tuple[str, ...]) -> Vocabulary:
+    """These columns combine into few profiles, so counting those first takes one hash lookup per car."""
+    return Vocabulary(count_profiles(cars, *columns), columns)

@@ -5,16 +5,15 @@ from pyspark.sql import functions as F
 
 from bandwright.cars import CAR_CLASSES, CSV_COLUMNS, FEATURES, PRICE_TASK, STANDARD_GRID, STANDARD_PENALTY
 from bandwright.functions.dates import month_start
-from bandwright.functions.metrics import metric, n_scored, n_unseen
+from bandwright.functions.metrics import metric, n_scored
 from bandwright.functions.sampling import is_training_side
+from bandwright.learning.training_sets import TrainingSets, fit_model
+from bandwright.learning.tuning import nested_samples
 from bandwright.model import Task, penalty_grid
 from bandwright.operators.counting import count_profiles
-from bandwright.operators.fitting import TrainingSets, fit_model
 from bandwright.operators.scoring import is_known, score
-from bandwright.operators.tuning import nested_samples
-from bandwright.plans.inputs import usable_cars
+from bandwright.plans.inputs import Inputs
 from bandwright.sources.folders import materialize
-from bandwright.sources.tables import read_table
 
 # The standard penalty strengths, followed by ones strong enough to remove every weight.
 _LASSO_PATH = penalty_grid([1], [*sorted({penalty.reg for penalty in STANDARD_GRID}), 0.01, 0.1, 1])
@@ -23,10 +22,10 @@ _SAMPLE_PERCENTAGES = (10, 25, 50, 100)
 
 def fit_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per band, its number of cars and the intercept and weights of a fit on all usable cars."""
-    fit = TrainingSets(read_table(spark, data_dir, "cars"), PRICE_TASK).fit([STANDARD_PENALTY])
+    fit = TrainingSets(Inputs(spark, data_dir).cars, PRICE_TASK).fit([STANDARD_PENALTY])
     return fit.selectExpr("*", "posexplode(labels) AS (k, band)").selectExpr(
         "band",
-        "aggregate(train, 0L, (n, pair) -> n + if(pair.actual = band, pair.n, 0L)) AS n_cars",
+        "filter(train, c -> c.label = band)[0].n_actual AS n_cars",
         "intercepts[k] AS intercept",
         *(f"features[{position}].weights[k] AS w_{name}" for position, name in enumerate(FEATURES)),
     )
@@ -34,7 +33,7 @@ def fit_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable car's band probabilities and predicted band under a fit on all of them."""
-    cars = usable_cars(spark, data_dir)
+    cars = Inputs(spark, data_dir).usable_cars
     model = fit_model(cars, PRICE_TASK, STANDARD_PENALTY)
     probability = {band: f"probabilities[{position}]" for position, band in enumerate(model.labels)}
     return score(cars, model).selectExpr(
@@ -47,7 +46,7 @@ def fit_class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_convergence_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training objective at the start and after each step of the optimiser."""
-    fit = TrainingSets(read_table(spark, data_dir, "cars"), PRICE_TASK).fit([STANDARD_PENALTY])
+    fit = TrainingSets(Inputs(spark, data_dir).cars, PRICE_TASK).fit([STANDARD_PENALTY])
     return fit.selectExpr("posexplode(objectives) AS (iteration, objective)")
 
 
@@ -57,7 +56,7 @@ def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     The metrics of both sides are logged.
     """
     side = F.when(is_training_side("car_id"), "train").otherwise("test")
-    cars = usable_cars(spark, data_dir).withColumn("side", side)
+    cars = Inputs(spark, data_dir).usable_cars.withColumn("side", side)
     sides = TrainingSets(cars, PRICE_TASK, train="side = 'train'", test="side = 'test'")
     model = sides.fit_and_measure(STANDARD_PENALTY).model
     return score(cars, model).selectExpr("car_id", "side", "buying", "predicted_label AS predicted_band")
@@ -65,7 +64,7 @@ def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regularization_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a growing L1 penalty removes weights and what that costs in accuracy."""
-    return TrainingSets(read_table(spark, data_dir, "cars"), PRICE_TASK).fit(_LASSO_PATH).select(
+    return TrainingSets(Inputs(spark, data_dir).cars, PRICE_TASK).fit(_LASSO_PATH).select(
         "reg",
         F.element_at("objectives", -1).alias("objective"),
         F.expr("size(filter(flatten(features.weights), weight -> weight <> 0)) AS n_nonzero"),
@@ -76,7 +75,7 @@ def regularization_path(spark: SparkSession, data_dir: str) -> DataFrame:
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out accuracy after training on growing shares of the training side."""
     shares = [percentage / 100 for percentage in _SAMPLE_PERCENTAGES]
-    samples = nested_samples(read_table(spark, data_dir, "cars"), PRICE_TASK, "car_id", shares)
+    samples = nested_samples(Inputs(spark, data_dir).cars, PRICE_TASK, "car_id", shares)
     return samples.fit([STANDARD_PENALTY]).select(
         F.get(F.lit(list(_SAMPLE_PERCENTAGES)), "sample").alias("pct"),
         F.col("n_encode").alias("n_usable"),
@@ -88,7 +87,7 @@ def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each month but the first, how a model of all earlier cars does on that month's cars."""
-    dated = usable_cars(spark, data_dir).where("listed_at IS NOT NULL")
+    dated = Inputs(spark, data_dir).usable_cars.where("listed_at IS NOT NULL")
     monthly = materialize(count_profiles(dated, month_start("listed_at").alias("listed"), *PRICE_TASK.columns))
     months = sorted(row.listed for row in monthly.select("listed").distinct().collect())
     # A month's counts serve its own test and the training of every later month.
@@ -103,7 +102,7 @@ def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return sets.fit([STANDARD_PENALTY]).select(
         "month_start",
         "n_train",
-        n_unseen("test").alias("n_unseen"),
+        (F.col("n_test") - n_scored("test")).alias("n_unseen"),
         n_scored("test").alias("n_scored"),
         metric("logLoss", "test").alias("log_loss"),
         metric("accuracy", "test").alias("accuracy"),
@@ -112,7 +111,7 @@ def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_other_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every car's class as predicted from its six other attributes, also where no class is recorded."""
-    cars = read_table(spark, data_dir, "cars")
+    cars = Inputs(spark, data_dir).cars
     task = Task("car_class", CAR_CLASSES, tuple(name for name in CSV_COLUMNS if name != "car_class"))
     model = fit_model(cars, task, STANDARD_PENALTY)
     return score(cars, model).select(

@@ -1,40 +1,28 @@
 """Reading and checking the CSV deliveries."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from bandwright.cars import PRICE_TASK
-from bandwright.jobs.load_csv import load_csv_folder, quarantined_lines
-from bandwright.plans.inputs import csv_folder
-from bandwright.sources.csv_files import is_blank, parse_lines, read_csv_folder, shape_fault, write_csv_folder
+from bandwright.jobs.load_csv import audit_files, load_csv_folder, quarantined_lines
+from bandwright.plans.inputs import Inputs
+from bandwright.sources.csv_files import read_csv_folder, write_csv_folder
 from bandwright.sources.folders import scratch_folder
-from bandwright.sources.tables import read_table
 
 
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-blank line of the CSV folder as seven text fields, with its file's name."""
     folder = scratch_folder(spark, "csv")
-    write_csv_folder(read_table(spark, data_dir, "car_lines"), folder)
+    write_csv_folder(Inputs(spark, data_dir).lines, folder)
     return read_csv_folder(spark, folder)
 
 
 def scan_csv_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV folder into a table and return its quarantine: the lines without exactly seven fields."""
     output = scratch_folder(spark, "loaded-csv")
-    with csv_folder(spark, data_dir) as folder:
+    with Inputs(spark, data_dir).csv_folder() as folder:
         load_csv_folder(spark, folder, output)
     return quarantined_lines(spark, output)
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file, how many lines are blank, short, long or fit for training, to spot broken deliveries."""
-    lines = parse_lines(read_table(spark, data_dir, "car_lines")).select(
-        "file_name",
-        F.when(is_blank(), "blank").otherwise(shape_fault()).alias("fault"),
-        PRICE_TASK.is_usable().alias("is_usable"),
-    )
-    return lines.groupBy("file_name").agg(
-        F.count("*").alias("n_lines"),
-        *(F.count_if(F.col("fault") == fault).alias(f"n_{fault}") for fault in ("blank", "short", "long")),
-        F.count_if("is_usable").alias("n_usable"),
-    )
+    return audit_files(Inputs(spark, data_dir).lines)

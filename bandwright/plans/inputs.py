@@ -1,41 +1,72 @@
-"""Inputs that many queries share."""
+"""The inputs that the ready-made queries share."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bandwright.cars import PRICE_TASK
+from bandwright.model import Model
 from bandwright.sources.csv_files import write_csv_folder
 from bandwright.sources.folders import scratch_folder, temporary_folder
 from bandwright.sources.models import ModelFolder
-from bandwright.sources.tables import local_table, read_table, table_path
+from bandwright.sources.tables import read_table, table_path
 
 
-def usable_cars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cars with one of the four bands and all five features."""
-    return PRICE_TASK.usable_rows(read_table(spark, data_dir, "cars"))
+class Inputs:
+    """The tables in `data_dir`, each opened when it is first used. Queries never write there."""
 
+    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+        self._spark = spark
+        self._data_dir = data_dir
+        self.models = ModelFolder(spark, table_path(data_dir, "saved_models"))
 
-def saved_models(spark: SparkSession, data_dir: str) -> ModelFolder:
-    """The models that came with the tables. Queries only read them."""
-    return ModelFolder(spark, table_path(data_dir, "saved_models"))
+    @cached_property
+    def model(self) -> Model:
+        """The latest saved model."""
+        return self.models.load()
 
+    @cached_property
+    def cars(self) -> DataFrame:
+        return self._read("cars")
 
-def new_model_folder(spark: SparkSession) -> ModelFolder:
-    """An empty model folder for a query that trains."""
-    return ModelFolder(spark, scratch_folder(spark, "models"))
+    @cached_property
+    def usable_cars(self) -> DataFrame:
+        """The cars with one of the four bands and all five features."""
+        return PRICE_TASK.usable_rows(self.cars)
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        return self._read("car_lines")
+
+    @cached_property
+    def requests(self) -> DataFrame:
+        return self._read("price_requests")
+
+    @cached_property
+    def outcomes(self) -> DataFrame:
+        return self._read("request_outcomes")
 
+    @cached_property
+    def ranges(self) -> DataFrame:
+        return self._read("price_ranges")
 
-@contextmanager
-def csv_folder(spark: SparkSession, data_dir: str) -> Iterator[str]:
-    """The logged CSV lines as a folder of files, for as long as the block runs."""
-    with temporary_folder(spark, "csv") as folder:
-        write_csv_folder(read_table(spark, data_dir, "car_lines"), f"{folder}/files")
-        yield f"{folder}/files"
+    @cached_property
+    def runs(self) -> DataFrame:
+        return self._read("run_settings")
 
+    @contextmanager
+    def csv_folder(self) -> Iterator[str]:
+        """The logged CSV lines as a folder of files, for as long as the block runs."""
+        with temporary_folder(self._spark, "csv") as folder:
+            write_csv_folder(self.lines, f"{folder}/files")
+            yield f"{folder}/files"
 
-def one_row_each(report: DataFrame, column: str, names: Sequence[str], counts: Sequence[str]) -> DataFrame:
-    """Give `report` a row for each of `names`, also those without data; their `counts` are then 0."""
-    wanted = local_table(report.sparkSession, [{column: name} for name in names], f"{column} string")
-    return wanted.join(report, column, "left").fillna(0, list(counts))
+    def _read(self, name: str) -> DataFrame:
+        return read_table(self._spark, self._data_dir, name)
+
+
+def new_model_folder(spark: SparkSession) -> ModelFolder:
+    """An empty model folder for a query that trains."""
+    return ModelFolder(spark, scratch_folder(spark, "models"))

@@ -1,136 +1,50 @@
 """Watching the model in service: what it is asked, how sure it is and how often it is right."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from bandwright.cars import BANDS, FEATURES
-from bandwright.functions.dates import week_start
-from bandwright.functions.text import all_present
 from bandwright.jobs.labelled_table import LabelledRequests
-from bandwright.operators.counting import count_profiles, count_values
-from bandwright.operators.requests import (
-    UNSEEN,
-    distinct_requests,
-    scored_requests,
-    true_bands,
-    with_verdict,
-    with_verdict_as_of,
-)
-from bandwright.operators.scoring import code_columns, encode, is_known, label_at
-from bandwright.plans.inputs import saved_models
-from bandwright.sources.folders import materialize, scratch_folder
-from bandwright.sources.tables import read_table
+from bandwright.operators.demand import confidence_quantiles
+from bandwright.operators.monitoring import band_changes, unseen_values, weekly_accuracy, weekly_drift
+from bandwright.plans.inputs import Inputs
+from bandwright.sources.folders import scratch_folder
 from bandwright.streaming.replay import INSTALMENTS, instalment_by_time
 
-_PERCENTILES = (5, 25, 50, 75, 95)
-
-# A reported quantile's rank is off by at most the number of rows divided by this.
-_QUANTILE_ACCURACY = 1000
-
 
 def rescore_band_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many requests, of how many dealers, move between bands from the previous model to the latest."""
-    models = dict(zip(("new", "old"), saved_models(spark, data_dir).newest(2)))
-    requests = read_table(spark, data_dir, "price_requests").withColumn("old", F.lit(UNSEEN))
-    for age, model in models.items():
-        requests = with_verdict(requests, model).withColumn(age, F.col("verdict"))
-    moves = distinct_requests(requests.select("request_id", "dealer_id", "old", "new"))
-
-    labels = {age: models.get(age, models["new"]).labels for age in ("old", "new")}
-    bands = [F.coalesce(label_at(labels[age], age), F.lit("unscored")).alias(f"{age}_band") for age in labels]
-    return count_profiles(moves, *bands, "dealer_id").groupBy("old_band", "new_band").agg(
-        F.sum("n_rows").alias("n_requests"), F.count("dealer_id").alias("n_dealers")
-    )
+    inputs = Inputs(spark, data_dir)
+    return band_changes(inputs.requests, *(saved.model for saved in inputs.models.newest(2)))
 
 
 def unseen_values_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The requested values that the latest model does not know, with who sent them and when.
-
-    A typing slip comes from few dealers; a new category comes from many, starting on one day.
-    """
-    model = saved_models(spark, data_dir).load()
-    rejected = encode(read_table(spark, data_dir, "price_requests"), model).where(~is_known(model))
-    unknown = rejected.selectExpr(
-        "request_id",
-        "dealer_id",
-        "to_date(received_at) AS day",
-        *(f"if({code} IS NULL, {name}, NULL) AS {name}" for name, code in zip(model.feature_names, code_columns(model))),
-    )
-    values = distinct_requests(unknown).unpivot(["dealer_id", "day"], list(model.feature_names), "feature", "category")
-    return values.where(all_present(["category"])).groupBy("feature", "category").agg(
-        F.count("*").alias("n_requests"),
-        F.count_distinct("dealer_id").alias("n_dealers"),
-        F.min("day").alias("first_day"),
-        F.max("day").alias("last_day"),
-    )
+    """The requested values that the latest model does not know, to tell typing slips from new categories."""
+    inputs = Inputs(spark, data_dir)
+    return unseen_values(inputs.requests, inputs.model)
 
 
 def feature_drift_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per week and feature, the total variation distance between the requests' values and the cars'.
-
-    That distance is one minus the overlap of the two distributions, so only values on both sides matter.
-    """
-    requests = read_table(spark, data_dir, "price_requests")
-    weekly = distinct_requests(requests.select("request_id", week_start("received_at").alias("week_start"), *FEATURES))
-    asked, asked_totals = _value_shares(weekly, ["week_start"])
-    trained, trained_totals = _value_shares(read_table(spark, data_dir, "cars"), [])
-    common = asked.join(trained.withColumnRenamed("share", "car_share"), ["column_name", "category"])
-    overlap = common.groupBy("week_start", "column_name").agg(F.sum(F.least("share", "car_share")).alias("overlap"))
-    return (
-        asked_totals.join(overlap, ["week_start", "column_name"], "left")
-        .join(trained_totals.withColumnRenamed("total", "n_cars"), "column_name", "left")
-        .selectExpr(
-            "week_start",
-            "column_name AS feature",
-            "total AS n_requests",
-            "if(n_cars > 0, greatest(1 - coalesce(overlap, 0D), 0D), NULL) AS distance",
-        )
-    )
-
-
-def _value_shares(rows: DataFrame, by: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Each present value's `share` within its feature and period, and the `total` of each of those."""
-    profiles = count_profiles(rows, *by, *FEATURES)
-    counts = materialize(count_values(profiles, FEATURES, by).where(all_present(["category"])))
-    keys = [*by, "column_name"]
-    # Five rows per period, however many rows and values there are.
-    totals = counts.groupBy(keys).agg(F.sum("n_rows").alias("total"))
-    return counts.join(F.broadcast(totals), keys).selectExpr(*keys, "category", "n_rows / total AS share"), totals
+    """Per week and feature, how far the requests' values have moved from the cars', from 0 to 1."""
+    inputs = Inputs(spark, data_dir)
+    return weekly_drift(inputs.requests, inputs.cars)
 
 
 def live_accuracy_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per week and model in service, how many answers were confirmed and what share of those was right."""
-    decided = with_verdict_as_of(read_table(spark, data_dir, "price_requests"), saved_models(spark, data_dir))
-    answers = distinct_requests(
-        decided.select("request_id", week_start("received_at").alias("week_start"), "model_id", "verdict")
-    )
-    matched = answers.join(true_bands(read_table(spark, data_dir, "request_outcomes")), "request_id", "left")
-    graded = matched.withColumn("is_hit", label_at(BANDS, "verdict") == F.col("buying"))
-    weekly = graded.groupBy("week_start", "model_id").agg(
-        F.expr("count_if(verdict >= 0) AS n_scored"),
-        F.expr("count(is_hit) AS n_confirmed"),
-        F.expr("try_divide(count_if(is_hit), count(is_hit)) AS accuracy"),
-    )
-    return weekly.where("n_scored > 0")
+    inputs = Inputs(spark, data_dir)
+    return weekly_accuracy(inputs.requests, inputs.outcomes, inputs.models)
 
 
 def approx_confidence_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quantiles of the latest model's confidence for each band that it predicts, from mergeable sketches."""
-    scored = scored_requests(read_table(spark, data_dir, "price_requests"), saved_models(spark, data_dir).load())
-    shares = [percentile / 100 for percentile in _PERCENTILES]
-    per_band = scored.groupBy(F.col("predicted_label").alias("predicted_band")).agg(
-        F.count("*").alias("n_requests"),
-        F.percentile_approx("confidence", shares, _QUANTILE_ACCURACY).alias("quantiles"),
-    )
-    pairs = F.inline(F.arrays_zip(F.lit(list(_PERCENTILES)), "quantiles")).alias("pct", "confidence")
-    return per_band.select("*", pairs).select("predicted_band", "pct", "n_requests", "confidence")
+    """Five percentiles of the latest model's confidence, for each band that it predicts."""
+    inputs = Inputs(spark, data_dir)
+    return confidence_quantiles(inputs.requests, inputs.model, percentiles=(5, 25, 50, 75, 95))
 
 
 def upsert_labelled_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of labelled requests after the reported outcomes were applied in three batches."""
-    requests, outcomes = (read_table(spark, data_dir, name) for name in ("price_requests", "request_outcomes"))
+    inputs = Inputs(spark, data_dir)
     table = LabelledRequests(spark, scratch_folder(spark, "labelled-requests"))
-    instalment = instalment_by_time(outcomes, "confirmed_at")
+    instalment = instalment_by_time(inputs.outcomes, "confirmed_at")
     for number in range(INSTALMENTS):
-        table.apply(outcomes.where(instalment == number), requests)
+        table.apply(inputs.outcomes.where(instalment == number), inputs.requests)
     return table.read()

@@ -1,127 +1,87 @@
 """Answering price requests with the saved models. A redelivered request always counts once."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bandwright.cars import BANDS, FEATURES
-from bandwright.functions.text import all_present, missing_names
-from bandwright.jobs.predict import DailyAnswers, price_requests, write_price_table
+from bandwright.jobs.predict import DailyAnswers, price_requests
+from bandwright.operators.demand import dealer_demand, least_certain, price_table
 from bandwright.operators.lookups import lookup
-from bandwright.operators.requests import (
-    distinct_requests,
-    scored_requests,
-    spell_out,
-    with_price_range,
-    with_verdict_as_of,
-)
+from bandwright.operators.requests import answers_as_of, complete_requests, incomplete_requests, scored_requests
 from bandwright.operators.scoring import explain
-from bandwright.plans.inputs import saved_models
+from bandwright.plans.inputs import Inputs
 from bandwright.sources.folders import scratch_folder
-from bandwright.sources.tables import read_table
-
-# How many doubtful answers each dealer gets for manual pricing.
-_MANUAL_PRICINGS = 10
+from bandwright.sources.tables import write_table
 
 
 def predict_price_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the scoring job: each request's status and, if it can be answered, its band and price range."""
-    return price_requests(
-        read_table(spark, data_dir, "price_requests"),
-        saved_models(spark, data_dir).path,
-        read_table(spark, data_dir, "price_ranges"),
-        scratch_folder(spark, "answers"),
-    )
+    inputs = Inputs(spark, data_dir)
+    return price_requests(inputs.requests, inputs.models.path, inputs.ranges, scratch_folder(spark, "answers"))
 
 
 def required_valid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that give all five inputs."""
-    complete = read_table(spark, data_dir, "price_requests").where(all_present(FEATURES))
-    return distinct_requests(complete.select("request_id", *FEATURES))
+    return complete_requests(Inputs(spark, data_dir).requests)
 
 
 def required_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that lack an input, with the names of those that they lack."""
-    incomplete = read_table(spark, data_dir, "price_requests").where(~all_present(FEATURES))
-    named = incomplete.select("request_id", "dealer_id", missing_names(FEATURES).alias("missing_features"))
-    return distinct_requests(named).withColumn("n_missing", F.size(F.split("missing_features", ",")))
+    return incomplete_requests(Inputs(spark, data_dir).requests)
 
 
 def price_range_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price range of each car's recorded band, and whether the mapping holds that band at all."""
-    cars = read_table(spark, data_dir, "cars").select("car_id", "buying")
-    ranges = read_table(spark, data_dir, "price_ranges").selectExpr("band AS buying", "price_range", "true AS found")
-    return lookup(cars, ranges, "buying").selectExpr("car_id", "buying", "price_range", "found <=> true AS is_mapped")
+    inputs = Inputs(spark, data_dir)
+    ranges = inputs.ranges.selectExpr("band AS buying", "price_range", "true AS is_mapped")
+    priced = lookup(inputs.cars.select("car_id", "buying"), ranges, "buying")
+    return priced.select("car_id", *ranges.columns).fillna({"is_mapped": False})
 
 
 def score_class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest model's raw score and probability of every band, for each request that it can answer."""
-    scored = scored_requests(read_table(spark, data_dir, "price_requests"), saved_models(spark, data_dir).load())
-    per_band = F.inline(F.arrays_zip("labels", "scores", "probabilities"))
-    return scored.select("request_id", per_band.alias("band", "raw_score", "probability"))
+    inputs = Inputs(spark, data_dir)
+    per_band = F.inline(F.arrays_zip("labels", "scores", "probabilities")).alias("band", "raw_score", "probability")
+    return scored_requests(inputs.requests, inputs.model).select("request_id", per_band)
 
 
 def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each answer, the runner-up band, the margin, and the feature that speaks most for the answer."""
-    model = saved_models(spark, data_dir).load()
-    return explain(scored_requests(read_table(spark, data_dir, "price_requests"), model), model).selectExpr(
+    inputs = Inputs(spark, data_dir)
+    return explain(scored_requests(inputs.requests, inputs.model), inputs.model).selectExpr(
         "request_id", "predicted_label AS predicted_band", "runner_up", "margin", "top_feature", "top_contribution"
     )
 
 
 def profile_price_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return a lookup table with the answer to every input that the latest model accepts."""
-    return write_price_table(
-        read_table(spark, data_dir, "price_requests"),
-        saved_models(spark, data_dir).load(),
-        read_table(spark, data_dir, "price_ranges"),
-        scratch_folder(spark, "price-table"),
-    )
+    inputs = Inputs(spark, data_dir)
+    return write_table(price_table(inputs.requests, inputs.model, inputs.ranges), scratch_folder(spark, "price-table"))
 
 
 def dealer_price_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dealer's demand by predicted band; anonymous requests form one group."""
-    model = saved_models(spark, data_dir).load()
-    scored = scored_requests(read_table(spark, data_dir, "price_requests"), model, keep=["dealer_id"])
-    demand = scored.groupBy("dealer_id", F.col("predicted_label").alias("predicted_band")).agg(
-        F.count("*").alias("n_requests"), F.avg("confidence").alias("mean_confidence")
-    )
-    return with_price_range(demand, read_table(spark, data_dir, "price_ranges"), model.labels).selectExpr(
-        "dealer_id",
-        "predicted_band",
-        "price_range",
-        "n_requests",
-        "n_requests / sum(n_requests) OVER (PARTITION BY dealer_id) AS dealer_share",
-        "mean_confidence",
-    )
+    inputs = Inputs(spark, data_dir)
+    return dealer_demand(inputs.requests, inputs.model, inputs.ranges)
 
 
 def least_certain_per_dealer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each dealer's ten least certain answers, for manual pricing.
-
-    Spark applies the limit within each partition before it shuffles by dealer, so a large dealer sends only
-    ten rows from each.
-    """
-    requests = read_table(spark, data_dir, "price_requests").where("dealer_id IS NOT NULL")
-    scored = scored_requests(requests, saved_models(spark, data_dir).load(), keep=["dealer_id"])
-    by_doubt = Window.partitionBy("dealer_id").orderBy(F.round("confidence", 9), "request_id")
-    ranked = scored.withColumn("review_rank", F.row_number().over(by_doubt))
-    return ranked.where(F.col("review_rank") <= _MANUAL_PRICINGS).selectExpr(
-        "dealer_id", "review_rank", "request_id", "predicted_label AS predicted_band", "confidence"
-    )
+    """Each dealer's ten least certain answers, for manual pricing."""
+    inputs = Inputs(spark, data_dir)
+    return least_certain(inputs.requests, inputs.model, per_dealer=10)
 
 
 def replay_requests_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer that each request got, or would have got, from the model in service when it arrived."""
-    decided = with_verdict_as_of(read_table(spark, data_dir, "price_requests"), saved_models(spark, data_dir))
-    return spell_out(distinct_requests(decided.select("request_id", "model_id", "verdict")), BANDS)
+    inputs = Inputs(spark, data_dir)
+    return answers_as_of(inputs.requests, inputs.models)
 
 
 def score_daily_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers per day from the stored table, after a backfill and then the scheduled run for the last day."""
-    requests, ranges = (read_table(spark, data_dir, name) for name in ("price_requests", "price_ranges"))
-    model = saved_models(spark, data_dir).load()
+    inputs = Inputs(spark, data_dir)
     answers = DailyAnswers(spark, scratch_folder(spark, "daily-answers"))
-    answers.score_new_days(requests, model, ranges, until=requests.agg(F.to_date(F.max("received_at"))).first()[0])
-    answers.score_new_days(requests, model, ranges, until=None)
+    last_day = inputs.requests.agg(F.to_date(F.max("received_at"))).first()[0]
+    for until in (last_day, None):
+        answers.score_new_days(inputs.requests, inputs.model, inputs.ranges, until)
     answer = F.coalesce("predicted_band", "status").alias("answer")
     return answers.read().groupBy("received_day", answer, "price_range").agg(F.count("*").alias("n_requests"))

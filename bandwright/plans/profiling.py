@@ -1,18 +1,19 @@
 """What the data looks like before any model is trained."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bandwright.cars import BANDS, CSV_COLUMNS, FEATURES
+from bandwright.cars import BANDS, CANDIDATE_FEATURES, CSV_COLUMNS, FEATURES, PRICE_TASK
 from bandwright.functions.text import all_present
-from bandwright.operators.counting import count_values, frequent_values
-from bandwright.plans.inputs import one_row_each, usable_cars
-from bandwright.sources.tables import read_table
-
-_CATEGORY_COLUMNS = (*CSV_COLUMNS, "trim_code")
-
-# 2^14 registers give a HyperLogLog sketch a standard error of 0.8%.
-_SKETCH_BITS = 14
+from bandwright.operators.counting import count_profiles, count_values
+from bandwright.operators.profiling import (
+    accuracy_bounds,
+    describe_columns,
+    estimate_vocabulary_sizes,
+    frequent_values,
+    mutual_information,
+)
+from bandwright.plans.inputs import Inputs
 
 # A trim code deserves a code of its own from this share of the cars.
 _FREQUENT_SHARE = 0.001
@@ -20,90 +21,38 @@ _FREQUENT_SHARE = 0.001
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category column: nulls, empties, distinct values, values held by one car, and the longest."""
-    counts = count_values(read_table(spark, data_dir, "cars"), _CATEGORY_COLUMNS)
-    profile = counts.groupBy("column_name").agg(
-        F.expr("sum(n_rows) FILTER (WHERE category IS NULL) AS n_null"),
-        F.expr("sum(n_rows) FILTER (WHERE category = '') AS n_empty"),
-        F.expr("count(category) AS n_categories"),
-        F.expr("count(category) FILTER (WHERE n_rows = 1) AS n_singletons"),
-        F.expr("max(length(category)) AS max_length"),
-    )
-    return one_row_each(profile, "column_name", _CATEGORY_COLUMNS, counts=profile.columns[1:-1])
-
-
-def approx_vocab_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each column's number of distinct values, within a few percent, without shuffling any value."""
-
-    def estimate(table: str, columns: tuple[str, ...]) -> DataFrame:
-        # The sketch skips empty strings, so it is given hashes.
-        sketched = (
-            f"struct(count({name}) AS n_values, hll_sketch_estimate(hll_sketch_agg("
-            f"if({name} IS NULL, NULL, xxhash64({name})), {_SKETCH_BITS})) AS approx_categories) AS {name}"
-            for name in columns
-        )
-        sizes = read_table(spark, data_dir, table).selectExpr(*sketched)
-        return sizes.unpivot([], list(columns), "column_name", "size").select(
-            F.lit(table).alias("table_name"), "column_name", "size.*"
-        )
+    counts = _count_with_trims(Inputs(spark, data_dir).cars, CSV_COLUMNS)
+    return describe_columns(counts, [*CSV_COLUMNS, "trim_code"])
 
-    return estimate("cars", _CATEGORY_COLUMNS).unionByName(estimate("price_requests", FEATURES))
 
-
-def approx_frequent_trims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trim codes that at least one car in a thousand has, with estimated counts."""
-    cars = read_table(spark, data_dir, "cars").where(all_present(["trim_code"]))
-    return frequent_values(cars, "trim_code", _FREQUENT_SHARE).withColumnRenamed("n_rows", "approx_cars")
+def feature_label_association(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mutual information, in nats, between the band and each column that could be a feature."""
+    counts = _count_with_trims(Inputs(spark, data_dir).cars, CANDIDATE_FEATURES, by=("buying",))
+    report = mutual_information(counts, [*CANDIDATE_FEATURES, "trim_code"], "buying", BANDS)
+    return report.withColumnRenamed("n_rows", "n_cars")
 
 
 def accuracy_floor_and_ceiling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accuracy of always guessing the majority band, and of the best guess for each profile."""
-    profiles = usable_cars(spark, data_dir).groupBy(*FEATURES).agg(*_count_per_band())
-    bands = sorted(BANDS)
-    n_cars, n_top = " + ".join(bands), f"greatest({', '.join(bands)})"
-    totals = profiles.selectExpr(
-        f"coalesce(sum({n_cars}), 0) AS n_cars",
-        "count(*) AS n_profiles",
-        f"count_if({n_top} < {n_cars}) AS n_mixed_profiles",
-        f"sum({n_top}) AS n_attainable",
-        f"array({', '.join(f'sum({band})' for band in bands)}) AS per_band",
-    )
-    majority = F.expr("int(array_position(per_band, array_max(per_band))) - 1")
-    return totals.select(
-        "n_cars",
-        "n_profiles",
-        "n_mixed_profiles",
-        F.get(F.lit(bands), majority).alias("majority_band"),
-        F.expr("try_divide(array_max(per_band), n_cars) AS floor_accuracy"),
-        F.expr("try_divide(n_attainable, n_cars) AS ceiling_accuracy"),
-    )
+    """The accuracy of always guessing the majority band, and the best that the five features allow."""
+    bounds = accuracy_bounds(Inputs(spark, data_dir).cars, PRICE_TASK)
+    return bounds.withColumnsRenamed({"n_rows": "n_cars", "majority_label": "majority_band"})
 
 
-def feature_label_association(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mutual information, in nats, between the band and each column that could be a feature.
+def approx_vocab_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each column's number of distinct values in the cars and in the requests, within a few percent."""
+    inputs = Inputs(spark, data_dir)
+    cars = estimate_vocabulary_sizes(inputs.cars, [*CSV_COLUMNS, "trim_code"])
+    requests = estimate_vocabulary_sizes(inputs.requests, FEATURES)
+    return cars.select(F.lit("cars").alias("table_name"), "*").union(requests.select(F.lit("price_requests"), "*"))
 
-    It is taken as the band's entropy minus its entropy given the value, which needs sums only and no join.
-    """
-    columns = [*FEATURES, "person", "trim_code"]
-    cars = read_table(spark, data_dir, "cars").where(F.col("buying").isin(*BANDS))
-    values = cars.unpivot("buying", columns, "column_name", "category").where(all_present(["category"]))
-    per_value = values.groupBy("column_name", "category").agg(*_count_per_band())
 
-    n_cars = f"({' + '.join(BANDS)})"
-    total_entropy = " + ".join(f"if({band} = 0, 0D, {band} * ln({n_cars} / {band}))" for band in BANDS)
-    per_column = per_value.groupBy("column_name").agg(
-        *(F.sum(band).alias(band) for band in BANDS),
-        F.count("*").alias("n_categories"),
-        F.expr(f"sum({total_entropy}) AS entropy_left"),
-    )
-    report = per_column.selectExpr(
-        "column_name",
-        f"{n_cars} AS n_cars",
-        "n_categories",
-        f"greatest({total_entropy} - entropy_left, 0D) / {n_cars} AS mutual_information",
-    )
-    return one_row_each(report, "column_name", columns, counts=["n_cars", "n_categories"])
+def approx_frequent_trims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trim codes that at least one car in a thousand has, with estimated counts."""
+    cars = Inputs(spark, data_dir).cars.where(all_present(["trim_code"]))
+    return frequent_values(cars, "trim_code", _FREQUENT_SHARE).withColumnRenamed("n_rows", "approx_cars")
 
 
-def _count_per_band() -> list[Column]:
-    """Aggregates that count the cars of each band, in a column named after it."""
-    return [F.expr(f"count_if(buying = '{band}') AS {band}") for band in BANDS]
+def _count_with_trims(cars: DataFrame, columns: tuple[str, ...], by: tuple[str, ...] = ()) -> DataFrame:
+    """Value counts of `columns`, which combine into few profiles, and of the trim codes, which do not."""
+    attributes = count_values(count_profiles(cars, *by, *columns), columns, by)
+    return attributes.union(count_values(cars, ["trim_code"], by))

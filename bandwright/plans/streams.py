@@ -1,115 +1,110 @@
 """The streaming jobs, run over a replay of the logged tables. Each returns what its job has stored.
 
-All but the model swap stop after each instalment and restart from their checkpoint.
+All but the model swap stop after each instalment and restart from their recorded progress.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from bandwright.cars import FEATURES, PRICE_TASK, STANDARD_PENALTY
-from bandwright.jobs.load_csv import loaded_rows
+from bandwright.learning.training_sets import fit_model
 from bandwright.operators.counting import count_profiles
-from bandwright.operators.fitting import fit_model
 from bandwright.operators.scoring import score
-from bandwright.plans.inputs import new_model_folder, saved_models, usable_cars
+from bandwright.plans.inputs import Inputs, new_model_folder
 from bandwright.sources.folders import scratch_folder, temporary_folder
-from bandwright.sources.tables import read_table
-from bandwright.streaming import answers, monitors, outcomes, training
+from bandwright.streaming.answers import AnswerService
+from bandwright.streaming.confusion import LiveConfusion
+from bandwright.streaming.monitors import BandMonitor, RejectMonitor
 from bandwright.streaming.replay import INSTALMENTS, Replay, instalment_by_time, run_replays
-from bandwright.streaming.running import start
+from bandwright.streaming.training import ContinuousRefit, CsvIngest
 
-# The column that says when a row of each table arrived.
-_ARRIVAL = {"cars": "listed_at", "price_requests": "received_at", "request_outcomes": "confirmed_at"}
 
+def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each streamed request's one answer or rejection, by the latest saved model."""
+    inputs = Inputs(spark, data_dir)
+    service = AnswerService(spark, scratch_folder(spark, "answer-service"))
+    with _replay(inputs.requests, service.COLUMNS, "received_at") as requests:
+        run_replays(partial(service.job, models=inputs.models, ranges=inputs.ranges), requests)
+    return service.read().drop("model_id")
 
-def _replay(spark: SparkSession, data_dir: str, tables: Sequence[str], job: Callable[..., DataStreamWriter]) -> None:
-    with temporary_folder(spark, "replay") as folder:
-        replays = [
-            Replay.of_table(read_table(spark, data_dir, name), _ARRIVAL[name], f"{folder}/{name}") for name in tables
-        ]
-        run_replays(spark, replays, job, scratch_folder(spark, "stream-state"))
 
+def stream_score_with_model_swap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's answer and `model_id`, from one stream that runs on while the model is replaced.
 
-def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each streamed request's one answer or rejection, by the latest saved model."""
-    model, ranges = saved_models(spark, data_dir).load(), read_table(spark, data_dir, "price_ranges")
-    output = scratch_folder(spark, "answers")
-    _replay(spark, data_dir, ["price_requests"], lambda stream: answers.answer_stream(stream, model, ranges, output))
-    return spark.read.schema(answers.ANSWER_SCHEMA).parquet(output)
+    Service starts with a model of the earliest cars. One of all cars is fitted while requests keep arriving,
+    and is saved before their last instalment.
+    """
+    inputs = Inputs(spark, data_dir)
+    cars, models = inputs.usable_cars, new_model_folder(spark)
+    models.save(fit_model(cars.where(instalment_by_time(cars, "listed_at") == 0), PRICE_TASK, STANDARD_PENALTY))
+    service = AnswerService(spark, scratch_folder(spark, "answer-service"))
+    with _replay(inputs.requests, service.COLUMNS, "received_at") as requests:
+        for instalment in range(INSTALMENTS - 1):
+            requests.deliver(instalment)
+        running = service.job(requests.stream(), models, inputs.ranges).start()
+        try:
+            retrained = fit_model(cars, PRICE_TASK, STANDARD_PENALTY)
+            running.processAllAvailable()
+            models.save(retrained)
+            requests.deliver(INSTALMENTS - 1)
+            running.processAllAvailable()
+        finally:
+            running.stop()
+    return service.read()
 
 
 def stream_band_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per hour of request time and predicted band, late ones included."""
-    model = saved_models(spark, data_dir).load()
-    table = monitors.band_counts_table(spark, scratch_folder(spark, "band-counts"))
-    _replay(spark, data_dir, ["price_requests"], lambda stream: monitors.count_bands_hourly(stream, model, table))
-    return table.read()
+    inputs = Inputs(spark, data_dir)
+    monitor = BandMonitor(spark, scratch_folder(spark, "band-monitor"))
+    with _replay(inputs.requests, monitor.COLUMNS, "received_at") as requests:
+        run_replays(partial(monitor.job, model=inputs.model), requests)
+    return monitor.read()
 
 
 def stream_reject_rate_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of unanswerable requests in six-hour windows that start every hour."""
-    model = saved_models(spark, data_dir).load()
-    table = monitors.reject_rates_table(spark, scratch_folder(spark, "reject-rates"))
-    _replay(spark, data_dir, ["price_requests"], lambda stream: monitors.watch_reject_rate(stream, model, table))
-    return table.read()
+    inputs = Inputs(spark, data_dir)
+    monitor = RejectMonitor(spark, scratch_folder(spark, "reject-monitor"))
+    with _replay(inputs.requests, monitor.COLUMNS, "received_at") as requests:
+        run_replays(partial(monitor.job, model=inputs.model), requests)
+    return monitor.read()
 
 
 def stream_outcome_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live confusion matrix once all requests, reports, corrections and withdrawals have arrived."""
-    model = saved_models(spark, data_dir).load()
-    table = outcomes.confusion_table(spark, scratch_folder(spark, "confusion"))
-    sources = ["price_requests", "request_outcomes"]
-    _replay(spark, data_dir, sources, lambda *streams: outcomes.track_confusion(*streams, model, table))
-    return table.read()
+    inputs = Inputs(spark, data_dir)
+    confusion = LiveConfusion(spark, scratch_folder(spark, "live-confusion"))
+    with (
+        _replay(inputs.requests, confusion.COLUMNS, "received_at") as requests,
+        _replay(inputs.outcomes, inputs.outcomes.columns, "confirmed_at") as outcomes,
+    ):
+        run_replays(partial(confusion.job, model=inputs.model), requests, outcomes)
+    return confusion.read()
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table after all CSV files have arrived in the watched folder."""
-    output, checkpoint = scratch_folder(spark, "training-table"), scratch_folder(spark, "stream-state")
+    ingest = CsvIngest(spark, scratch_folder(spark, "csv-ingest"))
     with temporary_folder(spark, "replay") as folder:
-        files = Replay.of_csv_lines(read_table(spark, data_dir, "car_lines"), folder)
-        run_replays(spark, [files], lambda lines: training.ingest_csv_lines(lines, output), checkpoint)
-    return loaded_rows(spark, output)
+        run_replays(ingest.job, Replay.of_csv_lines(Inputs(spark, data_dir).lines, folder))
+    return ingest.read()
 
 
 def stream_refit_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit as cars stream in; the last model's answer for each combination of features that occurred."""
-    counts = training.profile_counts_table(spark, scratch_folder(spark, "profile-counts"), PRICE_TASK)
-    models = new_model_folder(spark)
-
-    def job(cars: DataFrame) -> DataStreamWriter:
-        return training.refit_continuously(cars, PRICE_TASK, STANDARD_PENALTY, counts, models)
-
-    _replay(spark, data_dir, ["cars"], job)
-    return score(count_profiles(counts.read(), *FEATURES), models.load()).selectExpr(
+    refit, models = ContinuousRefit(spark, scratch_folder(spark, "refit"), PRICE_TASK), new_model_folder(spark)
+    with _replay(Inputs(spark, data_dir).cars, PRICE_TASK.columns, "listed_at") as cars:
+        run_replays(partial(refit.job, penalty=STANDARD_PENALTY, models=models), cars)
+    return score(count_profiles(refit.read(), *FEATURES), models.load()).selectExpr(
         *FEATURES, "n_rows AS n_cars", "predicted_label AS predicted_band", "confidence"
     )
 
 
-def stream_score_with_model_swap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request's answer and `model_id`, from one stream that runs on while the model is replaced.
-
-    Service starts with a model of the earliest cars. One of all cars is fitted while requests keep arriving,
-    and is saved before their last instalment.
-    """
-    cars, ranges = usable_cars(spark, data_dir), read_table(spark, data_dir, "price_ranges")
-    models = new_model_folder(spark)
-    models.save(fit_model(cars.where(instalment_by_time(cars, "listed_at") == 0), PRICE_TASK, STANDARD_PENALTY))
-    table = answers.versioned_answers_table(spark, scratch_folder(spark, "answers"))
-    with temporary_folder(spark, "replay") as folder:
-        requests = Replay.of_table(read_table(spark, data_dir, "price_requests"), "received_at", folder)
-        job = answers.answer_with_current_model(requests.stream(), models, ranges, table)
-        service = start(spark, job, scratch_folder(spark, "stream-state"))
-        try:
-            for instalment in range(INSTALMENTS - 1):
-                requests.deliver(instalment)
-            retrained = fit_model(cars, PRICE_TASK, STANDARD_PENALTY)
-            service.processAllAvailable()
-            models.save(retrained)
-            requests.deliver(INSTALMENTS - 1)
-            service.processAllAvailable()
-        finally:
-            service.stop()
-    return table.read()
+@contextmanager
+def _replay(rows: DataFrame, columns: Sequence[str], arrival: str) -> Iterator[Replay]:
+    with temporary_folder(rows.sparkSession, "replay") as folder:
+        yield Replay.of_table(rows, columns, arrival, folder)

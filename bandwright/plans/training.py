@@ -5,21 +5,23 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bandwright.cars import FEATURES, PRICE_TASK, STANDARD_PENALTY
+from bandwright.cars import PRICE_TASK, STANDARD_PENALTY
+from bandwright.jobs.dealer_models import answer_by_dealer, train_dealer_models
 from bandwright.jobs.predict import price_requests
-from bandwright.jobs.retrain import promote_if_better, train_dealer_models
+from bandwright.jobs.promote import promote_if_better
 from bandwright.jobs.train import train, train_configured_runs, train_from_csv
+from bandwright.learning.spark_ml import fit_spark_ml
+from bandwright.learning.training_sets import fit_model
 from bandwright.operators.counting import count_profiles
 from bandwright.operators.evaluation import accuracy_and_loss, grade
-from bandwright.operators.fitting import fit_model
-from bandwright.operators.requests import distinct_requests, labelled_requests
+from bandwright.operators.outcomes import labelled_requests
+from bandwright.operators.requests import complete_requests
 from bandwright.operators.scoring import score
-from bandwright.operators.spark_ml import fit_spark_ml
-from bandwright.plans.inputs import csv_folder, new_model_folder, one_row_each, saved_models, usable_cars
+from bandwright.plans.inputs import Inputs, new_model_folder
 from bandwright.settings import TrainingSettings
-from bandwright.sources.csv_files import read_csv_folder
+from bandwright.sources.csv_files import count_csv_folder
 from bandwright.sources.folders import materialize, scratch_folder
-from bandwright.sources.tables import local_table, read_table
+from bandwright.sources.tables import local_table
 
 # The report's name for each metric of the training side.
 _TRAIN_METRICS = {
@@ -33,7 +35,7 @@ _TRAIN_METRICS = {
 
 def train_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the training job on the CSV folder with the standard settings; one row with its choice and quality."""
-    with csv_folder(spark, data_dir) as folder:
+    with Inputs(spark, data_dir).csv_folder() as folder:
         result = train_from_csv(spark, folder, TrainingSettings(), new_model_folder(spark).path)
     figures = {
         "elastic_net": result.model.elastic_net,
@@ -49,7 +51,7 @@ def train_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the training job on the loaded cars; all metrics of both sides and the chosen parameters as rows."""
     settings = TrainingSettings()
-    result = train(read_table(spark, data_dir, "cars"), settings, new_model_folder(spark).path, key="car_id")
+    result = train(Inputs(spark, data_dir).cars, settings, new_model_folder(spark).path, key="car_id")
     scopes = {
         "parameter": {"elastic_net": result.model.elastic_net, "reg": result.model.reg, "folds": settings.folds},
         "train": {"n_rows": result.n_train, **result.train},
@@ -65,23 +67,19 @@ def training_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_then_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on the CSV folder, save the model, and price every request from the model folder alone."""
-    models = new_model_folder(spark)
-    with csv_folder(spark, data_dir) as folder:
-        models.save(fit_model(read_csv_folder(spark, folder), PRICE_TASK, STANDARD_PENALTY))
-    requests, ranges = (read_table(spark, data_dir, name) for name in ("price_requests", "price_ranges"))
-    return price_requests(requests, models.path, ranges, scratch_folder(spark, "answers"))
+    inputs, models = Inputs(spark, data_dir), new_model_folder(spark)
+    with inputs.csv_folder() as folder:
+        models.save(fit_model(count_csv_folder(spark, folder), PRICE_TASK, STANDARD_PENALTY))
+    return price_requests(inputs.requests, models.path, inputs.ranges, scratch_folder(spark, "answers"))
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a stock Spark ML model, save and load it, and answer the requests whose values it knows."""
-    path = scratch_folder(spark, "spark-ml-model")
-    fit_spark_ml(read_table(spark, data_dir, "cars"), PRICE_TASK, STANDARD_PENALTY).save(path)
-    requests = distinct_requests(read_table(spark, data_dir, "price_requests").select("request_id", *FEATURES))
-    return PipelineModel.load(path).transform(requests).select(
-        "request_id",
-        F.col("predicted_label").alias("predicted_band"),
-        F.array_max(vector_to_array("probability")).alias("confidence"),
-    )
+    inputs, path = Inputs(spark, data_dir), scratch_folder(spark, "spark-ml-model")
+    fit_spark_ml(inputs.cars, PRICE_TASK, STANDARD_PENALTY).save(path)
+    scored = PipelineModel.load(path).transform(complete_requests(inputs.requests))
+    confidence = F.array_max(vector_to_array("probability")).alias("confidence")
+    return scored.select("request_id", F.col("predicted_label").alias("predicted_band"), confidence)
 
 
 def train_from_settings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,40 +87,44 @@ def train_from_settings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     What is wrong with the other runs is logged.
     """
-    runs, cars = (read_table(spark, data_dir, name) for name in ("run_settings", "cars"))
-    return train_configured_runs(runs, cars, scratch_folder(spark, "run-models")).drop("problems")
+    inputs = Inputs(spark, data_dir)
+    return train_configured_runs(inputs.runs, inputs.cars, scratch_folder(spark, "run-models")).drop("problems")
 
 
 def per_dealer_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a model for every dealer with enough cars; per dealer, how well it fits."""
-    output = scratch_folder(spark, "dealer-models")
-    models = train_dealer_models(read_table(spark, data_dir, "cars"), STANDARD_PENALTY, output)
+    models = train_dealer_models(Inputs(spark, data_dir).cars, STANDARD_PENALTY, scratch_folder(spark, "dealer-models"))
     return models.selectExpr("dealer_id", "n_cars", "size(labels) AS n_bands", "objective", "accuracy")
 
 
+def predict_with_dealer_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the dealers' models and price each request by its dealer's, or else by the latest saved model."""
+    inputs = Inputs(spark, data_dir)
+    models = train_dealer_models(inputs.cars, STANDARD_PENALTY, scratch_folder(spark, "dealer-models"))
+    return answer_by_dealer(inputs.requests, models, inputs.model, inputs.ranges)
+
+
 def retrain_with_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain on the cars plus the requests with a reported band; the new model's fit to each source."""
-    sources = {"cars": usable_cars(spark, data_dir), "price_requests": _labelled_requests(spark, data_dir)}
+    inputs = Inputs(spark, data_dir)
+    sources = {"cars": inputs.usable_cars, "price_requests": labelled_requests(inputs.requests, inputs.outcomes)}
     cars, requests = (
         rows.select(F.lit(name).alias("source_table"), *PRICE_TASK.columns) for name, rows in sources.items()
     )
-    profiles = materialize(count_profiles(cars.unionByName(requests), *cars.columns))
+    profiles = materialize(count_profiles(cars.union(requests), *cars.columns))
     model = fit_model(profiles, PRICE_TASK, STANDARD_PENALTY)
     new_model_folder(spark).save(model)
-    quality = accuracy_and_loss(grade(score(profiles, model), "buying"), ["source_table"])
-    report = one_row_each(quality, "source_table", list(sources), counts=["n_rows"])
-    return report.select("source_table", "n_rows", "log_loss", "accuracy")
+    graded = grade(score(profiles, model), PRICE_TASK.label)
+    quality = accuracy_and_loss(graded, ["source_table"], always=[{"source_table": name} for name in sources])
+    return quality.select("source_table", "n_rows", "log_loss", "accuracy")
 
 
 def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on the cars, and replace the latest saved model only if that is better on confirmed requests."""
-    models = new_model_folder(spark)
-    models.save(saved_models(spark, data_dir).load())
-    challenger = fit_model(read_table(spark, data_dir, "cars"), PRICE_TASK, STANDARD_PENALTY)
-    promotion = promote_if_better(models, challenger, _labelled_requests(spark, data_dir), "buying")
+    inputs, models = Inputs(spark, data_dir), new_model_folder(spark)
+    models.save(inputs.model)
+    challenger = fit_model(inputs.cars, PRICE_TASK, STANDARD_PENALTY)
+    confirmed = labelled_requests(inputs.requests, inputs.outcomes)
+    promotion = promote_if_better(models, challenger, confirmed, PRICE_TASK.label)
     schema = "n_compared bigint, old_recall double, new_recall double, is_promoted boolean"
     return local_table(spark, [promotion._asdict()], schema)
-
-
-def _labelled_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labelled_requests(*(read_table(spark, data_dir, name) for name in ("price_requests", "request_outcomes")))

@@ -14,12 +14,12 @@ from bandwright.cars import (
 )
 from bandwright.functions.sampling import fold_of
 from bandwright.jobs.resumable_search import ResumableSearch
+from bandwright.learning.tuning import CrossValidation, forward_selection, successive_halving
 from bandwright.model import Task, penalty_grid
 from bandwright.operators.counting import count_profiles
-from bandwright.operators.tuning import CrossValidation, forward_selection, successive_halving
-from bandwright.plans.inputs import new_model_folder, usable_cars
+from bandwright.plans.inputs import Inputs, new_model_folder
 from bandwright.sources.folders import scratch_folder
-from bandwright.sources.tables import local_table, read_table
+from bandwright.sources.tables import local_table
 
 _WIDE_GRID = penalty_grid((0, 0.25, 0.5, 0.75, 1), (1e-5, 3e-5, 1e-4, 3e-4, 1e-3, 3e-3, 0.01, 0.03, 0.1))
 
@@ -27,7 +27,7 @@ _WIDE_GRID = penalty_grid((0, 0.25, 0.5, 0.75, 1), (1e-5, 3e-5, 1e-4, 3e-4, 1e-3
 def cv_grid_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candidate of the standard grid with its recall on each fold, and the winner."""
     fold = fold_of("car_id", STANDARD_FOLDS).alias("fold")
-    profiles = count_profiles(usable_cars(spark, data_dir), *PRICE_TASK.columns, fold)
+    profiles = count_profiles(Inputs(spark, data_dir).usable_cars, *PRICE_TASK.columns, fold)
     scores = CrossValidation(profiles, PRICE_TASK, STANDARD_FOLDS).search(STANDARD_GRID, STANDARD_METRIC)
     records = [
         {"grid_pos": i, **penalty._asdict(), "fold_recalls": folds, "mean_recall": mean, "is_best": i == scores.best}
@@ -42,7 +42,7 @@ def cv_grid_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log loss of each candidate on each fold, from a search that stops halfway and is started anew."""
-    cars = read_table(spark, data_dir, "cars")
+    cars = Inputs(spark, data_dir).cars
     path = scratch_folder(spark, "search")
 
     def start_search() -> ResumableSearch:
@@ -56,7 +56,7 @@ def tune_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_with_early_dropping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fit of a search over 45 candidates that drops the worst two thirds before tripling the cars."""
-    trials = successive_halving(read_table(spark, data_dir, "cars"), PRICE_TASK, "car_id", _WIDE_GRID, "logLoss")
+    trials = successive_halving(Inputs(spark, data_dir).cars, PRICE_TASK, "car_id", _WIDE_GRID, "logLoss")
     schema = (
         "stage int, share double, grid_pos int, elastic_net double, reg double, "
         "n_train bigint, n_validation bigint, metric_value double, is_kept boolean"
@@ -68,6 +68,6 @@ def tune_with_early_dropping(spark: SparkSession, data_dir: str) -> DataFrame:
 def forward_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six candidate columns in the order in which they improve the model most."""
     task = Task("buying", BANDS, CANDIDATE_FEATURES)
-    steps = forward_selection(read_table(spark, data_dir, "cars"), task, STANDARD_PENALTY)
+    steps = forward_selection(Inputs(spark, data_dir).cars, task, STANDARD_PENALTY)
     report = local_table(spark, steps, "step int, feature string, n_rows bigint, objective double")
     return report.withColumnRenamed("n_rows", "n_cars")

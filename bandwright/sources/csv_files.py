@@ -1,7 +1,8 @@
 """The folder of training files: headerless CSV with seven text fields, bound by position.
 
-Empty and absent fields are null, extra fields are dropped, and nothing is trimmed. Every reader adds
-`file_name`: the name of the file, or of its ``file_name=...`` folder where the files have such folders.
+Empty and absent fields are null, extra fields are dropped, and nothing is trimmed. A missing folder or an
+unreadable file is an error. `file_name` is the name of a line's file, or of its ``file_name=...`` folder where
+the files have such folders.
 """
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -33,20 +34,43 @@ def write_csv_folder(lines: DataFrame, folder: str, *outer_partitions: str) -> N
 
 
 def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per non-blank line. A missing folder or an unreadable file is an error."""
+    """One row per non-blank line: `file_name` and the seven fields."""
     rows = spark.read.schema(CSV_SCHEMA).options(**_PARSER_OPTIONS, **_STRICT_FILES).csv(folder)
     return rows.select(_file_name(rows), *CSV_COLUMNS)
 
 
+def count_csv_folder(spark: SparkSession, folder: str, *groups: Column) -> DataFrame:
+    """The seven fields of the folder's lines, with how often each line occurs in each of `groups` as `n_rows`.
+
+    Lines of categories repeat heavily, so counting them first spares nearly all of the parsing. Extra fields,
+    which might make every line different, are cut off before that wherever no quote makes it unsafe.
+    """
+    line = F.col("line_text")
+    own_fields = F.when(_has_quotes(), line).otherwise(F.substring_index(line, ",", len(CSV_COLUMNS)))
+    lines = read_csv_lines(spark.read, folder).groupBy(own_fields.alias("line_text"), *groups)
+    return parse_lines(lines.agg(F.count("*").alias("n_rows"))).drop("line_text", "n_fields")
+
+
 def read_csv_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The raw lines of the folder, as a table (``spark.read``) or as a stream (``spark.readStream``)."""
+    """`file_name` and `line_text` of every line, as a table (``spark.read``) or a stream (``spark.readStream``)."""
     lines = reader.options(**_STRICT_FILES).text(folder)
     return lines.select(_file_name(lines), F.col("value").alias("line_text"))
 
 
-def _file_name(rows: DataFrame) -> Column:
-    source = "file_name" if "file_name" in rows.columns else "_metadata.file_name"
-    return F.col(source).cast("string").alias("file_name")
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Add the seven fields of `line_text`, and `n_fields`, the number of fields that it really has.
+
+    A line without quotes is simply split at its commas; only the others need the slower CSV parser.
+    """
+    line = F.col("line_text")
+    unquoted = F.when(_has_quotes(), F.regexp_replace(line, _QUOTED_FIELD, "")).otherwise(line)
+    quoted = F.when(_has_quotes(), F.from_csv(line, CSV_SCHEMA, _PARSER_OPTIONS))
+    fields = (
+        f"if(quoted IS NULL, nullif(get(parts, {position}), ''), quoted.{name}) AS {name}"
+        for position, name in enumerate(CSV_COLUMNS)
+    )
+    parsed = lines.withColumns({"parts": F.split(unquoted, ","), "quoted": quoted})
+    return parsed.selectExpr(*lines.columns, "size(parts) AS n_fields", *fields)
 
 
 def is_blank() -> Column:
@@ -54,16 +78,16 @@ def is_blank() -> Column:
     return F.btrim("line_text", F.lit(" \t")) == ""
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the seven fields of `line_text`, and `n_fields`, the number of fields that it really has."""
-    line = F.col("line_text")
-    unquoted = F.when(line.contains('"'), F.regexp_replace(line, _QUOTED_FIELD, "")).otherwise(line)
-    parsed = lines.withColumns({"unquoted": unquoted, "fields": F.from_csv(line, CSV_SCHEMA, _PARSER_OPTIONS)})
-    n_fields = "octet_length(unquoted) - octet_length(replace(unquoted, ',')) + 1 AS n_fields"
-    return parsed.selectExpr(*lines.columns, n_fields, "fields.*")
-
-
 def shape_fault() -> Column:
     """'short' or 'long' for a parsed line without exactly seven fields, else null."""
     expected = len(CSV_COLUMNS)
     return F.when(F.col("n_fields") < expected, "short").when(F.col("n_fields") > expected, "long")
+
+
+def _has_quotes() -> Column:
+    return F.col("line_text").contains('"')
+
+
+def _file_name(rows: DataFrame) -> Column:
+    source = "file_name" if "file_name" in rows.columns else "_metadata.file_name"
+    return F.col(source).cast("string").alias("file_name")

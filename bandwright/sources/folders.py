@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
 class SharedPath:
@@ -73,3 +73,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, so that neither reuse nor a lost executor repeats it."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """`materialize`, and the named aggregates over all rows, taken in the same pass."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    return stored, observation.get

@@ -8,6 +8,7 @@ One job at a time may save to a folder.
 import logging
 from dataclasses import asdict
 from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,14 @@ class NoModelError(LookupError):
     """There is no model to load."""
 
 
+class SavedModel(NamedTuple):
+    model_id: int
+    model: Model
+
+
 class ModelFolder:
+    """The models saved at `path`, which need not exist before the first one is saved."""
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self.path = path
@@ -34,37 +42,28 @@ class ModelFolder:
             return local_table(self._spark, [], SCHEMAS["saved_models"])
         return self._spark.read.schema(SCHEMAS["saved_models"]).parquet(self.path)
 
-    def _newest_first(self) -> DataFrame:
-        return self.history().orderBy(F.desc("saved_at"), F.desc("model_id"))
+    def load(self) -> Model:
+        """The model in service."""
+        return self.newest(1)[0].model
 
-    def newest(self, count: int) -> list[Model]:
+    def newest(self, count: int) -> list[SavedModel]:
         """The last `count` models, newest first; fewer if fewer were saved, but at least one."""
         rows = self._newest_first().take(count)
         if not rows:
             raise NoModelError(f"no model is saved at {self.path}; train one first")
-        return [Model.from_row(row) for row in rows]
-
-    def load(self) -> Model:
-        """The model in service."""
-        return self.newest(1)[0]
-
-    def load_with_id(self) -> tuple[int, Model]:
-        """The model in service and its id, taken from one and the same row."""
-        row = self._newest_first().first()
-        if row is None:
-            raise NoModelError(f"no model is saved at {self.path}; train one first")
-        return row.model_id, Model.from_row(row)
+        return [SavedModel(row.model_id, Model.from_row(row)) for row in rows]
 
     def save(self, model: Model) -> int:
         """Put `model` into service in place of the current one and return its id."""
         last = self._newest_first().select("model_id", "saved_at").first()
-        now = datetime.now(UTC).replace(tzinfo=None)
-        # The new model must come last even if this machine's clock is behind.
-        stamp = {"model_id": last.model_id + 1, "saved_at": max(now, last.saved_at)} if last else {}
-        record = {"model_id": 1, "saved_at": now, **stamp, **asdict(model)}
+        model_id, saved_at = 1, datetime.now(UTC).replace(tzinfo=None)
+        if last:
+            # The new model must come last even if this machine's clock is behind.
+            model_id, saved_at = last.model_id + 1, max(saved_at, last.saved_at)
+        record = {"model_id": model_id, "saved_at": saved_at, **asdict(model)}
         local_table(self._spark, [record], SCHEMAS["saved_models"]).write.mode("append").parquet(self.path)
-        log.info("saved model %d to %s", record["model_id"], self.path)
-        return record["model_id"]
+        log.info("saved model %d to %s", model_id, self.path)
+        return model_id
 
     def id_in_service(self, time: str) -> Column:
         """The id of the model that was in service at `time`, null before the first.
@@ -74,3 +73,6 @@ class ModelFolder:
         timeline = sorted(self.history().select("saved_at", "model_id").collect(), reverse=True)
         branches = " ".join(f"WHEN `{time}` >= TIMESTAMP_NTZ '{at}' THEN {id_}L" for at, id_ in timeline)
         return F.expr(f"CASE {branches} END" if timeline else "bigint(NULL)")
+
+    def _newest_first(self) -> DataFrame:
+        return self.history().orderBy(F.desc("saved_at"), F.desc("model_id"))

@@ -1,16 +1,16 @@
 """Result tables that jobs update again and again and that must stay readable if a job stops halfway.
 
-Each update is a new folder of Parquet files, which counts once an empty marker file names it. Nothing is
-renamed, overwritten or removed, so this is safe on object stores and a job may read the table that it is
+Each update is a new folder of Parquet files, which counts once an empty marker file names it. No finished
+folder is ever changed or removed, so this is safe on object stores and a job may read the table that it is
 updating. One job at a time may write to a table.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
+from math import inf
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bandwright.sources.folders import SharedPath
@@ -19,13 +19,6 @@ from bandwright.sources.tables import local_table
 _WHOLE = "-whole"
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The last row of each key by the `order` columns. An aggregate, so hot keys shrink before the shuffle."""
-    others = [name for name in rows.columns if name not in (*keys, *order)]
-    latest = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("latest"))
-    return latest.select(*(name if name in keys else f"latest.{name}" for name in rows.columns))
-
-
 class BatchTable:
     """A table that consists of numbered batches."""
 
@@ -42,25 +35,25 @@ class BatchTable:
         A stream passes its batch id as `number`: a batch that is replayed after a restart is then skipped.
         """
         live = self._live_batches()
-        last = int(live[0].split("-")[0]) if live else -1
-        if number is not None and number <= last:
-            # A stateful stream saves its state only when the batch is read to the end.
-            rows.write.format("noop").mode("append").save()
+        following = _number_of(live[0]) + 1 if live else 0
+        if number is not None and number < following:
             return
-        name = f"{last + 1 if number is None else number:012d}-{uuid4().hex}{_WHOLE if whole else ''}"
-        rows.select(*self._columns).write.partitionBy(self._partition_by).parquet(self._folder(name))
-        SharedPath(self._spark, f"{self._path}/_committed/{name}").create_empty_file()
+        batch = f"{following if number is None else number:012d}-{uuid4().hex}{_WHOLE if whole else ''}"
+        rows.select(*self._columns).write.partitionBy(self._partition_by).parquet(self._folder(batch))
+        SharedPath(self._spark, f"{self._path}/_committed/{batch}").create_empty_file()
 
-    def read(self) -> DataFrame:
-        return self._read_folders([self._folder(name) for name in self._live_batches()])
+    def read(self, before: float = inf) -> DataFrame:
+        """The table as it is, or as it was before the batch with the number `before`."""
+        return self._read_folders([self._folder(batch) for batch in self._live_batches(before)])
 
-    def _live_batches(self) -> list[str]:
+    def _live_batches(self, before: float = inf) -> list[str]:
         """The committed batches back to the last whole one, newest first."""
         live = []
-        for name in SharedPath(self._spark, f"{self._path}/_committed").names_descending():
-            live.append(name)
-            if name.endswith(_WHOLE):
-                break
+        for batch in SharedPath(self._spark, f"{self._path}/_committed").names_descending():
+            if _number_of(batch) < before:
+                live.append(batch)
+                if batch.endswith(_WHOLE):
+                    break
         return live
 
     def _folder(self, batch: str) -> str:
@@ -73,11 +66,11 @@ class BatchTable:
         return reader.parquet(*folders).select(*self._columns)
 
 
-class KeyedTable(BatchTable):
-    """One row per key: the last by the `order` columns, in whatever order the batches came.
+class MergedTable(BatchTable):
+    """A table whose batches fold into one row per key, by an aggregate such as a sum or the latest row.
 
-    An upsert writes only its own rows. Every `merge_after` batches the table is rewritten as one, so that
-    reads stay short.
+    `merge` is that aggregate; it must accept its own output. An update writes only its own rows. Every
+    `merge_after` batches the table is rewritten as one, so that reads stay short.
     """
 
     def __init__(
@@ -85,25 +78,28 @@ class KeyedTable(BatchTable):
         spark: SparkSession,
         path: str,
         schema: str,
-        *,
-        keys: Sequence[str],
-        order: Sequence[str],
+        merge: Callable[[DataFrame], DataFrame],
         merge_after: int = 32,
     ) -> None:
         super().__init__(spark, path, schema)
-        self._keys = keys
-        self._order = order
+        self._merge = merge
         self._merge_after = merge_after
 
-    def upsert(self, rows: DataFrame, number: int | None = None) -> None:
+    def add(self, rows: DataFrame, number: int | None = None) -> None:
         if len(self._live_batches()) < self._merge_after:
             self.commit(rows, number)
         else:
-            everything = super().read().unionByName(rows.select(*self._columns))
-            self.commit(latest_per_key(everything, self._keys, self._order), number, whole=True)
+            self.commit(self._merge(self.read().union(rows.select(*self._columns))), number, whole=True)
+
+    def merged(self) -> DataFrame:
+        return self._merge(self.read())
 
-    def read(self) -> DataFrame:
-        return latest_per_key(super().read(), self._keys, self._order)
+
+def totals_table(spark: SparkSession, path: str, key_schema: str, counts: Sequence[str]) -> MergedTable:
+    """A table of running totals: each batch adds to the `counts` of its keys."""
+    keys = StructType.fromDDL(key_schema).names
+    schema = ", ".join([key_schema, *(f"{name} bigint" for name in counts)])
+    return MergedTable(spark, path, schema, lambda rows: rows.groupBy(keys).sum(*counts).toDF(*keys, *counts))
 
 
 class DatedTable(BatchTable):
@@ -114,15 +110,19 @@ class DatedTable(BatchTable):
         self._prefix = f"{date_column}="
 
     def dates(self) -> list[date]:
-        return sorted(self._current_folders())
+        return sorted(self._folder_by_date())
 
-    def read(self) -> DataFrame:
-        return self._read_folders(list(self._current_folders().values()))
+    def read(self, before: float = inf) -> DataFrame:
+        return self._read_folders(list(self._folder_by_date(before).values()))
 
-    def _current_folders(self) -> dict[date, str]:
+    def _folder_by_date(self, before: float = inf) -> dict[date, str]:
         folders: dict[date, str] = {}
-        for batch in map(self._folder, self._live_batches()):
+        for batch in map(self._folder, self._live_batches(before)):
             for name in SharedPath(self._spark, batch).names_descending():
                 if name.startswith(self._prefix):
                     folders.setdefault(date.fromisoformat(name.removeprefix(self._prefix)), f"{batch}/{name}")
         return folders
+
+
+def _number_of(batch: str) -> int:
+    return int(batch.split("-")[0])

@@ -1 +1,5 @@
-"""Structured Streaming jobs. Each returns a writer, and the caller chooses how to trigger it."""
+"""Structured Streaming jobs.
+
+Each job keeps its progress and its tables in one folder, so the two cannot drift apart, and continues from there
+after a stop. It hands out a writer, and the caller chooses how to trigger it.
+"""

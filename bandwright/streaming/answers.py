@@ -5,41 +5,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from bandwright.cars import FEATURES
-from bandwright.model import Model
-from bandwright.operators.requests import (
-    answer_requests,
-    distinct_requests,
-    spell_out,
-    with_price_range,
-    with_verdict,
-)
+from bandwright.operators.requests import answer_requests
 from bandwright.sources.models import ModelFolder
 from bandwright.sources.stored import BatchTable
+from bandwright.streaming.first_deliveries import for_new_requests
 
-ANSWER_SCHEMA = "request_id bigint, status string, predicted_band string, confidence double, price_range string"
-
+_SCHEMA = (
+    "request_id bigint, status string, predicted_band string, confidence double, price_range string, model_id bigint"
+)
 
-def answer_stream(requests: DataFrame, model: Model, ranges: DataFrame, output: str) -> DataStreamWriter:
-    """Append each request's answer or rejection to the Parquet table `output`."""
-    answers = answer_requests(requests, model, ranges, keep=["confidence"])
-    return answers.writeStream.format("parquet").option("path", output)
 
+class AnswerService:
+    """Records each request's answer or rejection, and the id of the model that gave it.
 
-def versioned_answers_table(spark: SparkSession, path: str) -> BatchTable:
-    return BatchTable(spark, path, f"{ANSWER_SCHEMA}, model_id bigint")
+    A batch is answered by the model in service as it begins. Retraining may therefore save to the model folder
+    at any time: the stream need not stop, and no batch mixes two models.
+    """
 
+    COLUMNS = ("request_id", *FEATURES)
 
-def answer_with_current_model(
-    requests: DataFrame, models: ModelFolder, ranges: DataFrame, table: BatchTable
-) -> DataStreamWriter:
-    """Answer each batch with the model in service as it begins, and record which model that was.
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._folder = folder
+        self._answers = BatchTable(spark, f"{folder}/answers", _SCHEMA)
 
-    Retraining may save to the folder at any time: the stream need not stop, and no batch mixes two models.
-    """
+    def job(self, requests: DataFrame, models: ModelFolder, ranges: DataFrame) -> DataStreamWriter:
+        def answer(batch: DataFrame, number: int) -> None:
+            [(model_id, model)] = models.newest(1)
+            answers = answer_requests(batch, model, ranges, confidence=True)
+            self._answers.commit(answers.withColumn("model_id", F.lit(model_id).cast("long")), number)
 
-    def answer_batch(batch: DataFrame, batch_id: int) -> None:
-        model_id, model = models.load_with_id()
-        answers = with_price_range(spell_out(with_verdict(batch, model), model.labels), ranges, model.labels)
-        table.commit(answers.withColumn("model_id", F.lit(model_id).cast("long")), batch_id)
+        return for_new_requests(requests.select(*self.COLUMNS), self._folder, answer)
 
-    return distinct_requests(requests.select("request_id", *FEATURES)).writeStream.foreachBatch(answer_batch)
+    def read(self) -> DataFrame:
+        return self._answers.read()

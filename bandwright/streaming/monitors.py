@@ -1,7 +1,4 @@
-"""Windowed counts over the request stream.
-
-There is no watermark: a late request must still be counted. The window state is a few rows per hour.
-"""
+"""Windowed counts over the request stream. Each batch adds to the stored windows, so no request is too late."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,48 +6,48 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from bandwright.cars import FEATURES
 from bandwright.model import Model
-from bandwright.operators.requests import MISSING, UNSEEN, distinct_requests, with_verdict
-from bandwright.operators.scoring import label_at, predict, scorable_rows
-from bandwright.sources.stored import KeyedTable
-
-
-def band_counts_table(spark: SparkSession, path: str) -> KeyedTable:
-    schema = "hour_start timestamp_ntz, predicted_band string, n_requests bigint, n_late bigint"
-    # Counts only grow, so the row with the highest count is the latest.
-    return KeyedTable(spark, path, schema, keys=["hour_start", "predicted_band"], order=["n_requests"])
-
-
-def count_bands_hourly(requests: DataFrame, model: Model, table: KeyedTable) -> DataStreamWriter:
-    """Count the predicted bands per hour of the sender's clock, and those received over an hour late."""
-    timed = scorable_rows(requests.where("requested_at IS NOT NULL"), model, FEATURES)
-    answers = predict(timed, model).selectExpr(
-        "request_id", "prediction", "requested_at", "received_at > requested_at + INTERVAL 1 HOUR AS is_late"
-    )
-    counts = distinct_requests(answers).groupBy(F.window("requested_at", "1 hour"), "prediction").agg(
-        F.count("*").alias("n_requests"), F.count_if("is_late").alias("n_late")
-    )
-    named = {"hour_start": F.col("window.start"), "predicted_band": label_at(model.labels, "prediction")}
-    return _upsert_changes(counts.withColumns(named), table)
-
-
-def reject_rates_table(spark: SparkSession, path: str) -> KeyedTable:
-    schema = "window_start timestamp_ntz, n_requests bigint, n_missing bigint, n_unseen bigint, reject_rate double"
-    return KeyedTable(spark, path, schema, keys=["window_start"], order=["n_requests"])
-
-
-def watch_reject_rate(
-    requests: DataFrame, model: Model, table: KeyedTable, length: str = "6 hours", slide: str = "1 hour"
-) -> DataStreamWriter:
-    """Keep the share of requests that cannot be answered, over sliding windows of the time of receipt."""
-    verdicts = with_verdict(requests, model).select("request_id", "received_at", "verdict")
-    counts = distinct_requests(verdicts).groupBy(F.window("received_at", length, slide)).agg(
-        F.count("*").alias("n_requests"),
-        F.count_if(F.col("verdict") == MISSING).alias("n_missing"),
-        F.count_if(F.col("verdict") == UNSEEN).alias("n_unseen"),
-    )
-    named = {"window_start": F.col("window.start"), "reject_rate": F.expr("(n_missing + n_unseen) / n_requests")}
-    return _upsert_changes(counts.withColumns(named), table)
-
-
-def _upsert_changes(counts: DataFrame, table: KeyedTable) -> DataStreamWriter:
-    return counts.writeStream.outputMode("update").foreachBatch(table.upsert)
+from bandwright.operators.monitoring import hourly_band_counts, sliding_reject_counts
+from bandwright.sources.stored import totals_table
+from bandwright.streaming.first_deliveries import for_new_requests
+
+
+class BandMonitor:
+    """The predicted bands per hour of the sender's clock, and how many of those requests came over an hour late."""
+
+    COLUMNS = ("request_id", *FEATURES, "requested_at", "received_at")
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._folder = folder
+        keys = "hour_start timestamp_ntz, predicted_band string"
+        self._counts = totals_table(spark, f"{folder}/counts", keys, ["n_requests", "n_late"])
+
+    def job(self, requests: DataFrame, model: Model) -> DataStreamWriter:
+        def count(batch: DataFrame, number: int) -> None:
+            self._counts.add(hourly_band_counts(batch, model), number)
+
+        return for_new_requests(requests.select(*self.COLUMNS), self._folder, count)
+
+    def read(self) -> DataFrame:
+        return self._counts.merged()
+
+
+class RejectMonitor:
+    """The share of requests that cannot be answered, over sliding windows of the time of receipt."""
+
+    COLUMNS = ("request_id", *FEATURES, "received_at")
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._folder = folder
+        counts = ["n_requests", "n_missing", "n_unseen"]
+        self._counts = totals_table(spark, f"{folder}/counts", "window_start timestamp_ntz", counts)
+
+    def job(
+        self, requests: DataFrame, model: Model, length: str = "6 hours", slide: str = "1 hour"
+    ) -> DataStreamWriter:
+        def count(batch: DataFrame, number: int) -> None:
+            self._counts.add(sliding_reject_counts(batch, model, length, slide), number)
+
+        return for_new_requests(requests.select(*self.COLUMNS), self._folder, count)
+
+    def read(self) -> DataFrame:
+        return self._counts.merged().withColumn("reject_rate", F.expr("(n_missing + n_unseen) / n_requests"))

@@ -32,11 +32,12 @@ class Replay:
         SharedPath(spark, f"{folder}/inbox").create_folder()
 
     @classmethod
-    def of_table(cls, rows: DataFrame, time: str, folder: str) -> Replay:
-        """Replay a table as Parquet files, in the order of its column `time`."""
-        staged = rows.withColumn("instalment", instalment_by_time(rows, time))
+    def of_table(cls, rows: DataFrame, columns: Sequence[str], time: str, folder: str) -> Replay:
+        """Replay some `columns` of a table as Parquet files, in the order of its column `time`."""
+        staged = rows.select(*columns, instalment_by_time(rows, time).alias("instalment"))
         staged.write.partitionBy("instalment").parquet(f"{folder}/staged")
-        return cls(rows.sparkSession, folder, lambda inbox: parquet_stream(rows.sparkSession, inbox, rows.schema))
+        spark, schema = rows.sparkSession, rows.select(*columns).schema
+        return cls(spark, folder, lambda inbox: parquet_stream(spark, inbox, schema))
 
     @classmethod
     def of_csv_lines(cls, lines: DataFrame, folder: str) -> Replay:
@@ -55,11 +56,9 @@ class Replay:
             staged.move_into(SharedPath(self._spark, f"{self._folder}/inbox"))
 
 
-def run_replays(
-    spark: SparkSession, replays: Sequence[Replay], job: Callable[..., DataStreamWriter], checkpoint: str
-) -> None:
-    """Run `job` on the replays' streams. It stops after each instalment and restarts from `checkpoint`."""
+def run_replays(job: Callable[..., DataStreamWriter], *replays: Replay) -> None:
+    """Run `job` on the replays' streams. It stops after each instalment and is started anew for the next."""
     for instalment in range(INSTALMENTS):
         for replay in replays:
             replay.deliver(instalment)
-        catch_up(spark, job(*(replay.stream() for replay in replays)), checkpoint)
+        catch_up(job(*(replay.stream() for replay in replays)))

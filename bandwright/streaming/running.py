@@ -1,19 +1,9 @@
-"""Reading a watched folder and starting the streaming jobs."""
+"""Reading a watched folder and running the streaming jobs."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
-# Requests may be repeated or confirmed after any delay, so state never expires. RocksDB keeps it off the
-# heap, and with a changelog a batch uploads only what it changed.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 # A backlog is worked off in batches of at most this much input per core.
 _BATCH_BYTES_PER_CORE = 256 << 20
 
@@ -29,19 +19,11 @@ def parquet_stream(spark: SparkSession, folder: str, schema: StructType | str) -
     return file_stream(spark).schema(schema).option("recursiveFileLookup", True).parquet(folder)
 
 
-def start(spark: SparkSession, job: DataStreamWriter, checkpoint: str) -> StreamingQuery:
-    """Start `job`, or continue it from `checkpoint`. State settings that the session already has are kept."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
-    try:
-        # A query copies the configuration as it starts, so the session can be put back at once.
-        return job.option("checkpointLocation", checkpoint).start()
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def resumable(stream: DataFrame, folder: str) -> DataStreamWriter:
+    """A writer that records its progress in the job's folder."""
+    return stream.writeStream.option("checkpointLocation", f"{folder}/progress")
 
 
-def catch_up(spark: SparkSession, job: DataStreamWriter, checkpoint: str) -> None:
-    """Process everything that has arrived since `checkpoint`, then stop."""
-    start(spark, job.trigger(availableNow=True), checkpoint).awaitTermination()
+def catch_up(job: DataStreamWriter) -> None:
+    """Process everything that has arrived since the job last ran, then stop."""
+    job.trigger(availableNow=True).start().awaitTermination()

@@ -8,48 +8,63 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from bandwright.cars import FEATURES, PRICE_TASK
 from bandwright.functions.text import all_present
-from bandwright.jobs.load_csv import route_lines
+from bandwright.jobs.load_csv import loaded_rows, quarantined_lines, route_lines
+from bandwright.learning.training_sets import fit_model
 from bandwright.model import NoTrainingRowsError, Penalty, Task
 from bandwright.operators.counting import WEIGHT, count_profiles
-from bandwright.operators.fitting import fit_model
 from bandwright.sources.models import ModelFolder
-from bandwright.sources.stored import KeyedTable
+from bandwright.sources.stored import totals_table
 from bandwright.sources.tables import text_schema
+from bandwright.streaming.running import resumable
 
 log = logging.getLogger(__name__)
 
 
-def ingest_csv_lines(lines: DataFrame, output: str) -> DataStreamWriter:
-    """Append the lines fit for training to the table in `output` and the others to its quarantine.
+class CsvIngest:
+    """Appends the lines fit for training to the training table and the others to a quarantine.
 
     The file sink commits both together with the stream's progress, so a restart loads no file twice.
-    Read the results with `jobs.load_csv.loaded_rows` and `quarantined_lines`.
     """
-    fault = F.when(~all_present(FEATURES), "missing feature").when(~PRICE_TASK.is_usable(), "unknown band")
-    return route_lines(lines, fault).writeStream.format("parquet").partitionBy("destination").option("path", output)
 
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
+        self._folder = folder
+        self._output = f"{folder}/lines"
 
-def profile_counts_table(spark: SparkSession, path: str, task: Task) -> KeyedTable:
-    # Counts only grow, so the row with the highest count is the latest.
-    schema = f"{text_schema(task.columns)}, {WEIGHT} bigint"
-    return KeyedTable(spark, path, schema, keys=task.columns, order=[WEIGHT])
+    def job(self, lines: DataFrame) -> DataStreamWriter:
+        fault = F.when(~all_present(FEATURES), "missing feature").when(~PRICE_TASK.is_usable(), "unknown band")
+        writer = resumable(route_lines(lines, fault), self._folder)
+        return writer.format("parquet").partitionBy("destination").option("path", self._output)
 
+    def read(self) -> DataFrame:
+        return loaded_rows(self._spark, self._output)
 
-def refit_continuously(
-    rows: DataFrame, task: Task, penalty: Penalty, counts: KeyedTable, models: ModelFolder
-) -> DataStreamWriter:
-    """After each batch, replace the model by one fitted on all rows so far.
+    def quarantine(self) -> DataFrame:
+        return quarantined_lines(self._spark, self._output)
 
-    The state is the number of rows per label and profile, which is all that a fit needs. Vocabularies,
+
+class ContinuousRefit:
+    """After each batch, replaces the model by one fitted on all rows so far.
+
+    It stores the number of rows per label and profile, which is all that a fit needs. Vocabularies,
     deviations and weights therefore equal those of a batch run, without old rows being read again.
     """
 
-    def refit(changed: DataFrame, batch_id: int) -> None:
-        counts.upsert(changed, batch_id)
-        try:
-            models.save(fit_model(counts.read(), task, penalty))
-        except NoTrainingRowsError:
-            log.warning("no usable rows have arrived by batch %d, so there is no model yet", batch_id)
+    def __init__(self, spark: SparkSession, folder: str, task: Task) -> None:
+        self._folder = folder
+        self._task = task
+        self._counts = totals_table(spark, f"{folder}/counts", text_schema(task.columns), [WEIGHT])
+
+    def job(self, rows: DataFrame, penalty: Penalty, models: ModelFolder) -> DataStreamWriter:
+        def refit(batch: DataFrame, number: int) -> None:
+            self._counts.add(count_profiles(batch, *batch.columns), number)
+            try:
+                models.save(fit_model(self._counts.read(), self._task, penalty))
+            except NoTrainingRowsError:
+                log.warning("no usable rows have arrived by batch %d, so there is no model yet", number)
+
+        return resumable(self._task.usable_rows(rows).select(*self._task.columns), self._folder).foreachBatch(refit)
 
-    running = count_profiles(task.usable_rows(rows), *task.columns)
-    return running.writeStream.outputMode("update").foreachBatch(refit)
+    def read(self) -> DataFrame:
+        """The rows so far, as counted profiles."""
+        return self._counts.merged()
