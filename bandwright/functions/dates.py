@@ -16,11 +16,6 @@ def month_start(time: str) -> Column:
     return F.trunc(F.to_date(time), "month")
 
 
-def epoch_micros(time: str) -> Column:
-    """Microseconds since 1970, exactly."""
-    return F.expr(f"bigint(CAST(`{time}` - TIMESTAMP_NTZ '1970-01-01' AS decimal(18, 6)) * 1000000)")
-
-
 def in_period(time: str, start: date | None, end: date | None) -> Column:
     """True from `start` up to but excluding `end`; None leaves that side open.
 

@@ -5,11 +5,9 @@ from pyspark.sql import functions as F
 
 from bandwright.cars import BANDS, FEATURES, PRICE_TASK
 from bandwright.functions.metrics import metric
-from bandwright.functions.text import all_present, position_in
 from bandwright.learning.training_sets import TrainingSets
 from bandwright.model import MODEL_COLUMNS, Model, Penalty
-from bandwright.operators.id_sets import pack_ids, unpack_ids
-from bandwright.operators.requests import MISSING, UNSEEN, spell_out, with_price_range
+from bandwright.operators.requests import spell_out, with_price_range, with_verdict
 from bandwright.operators.scoring import score, score_by_key
 from bandwright.sources.tables import write_table
 
@@ -36,9 +34,13 @@ def answer_by_dealer(requests: DataFrame, dealer_models: DataFrame, general: Mod
 
     One row per request: `is_own_model`, `status`, `predicted_band` and `price_range`.
     """
-    own = score_by_key(requests, dealer_models, "dealer_id", PRICE_TASK).withColumnRenamed("predicted_label", "own")
-    both = score(own, general).withColumn("band", F.coalesce("own", "predicted_label"))
-    is_complete = all_present(FEATURES)
-    verdict = F.when(~is_complete, MISSING).when(F.isnull("band"), UNSEEN).otherwise(position_in(BANDS, "band"))
-    packed = pack_ids(both, (is_complete & F.isnotnull("own")).alias("is_own_model"), verdict.alias("verdict"))
-    return unpack_ids(with_price_range(spell_out(packed, BANDS), ranges, BANDS))
+    once = with_verdict(requests, general).select("request_id", "dealer_id", *FEATURES, "verdict").distinct()
+    both = score_by_key(spell_out(once, general.labels), dealer_models, "dealer_id", PRICE_TASK)
+    own = both.withColumn("own", F.when(F.col("status") != "missing", F.col("predicted_label")))
+    answers = own.selectExpr(
+        "request_id",
+        "own IS NOT NULL AS is_own_model",
+        "if(own IS NULL, status, 'ok') AS status",
+        "coalesce(own, predicted_band) AS predicted_band",
+    )
+    return with_price_range(answers, ranges, BANDS)

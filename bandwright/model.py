@@ -73,6 +73,11 @@ class Feature:
     deviation: float
     weights: tuple[float, ...]
 
+    @property
+    def slopes(self) -> tuple[float, ...]:
+        """What one step of the code adds to each label's score."""
+        return tuple(weight / self.deviation if self.deviation else 0.0 for weight in self.weights)
+
 
 @dataclass(frozen=True)
 class Model:

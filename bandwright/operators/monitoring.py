@@ -8,7 +8,7 @@ from bandwright.functions.dates import week_start
 from bandwright.functions.text import NOT_FOUND, all_present, text_at
 from bandwright.model import Model
 from bandwright.operators.counting import count_profiles, count_values
-from bandwright.operators.id_sets import BIT, WORD, count_ids, pack_ids
+from bandwright.operators.id_sets import count_ids, pack_ids
 from bandwright.operators.outcomes import count_true_bands
 from bandwright.operators.requests import MISSING, UNSEEN, distinct_requests, with_verdict, with_verdict_as_of
 from bandwright.operators.scoring import code_columns, encode, is_known, predict, scorable_rows
@@ -20,17 +20,15 @@ def band_changes(requests: DataFrame, new: Model, old: Model | None = None) -> D
     """Per pair of the old and the new model's answer, the number of requests and of their dealers."""
     before = with_verdict(requests, old) if old else requests.withColumn("verdict", F.lit(UNSEEN))
     both = with_verdict(before.withColumnRenamed("verdict", "old"), new)
-    moves = both.selectExpr("old", "verdict AS new", "dealer_id", f"{WORD} AS word", f"{BIT} AS bit")
-    # One pass gives two kinds of rows for each pair: its packed request ids, and its dealers.
-    kinds = [["old", "new", "word"], ["old", "new", "dealer_id"]]
-    reduced = moves.groupingSets(kinds, "old", "new", "word", "dealer_id").agg(F.bit_or("bit").alias("bits"))
+    moves = distinct_requests(both.selectExpr("request_id", "dealer_id", "old", "verdict AS new"))
     bands = (
         F.coalesce(text_at(labels, age), F.lit("unscored")).alias(f"{age}_band")
         for age, labels in (("old", old.labels if old else ()), ("new", new.labels))
     )
-    return reduced.groupBy(*bands).agg(
-        F.expr("sum(bit_count(bits)) FILTER (WHERE word IS NOT NULL) AS n_requests"),
-        F.count("dealer_id").alias("n_dealers"),
+    return (
+        count_profiles(moves, "old", "new", "dealer_id")
+        .groupBy(*bands)
+        .agg(F.sum("n_rows").alias("n_requests"), F.count_distinct("dealer_id").alias("n_dealers"))
     )
 
 

@@ -68,8 +68,7 @@ def predict(encoded: DataFrame, model: Model) -> DataFrame:
     return _softmax_regression(
         encoded.withColumn("labels", text_array(model.labels)),
         intercepts=[_literal(intercept) for intercept in model.intercepts],
-        deviations=[_literal(feature.deviation) for feature in model.features],
-        weights=[[_literal(weight) for weight in feature.weights] for feature in model.features],
+        slopes=[[_literal(slope) for slope in feature.slopes] for feature in model.features],
     )
 
 
@@ -88,8 +87,7 @@ def score_by_key(rows: DataFrame, models: DataFrame, key: str, task: Task) -> Da
     by_name = (f"get(filter(features, f -> f.name = '{name}'), 0) AS f{i}" for i, name in enumerate(task.features))
     parameters = {
         **{f"levels_{i}": f"f{i}.levels" for i in inputs},
-        **{f"deviation_{i}": f"f{i}.deviation" for i in inputs},
-        **{f"weight_{i}_{k}": f"get(f{i}.weights, {k})" for i in inputs for k in classes},
+        **{f"slope_{i}_{k}": f"try_divide(get(f{i}.weights, {k}), f{i}.deviation)" for i in inputs for k in classes},
         **{f"intercept_{k}": f"get(intercepts, {k})" for k in classes},
     }
     flat = _add(models.selectExpr(key, "labels", "intercepts", *by_name), parameters).select(key, "labels", *parameters)
@@ -101,8 +99,7 @@ def score_by_key(rows: DataFrame, models: DataFrame, key: str, task: Task) -> Da
     scored = _softmax_regression(
         _add(lookup(rows, flat, key), codes),
         intercepts=[f"coalesce(intercept_{k}, {_NO_SCORE})" for k in classes],
-        deviations=[f"deviation_{i}" for i in inputs],
-        weights=[[f"zeroifnull(weight_{i}_{k})" for k in classes] for i in inputs],
+        slopes=[[f"coalesce(slope_{i}_{k}, 0D)" for k in classes] for i in inputs],
     )
     return scored.drop(*parameters)
 
@@ -116,10 +113,9 @@ def explain(scored: DataFrame, model: Model) -> DataFrame:
     others = ", ".join(f"if(prediction = {k}, NULL, scores[{k}])" for k in range(len(model.labels)))
     contributions = []
     for code, feature in zip(code_columns(model), model.features):
-        weights = f"array({', '.join(map(_literal, feature.weights))})"
-        lead = f"get({weights}, prediction) - get({weights}, second_best)"
+        slopes = f"array({', '.join(map(_literal, feature.slopes))})"
         # Adding zero turns a negative zero into a plain one.
-        contributions.append(f"{_scaled(code, _literal(feature.deviation))} * ({lead}) + 0D")
+        contributions.append(f"{code} * (get({slopes}, prediction) - get({slopes}, second_best)) + 0D")
     ranked = _add(
         scored,
         {"other_scores": f"CAST(array({others}) AS array<double>)"},
@@ -135,17 +131,15 @@ def explain(scored: DataFrame, model: Model) -> DataFrame:
     return ranked.withColumn("top_feature", top_feature).drop("other_scores", "second_best")
 
 
-def _softmax_regression(
-    encoded: DataFrame, intercepts: Sequence[str], deviations: Sequence[str], weights: Sequence[Sequence[str]]
-) -> DataFrame:
-    """Add the outputs, given the parameters as SQL terms; ``weights[i][k]`` belongs to feature i and label k.
+def _softmax_regression(encoded: DataFrame, intercepts: Sequence[str], slopes: Sequence[Sequence[str]]) -> DataFrame:
+    """Add the outputs, given the parameters as SQL terms; ``slopes[i][k]`` belongs to feature i and label k.
 
     Every intermediate value is a number that cannot be null. That keeps the generated code short enough for
     the JVM to compile, which is worth a factor of ten.
     """
-    codes, scaled = _numbered("code", len(deviations)), _numbered("scaled", len(deviations))
+    codes, inputs = _numbered("code", len(slopes)), _numbered("input", len(slopes))
     scores = _numbered("score", len(intercepts))
-    sums = (" + ".join([b, *(f"{w[k]} * {x}" for w, x in zip(weights, scaled))]) for k, b in enumerate(intercepts))
+    sums = (" + ".join([b, *(f"{w[k]} * {x}" for w, x in zip(slopes, inputs))]) for k, b in enumerate(intercepts))
     # Shifting by the highest score keeps the exponentials finite.
     odds = [f"exp({name} - top_score)" for name in scores]
     first_top = " ".join(f"WHEN {name} THEN {k}" for k, name in enumerate(scores))
@@ -157,14 +151,14 @@ def _softmax_regression(
     }
     decided = _add(
         encoded,
-        dict(zip(scaled, map(_scaled, codes, deviations))),
+        {name: f"double({code})" for name, code in zip(inputs, codes)},
         dict(zip(scores, sums)),
         {"top_score": f"greatest({_NO_SCORE}, {', '.join(scores)})"},
         {"total_odds": " + ".join(odds)},
         {name: f"if({_all_found(codes)}, {value}, NULL)" for name, value in outputs.items()},
         {"predicted_label": "get(labels, prediction)"},
     )
-    return decided.drop(*scaled, *scores, "top_score", "total_odds")
+    return decided.drop(*inputs, *scores, "top_score", "total_odds")
 
 
 def _add(rows: DataFrame, *steps: dict[str, str]) -> DataFrame:
@@ -182,10 +176,6 @@ def _all_found(codes: Sequence[str]) -> str:
     return " AND ".join(f"{code} <> {NOT_FOUND}" for code in codes)
 
 
-def _scaled(code: str, deviation: str) -> str:
-    return f"zeroifnull(try_divide({code}, {deviation}))"
-
-
 def _first_highest(array: str) -> str:
     return f"int(array_position({array}, array_max({array}))) - 1"
 

@@ -39,18 +39,6 @@ def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select(_file_name(rows), *CSV_COLUMNS)
 
 
-def count_csv_folder(spark: SparkSession, folder: str, *groups: Column) -> DataFrame:
-    """The seven fields of the folder's lines, with how often each line occurs in each of `groups` as `n_rows`.
-
-    Lines of categories repeat heavily, so counting them first spares nearly all of the parsing. Extra fields,
-    which might make every line different, are cut off before that wherever no quote makes it unsafe.
-    """
-    line = F.col("line_text")
-    own_fields = F.when(_has_quotes(), line).otherwise(F.substring_index(line, ",", len(CSV_COLUMNS)))
-    lines = read_csv_lines(spark.read, folder).groupBy(own_fields.alias("line_text"), *groups)
-    return parse_lines(lines.agg(F.count("*").alias("n_rows"))).drop("line_text", "n_fields")
-
-
 def read_csv_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """`file_name` and `line_text` of every line, as a table (``spark.read``) or a stream (``spark.readStream``)."""
     lines = reader.options(**_STRICT_FILES).text(folder)
