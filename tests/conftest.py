@@ -33,13 +33,19 @@ def small_dir():
 
 
 @pytest.fixture(scope="session")
-def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def odd_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), **samples.odd_tables())
 
 
 @pytest.fixture(scope="session")
-def odd_dir(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("odd"), **samples.odd_tables())
+def training_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("training"), **samples.training_tables())
+
+
+@pytest.fixture(params=["training_dir", "small_dir"])
+def data_dir(request):
+    """In turn, the tables that the tests build and the generated ones."""
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture

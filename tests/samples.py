@@ -60,7 +60,8 @@ def request(request_id, received_at=datetime(2025, 1, 1), **values):
 
 
 def outcome(outcome_id, request_id, buying, day=1):
-    return {"outcome_id": outcome_id, "request_id": request_id, "buying": buying, "confirmed_at": datetime(2025, 2, day)}
+    confirmed_at = datetime(2025, 2, day)
+    return {"outcome_id": outcome_id, "request_id": request_id, "buying": buying, "confirmed_at": confirmed_at}
 
 
 def saved(model_id, saved_at, model):
@@ -91,13 +92,15 @@ def odd_tables():
 
     months = [None, datetime(2023, 12, 31, 23, 59), datetime(2024, 1, 1), datetime(2024, 2, 29), datetime(2024, 6, 1)]
     cars = [
-        car(7 * i - 500, text(BANDS), trim_code=text([f"T{i % 90}", "hot"]), listed_at=chance.choice(months), **attributes())
+        car(7 * i - 500, text(BANDS), trim_code=text([f"T{i % 90}", "hot"]), listed_at=chance.choice(months))
+        | attributes()
         for i in range(400)
     ]
     ids = [-(2**63), 2**63 - 1, *range(-20, 150), *range(4000, 400_000, 3001)]
     requests = [request(i, chance.choice(TIMES), **attributes()) for i in ids]
+    delays = [None, timedelta(0), timedelta(hours=1), timedelta(hours=1, microseconds=1), timedelta(days=-9)]
     for row in requests:
-        delay = chance.choice([None, timedelta(0), timedelta(hours=1), timedelta(hours=1, microseconds=1), timedelta(-9)])
+        delay = chance.choice(delays)
         row["requested_at"] = None if delay is None else row["received_at"] - delay
     outcomes = [
         outcome(i, chance.choice([*ids, 999]), text(BANDS)) | {"confirmed_at": chance.choice(TIMES[:3])}
@@ -113,6 +116,35 @@ def odd_tables():
     }
 
 
+def training_tables():
+    """The odd tables with cars added from which something can be learned, a third of them at one dealer."""
+    tables = odd_tables()
+    months = [datetime(2024, month, 15) for month in (1, 2, 6, 7)]
+    for row in learnable_cars(900):
+        number = row["car_id"]
+        dealer = 10 if number % 3 == 0 else 11 + min(number // 100, 4) if number < 860 else 20 + number % 2
+        tables["cars"].append(row | {"car_id": 10_000 + number, "dealer_id": dealer, "listed_at": months[number % 4]})
+    tables["cars"] += [car(20_000 + i, dealer_id=30, listed_at=months[3], doors="sliding") for i in range(55)]
+    tables["car_lines"] = _odd_lines(tables["cars"])
+    tables["price_requests"] += [
+        row | {"request_id": 500_000 + i, "dealer_id": 10 + i % 12, "received_at": TIMES[i % len(TIMES)]}
+        for i, row in enumerate(learnable_cars(200, seed=1))
+    ]
+    tables["run_settings"] = [
+        run("by_recall"),
+        run("../by loss", elastic_net_params=" 0 ", metric_name="logLoss", fold_count="2", feature_cols="person,safety"),
+        run("by_false_alarms", metric_name="falsePositiveRateByLabel", fold_count=" 4"),
+        run("padded_name", feature_cols="maintenance, doors"),
+        {"run_name": "unset"},
+    ]
+    return tables
+
+
+def run(name, **settings):
+    lists = {"elastic_net_params": "0.25,1", "reg_params": "0.4,3e-3", "feature_cols": ",".join(FEATURES)}
+    return {"run_name": name, "metric_name": "weightedRecall", "fold_count": "3", **lists} | settings
+
+
 def _odd_lines(cars):
     broken = [
         "",

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from numpy.testing import assert_allclose
 
-from bandwright.sources.tables import SCHEMAS, arrow_schema
+from bandwright.sources.tables import SCHEMAS, arrow_schema, local_table
 
 
 def write_rows(path, table, rows):
@@ -22,6 +22,15 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def read_rows(data_dir, table):
+    return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
+
+
+def frame(spark, table, rows):
+    """Rows given as dictionaries, as a DataFrame with the schema of an input table."""
+    return local_table(spark, rows, SCHEMAS[table])
+
+
 def run_sql(sql, data_dir):
     """The result of a DuckDB statement over the tables, as an Arrow table."""
     with duckdb.connect() as database:
@@ -30,10 +39,6 @@ def run_sql(sql, data_dir):
         return database.sql(sql).to_arrow_table()
 
 
-def sql_rows(sql, data_dir):
-    return run_sql(sql, data_dir).to_pylist()
-
-
 def assert_matches_sql(result, sql, data_dir):
     """Same columns, types and rows, in any row order, with floats equal to nine digits."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
@@ -54,5 +59,13 @@ def sorted_rows(result, *columns):
     return sorted((tuple(row) for row in result.select(*(columns or "*")).collect()), key=repr)
 
 
+def by_key(result, key):
+    """The rows of a result by their `key`, which must not repeat."""
+    rows = result.collect()
+    keyed = {row[key]: row for row in rows}
+    assert len(keyed) == len(rows)
+    return keyed
+
+
 def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
