@@ -1,15 +1,16 @@
-"""The command line: train a model, price a table of requests, quote one car, or run a ready-made query."""
+"""Train a price-band model, price requests with it, or run a ready-made query."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bandwright.cars import FEATURES
-from bandwright.jobs.predict import price_requests, quote
+from bandwright.jobs.predict import DailyAnswers, price_requests, quote
 from bandwright.jobs.train import train_from_csv
 from bandwright.plans import (
     evaluation,
@@ -24,7 +25,10 @@ from bandwright.plans import (
     tuning,
 )
 from bandwright.sources.config_files import AppConfig, read_price_ranges
-from bandwright.sources.models import NoModelError
+from bandwright.sources.models import ModelFolder, NoModelError
+from bandwright.sources.tables import SCHEMAS
+from bandwright.streaming.answers import AnswerService
+from bandwright.streaming.running import catch_up, parquet_stream
 
 log = logging.getLogger("bandwright")
 
@@ -36,6 +40,10 @@ _QUERY_MODULES = (training, pricing, ingest, profiling, features, fits, tuning,
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the process's exit code."""
     arguments = _parser().parse_args(argv)
+    if arguments.command == "list":
+        for name, query in named_queries().items():
+            print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+        return SUCCEEDED
     config = AppConfig(arguments.config) if arguments.config else None
     with _logging_to(config):
         try:
@@ -61,6 +69,25 @@ def _predict(spark: SparkSession, config: AppConfig, arguments: argparse.Namespa
     return SUCCEEDED
 
 
+def _daily(spark: SparkSession, config: AppConfig, arguments: argparse.Namespace) -> int:
+    model, ranges = ModelFolder(spark, config.model_folder).load(), read_price_ranges(spark, config.price_mapping)
+    requests = spark.read.parquet(arguments.requests)
+    DailyAnswers(spark, arguments.output).score_new_days(requests, model, ranges, arguments.until)
+    return SUCCEEDED
+
+
+def _watch(spark: SparkSession, config: AppConfig, arguments: argparse.Namespace) -> int:
+    models, ranges = ModelFolder(spark, config.model_folder), read_price_ranges(spark, config.price_mapping)
+    log.info("starting with model %d", models.newest(1)[0].model_id)
+    requests = parquet_stream(spark, arguments.inbox, SCHEMAS["price_requests"])
+    job = AnswerService(spark, arguments.output).job(requests, models, ranges)
+    if arguments.once:
+        catch_up(job)
+    else:
+        job.start().awaitTermination()
+    return SUCCEEDED
+
+
 def _quote(spark: SparkSession, config: AppConfig, arguments: argparse.Namespace) -> int:
     car = {name: getattr(arguments, name) for name in FEATURES}
     answer = quote(car, config.model_folder, read_price_ranges(spark, config.price_mapping))
@@ -105,13 +132,27 @@ def _parser() -> argparse.ArgumentParser:
     predict.add_argument("output", help="a new folder for the answers")
     predict.set_defaults(run=_predict)
 
+    daily = commands.add_parser("daily", parents=[configured], help="price the days that earlier runs have not")
+    daily.add_argument("requests", help="a Parquet table with request_id, the five features and received_at")
+    daily.add_argument("output", help="the folder of the table of answers")
+    today = datetime.now(UTC).date()
+    daily.add_argument("--until", type=date.fromisoformat, default=today, help="the first incomplete day (today)")
+    daily.set_defaults(run=_daily)
+
+    watch = commands.add_parser("watch", parents=[configured], help="price request files as they arrive")
+    watch.add_argument("inbox", help="the folder in which Parquet files of requests appear")
+    watch.add_argument("output", help="the folder for the answers and the job's progress")
+    watch.add_argument("--once", action="store_true", help="stop when all files that have arrived are answered")
+    watch.set_defaults(run=_watch)
+
     one_car = commands.add_parser("quote", parents=[configured], help="print one car's band and price range")
     for name in FEATURES:
         one_car.add_argument(name)
     one_car.set_defaults(run=_quote)
 
+    commands.add_parser("list", help="describe the ready-made queries")
     query = commands.add_parser("query", help="run a ready-made query on a folder of tables")
-    query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")
+    query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="see the command list")
     query.add_argument("data_dir")
     query.add_argument("--output", help="write the result to this new folder instead of showing its first rows")
     query.set_defaults(run=_query, config=None)

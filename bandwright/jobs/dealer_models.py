@@ -19,7 +19,7 @@ def train_dealer_models(cars: DataFrame, penalty: Penalty, output: str, min_cars
     fits that dealer's cars. Returns that table.
     """
     dealers = TrainingSets(cars.where("dealer_id IS NOT NULL"), PRICE_TASK, "dealer_id", min_rows=min_cars)
-    models = dealers.fit([penalty]).select(
+    models = dealers.fit([penalty], with_levels=True).select(
         "dealer_id",
         *MODEL_COLUMNS,
         F.col("n_train").alias("n_cars"),

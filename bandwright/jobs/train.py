@@ -99,7 +99,7 @@ def _train_run(profiles: DataFrame, name: str, settings: TrainingSettings, model
 
 
 def _tune_and_save(profiles: DataFrame, settings: TrainingSettings, model_folder: str) -> TrainingResult:
-    validation = CrossValidation(profiles, settings.task, settings.folds)
+    validation = CrossValidation(profiles, settings.task, settings.folds, encode_on_all=settings.encode_on_all)
     scores = validation.search(settings.grid, settings.metric)
     penalty = settings.grid[scores.best]
     log.info("chose %s: mean %s of %s over the folds", penalty, settings.metric, scores.means[scores.best])

@@ -8,19 +8,22 @@ import pyarrow as pa
 
 from bandwright.functions.metrics import MIN_PROBABILITY
 from bandwright.learning.newton import fit_softmax, log_softmax
+from bandwright.model import Penalty
+
+# A cell counts its rows in each role: those that shape the encoding, are fitted on, and are measured on.
+ROLES = ("n_encode", "n_train", "n_test")
 
 
 class Candidate(NamedTuple):
     """One model to fit: its features and its penalty."""
 
     features: tuple[str, ...]
-    elastic_net: float
-    reg: float
+    penalty: Penalty
 
 
-def fit_in_task(cells: pa.Table, label: str, candidates: Sequence[Candidate]) -> Iterator[dict]:
+def fit_in_task(cells: pa.Table, label: str, candidates: Sequence[Candidate], with_levels: bool) -> Iterator[dict]:
     """One record per candidate, as `TrainingSets.fit` describes it."""
-    counts = {name: cells[name].to_numpy() for name in ("n_encode", "n_train", "n_test")}
+    counts = {name: cells[name].to_numpy() for name in ROLES}
     n_encode, n_train, n_test = counts.values()
     trained = n_train > 0
     classes, actual = _frequency_codes(cells[label], n_encode)
@@ -32,14 +35,14 @@ def fit_in_task(cells: pa.Table, label: str, candidates: Sequence[Candidate]) ->
         levels[name] = values[: codes[name][n_encode > 0].max(initial=-1) + 1]
         deviation[name] = _sample_deviation(codes[name], n_encode)
 
-    for position, (features, elastic_net, reg) in enumerate(candidates):
+    for position, (features, penalty) in enumerate(candidates):
         record = {name: n.sum() for name, n in counts.items()}
-        record |= {"candidate": position, "elastic_net": elastic_net, "reg": reg}
+        record |= {"candidate": position, **penalty._asdict()}
         if not learned.size:
             yield record
             continue
         x = np.array([codes[name] / (deviation[name] or np.inf) for name in features])
-        intercepts, weights, objectives = fit_softmax(x[:, trained], y, n_train[trained], elastic_net, reg)
+        intercepts, weights, objectives = fit_softmax(x[:, trained], y, n_train[trained], *penalty)
 
         scores = np.full((len(classes), len(actual)), -np.inf)
         scores[learned] = intercepts[:, None] + weights @ x
@@ -47,7 +50,10 @@ def fit_in_task(cells: pa.Table, label: str, candidates: Sequence[Candidate]) ->
         yield record | {
             "labels": [classes[code] for code in learned],
             "intercepts": intercepts.tolist(),
-            "features": [(name, levels[name], deviation[name], w) for name, w in zip(features, weights.T.tolist())],
+            "features": [
+                (name, levels[name] if with_levels else [], deviation[name], per_label)
+                for name, per_label in zip(features, weights.T.tolist())
+            ],
             "objectives": objectives,
             "train": _tally(classes, actual, scores, n_train),
             "test": _tally(classes, actual, scores, n_test * is_known),

@@ -9,13 +9,15 @@ from pyspark.ml.classification import LogisticRegression, LogisticRegressionMode
 from pyspark.ml.feature import ElementwiseProduct, IndexToString, StringIndexerModel, VectorAssembler
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from bandwright.learning.in_task import Candidate
+from bandwright.functions.text import NOT_FOUND
+from bandwright.learning.in_task import ROLES, Candidate
 from bandwright.learning.newton import MAX_ITERATIONS
 from bandwright.model import Feature, Model, NoTrainingRowsError, Penalty, Task
 from bandwright.operators.counting import WEIGHT, count_profiles
 from bandwright.operators.evaluation import grade, tally
-from bandwright.operators.scoring import score
+from bandwright.operators.scoring import code_columns, predict
 from bandwright.operators.vocabulary import Vocabulary, code_column
 from bandwright.sources.folders import materialize
 
@@ -23,103 +25,88 @@ from bandwright.sources.folders import materialize
 _CONCURRENT_FITS = 4
 
 
-class SparkMlTrainer:
-    """Learns the encoding once from counted profiles, then fits any number of candidates with it.
+def fit_spark_ml(rows: DataFrame, task: Task, penalty: Penalty) -> PipelineModel:
+    """Fit a stock Spark ML model on the usable rows, for systems that load and serve that format.
 
-    `classes` are those of the task, most frequent first, and `labels` the ones that training rows have.
+    Its stages lead from text to `predicted_label`. Scoring needs no label, and drops rows with unseen values.
+    """
+    profiles = materialize(count_profiles(task.usable_rows(rows), *task.columns))
+    vocabulary = Vocabulary(profiles, task.columns)
+    if not vocabulary.size(task.label):
+        raise NoTrainingRowsError
+    levels = vocabulary.levels(task.columns)
+    stages = [
+        *(StringIndexerModel.from_labels(levels[name], name, code_column(name), "skip") for name in task.features),
+        *_regression_stages(task.label, levels[task.label], Candidate(task.features, penalty), vocabulary.deviations()),
+        IndexToString(inputCol="prediction", outputCol="predicted_label", labels=levels[task.label]),
+    ]
+    return Pipeline(stages=stages).fit(profiles)
+
+
+def fit_across_cluster(cells: DataFrame, task: Task, candidates: Sequence[Candidate], with_levels: bool) -> list[dict]:
+    """One record per candidate, as `TrainingSets.fit` describes it, for the cells of one large training set.
+
+    The cells are encoded once, by joins. All candidates are then fitted and measured on those numbers.
     """
+    vocabulary = Vocabulary(_in_role(cells, "n_encode"), task.features)
+    coded = materialize(vocabulary.encode(cells, unknown="null").drop(*task.features))
+    deviations = vocabulary.deviations()
+    levels = vocabulary.levels(task.features) if with_levels else dict.fromkeys(task.features, ())
 
-    def __init__(self, task: Task, encode_on: DataFrame, train_on: DataFrame) -> None:
-        vocabulary = Vocabulary(encode_on, task.columns)
-        self._label = task.label
-        self._profiles = train_on
-        self._levels = vocabulary.levels(task.columns)
-        self._deviations = {row.column_name: row.deviation for row in vocabulary.moments().collect()}
-        learned = {row[0] for row in train_on.select(task.label).distinct().collect()}
-        self.classes = list(dict.fromkeys([*self._levels[task.label], *task.classes]))
-        self.labels = [label for label in self.classes if label in learned]
-
-    def fit(self, features: Sequence[str], penalty: Penalty) -> PipelineModel:
-        """Fit all stages from text to `predicted_label`. Scoring needs no label and drops unseen values."""
-        if not self.labels:
-            raise NoTrainingRowsError
-        codes = [code_column(name) for name in features]
-        levels = [self._levels[name] for name in features]
-        factors = Vectors.dense([_reciprocal(self._deviations[name]) for name in features])
-        stages = [
-            StringIndexerModel.from_labels(self.labels, self._label, "label_code"),
-            StringIndexerModel.from_arrays_of_labels(levels, list(features), codes, handleInvalid="skip"),
-            VectorAssembler(inputCols=codes, outputCol="vec_features"),
-            # StandardScaler cannot weight rows, so the deviations come from the vocabulary's counts.
-            ElementwiseProduct(scalingVec=factors, inputCol="vec_features", outputCol="features"),
-            LogisticRegression(
-                labelCol="label_code",
-                weightCol=WEIGHT,
-                family="multinomial",
-                elasticNetParam=penalty.elastic_net,
-                regParam=penalty.reg,
-                standardization=False,
-                maxIter=MAX_ITERATIONS,
-            ),
-            IndexToString(inputCol="prediction", outputCol="predicted_label", labels=self.labels),
-        ]
-        return Pipeline(stages=stages).fit(self._profiles)
-
-
-def fit_across_cluster(cells: DataFrame, task: Task, candidates: Sequence[Candidate]) -> list[dict]:
-    """One record per candidate, as `TrainingSets.fit` describes it, for the cells of one large training set."""
-    cells = materialize(cells)
-    roles = ("n_encode", "n_train", "n_test")
-    sizes = cells.selectExpr(*(f"sum({n}) AS {n}" for n in roles)).first().asDict()
-    encode_on, train_on, test_on = (cells.where(f"{n} > 0").withColumnRenamed(n, WEIGHT) for n in roles)
-    trainer = SparkMlTrainer(task, encode_on, train_on)
+    per_class = coded.groupBy(F.col(task.label).alias("label")).agg(*(F.sum(role).alias(role) for role in ROLES))
+    sizes = sorted(per_class.collect(), key=lambda size: (-size.n_encode, size.label))
+    classes, labels = [size.label for size in sizes], [size.label for size in sizes if size.n_train]
 
     def fit_candidate(position: int, candidate: Candidate) -> dict:
-        penalty = Penalty(candidate.elastic_net, candidate.reg)
-        record = {**sizes, "candidate": position, **penalty._asdict()}
-        if not trainer.labels:
+        record = {role: sum(size[role] for size in sizes) for role in ROLES}
+        record |= {"candidate": position, **candidate.penalty._asdict()}
+        if not labels:
             return record
-        fitted = trainer.fit(candidate.features, penalty)
-        model = from_spark_ml(fitted)
-        for side, rows in (("train", train_on), ("test", test_on)):
-            record[side] = tally(grade(score(rows, model), task.label), trainer.classes).first().tally
-        return {**record, **asdict(model), "objectives": _objective_history(fitted)}
+        stages = _regression_stages(task.label, labels, candidate, deviations)
+        regression = Pipeline(stages=stages).fit(_in_role(coded, "n_train")).stages[-1]
+        weights = zip(candidate.features, regression.coefficientMatrix.toArray().T.tolist())
+        features = tuple(Feature(name, tuple(levels[name]), deviations[name], tuple(w)) for name, w in weights)
+        model = Model(*candidate.penalty, tuple(labels), _intercepts(regression), features)
+        for side in ("train", "test"):
+            record[side] = _measure(_in_role(coded, f"n_{side}"), model, task.label, classes)
+        return record | asdict(model) | {"objectives": regression.summary.objectiveHistory}
 
     with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
         return list(pool.map(fit_candidate, range(len(candidates)), candidates))
 
 
-def fit_spark_ml(rows: DataFrame, task: Task, penalty: Penalty) -> PipelineModel:
-    """Fit a stock Spark ML model on the usable rows, for systems that load and serve that format."""
-    profiles = materialize(count_profiles(task.usable_rows(rows), *task.columns))
-    return SparkMlTrainer(task, profiles, profiles).fit(task.features, penalty)
-
-
-def from_spark_ml(fitted: PipelineModel) -> Model:
-    """The numbers of a fitted or reloaded result of `SparkMlTrainer.fit`."""
-    stages = _last_stage_of_each_type(fitted)
-    indexer, regression = stages[StringIndexerModel], stages[LogisticRegressionModel]
-    per_feature = zip(
-        indexer.getInputCols(),
-        indexer.labelsArray,
-        stages[ElementwiseProduct].getScalingVec().toArray().tolist(),
-        regression.coefficientMatrix.toArray().T.tolist(),
-    )
-    labels = tuple(stages[IndexToString].getLabels())
+def _regression_stages(label: str, labels: list[str], candidate: Candidate, deviations: Mapping[str, float]) -> list:
+    """The stages that index the label, assemble and scale the features' codes, and fit the regression."""
+    factors = Vectors.dense([1 / deviations[name] if deviations[name] else 0.0 for name in candidate.features])
+    return [
+        StringIndexerModel.from_labels(labels, label, "label_code"),
+        VectorAssembler(inputCols=[code_column(name) for name in candidate.features], outputCol="vec_features"),
+        # StandardScaler cannot weight rows, so the deviations come from the vocabulary's counts.
+        ElementwiseProduct(scalingVec=factors, inputCol="vec_features", outputCol="features"),
+        LogisticRegression(
+            labelCol="label_code",
+            weightCol=WEIGHT,
+            family="multinomial",
+            elasticNetParam=candidate.penalty.elastic_net,
+            regParam=candidate.penalty.reg,
+            standardization=False,
+            maxIter=MAX_ITERATIONS,
+        ),
+    ]
+
+
+def _in_role(cells: DataFrame, role: str) -> DataFrame:
+    """The cells with rows in that role, as counted profiles."""
+    return cells.where(F.col(role) > 0).withColumnRenamed(role, WEIGHT)
+
+
+def _intercepts(regression: LogisticRegressionModel) -> tuple[float, ...]:
     # Spark ML gives a lone class an infinite intercept.
-    intercepts = tuple(regression.interceptVector.toArray().tolist()) if len(labels) > 1 else (0.0,)
-    features = (Feature(name, tuple(levels), _reciprocal(k), tuple(w)) for name, levels, k, w in per_feature)
-    return Model(regression.getElasticNetParam(), regression.getRegParam(), labels, intercepts, tuple(features))
-
-
-def _objective_history(fitted: PipelineModel) -> list[float]:
-    """The objective at the start and after each step. Spark ML does not keep it in a saved model."""
-    return _last_stage_of_each_type(fitted)[LogisticRegressionModel].summary.objectiveHistory
-
-
-def _last_stage_of_each_type(fitted: PipelineModel) -> Mapping:
-    return {type(stage): stage for stage in fitted.stages}
+    return tuple(regression.interceptVector.toArray().tolist()) if regression.numClasses > 1 else (0.0,)
 
 
-def _reciprocal(number: float) -> float:
-    return 1 / number if number else 0.0
+def _measure(coded: DataFrame, model: Model, label: str, classes: Sequence[str]) -> list:
+    """The tally of cells that have the codes of the model's vocabularies."""
+    codes = (F.coalesce(F.col(code_column(name)).cast("int"), F.lit(NOT_FOUND)) for name in model.feature_names)
+    scored = predict(coded.withColumns(dict(zip(code_columns(model), codes))), model)
+    return tally(grade(scored, label), classes).first().tally

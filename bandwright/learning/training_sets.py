@@ -12,13 +12,14 @@ from dataclasses import dataclass
 from itertools import product
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from bandwright.functions.metrics import METRIC_NAMES, TALLY_TYPE, metric_map
 from bandwright.functions.sizes import total_bytes
 from bandwright.functions.text import position_in
 from bandwright.learning.in_task import Candidate, fit_in_task
+from bandwright.learning.newton import MAX_ITERATIONS
 from bandwright.learning.spark_ml import fit_across_cluster
 from bandwright.limits import TASK_BYTES
 from bandwright.model import MODEL_COLUMNS, MODEL_SCHEMA, Model, NoTrainingRowsError, Penalty, Task
@@ -42,6 +43,7 @@ class TrainingResult:
     """A model with all metrics on the rows that it was trained on and on those held out."""
 
     model: Model
+    n_iterations: int
     n_train: int
     n_holdout: int
     train: dict[str, float | None]
@@ -91,33 +93,35 @@ class TrainingSets:
         *,
         feature_lists: Sequence[Sequence[str]] | None = None,
         only: Collection[Hashable] | None = None,
+        with_levels: bool = False,
     ) -> DataFrame:
         """Fit each feature list (by default the task's) with each penalty on every set, or on `only` some.
 
         A result row has the set's key and its rows in each role (`n_encode`, `n_train`, `n_test`), the
         position of the `candidate`, the columns of `MODEL_SCHEMA`, the `objectives` from the start to the
         last step, and the tallies `train` and `test`. A set without training rows has nulls for a model.
+        Vocabularies can be large and comparing fits does not need them, so they come only `with_levels`.
         """
         pairs = product(feature_lists or [self._task.features], penalties)
-        candidates = [Candidate(tuple(features), float(p.elastic_net), float(p.reg)) for features, p in pairs]
+        candidates = [Candidate(tuple(features), penalty) for features, penalty in pairs]
         key = F.col(self._key)
         cells = self._cells if only is None else self._cells.where(key.isin(*only))
         large = [value for value in self._large if only is None or value in only]
         if not large:
-            return self._fit_in_tasks(cells, candidates)
+            return self._fit_in_tasks(cells, candidates, with_levels)
         records = [
             {self._key: value, **record}
             for value in large
-            for record in fit_across_cluster(cells.where(key == value), self._task, candidates)
+            for record in fit_across_cluster(cells.where(key == value), self._task, candidates, with_levels)
         ]
-        small_fits = self._fit_in_tasks(cells.where(~key.isin(*large)), candidates)
+        small_fits = self._fit_in_tasks(cells.where(~key.isin(*large)), candidates, with_levels)
         return small_fits.unionByName(local_table(self._spark, records, self._schema))
 
     def fit_and_measure(self, penalty: Penalty, key: Hashable = ONLY_SET) -> TrainingResult:
         """Fit one set, and log and return every metric of both of its sides."""
         metrics = (metric_map(METRIC_NAMES, side).alias(side) for side in ("train", "test"))
-        fit = _only_fit(self.fit([penalty], only=[key]).select(*MODEL_COLUMNS, "n_train", "n_test", *metrics))
-        result = TrainingResult(Model.from_row(fit), fit.n_train, fit.n_test, fit.train, fit.test)
+        fit = _only_fit(self.fit([penalty], only=[key], with_levels=True), "n_train", "n_test", *metrics)
+        result = TrainingResult(Model.from_row(fit), fit.n_iterations, fit.n_train, fit.n_test, fit.train, fit.test)
         log.info("%s on %d training rows: %s", penalty, result.n_train, result.train)
         log.info("%s on %d held-out rows: %s", penalty, result.n_holdout, result.holdout)
         return result
@@ -135,12 +139,12 @@ class TrainingSets:
         # Each of these keys stands for more than TASK_BYTES of cells, so there are few.
         self._large = [row[self._key] for row in sets.where(F.col("n_bytes") > TASK_BYTES.of(self._spark)).collect()]
 
-    def _fit_in_tasks(self, cells: DataFrame, candidates: list[Candidate]) -> DataFrame:
+    def _fit_in_tasks(self, cells: DataFrame, candidates: list[Candidate], with_levels: bool) -> DataFrame:
         key, label, schema = self._key, self._task.label, arrow_schema(self._schema)
 
         def fit_set(group: pa.Table) -> pa.Table:
-            value = group[key][0].as_py()
-            return pa.Table.from_pylist([{key: value, **fit} for fit in fit_in_task(group, label, candidates)], schema)
+            value, fits = group[key][0].as_py(), fit_in_task(group, label, candidates, with_levels)
+            return pa.Table.from_pylist([{key: value, **fit} for fit in fits], schema)
 
         # The cells are few bytes but much work, so the partition count is fixed against being coalesced.
         partitions = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
@@ -149,11 +153,13 @@ class TrainingSets:
 
 def fit_model(rows: DataFrame, task: Task, penalty: Penalty) -> Model:
     """Fit one model on all usable rows."""
-    return Model.from_row(_only_fit(TrainingSets(rows, task).fit([penalty]).select(*MODEL_COLUMNS)))
+    return Model.from_row(_only_fit(TrainingSets(rows, task).fit([penalty], with_levels=True)))
 
 
-def _only_fit(fits: DataFrame) -> Row:
-    rows = fits.collect()
+def _only_fit(fits: DataFrame, *more: str | Column) -> Row:
+    rows = fits.select(*MODEL_COLUMNS, F.expr("size(objectives) - 1 AS n_iterations"), *more).collect()
     if not rows or not rows[0].labels:
         raise NoTrainingRowsError
+    if rows[0].n_iterations >= MAX_ITERATIONS:
+        log.warning("the fit was still improving when it reached its limit of %d iterations", MAX_ITERATIONS)
     return rows[0]

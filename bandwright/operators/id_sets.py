@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from bandwright.functions.sizes import total_bytes
 from bandwright.limits import BROADCAST_BYTES
-from bandwright.operators.lookups import lookup
 from bandwright.sources.folders import materialize_and_measure
 
 PACKED_SCHEMA = "word bigint, bits bigint"
@@ -20,6 +19,7 @@ PACKED_SCHEMA = "word bigint, bits bigint"
 # Where a request's id lies: its word, and its bit within that word.
 WORD = "shiftright(request_id, 6)"
 BIT = "shiftleft(1L, int(request_id & 63))"
+_IS_MEMBER = f"{WORD} = member_word AND {BIT} & member_bits <> 0"
 
 
 def pack_ids(rows: DataFrame, *keys: str | Column) -> DataFrame:
@@ -43,12 +43,6 @@ def count_ids(packed: DataFrame) -> DataFrame:
     return packed.groupBy(*_keys(packed)).agg(F.expr("sum(bit_count(bits)) AS n_requests"))
 
 
-def without_ids(rows: DataFrame, packed: DataFrame) -> DataFrame:
-    """The rows whose `request_id` is in none of the sets."""
-    matched = lookup(rows.withColumn("word", F.expr(WORD)), unite_ids(packed.select("word", "bits")), "word")
-    return matched.where(f"coalesce(bits, 0L) & {BIT} = 0").select(*rows.columns)
-
-
 def _keys(packed: DataFrame) -> list[str]:
     return [name for name in packed.columns if name not in ("word", "bits")]
 
@@ -63,7 +57,8 @@ class IdSet:
         self.words, measured = materialize_and_measure(
             words, n_bytes=total_bytes(words), first=F.min("word"), last=F.max("word")
         )
-        self._first, self._last = (measured["first"], measured["last"]) if measured["n_bytes"] else (0, -1)
+        self._is_empty = measured["n_bytes"] == 0
+        self._first, self._last = (0, -1) if self._is_empty else (measured["first"], measured["last"])
         self._is_small = measured["n_bytes"] <= BROADCAST_BYTES.of(words.sparkSession)
 
     @classmethod
@@ -82,7 +77,13 @@ class IdSet:
         nearby = rows.where(F.col("request_id").between(self._first * 64, self._last * 64 + 63))
         if not self._is_small:
             return nearby
-        return nearby.join(self._members(), F.expr(f"{WORD} = member_word AND {BIT} & member_bits <> 0"), "left_semi")
+        return nearby.join(self._members(), F.expr(_IS_MEMBER), "left_semi")
+
+    def remove_from(self, rows: DataFrame) -> DataFrame:
+        """Drop the rows whose id is in the set. Where that takes a shuffle, copies collapse before it."""
+        if self._is_empty:
+            return rows
+        return (rows if self._is_small else rows.distinct()).join(self._members(), F.expr(_IS_MEMBER), "left_anti")
 
     def _members(self) -> DataFrame:
         members = self.words.selectExpr("word AS member_word", "bits AS member_bits")

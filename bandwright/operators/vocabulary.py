@@ -107,11 +107,15 @@ class Vocabulary:
             "column_name", "n_rows", "try_divide(total, n_rows) AS mean_code", f"sqrt({variance}) AS deviation"
         )
 
+    def deviations(self) -> dict[str, float]:
+        """Each column's deviation from `moments`; 0 for a column without values."""
+        return {moments.column_name: moments.deviation or 0.0 for moments in self.moments().collect()}
+
     def scale(self, encoded: DataFrame) -> DataFrame:
         """Add ``<column>_scaled``: the code divided by its deviation, uncentred; 0 for a constant column."""
         scaled = {
-            f"{m.column_name}_scaled": F.col(code_column(m.column_name)) / (m.deviation or float("inf"))
-            for m in self.moments().collect()
+            f"{column}_scaled": F.col(code_column(column)) / (deviation or float("inf"))
+            for column, deviation in self.deviations().items()
         }
         return encoded.withColumns(scaled)
 

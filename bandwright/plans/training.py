@@ -10,6 +10,7 @@ from bandwright.jobs.dealer_models import answer_by_dealer, train_dealer_models
 from bandwright.jobs.predict import price_requests
 from bandwright.jobs.promote import promote_if_better
 from bandwright.jobs.train import train, train_configured_runs, train_from_csv
+from bandwright.learning.newton import MAX_ITERATIONS
 from bandwright.learning.spark_ml import fit_spark_ml
 from bandwright.learning.training_sets import fit_model
 from bandwright.operators.counting import count_profiles
@@ -53,7 +54,14 @@ def training_report(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = TrainingSettings()
     result = train(Inputs(spark, data_dir).cars, settings, new_model_folder(spark).path, key="car_id")
     scopes = {
-        "parameter": {"elastic_net": result.model.elastic_net, "reg": result.model.reg, "folds": settings.folds},
+        "parameter": {
+            "elastic_net": result.model.elastic_net,
+            "reg": result.model.reg,
+            "folds": settings.folds,
+            "candidates": len(settings.grid),
+            "iterations": result.n_iterations,
+            "max_iterations": MAX_ITERATIONS,
+        },
         "train": {"n_rows": result.n_train, **result.train},
         "holdout": {"n_rows": result.n_holdout, **result.holdout},
     }

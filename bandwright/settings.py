@@ -32,12 +32,16 @@ class InvalidSettings(ValueError):
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """The features, grid, selection metric and number of folds of one training run."""
+    """The features, grid, selection metric and number of folds of one training run.
+
+    With `encode_on_all` off, held-out rows take no part in the vocabularies and deviations either.
+    """
 
     features: tuple[str, ...] = FEATURES
     grid: tuple[Penalty, ...] = STANDARD_GRID
     metric: str = STANDARD_METRIC
     folds: int = STANDARD_FOLDS
+    encode_on_all: bool = True
 
     def __post_init__(self) -> None:
         if problems := list(self._problems()):

@@ -5,6 +5,8 @@ unreadable file is an error. `file_name` is the name of a line's file, or of its
 the files have such folders.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -33,10 +35,10 @@ def write_csv_folder(lines: DataFrame, folder: str, *outer_partitions: str) -> N
     ordered.select(*partitions, "line_text").write.partitionBy(*partitions).text(folder)
 
 
-def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per non-blank line: `file_name` and the seven fields."""
-    rows = spark.read.schema(CSV_SCHEMA).options(**_PARSER_OPTIONS, **_STRICT_FILES).csv(folder)
-    return rows.select(_file_name(rows), *CSV_COLUMNS)
+def read_csv_folder(spark: SparkSession, folder: str, columns: Sequence[str] = CSV_COLUMNS) -> DataFrame:
+    """One row per non-blank line: `file_name` and the seven fields, or the `columns` of other files."""
+    rows = spark.read.schema(text_schema(columns)).options(**_PARSER_OPTIONS, **_STRICT_FILES).csv(folder)
+    return rows.select(_file_name(rows), *columns)
 
 
 def read_csv_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:

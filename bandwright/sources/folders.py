@@ -17,6 +17,9 @@ class SharedPath:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def __str__(self) -> str:
+        return self._path.toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -35,7 +38,7 @@ class SharedPath:
 
     def move_into(self, folder: SharedPath) -> None:
         if not self._files.rename(self._path, folder._path.suffix("/" + self._path.getName())):
-            raise OSError(f"cannot move {self._path} into {folder._path}")
+            raise OSError(f"cannot move {self} into {folder}")
 
 
 def shared_folder(spark: SparkSession) -> str:

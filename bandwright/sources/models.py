@@ -10,7 +10,7 @@ from dataclasses import asdict
 from datetime import UTC, datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from bandwright.model import Model
@@ -48,18 +48,17 @@ class ModelFolder:
 
     def newest(self, count: int) -> list[SavedModel]:
         """The last `count` models, newest first; fewer if fewer were saved, but at least one."""
-        rows = self._newest_first().take(count)
+        rows = self.history().orderBy(F.desc("saved_at"), F.desc("model_id")).take(count)
         if not rows:
             raise NoModelError(f"no model is saved at {self.path}; train one first")
         return [SavedModel(row.model_id, Model.from_row(row)) for row in rows]
 
     def save(self, model: Model) -> int:
         """Put `model` into service in place of the current one and return its id."""
-        last = self._newest_first().select("model_id", "saved_at").first()
-        model_id, saved_at = 1, datetime.now(UTC).replace(tzinfo=None)
-        if last:
-            # The new model must come last even if this machine's clock is behind.
-            model_id, saved_at = last.model_id + 1, max(saved_at, last.saved_at)
+        timeline = self._timeline()
+        model_id = max((earlier.model_id for earlier in timeline), default=0) + 1
+        # The new model must come last even if this machine's clock is behind.
+        saved_at = max([datetime.now(UTC).replace(tzinfo=None), *(earlier.saved_at for earlier in timeline)])
         record = {"model_id": model_id, "saved_at": saved_at, **asdict(model)}
         local_table(self._spark, [record], SCHEMAS["saved_models"]).write.mode("append").parquet(self.path)
         log.info("saved model %d to %s", model_id, self.path)
@@ -70,9 +69,10 @@ class ModelFolder:
 
         The timeline has one entry per retraining, so it becomes an expression and needs no range join.
         """
-        timeline = sorted(self.history().select("saved_at", "model_id").collect(), reverse=True)
+        timeline = self._timeline()
         branches = " ".join(f"WHEN `{time}` >= TIMESTAMP_NTZ '{at}' THEN {id_}L" for at, id_ in timeline)
         return F.expr(f"CASE {branches} END" if timeline else "bigint(NULL)")
 
-    def _newest_first(self) -> DataFrame:
-        return self.history().orderBy(F.desc("saved_at"), F.desc("model_id"))
+    def _timeline(self) -> list[Row]:
+        """The `saved_at` and `model_id` of each model, newest first."""
+        return sorted(self.history().select("saved_at", "model_id").collect(), reverse=True)

@@ -5,7 +5,7 @@ folder is ever changed or removed, so this is safe on object stores and a job ma
 updating. One job at a time may write to a table.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import date
 from math import inf
 from uuid import uuid4
@@ -34,8 +34,7 @@ class BatchTable:
 
         A stream passes its batch id as `number`: a batch that is replayed after a restart is then skipped.
         """
-        live = self._live_batches()
-        following = _number_of(live[0]) + 1 if live else 0
+        following = next(map(_number_of, self._committed()), -1) + 1
         if number is not None and number < following:
             return
         batch = f"{following if number is None else number:012d}-{uuid4().hex}{_WHOLE if whole else ''}"
@@ -46,10 +45,14 @@ class BatchTable:
         """The table as it is, or as it was before the batch with the number `before`."""
         return self._read_folders([self._folder(batch) for batch in self._live_batches(before)])
 
+    def _committed(self) -> Iterator[str]:
+        """The names of the batches, newest first."""
+        return SharedPath(self._spark, f"{self._path}/_committed").names_descending()
+
     def _live_batches(self, before: float = inf) -> list[str]:
-        """The committed batches back to the last whole one, newest first."""
+        """The committed batches back to the last whole one."""
         live = []
-        for batch in SharedPath(self._spark, f"{self._path}/_committed").names_descending():
+        for batch in self._committed():
             if _number_of(batch) < before:
                 live.append(batch)
                 if batch.endswith(_WHOLE):

@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from bandwright.operators.id_sets import PACKED_SCHEMA, IdSet, unite_ids, without_ids
+from bandwright.operators.id_sets import PACKED_SCHEMA, IdSet, unite_ids
 from bandwright.sources.stored import MergedTable
 from bandwright.streaming.running import resumable
 
@@ -18,14 +18,16 @@ from bandwright.streaming.running import resumable
 def for_new_requests(requests: DataFrame, folder: str, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """Call `handle` with each batch, less the requests of earlier batches, and with the batch's number.
 
-    Copies within a batch remain; the request operators count those once. A batch that is replayed after a stop
-    is compared with the earlier ones only, so `handle` gets the same rows again, under the same number.
+    Copies within a batch may remain; the request operators count those once. A batch that is replayed after a
+    stop is compared with the earlier ones only, so `handle` gets the same rows again, under the same number.
     """
     seen = MergedTable(requests.sparkSession, f"{folder}/seen", PACKED_SCHEMA, unite_ids)
 
     def handle_new(batch: DataFrame, number: int) -> None:
         arrived = IdSet.of(batch)
         seen.add(arrived.words, number)
-        handle(without_ids(batch, arrived.intersect(seen.read(before=number))) if number else batch, number)
+        if number > 0:
+            batch = IdSet(unite_ids(arrived.intersect(seen.read(before=number)))).remove_from(batch)
+        handle(batch, number)
 
     return resumable(requests, folder).foreachBatch(handle_new)

@@ -14,6 +14,9 @@ from bandwright.streaming.running import catch_up, file_stream, parquet_stream
 
 INSTALMENTS = 3
 
+# Small row groups let every core take part in reading an instalment that few tasks wrote.
+_ROW_GROUP_ROWS = 50_000
+
 
 def instalment_by_time(rows: DataFrame, time: str) -> Column:
     """Cut the days that `rows` cover into equal spans, numbered from 0. Rows without a time come first."""
@@ -35,7 +38,8 @@ class Replay:
     def of_table(cls, rows: DataFrame, columns: Sequence[str], time: str, folder: str) -> Replay:
         """Replay some `columns` of a table as Parquet files, in the order of its column `time`."""
         staged = rows.select(*columns, instalment_by_time(rows, time).alias("instalment"))
-        staged.write.partitionBy("instalment").parquet(f"{folder}/staged")
+        writer = staged.write.partitionBy("instalment").option("parquet.block.row.count.limit", _ROW_GROUP_ROWS)
+        writer.parquet(f"{folder}/staged")
         spark, schema = rows.sparkSession, rows.select(*columns).schema
         return cls(spark, folder, lambda inbox: parquet_stream(spark, inbox, schema))
 

@@ -7,11 +7,14 @@ from pyspark.sql.types import StructType
 # A backlog is worked off in batches of at most this much input per core.
 _BATCH_BYTES_PER_CORE = 256 << 20
 
+# By default Spark skips a file whose timestamp is a week behind the newest, as that of a moved file can be.
+_MAX_FILE_AGE = "36500d"
+
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
     """A reader for a watched folder, whose batches stay in proportion to the cluster."""
     batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_MAX_FILE_AGE)
 
 
 def parquet_stream(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

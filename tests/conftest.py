@@ -4,6 +4,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
+from bandwright.sources.models import ModelFolder
 from tests import samples
 from tests.support import write_tables
 
@@ -48,6 +49,16 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def folder(tmp_path):
+    return str(tmp_path / "job")
+
+
+@pytest.fixture
+def models(spark, tmp_path):
+    return ModelFolder(spark, str(tmp_path / "models"))
+
+
 @pytest.fixture
 def configured(spark):
     """A context manager that changes session settings, such as the size limits, and restores them."""

@@ -1,12 +1,15 @@
 """Writing small input tables and comparing results."""
 
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from numpy.testing import assert_allclose
 
+from bandwright.sources.folders import SharedPath
 from bandwright.sources.tables import SCHEMAS, arrow_schema, local_table
 
 
@@ -67,5 +70,20 @@ def by_key(result, key):
     return keyed
 
 
+@contextmanager
+def stop_before_commit(table=""):
+    """Expect the block to be stopped after it has written a batch of `table` but before it has committed it."""
+    create = SharedPath.create_empty_file
+
+    def stop(marker):
+        if f"{table}/_committed/" in str(marker):
+            raise InterruptedError("stopped by the test")
+        create(marker)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(SharedPath, "create_empty_file", stop)
+        yield
+
+
 def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
