@@ -1,6 +1,5 @@
 """Text columns. Only null and the empty string count as missing, and text is always compared exactly."""
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -24,13 +23,13 @@ def missing_names(names: Sequence[str]) -> Column:
 
 
 def text_array(texts: Sequence[str]) -> Column:
-    """A constant array of texts. It reaches Spark as one JSON literal instead of one call per text."""
-    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+    """A constant array of texts."""
+    return F.expr(_array_literal(texts))
 
 
 def position_in(texts: Sequence[str], name: str) -> Column:
     """The position from 0 of the column's value among `texts`; `NOT_FOUND` for any other value and for null."""
-    return F.zeroifnull(F.array_position(text_array(texts), F.col(name))).cast("int") - 1
+    return F.expr(f"int(coalesce(array_position({_array_literal(texts)}, `{name}`), 0L)) - 1")
 
 
 def text_at(texts: Sequence[str], position: str | Column) -> Column:
@@ -43,3 +42,9 @@ def require_text_columns(rows: DataFrame, names: Sequence[str]) -> None:
     types = dict(rows.dtypes)
     if wrong := [name for name in names if types.get(name) != "string"]:
         raise ValueError(f"not text columns of the input: {wrong}; it has {rows.schema.simpleString()}")
+
+
+def _array_literal(texts: Sequence[str]) -> str:
+    """Texts from the data as SQL. As byte literals they need no escaping, whatever they hold."""
+    literals = (f"X'{text.encode().hex()}'" for text in texts)
+    return f"CAST(array({', '.join(literals)}) AS array<string>)"

@@ -37,8 +37,7 @@ class VocabularyHistory:
             since = stored[-1] + timedelta(days=31)
         start, end = (day and day.replace(day=1) for day in (since, until))
         due = cars.where(in_period("listed_at", start, end)).withColumn("month_start", month_start("listed_at"))
-        counts = count_values(due, FEATURES, by=["month_start"]).where("category IS NOT NULL")
-        counts = counts.withColumnRenamed("column_name", "feature")
+        counts = count_values(due, FEATURES, by=["month_start"]).withColumnRenamed("column_name", "feature")
         base = max((month for month in stored if month < start), default=None)
         if base:
             carried = self.read().where(F.col("month_start") == base).withColumnRenamed("n_cars", "n_rows")
@@ -54,7 +53,7 @@ class VocabularyHistory:
 def _running_vocabularies(counts: DataFrame, months: list[date], total_bytes: int) -> DataFrame:
     """Turn counts per month into each month's ranked totals. The windows hold one row per month at most."""
     by_value = Window.partitionBy("feature", "category").orderBy("month_start")
-    totals = counts.withColumns(
+    totals = counts.where("category IS NOT NULL").withColumns(
         {
             "n_rows": F.sum("n_rows").over(by_value),
             "next_change": F.lead("month_start").over(by_value),

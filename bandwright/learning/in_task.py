@@ -1,13 +1,14 @@
-"""Encoding, fitting and measuring the cells of one small training set inside a task."""
+"""Encoding, fitting and measuring the cells of small training sets inside a task."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from bandwright.functions.metrics import MIN_PROBABILITY
-from bandwright.learning.newton import fit_softmax, log_softmax
+from bandwright.learning.newton import Problem, Solution, fit_softmax, log_softmax
 from bandwright.model import Penalty
 
 # A cell counts its rows in each role: those that shape the encoding, are fitted on, and are measured on.
@@ -21,65 +22,86 @@ class Candidate(NamedTuple):
     penalty: Penalty
 
 
-def fit_in_task(cells: pa.Table, label: str, candidates: Sequence[Candidate], with_levels: bool) -> Iterator[dict]:
-    """One record per candidate, as `TrainingSets.fit` describes it."""
-    counts = {name: cells[name].to_numpy() for name in ROLES}
-    n_encode, n_train, n_test = counts.values()
-    trained = n_train > 0
-    classes, actual = _frequency_codes(cells[label], n_encode)
-    learned, y = np.unique(actual[trained], return_inverse=True)
-
-    levels, deviation, codes = {}, {}, {}
-    for name in {name for candidate in candidates for name in candidate.features}:
-        values, codes[name] = _frequency_codes(cells[name], n_encode)
-        levels[name] = values[: codes[name][n_encode > 0].max(initial=-1) + 1]
-        deviation[name] = _sample_deviation(codes[name], n_encode)
+def fit_in_task(
+    cells: pa.Table, key: str, label: str, candidates: Sequence[Candidate], with_levels: bool
+) -> Iterator[dict]:
+    """One record per set and candidate, as `TrainingSets.fit` describes it. `cells` holds whole sets."""
+    counts = np.array([cells[role].to_numpy() for role in ROLES])
+    columns = {name: _sorted_dictionary(cells[name]) for name in cells.column_names if name not in ROLES}
+    keys, owners = columns.pop(key)
+    members = np.split(np.argsort(owners), np.cumsum(np.bincount(owners))[:-1])
+    sets = {value: _EncodedSet(columns, label, counts, own) for value, own in zip(keys, members)}
 
     for position, (features, penalty) in enumerate(candidates):
-        record = {name: n.sum() for name, n in counts.items()}
-        record |= {"candidate": position, **penalty._asdict()}
-        if not learned.size:
-            yield record
-            continue
-        x = np.array([codes[name] / (deviation[name] or np.inf) for name in features])
-        intercepts, weights, objectives = fit_softmax(x[:, trained], y, n_train[trained], *penalty)
-
-        scores = np.full((len(classes), len(actual)), -np.inf)
-        scores[learned] = intercepts[:, None] + weights @ x
-        is_known = np.all([codes[name] < len(levels[name]) for name in features], axis=0)
-        yield record | {
-            "labels": [classes[code] for code in learned],
-            "intercepts": intercepts.tolist(),
-            "features": [
-                (name, levels[name] if with_levels else [], deviation[name], per_label)
-                for name, per_label in zip(features, weights.T.tolist())
-            ],
-            "objectives": objectives,
-            "train": _tally(classes, actual, scores, n_train),
-            "test": _tally(classes, actual, scores, n_test * is_known),
+        problems = {value: encoded.problem(features) for value, encoded in sets.items() if encoded.sizes["n_train"]}
+        solutions = dict(zip(problems, fit_softmax(list(problems.values()), *penalty)))
+        for value, encoded in sets.items():
+            fit = encoded.report(features, solutions[value], with_levels) if value in solutions else {}
+            yield {key: value, **encoded.sizes, "candidate": position, **penalty._asdict(), **fit}
+
+
+class _EncodedSet:
+    """The cells at the positions `own`, with their texts replaced by frequency codes among those cells."""
+
+    def __init__(
+        self, columns: Mapping[str, tuple[list, np.ndarray]], label: str, counts: np.ndarray, own: np.ndarray
+    ) -> None:
+        n_encode, self._n_train, self._n_test = counts = counts[:, own]
+        self.sizes = dict(zip(ROLES, counts.sum(axis=1).tolist()))
+        self._label, self._values, self._n_known, self._codes, self._deviations = label, {}, {}, {}, {}
+        for name, (texts, indices) in columns.items():
+            present, among_present = np.unique(indices[own], return_inverse=True)
+            totals = np.bincount(among_present, n_encode)
+            # The texts are sorted, so a stable sort breaks ties by code point. Unknown values come last.
+            order = np.argsort(-totals, stable=True)
+            self._values[name] = [texts[index] for index in present[order]]
+            self._n_known[name] = np.count_nonzero(totals)
+            self._codes[name] = np.argsort(order)[among_present]
+            self._deviations[name] = _sample_deviation(totals[order])
+        self._trained = self._n_train > 0
+        self._learned, self._y = np.unique(self._codes[label][self._trained], return_inverse=True)
+
+    def problem(self, features: Sequence[str]) -> Problem:
+        return Problem(self._scaled(features)[:, self._trained], self._y, self._n_train[self._trained])
+
+    def report(self, features: Sequence[str], solution: Solution, with_levels: bool) -> dict:
+        """The fitted model and its tallies."""
+        classes = self._values[self._label]
+        scores = np.full((len(classes), len(self._trained)), -np.inf)
+        scores[self._learned] = solution.intercepts[:, None] + solution.weights @ self._scaled(features)
+        is_known = np.all([self._codes[name] < self._n_known[name] for name in features], axis=0)
+        train, test = _tallies(classes, self._codes[self._label], scores, [self._n_train, self._n_test * is_known])
+        levels = {name: self._values[name][: self._n_known[name]] if with_levels else [] for name in features}
+        weights = dict(zip(features, solution.weights.T.tolist()))
+        return {
+            "labels": [classes[code] for code in self._learned],
+            "intercepts": solution.intercepts.tolist(),
+            "features": [(name, levels[name], self._deviations[name], weights[name]) for name in features],
+            "objectives": solution.objectives,
+            "train": train,
+            "test": test,
         }
 
+    def _scaled(self, features: Sequence[str]) -> np.ndarray:
+        return np.array([self._codes[name] / (self._deviations[name] or np.inf) for name in features])
+
 
-def _frequency_codes(column: pa.ChunkedArray, counts: np.ndarray) -> tuple[list[str], np.ndarray]:
-    """The distinct values by descending count, ties by code point, and each cell's position among them."""
-    encoded = column.combine_chunks().dictionary_encode()
-    values, indices = encoded.dictionary.to_pylist(), encoded.indices.to_numpy()
-    totals = np.bincount(indices, counts).tolist()
-    order = sorted(range(len(values)), key=lambda i: (-totals[i], values[i]))
-    return [values[i] for i in order], np.argsort(order)[indices]
+def _sorted_dictionary(column: pa.ChunkedArray) -> tuple[list, np.ndarray]:
+    """The distinct values in ascending order, and each cell's position among them."""
+    values = column.unique().sort()
+    return values.to_pylist(), pc.index_in(column, values).to_numpy()
 
 
-def _sample_deviation(codes: np.ndarray, counts: np.ndarray) -> float:
-    total = counts.sum()
+def _sample_deviation(count_by_code: np.ndarray) -> float:
+    codes, total = np.arange(len(count_by_code)), count_by_code.sum()
     if total < 2:
         return 0.0
-    mean = counts / total @ codes
-    return float(np.sqrt(counts @ (codes - mean) ** 2 / (total - 1)))
+    return float(np.sqrt(count_by_code @ (codes - count_by_code @ codes / total) ** 2 / (total - 1)))
 
 
-def _tally(classes: list[str], actual: np.ndarray, scores: np.ndarray, counts: np.ndarray) -> list[tuple]:
-    """The entries of `metrics.TALLY_TYPE`."""
+def _tallies(classes: list[str], actual: np.ndarray, scores: np.ndarray, sides: list[np.ndarray]) -> list[list[tuple]]:
+    """The entries of `metrics.TALLY_TYPE` for each side, which is given as its count of every cell."""
     is_actual, is_predicted = (codes == np.arange(len(classes))[:, None] for codes in (actual, scores.argmax(axis=0)))
     loss = -np.maximum(log_softmax(scores), np.log(MIN_PROBABILITY))
     fields = (is_actual, ~is_actual, is_predicted, is_actual & is_predicted, is_actual * loss)
-    return list(zip(classes, *((field @ counts).tolist() for field in fields)))
+    return [list(zip(classes, *((field @ counts).tolist() for field in fields))) for counts in sides]

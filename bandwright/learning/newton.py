@@ -2,8 +2,16 @@
 
 The method is proximal Newton (Lee, Sun and Saunders, 2014), with each step found by feature-sign search
 (Lee, Battle, Raina and Ng, 2007). With a few dozen coefficients it converges in about ten steps.
+
+Problems of similar size are stacked along the first axis of every array and solved together, because one as small
+as a dealer's costs far less arithmetic than a call into numpy does.
 """
 
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from itertools import batched
+from typing import NamedTuple
+
 import numpy as np
 
 MAX_ITERATIONS = 100
@@ -12,66 +20,98 @@ _TOLERANCE = 1e-11
 # The loss ignores a shift common to all classes, which makes its Hessian singular without this ridge.
 _RIDGE = 1e-9
 
+# A stack holds at most this many observations, unless a single problem has more.
+_STACK_OBSERVATIONS = 1 << 13
 
-def log_softmax(scores: np.ndarray) -> np.ndarray:
-    """Log probabilities from scores, with one class per row and one observation per column."""
-    shifted = scores - scores.max(axis=0)
-    return shifted - np.log(np.exp(shifted).sum(axis=0))
 
+class Problem(NamedTuple):
+    """`x` is feature by observation. `y` holds classes from 0, each of which occurs, and `counts` the weights."""
 
-def fit_softmax(
-    x: np.ndarray, y: np.ndarray, counts: np.ndarray, elastic_net: float, reg: float
-) -> tuple[np.ndarray, np.ndarray, list[float]]:
-    """Return the intercepts, the weights (class by feature) and the objective after each step.
+    x: np.ndarray
+    y: np.ndarray
+    counts: np.ndarray
 
-    `x` has one feature per row and one observation per column. `y` holds classes from 0, each of which
-    must occur, and `counts` how often each observation does.
-    """
-    share = counts / counts.sum()
-    centre = x @ share
-    design = np.vstack([np.ones(len(y)), x - centre[:, None]])
-    n_classes, width = y.max() + 1, len(design)
-    observed = (y == np.arange(n_classes)[:, None]) * share
+
+class Solution(NamedTuple):
+    """The intercepts, which sum to 0; the weights, class by feature; and the objective from start to finish."""
+
+    intercepts: np.ndarray
+    weights: np.ndarray
+    objectives: list[float]
+
+
+def log_softmax(scores: np.ndarray) -> np.ndarray:
+    """Log probabilities from scores whose last two axes are class and observation."""
+    shifted = scores - scores.max(axis=-2, keepdims=True)
+    return shifted - np.log(np.exp(shifted).sum(axis=-2, keepdims=True))
+
+
+def fit_softmax(problems: Sequence[Problem], elastic_net: float, reg: float) -> list[Solution]:
+    """The minimiser of each problem's penalised mean log loss."""
+    alike = defaultdict(list)
+    for position, (x, y, _) in enumerate(problems):
+        alike[len(x), y.max(), len(y).bit_length()].append(position)
+    solutions = {}
+    for (_, _, size_bits), positions in alike.items():
+        for stack in batched(positions, max(1, _STACK_OBSERVATIONS >> size_bits)):
+            solutions.update(zip(stack, _solve_stack([problems[position] for position in stack], elastic_net, reg)))
+    return [solutions[position] for position in range(len(problems))]
+
+
+def _solve_stack(problems: Sequence[Problem], elastic_net: float, reg: float) -> Iterator[Solution]:
+    shape = n_problems, n_classes, width = len(problems), problems[0].y.max() + 1, len(problems[0].x) + 1
+    longest = max(len(problem.y) for problem in problems)
+    # Shorter problems are padded with observations of weight 0. The design's first row stands for the intercept.
+    design, observed = np.ones((n_problems, width, longest)), np.zeros((n_problems, n_classes, longest))
+    centres = [x @ counts / counts.sum() for x, _, counts in problems]
+    for i, (x, y, counts) in enumerate(problems):
+        design[i, 1:, : len(y)] = x - centres[i][:, None]
+        observed[i, y, np.arange(len(y))] = counts / counts.sum()
+    share = observed.sum(axis=1, keepdims=True)
     is_weight = np.tile(np.arange(width) > 0, n_classes)
     l1, l2 = reg * elastic_net * is_weight, reg * (1 - elastic_net) * is_weight
 
-    def evaluate(theta: np.ndarray) -> tuple[float, np.ndarray]:
-        log_p = log_softmax(theta.reshape(n_classes, width) @ design)
-        return float(l1 @ np.abs(theta) + l2 @ theta**2 / 2 - (observed * log_p).sum()), np.exp(log_p)
+    def evaluate(theta: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        log_p = log_softmax(theta.reshape(shape) @ design)
+        return np.abs(theta) @ l1 + theta**2 @ l2 / 2 - (observed * log_p).sum(axis=(1, 2)), np.exp(log_p)
 
-    theta = np.zeros(n_classes * width)
-    theta[::width] = np.log(observed.sum(axis=1))
+    theta = np.zeros((n_problems, n_classes * width))
+    theta[:, ::width] = np.log(observed.sum(axis=2))
     objective, p = evaluate(theta)
     history = [objective]
     while len(history) <= MAX_ITERATIONS:
-        gradient = ((p * share - observed) @ design.T).ravel() + l2 * theta
+        gradient = ((p * share - observed) @ design.mT).reshape(theta.shape) + l2 * theta
         hessian = _loss_hessian(design, p, share) + np.diag(l2 + _RIDGE)
         step = _minimise_quadratic(hessian, gradient, l1, theta) - theta
-        promised = gradient @ step + l1 @ (np.abs(theta + step) - np.abs(theta))
-        while promised < -_TOLERANCE:
+        promised = np.vecdot(gradient, step) + (np.abs(theta + step) - np.abs(theta)) @ l1
+        while True:
+            step[promised > -_TOLERANCE] = 0
             objective, p = evaluate(theta + step)
-            if objective <= history[-1] + 0.1 * promised:
+            too_long = step.any(axis=1) & (objective > history[-1] + 0.1 * promised)
+            if not too_long.any():
                 break
-            step, promised = step / 2, promised / 2
-        else:
+            step[too_long] /= 2
+            promised[too_long] /= 2
+        if not step.any():
             break
-        theta = theta + step
+        theta += step
         history.append(objective)
 
-    coefficients = theta.reshape(n_classes, width)
-    intercepts = coefficients[:, 0] - coefficients[:, 1:] @ centre
-    return intercepts - intercepts.mean(), coefficients[:, 1:], history
+    for coefficients, centre, objectives in zip(theta.reshape(shape), centres, np.transpose(history).tolist()):
+        intercepts = coefficients[:, 0] - coefficients[:, 1:] @ centre
+        # A problem that finished early repeats its last objective.
+        yield Solution(intercepts - intercepts.mean(), coefficients[:, 1:], list(dict.fromkeys(objectives)))
 
 
 def _loss_hessian(design: np.ndarray, p: np.ndarray, share: np.ndarray) -> np.ndarray:
     """The block of classes a and b is the mean of ``p[a] * ((a == b) - p[b]) * outer(x, x)``."""
-    width = len(design)
-    by_class = (p[:, None] * design).reshape(-1, len(share))
+    n_problems, width, longest = design.shape
+    by_class = (p[:, :, None] * design[:, None]).reshape(n_problems, -1, longest)
     weighted = by_class * share
-    hessian = -(weighted @ by_class.T)
-    for start in range(0, len(hessian), width):
+    hessian = -(weighted @ by_class.mT)
+    for start in range(0, hessian.shape[1], width):
         block = slice(start, start + width)
-        hessian[block, block] += weighted[block] @ design.T
+        hessian[:, block, block] += weighted[:, block] @ design.mT
     return hessian
 
 
@@ -81,23 +121,22 @@ def _minimise_quadratic(hessian: np.ndarray, gradient: np.ndarray, l1: np.ndarra
     With the signs of z fixed this is a linear system. A coefficient leaves the system when it reaches
     zero, and enters it when its slope exceeds its penalty.
     """
-    z, sign, is_penalised = start.copy(), np.sign(start), l1 > 0
-    for _ in range(20 * len(z)):
-        free = (sign != 0) | ~is_penalised
-        slope = gradient + hessian @ (z - start)
-        move = np.zeros(len(z))
-        move[free] = np.linalg.solve(hessian[free][:, free], -(slope + l1 * sign)[free])
-        (crossing,) = (is_penalised & ((z + move) * sign < 0)).nonzero()
-        if crossing.size:
-            reach = -z[crossing] / move[crossing]
-            leaving = crossing[reach == reach.min()]
-            z += reach.min() * move
-            z[leaving] = sign[leaving] = 0
-            continue
-        z += move
-        slope += hessian @ move
-        entering = ~free & (np.abs(slope) > l1 + _TOLERANCE)
-        if not entering.any():
+    result, unfinished, size = start.copy(), np.arange(len(start)), len(l1)
+    z, sign, slope = start, np.sign(start), gradient
+    for _ in range(20 * size):
+        free = (sign != 0) | (l1 == 0)
+        system = np.where(free[:, :, None] & free[:, None], hessian, np.eye(size))
+        move = np.linalg.solve(system, -(free * (slope + l1 * sign))[..., None])[..., 0]
+        crossing = (l1 > 0) & ((z + move) * sign < 0)
+        reach = np.divide(-z, move, out=np.ones_like(z), where=crossing)
+        length = reach.min(axis=1, keepdims=True)
+        slope = slope + length * np.matvec(hessian, move)
+        leaving = crossing & (reach == length)
+        entering = ~leaving.any(axis=1, keepdims=True) & ~free & (np.abs(slope) > l1 + _TOLERANCE)
+        result[unfinished] = z = np.where(leaving, 0, z + length * move)
+        sign = np.where(entering, -np.sign(slope), np.where(leaving, 0, sign))
+        changed = (leaving | entering).any(axis=1)
+        if not changed.any():
             break
-        sign[entering] = -np.sign(slope[entering])
-    return z
+        unfinished, hessian, z, sign, slope = (array[changed] for array in (unfinished, hessian, z, sign, slope))
+    return result

@@ -3,7 +3,7 @@
 All inputs are categories, so rows with equal features and label are interchangeable. Counting them gives
 weighted cells on which the fit is exactly the fit on the rows, and the cells are read in their place from
 then on. Each training set's cells are measured. The small sets are fitted side by side, each within a task; a
-set beyond `TASK_BYTES` never enters a single task and is fitted by Spark ML across the cluster.
+set beyond `FIT_BYTES` never enters a single task and is fitted by Spark ML across the cluster.
 """
 
 import logging
@@ -21,7 +21,7 @@ from bandwright.functions.text import position_in
 from bandwright.learning.in_task import Candidate, fit_in_task
 from bandwright.learning.newton import MAX_ITERATIONS
 from bandwright.learning.spark_ml import fit_across_cluster
-from bandwright.limits import TASK_BYTES
+from bandwright.limits import FIT_BYTES
 from bandwright.model import MODEL_COLUMNS, MODEL_SCHEMA, Model, NoTrainingRowsError, Penalty, Task
 from bandwright.operators.counting import WEIGHT, weight_of
 from bandwright.sources.folders import materialize, materialize_and_measure
@@ -32,6 +32,9 @@ log = logging.getLogger(__name__)
 # The key of the one training set that there is when no key column is given.
 ONLY_SET = 0
 
+# Small sets reach Python in bundles of about this size, to be fitted together.
+_BUNDLE_BYTES = 8 << 20
+
 _FIT_SCHEMA = (
     f"n_encode bigint, n_train bigint, n_test bigint, candidate int, {MODEL_SCHEMA}, "
     f"objectives array<double>, train {TALLY_TYPE}, test {TALLY_TYPE}"
@@ -83,8 +86,9 @@ class TrainingSets:
         )
         self._schema = f"`{self._key}` {dict(cells.dtypes)[self._key]}, {_FIT_SCHEMA}"
         self._cells, size = materialize_and_measure(cells, n_bytes=total_bytes(cells))
+        self._n_bytes = size["n_bytes"]
         self._large: list[Hashable] = []
-        if min_rows or size["n_bytes"] > TASK_BYTES.of(self._spark):
+        if min_rows or self._n_bytes > FIT_BYTES.of(self._spark):
             self._measure_each_set(min_rows)
 
     def fit(
@@ -136,19 +140,21 @@ class TrainingSets:
         if min_rows:
             sets = materialize(sets.where("is_learnable"))
             self._cells = self._cells.join(sets.select(self._key), self._key, "left_semi")
-        # Each of these keys stands for more than TASK_BYTES of cells, so there are few.
-        self._large = [row[self._key] for row in sets.where(F.col("n_bytes") > TASK_BYTES.of(self._spark)).collect()]
+        # Each of these keys stands for more than FIT_BYTES of cells, so there are few.
+        self._large = [row[self._key] for row in sets.where(F.col("n_bytes") > FIT_BYTES.of(self._spark)).collect()]
 
     def _fit_in_tasks(self, cells: DataFrame, candidates: list[Candidate], with_levels: bool) -> DataFrame:
         key, label, schema = self._key, self._task.label, arrow_schema(self._schema)
 
-        def fit_set(group: pa.Table) -> pa.Table:
-            value, fits = group[key][0].as_py(), fit_in_task(group, label, candidates, with_levels)
-            return pa.Table.from_pylist([{key: value, **fit} for fit in fits], schema)
+        def fit_bundle(bundle: pa.Table) -> pa.Table:
+            fits = fit_in_task(bundle.drop_columns("bundle"), key, label, candidates, with_levels)
+            return pa.Table.from_pylist(list(fits), schema)
 
-        # The cells are few bytes but much work, so the partition count is fixed against being coalesced.
+        # The cells are few bytes but much work, so the bundles are dealt out evenly and never coalesced.
         partitions = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-        return cells.repartition(partitions, key).groupBy(key).applyInArrow(fit_set, self._schema)
+        n_bundles = partitions * (1 + self._n_bytes // (partitions * _BUNDLE_BYTES))
+        bundled = cells.selectExpr("*", f"pmod(hash(`{key}`), {n_bundles}) AS bundle")
+        return bundled.repartitionById(partitions, "bundle").groupBy("bundle").applyInArrow(fit_bundle, self._schema)
 
 
 def fit_model(rows: DataFrame, task: Task, penalty: Penalty) -> Model:

@@ -16,8 +16,11 @@ class Limit(NamedTuple):
 # A larger lookup table is joined through a shuffle; only its hot keys are broadcast.
 BROADCAST_BYTES = Limit("spark.bandwright.maxBroadcastBytes", 32 << 20)
 
-# A larger group of aggregated rows is ranked or fitted by the whole cluster instead of one task.
-TASK_BYTES = Limit("spark.bandwright.maxTaskBytes", 64 << 20)
+# A larger vocabulary is sorted by the whole cluster instead of one task.
+SORT_BYTES = Limit("spark.bandwright.maxSortBytes", 4 << 20)
+
+# A training set whose counts are larger is fitted by the whole cluster instead of one task.
+FIT_BYTES = Limit("spark.bandwright.maxFitBytes", 64 << 20)
 
 # A model is stored as one row together with its vocabularies, so larger vocabularies are refused.
 MODEL_BYTES = Limit("spark.bandwright.maxModelBytes", 256 << 20)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bandwright.limits import TASK_BYTES
+from bandwright.limits import SORT_BYTES
 from bandwright.sources.folders import materialize
 
 
@@ -13,7 +13,7 @@ def number_rows(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column], name: str, largest_group_bytes: int
 ) -> DataFrame:
     """Add `name`, each row's position from 0 within its group. `order` must leave no ties."""
-    if largest_group_bytes <= TASK_BYTES.of(rows.sparkSession):
+    if largest_group_bytes <= SORT_BYTES.of(rows.sparkSession):
         position = F.row_number().over(Window.partitionBy(*group).orderBy(*order)) - 1
         return rows.withColumn(name, position.cast("long"))
 

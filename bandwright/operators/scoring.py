@@ -97,7 +97,7 @@ def score_by_key(rows: DataFrame, models: DataFrame, key: str, task: Task) -> Da
         for i, name in enumerate(task.features)
     }
     scored = _softmax_regression(
-        _add(lookup(rows, flat, key), codes),
+        _add(lookup(rows.drop("labels"), flat, key), codes),
         intercepts=[f"coalesce(intercept_{k}, {_NO_SCORE})" for k in classes],
         slopes=[[f"coalesce(slope_{i}_{k}, 0D)" for k in classes] for i in inputs],
     )
@@ -162,9 +162,10 @@ def _softmax_regression(encoded: DataFrame, intercepts: Sequence[str], slopes: S
 
 
 def _add(rows: DataFrame, *steps: dict[str, str]) -> DataFrame:
-    """Add columns given as SQL; each step may use the columns of the steps before it."""
+    """Add or replace columns given as SQL; each step may use the columns of the steps before it."""
+    rows = rows.drop(*(name for step in steps for name in step))
     for step in steps:
-        rows = rows.withColumns({name: F.expr(value) for name, value in step.items()})
+        rows = rows.selectExpr("*", *(f"{value} AS {name}" for name, value in step.items()))
     return rows
 
 

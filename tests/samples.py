@@ -96,6 +96,7 @@ def odd_tables():
         | attributes()
         for i in range(400)
     ]
+    cars.append(car(-999, listed_at=datetime(2024, 4, 1), **dict.fromkeys(FEATURES)))
     ids = [-(2**63), 2**63 - 1, *range(-20, 150), *range(4000, 400_000, 3001)]
     requests = [request(i, chance.choice(TIMES), **attributes()) for i in ids]
     delays = [None, timedelta(0), timedelta(hours=1), timedelta(hours=1, microseconds=1), timedelta(days=-9)]

@@ -5,7 +5,7 @@ from importlib import import_module
 
 import pytest
 
-from bandwright.limits import BROADCAST_BYTES, TASK_BYTES
+from bandwright.limits import BROADCAST_BYTES, SORT_BYTES
 from tests import samples
 from tests.support import assert_matches_sql, write_tables
 
@@ -89,7 +89,7 @@ def test_with_a_single_extreme_model(spark, extreme_model_dir, name):
 def test_when_nothing_fits_a_broadcast_or_a_task(spark, odd_dir, configured, name):
     tight = {
         BROADCAST_BYTES.key: 90,
-        TASK_BYTES.key: 0,
+        SORT_BYTES.key: 0,
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.adaptive.coalescePartitions.enabled": False,
     }

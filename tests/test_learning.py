@@ -21,10 +21,10 @@ from bandwright.cars import BANDS, FEATURES, PRICE_TASK, STANDARD_PENALTY
 from bandwright.functions.metrics import METRIC_NAMES, is_larger_better, metric_map
 from bandwright.functions.text import position_in
 from bandwright.learning.in_task import fit_in_task
-from bandwright.learning.newton import fit_softmax
+from bandwright.learning.newton import Problem, fit_softmax
 from bandwright.learning.training_sets import TrainingSets, fit_model
 from bandwright.learning.tuning import CrossValidation, best_first
-from bandwright.limits import TASK_BYTES
+from bandwright.limits import FIT_BYTES
 from bandwright.model import NoTrainingRowsError, Penalty, Task, penalty_grid
 from bandwright.operators.evaluation import grade, metric_report
 from bandwright.operators.scoring import score
@@ -36,32 +36,27 @@ from tests.support import by_key, frame
 FIRM = Penalty(elastic_net=0.25, reg=0.1)
 
 
+@st.composite
+def problems(draw):
+    """Small problems, among them separable ones and ones with a constant or a repeated feature."""
+    chance = np.random.default_rng(draw(st.integers(0, 2**32)))
+    n_rows, n_classes = draw(st.integers(1, 60)), draw(st.sampled_from([1, 2, 4]))
+    x = chance.integers(4, size=(draw(st.sampled_from([1, 6])), n_rows)).astype(float)
+    x[-1] = x[0] if draw(st.booleans()) else 0
+    noise = draw(st.sampled_from([0, 1, 100])) * chance.gumbel(size=(n_classes, n_rows))
+    y = np.unique((chance.normal(size=(n_classes, len(x))) @ x + noise).argmax(axis=0), return_inverse=True)[1]
+    return Problem(x, y, np.round(draw(st.sampled_from([1, 10**6])) ** chance.random(n_rows)))
+
+
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
-@given(
-    seed=st.integers(0, 2**32),
-    n_rows=st.integers(1, 60),
-    n_features=st.integers(1, 6),
-    n_classes=st.integers(1, 4),
-    noise=st.sampled_from([0, 1, 100]),
-    heaviest=st.sampled_from([1, 10**6]),
-    elastic_net=st.sampled_from([0, 0.5, 1]),
-    reg=st.sampled_from([0, 2e-4, 0.01, 5]),
-)
-def test_newton_meets_the_optimality_conditions(seed, n_rows, n_features, n_classes, noise, heaviest, elastic_net, reg):
-    chance = np.random.default_rng(seed)
-    x = chance.integers(4, size=(n_features, n_rows)).astype(float)
-    x[-1] = x[0] if seed % 2 else 0
-    scores = chance.normal(size=(n_classes, n_features)) @ x + noise * chance.gumbel(size=(n_classes, n_rows))
-    y = np.unique(scores.argmax(axis=0), return_inverse=True)[1]
-    counts = np.round(heaviest ** chance.random(n_rows))
-
-    intercepts, weights, history = fit_softmax(x, y, counts, elastic_net, reg)
-
-    errors = (softmax(intercepts[:, None] + weights @ x) - np.eye(y.max() + 1)[:, y]) * counts / counts.sum()
-    slope, l1 = errors @ x.T + reg * (1 - elastic_net) * weights, reg * elastic_net
-    excess = np.where(weights == 0, np.abs(slope) - l1, np.abs(slope + l1 * np.sign(weights)))
-    assert max(excess.max(), np.abs(errors.sum(axis=1)).max()) < 1e-4
-    assert history == sorted(history, reverse=True)
+@given(st.lists(problems(), min_size=1), st.sampled_from([0, 0.5, 1]), st.sampled_from([0, 2e-4, 0.01, 5]))
+def test_newton_meets_the_optimality_conditions(stack, elastic_net, reg):
+    for (x, y, counts), (intercepts, weights, history) in zip(stack, fit_softmax(stack, elastic_net, reg), strict=True):
+        errors = (softmax(intercepts[:, None] + weights @ x) - np.eye(y.max() + 1)[:, y]) * counts / counts.sum()
+        slope, l1 = errors @ x.T + reg * (1 - elastic_net) * weights, reg * elastic_net
+        excess = np.where(weights == 0, np.abs(slope) - l1, np.abs(slope + l1 * np.sign(weights)))
+        assert max(excess.max(), np.abs(errors.sum(axis=1)).max()) < 1e-4
+        assert history == sorted(history, reverse=True)
 
 
 def test_fitting_counted_cells_equals_spark_ml_on_single_rows(spark):
@@ -93,7 +88,7 @@ def test_a_set_too_large_for_a_task_gets_the_same_fit_from_the_cluster(spark, co
         return by_key(sets.fit([FIRM]).withColumns(sides), "dealer_id")
 
     in_tasks = fits()
-    with configured({TASK_BYTES.key: 5000}):
+    with configured({FIT_BYTES.key: 5000}):
         mixed = fits()
 
     assert mixed[1].objectives == approx(in_tasks[1].objectives)
@@ -106,10 +101,10 @@ def test_a_set_too_large_for_a_task_gets_the_same_fit_from_the_cluster(spark, co
     assert spread.test == approx(single.test, abs=1e-3)
 
 
-@pytest.mark.parametrize("task_bytes", [0, TASK_BYTES.default], ids=["cluster", "task"])
-def test_a_lone_class_is_predicted_with_certainty(spark, configured, task_bytes):
+@pytest.mark.parametrize("fit_bytes", [0, FIT_BYTES.default], ids=["cluster", "task"])
+def test_a_lone_class_is_predicted_with_certainty(spark, configured, fit_bytes):
     cars = frame(spark, "cars", [car(1, "high"), car(2, "high", doors="2")])
-    with configured({TASK_BYTES.key: task_bytes}):
+    with configured({FIT_BYTES.key: fit_bytes}):
         model = fit_model(cars, PRICE_TASK, STANDARD_PENALTY)
     assert set(score(cars, model).select("predicted_label", "confidence").collect()) == {("high", 1)}
 
