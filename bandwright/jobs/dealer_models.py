@@ -5,21 +5,24 @@ from pyspark.sql import functions as F
 
 from bandwright.cars import BANDS, FEATURES, PRICE_TASK
 from bandwright.functions.metrics import metric
-from bandwright.learning.training_sets import TrainingSets
+from bandwright.functions.sampling import is_training_side
+from bandwright.learning.training_sets import TrainingSets, fit_model
 from bandwright.model import MODEL_COLUMNS, Model, Penalty
+from bandwright.operators.counting import count_profiles
 from bandwright.operators.requests import spell_out, with_price_range, with_verdict
 from bandwright.operators.scoring import score, score_by_key
 from bandwright.sources.tables import write_table
 
+MIN_CARS = 50
 
-def train_dealer_models(cars: DataFrame, penalty: Penalty, output: str, min_cars: int = 50) -> DataFrame:
+
+def train_dealer_models(cars: DataFrame, penalty: Penalty, output: str, min_cars: int = MIN_CARS) -> DataFrame:
     """Fit a model for each dealer with enough usable cars in two or more bands, and write them as a table.
 
     Each row of the new table `output` is a complete model with its own vocabularies, and says how well it
     fits that dealer's cars. Returns that table.
     """
-    dealers = TrainingSets(cars.where("dealer_id IS NOT NULL"), PRICE_TASK, "dealer_id", min_rows=min_cars)
-    models = dealers.fit([penalty], with_levels=True).select(
+    models = _fit_per_dealer(cars, penalty, min_cars).select(
         "dealer_id",
         *MODEL_COLUMNS,
         F.col("n_train").alias("n_cars"),
@@ -44,3 +47,32 @@ def answer_by_dealer(requests: DataFrame, dealer_models: DataFrame, general: Mod
         "coalesce(own, predicted_band) AS predicted_band",
     )
     return with_price_range(answers, ranges, BANDS)
+
+
+def compare_with_general_model(cars: DataFrame, penalty: Penalty, min_cars: int = MIN_CARS) -> DataFrame:
+    """Per dealer, the hold-out accuracy of their own model next to that of one model of all dealers.
+
+    A model of a few dozen cars flatters itself on those cars, so this is what shows whether it is worth using.
+    Both are fitted on the training side and measured on the dealer's held-out cars that both can score.
+    """
+    is_training = is_training_side("car_id")
+    training, held_out = cars.where(is_training), PRICE_TASK.usable_rows(cars.where(~is_training))
+    is_hit = F.col("predicted_label") == F.col("buying")
+    general = score(held_out, fit_model(training, PRICE_TASK, penalty))
+    profiles = count_profiles(general, "dealer_id", *PRICE_TASK.columns, is_hit.alias("general_hit"))
+    both = score_by_key(profiles, _fit_per_dealer(training, penalty, min_cars), "dealer_id", PRICE_TASK)
+    compared = both.select("dealer_id", "general_hit", is_hit.alias("own_hit"), "n_rows")
+    # The general model knows every value that a dealer's does.
+    totals = compared.groupBy("dealer_id").agg(
+        F.expr("sum(if(own_hit IS NULL, 0, n_rows)) AS n_compared"),
+        F.expr("sum(if(own_hit, n_rows, 0)) AS n_own"),
+        F.expr("sum(if(own_hit IS NOT NULL AND general_hit, n_rows, 0)) AS n_general"),
+    )
+    return totals.where("n_compared > 0").selectExpr(
+        "dealer_id", "n_compared", "n_own / n_compared AS own_accuracy", "n_general / n_compared AS general_accuracy"
+    )
+
+
+def _fit_per_dealer(cars: DataFrame, penalty: Penalty, min_cars: int) -> DataFrame:
+    dealers = TrainingSets(cars.where("dealer_id IS NOT NULL"), PRICE_TASK, "dealer_id", min_rows=min_cars)
+    return dealers.fit([penalty], with_levels=True)

@@ -18,7 +18,8 @@ from bandwright.sources.stored import BatchTable
 log = logging.getLogger(__name__)
 
 _SCHEMA = (
-    "search_id bigint, grid_pos int, fold int, elastic_net double, reg double, n_validation bigint, value double"
+    "search_id bigint, grid_pos int, fold int, elastic_net double, reg double, "
+    "n_validation bigint, metrics map<string, double>"
 )
 
 
@@ -54,7 +55,7 @@ class ResumableSearch:
         finished = {score.grid_pos for score in self.scores().select("grid_pos").collect()}
         due = [position for position in range(len(self._grid)) if position not in finished][:max_candidates]
         for positions in batched(due, candidates_per_job):
-            scores = self._validation.fold_scores([self._grid[i] for i in positions], self._metric)
+            scores = self._validation.fold_scores([self._grid[i] for i in positions], [self._metric])
             grid_pos = F.get(F.lit(list(positions)), "grid_pos")
             self._table.commit(scores.withColumns({"search_id": F.lit(self._id).cast("long"), "grid_pos": grid_pos}))
             log.info("stored the scores of candidates %s", positions)
@@ -63,6 +64,6 @@ class ResumableSearch:
     def finish(self, models: ModelFolder) -> int:
         """Run what is missing, refit the best candidate on all rows, save it and return its position."""
         self.run()
-        best = GridScores(self.scores(), self._metric).best
+        best = GridScores(self.scores().collect(), self._metric).best
         models.save(self._validation.refit(self._grid[best]).model)
         return best

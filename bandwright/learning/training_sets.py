@@ -76,7 +76,7 @@ class TrainingSets:
     ) -> None:
         self._task = task
         self._spark = rows.sparkSession
-        self._key = key or "training_set"
+        self._key, self._known_keys = (key, None) if key else ("training_set", [ONLY_SET])
         roles = {"n_encode": f"({train}) OR ({encode})", "n_train": train, "n_test": test}
         cells = (
             task.usable_rows(rows)
@@ -108,18 +108,14 @@ class TrainingSets:
         """
         pairs = product(feature_lists or [self._task.features], penalties)
         candidates = [Candidate(tuple(features), penalty) for features, penalty in pairs]
-        key = F.col(self._key)
-        cells = self._cells if only is None else self._cells.where(key.isin(*only))
-        large = [value for value in self._large if only is None or value in only]
-        if not large:
-            return self._fit_in_tasks(cells, candidates, with_levels)
-        records = [
-            {self._key: value, **record}
-            for value in large
-            for record in fit_across_cluster(cells.where(key == value), self._task, candidates, with_levels)
-        ]
-        small_fits = self._fit_in_tasks(cells.where(~key.isin(*large)), candidates, with_levels)
-        return small_fits.unionByName(local_table(self._spark, records, self._schema))
+        small_fits = self._fit_in_tasks(self._bundle_small_sets(only or self._known_keys), candidates, with_levels)
+        large_fits = []
+        for value in self._large:
+            if only is None or value in only:
+                cells = self._cells.where(F.col(self._key) == value)
+                fits = fit_across_cluster(cells, self._task, candidates, with_levels)
+                large_fits += [{self._key: value, **fit} for fit in fits]
+        return small_fits.union(local_table(self._spark, large_fits, self._schema)) if large_fits else small_fits
 
     def fit_and_measure(self, penalty: Penalty, key: Hashable = ONLY_SET) -> TrainingResult:
         """Fit one set, and log and return every metric of both of its sides."""
@@ -143,18 +139,30 @@ class TrainingSets:
         # Each of these keys stands for more than FIT_BYTES of cells, so there are few.
         self._large = [row[self._key] for row in sets.where(F.col("n_bytes") > FIT_BYTES.of(self._spark)).collect()]
 
-    def _fit_in_tasks(self, cells: DataFrame, candidates: list[Candidate], with_levels: bool) -> DataFrame:
+    def _bundle_small_sets(self, keys: Collection[Hashable] | None) -> DataFrame:
+        """Deal the sets that fit a task out to tasks: one each for the given `keys`, or else all of them evenly.
+
+        The cells are few bytes but much work, so the number of tasks is fixed against being coalesced.
+        """
+        key = F.col(self._key)
+        cells = self._cells.where(~key.isin(*self._large)) if self._large else self._cells
+        if keys:
+            n_tasks = len(keys)
+            cells, bundle = cells.where(key.isin(*keys)), F.array_position(F.lit(list(keys)), key).cast("int")
+        else:
+            n_tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+            bundles_per_task = 1 + self._n_bytes // (n_tasks * _BUNDLE_BYTES)
+            bundle = F.pmod(F.hash(key), n_tasks * bundles_per_task).cast("int")
+        return cells.withColumn("bundle", bundle).repartitionById(n_tasks, "bundle")
+
+    def _fit_in_tasks(self, bundled: DataFrame, candidates: list[Candidate], with_levels: bool) -> DataFrame:
         key, label, schema = self._key, self._task.label, arrow_schema(self._schema)
 
         def fit_bundle(bundle: pa.Table) -> pa.Table:
             fits = fit_in_task(bundle.drop_columns("bundle"), key, label, candidates, with_levels)
             return pa.Table.from_pylist(list(fits), schema)
 
-        # The cells are few bytes but much work, so the bundles are dealt out evenly and never coalesced.
-        partitions = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-        n_bundles = partitions * (1 + self._n_bytes // (partitions * _BUNDLE_BYTES))
-        bundled = cells.selectExpr("*", f"pmod(hash(`{key}`), {n_bundles}) AS bundle")
-        return bundled.repartitionById(partitions, "bundle").groupBy("bundle").applyInArrow(fit_bundle, self._schema)
+        return bundled.groupBy("bundle").applyInArrow(fit_bundle, self._schema)
 
 
 def fit_model(rows: DataFrame, task: Task, penalty: Penalty) -> Model:

@@ -5,10 +5,10 @@ from itertools import groupby
 from math import ceil, inf
 from statistics import fmean
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from bandwright.functions.metrics import is_larger_better, metric
+from bandwright.functions.metrics import is_larger_better, metric, metric_map
 from bandwright.functions.sampling import first_sample, is_training_side
 from bandwright.learning.training_sets import TrainingResult, TrainingSets
 from bandwright.model import NoTrainingRowsError, Penalty, Task
@@ -27,12 +27,13 @@ def best_first(values: Sequence[float | None], metric_name: str) -> list[int]:
 class GridScores:
     """The outcome of a grid search: each candidate's metric per fold, their means and the winner."""
 
-    def __init__(self, fold_scores: DataFrame, metric_name: str) -> None:
-        fits = sorted(fold_scores.select("grid_pos", "fold", "n_validation", "value").collect())
+    def __init__(self, fold_scores: Sequence[Row], metric_name: str) -> None:
+        fits = sorted(fold_scores, key=lambda fit: (fit.grid_pos, fit.fold))
         if not fits:
             raise NoTrainingRowsError
         self.n_rows = sum(fit.n_validation for fit in fits if fit.grid_pos == 0)
-        self.per_fold = [[fit.value for fit in folds] for _, folds in groupby(fits, lambda fit: fit.grid_pos)]
+        candidates = groupby(fits, lambda fit: fit.grid_pos)
+        self.per_fold = [[fit.metrics[metric_name] for fit in folds] for _, folds in candidates]
         # A fold of a tiny table may be empty, and is then left out of the mean.
         measured = ([value for value in values if value is not None] for values in self.per_fold)
         self.means = [fmean(values) if values else None for values in measured]
@@ -58,19 +59,19 @@ class CrossValidation:
             encode=str(encode_on_all),
         )
 
-    def fold_scores(self, grid: Sequence[Penalty], metric_name: str) -> DataFrame:
-        """One row per `grid_pos` and `fold`: the fold's size `n_validation` and the metric's `value`."""
+    def fold_scores(self, grid: Sequence[Penalty], metric_names: Sequence[str]) -> DataFrame:
+        """One row per `grid_pos` and `fold`: the fold's size `n_validation` and its `metrics` by name."""
         return self._sets.fit(grid, only=range(self._folds)).select(
             F.col("candidate").alias("grid_pos"),
             F.col("held_out").alias("fold"),
             "elastic_net",
             "reg",
             F.col("n_test").alias("n_validation"),
-            metric(metric_name, "test").alias("value"),
+            metric_map(metric_names, "test").alias("metrics"),
         )
 
     def search(self, grid: Sequence[Penalty], metric_name: str) -> GridScores:
-        return GridScores(self.fold_scores(grid, metric_name), metric_name)
+        return GridScores(self.fold_scores(grid, [metric_name]).collect(), metric_name)
 
     def refit(self, penalty: Penalty) -> TrainingResult:
         """Fit on all folds together and measure on both sides."""

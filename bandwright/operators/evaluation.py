@@ -44,7 +44,8 @@ def tally(graded: DataFrame, classes: Sequence[str], by: Sequence[str] = ()) ->
     )
     sums = coded.groupBy(*by).agg(F.expr(f"array({', '.join(per_class)}) AS sums"))
     entry = "struct(classes[k] AS label, c.n_actual, c.n_other, c.n_predicted, c.n_hits, c.loss)"
-    return sums.withColumn("classes", text_array(classes)).selectExpr(*by, f"transform(sums, (c, k) -> {entry}) AS tally")
+    labelled = sums.withColumn("classes", text_array(classes))
+    return labelled.selectExpr(*by, f"transform(sums, (c, k) -> {entry}) AS tally")
 
 
 def metric_report(graded: DataFrame, classes: Sequence[str], metric_names: Sequence[str]) -> DataFrame:
@@ -135,7 +136,7 @@ def roc_auc(graded: DataFrame, classes: Sequence[str]) -> DataFrame:
     ties = rows.groupBy("class_label", F.round("probability", _AUC_DECIMALS).alias("probability")).agg(
         F.expr("sum(if(is_positive, n_rows, 0)) AS n_positive"), F.expr("sum(if(is_positive, 0, n_rows)) AS n_negative")
     )
-    ties = ties.selectExpr("*", f"floor(probability * {_AUC_RANGES}) AS range", "0.5D * n_positive * n_negative AS wins")
+    ties = ties.selectExpr("*", f"floor(probability * {_AUC_RANGES}) AS range", "n_positive / 2 * n_negative AS wins")
     ranges = _merge_in_order(ties, ["class_label", "range"], order="probability")
     return _merge_in_order(ranges, ["class_label"], order="range").selectExpr(
         "class_label", "n_positive", "n_negative", "try_divide(wins, double(n_positive) * n_negative) AS auc"

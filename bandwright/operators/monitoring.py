@@ -1,11 +1,13 @@
 """Watching a model in service: what it is asked, what it cannot answer and how often it is right."""
 
-from pyspark.sql import DataFrame
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bandwright.cars import FEATURES
 from bandwright.functions.dates import week_start
-from bandwright.functions.text import NOT_FOUND, all_present, text_at
+from bandwright.functions.text import NOT_FOUND, all_present, position_in, text_array, text_at
 from bandwright.model import Model
 from bandwright.operators.counting import count_profiles, count_values
 from bandwright.operators.id_sets import count_ids, pack_ids
@@ -54,6 +56,25 @@ def unseen_values(requests: DataFrame, model: Model) -> DataFrame:
     )
 
 
+def swapped_inputs(requests: DataFrame, model: Model) -> DataFrame:
+    """Per dealer and pair of features, the rejected requests that could be answered with those two values exchanged.
+
+    Senders give the inputs by position, so many such requests point to one who has the order wrong.
+    """
+    rejected = encode(requests.where(all_present(FEATURES)), model).where(~is_known(model))
+    once = rejected.select("request_id", "dealer_id", *FEATURES).distinct()
+
+    def pair_if_repaired(first: str, second: str) -> Column:
+        source = {first: second, second: first}
+        codes = (position_in(feature.levels, source.get(feature.name, feature.name)) for feature in model.features)
+        return F.when(~F.array_contains(F.array(*codes), NOT_FOUND), text_array([first, second]))
+
+    pairs = F.array(*(pair_if_repaired(*pair) for pair in combinations(FEATURES, 2)))
+    repaired = once.select("dealer_id", F.explode(F.array_compact(pairs)).alias("pair"))
+    named = repaired.selectExpr("dealer_id", "pair[0] AS first_feature", "pair[1] AS second_feature")
+    return named.groupBy(named.columns).agg(F.count("*").alias("n_requests"))
+
+
 def weekly_drift(requests: DataFrame, cars: DataFrame) -> DataFrame:
     """Per week and feature, the total variation distance between the requests' values and the cars'.
 

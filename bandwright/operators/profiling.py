@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from bandwright.functions.text import all_present, position_in, text_at
@@ -13,7 +13,7 @@ from bandwright.operators.counting import WEIGHT, count_profiles, with_zero_rows
 # 2^14 registers give a HyperLogLog sketch a standard error of 0.8%.
 _SKETCH_BITS = 14
 
-# Frequency sketches are first merged in this many groups, so that no task merges those of all partitions.
+# Sketches are first merged in this many groups, so that no task merges those of all partitions.
 _SKETCH_GROUPS = 512
 
 
@@ -79,12 +79,12 @@ def accuracy_bounds(rows: DataFrame, task: Task) -> DataFrame:
 def estimate_vocabulary_sizes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, the non-null values and, within a few percent, the distinct ones. No value is shuffled."""
     # The sketch skips empty strings, so it is given hashes.
-    sketched = (
-        f"struct(count(`{name}`) AS n_values, hll_sketch_estimate(hll_sketch_agg("
-        f"if(`{name}` IS NULL, NULL, xxhash64(`{name}`)), {_SKETCH_BITS})) AS approx_categories) AS `{name}`"
-        for name in columns
-    )
-    return rows.selectExpr(*sketched).unpivot([], list(columns), "column_name", "size").select("column_name", "size.*")
+    hashed = rows.selectExpr(*(f"if(`{name}` IS NULL, NULL, xxhash64(`{name}`)) AS `{name}`" for name in columns))
+    sketch = "struct(count(`{0}`) AS n, hll_sketch_agg(`{0}`, {1}) AS sketch) AS `{0}`"
+    partial = _by_sketch_group(hashed).agg(*(F.expr(sketch.format(name, _SKETCH_BITS)) for name in columns))
+    merge = "array(zeroifnull(sum(`{0}`.n)), hll_sketch_estimate(hll_union_agg(`{0}`.sketch))) AS `{0}`"
+    sizes = partial.selectExpr(*map(merge.format, columns)).unpivot([], list(columns), "column_name", "size")
+    return sizes.selectExpr("column_name", "size[0] AS n_values", "size[1] AS approx_categories")
 
 
 def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
@@ -94,7 +94,7 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     is off by at most 3.5 / k of the rows, whatever the data; k is chosen to make that a quarter of `share`.
     """
     counters = ceil(14 / share)
-    partial = rows.groupBy(F.spark_partition_id() % _SKETCH_GROUPS).agg(
+    partial = _by_sketch_group(rows).agg(
         F.expr(f"approx_top_k_accumulate(`{column}`, {counters}) AS sketch"), F.count("*").alias("n")
     )
     merged = partial.groupBy(F.lit(True)).agg(
@@ -105,6 +105,10 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     return heavy.select(F.col("item").alias(column), F.col("count").alias(WEIGHT))
 
 
+def _by_sketch_group(rows: DataFrame) -> GroupedData:
+    return rows.groupBy(F.spark_partition_id() % _SKETCH_GROUPS)
+
+
 def _count_per_class(label: str, classes: Sequence[str]) -> list[Column]:
     """Aggregates that sum the `n_rows` of each class."""
     position = position_in(classes, label)

@@ -41,11 +41,14 @@ class Vocabulary:
         self._spark = rows.sparkSession
         self.columns = tuple(columns)
         counts = count_values(rows, columns).where("category IS NOT NULL")
-        counts, self._sizes = materialize_and_measure(
+        self._counts, self._sizes = materialize_and_measure(
             counts.withColumn("n_bytes", row_bytes(counts)), **{column: _size_of(column) for column in columns}
         )
+
+    @cached_property
+    def table(self) -> DataFrame:
         largest = max(size.n_bytes for size in self._sizes.values())
-        self.table = rank_by_frequency(counts.drop("n_bytes"), ["column_name"], largest)
+        return rank_by_frequency(self._counts.drop("n_bytes"), ["column_name"], largest)
 
     def size(self, column: str) -> int:
         """The number of values of a column."""
@@ -57,8 +60,8 @@ class Vocabulary:
             raise ValueError(f"the vocabularies of {list(columns)} exceed {MODEL_BYTES.key}")
         levels: dict[str, list[str]] = {column: [] for column in columns}
         if columns:
-            entries = self.table.where(F.col("column_name").isin(*columns)).collect()
-            for entry in sorted(entries, key=lambda entry: entry.code):
+            entries = self._counts.where(F.col("column_name").isin(*columns)).collect()
+            for entry in sorted(entries, key=lambda entry: (-entry.n_rows, entry.category)):
                 levels[entry.column_name].append(entry.category)
         return levels
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bandwright.jobs.labelled_table import LabelledRequests
 from bandwright.operators.demand import confidence_quantiles
-from bandwright.operators.monitoring import band_changes, unseen_values, weekly_accuracy, weekly_drift
+from bandwright.operators.monitoring import band_changes, swapped_inputs, unseen_values, weekly_accuracy, weekly_drift
 from bandwright.plans.inputs import Inputs
 from bandwright.sources.folders import scratch_folder
 from bandwright.streaming.replay import INSTALMENTS, instalment_by_time
@@ -22,6 +22,12 @@ def unseen_values_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return unseen_values(inputs.requests, inputs.model)
 
 
+def swapped_inputs_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dealer, the rejected requests that the latest model could answer if two of their inputs changed places."""
+    inputs = Inputs(spark, data_dir)
+    return swapped_inputs(inputs.requests, inputs.model)
+
+
 def feature_drift_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per week and feature, how far the requests' values have moved from the cars', from 0 to 1."""
     inputs = Inputs(spark, data_dir)

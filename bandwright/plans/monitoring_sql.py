@@ -1,5 +1,7 @@
 """The exact results of `plans.monitoring` in DuckDB SQL."""
 
+from itertools import combinations
+
 from bandwright.cars import FEATURES
 from bandwright.plans.inputs_sql import (
     ANSWERS,
@@ -30,6 +32,19 @@ WHERE category <> '' AND NOT list_contains(f.levels, category)
 GROUP BY column_name, category
 """
 
+_SWAPPED = " UNION ALL ".join(
+    f"SELECT * REPLACE ({a} AS {b}, {b} AS {a}), '{a}' AS first_feature, '{b}' AS second_feature FROM rejected"
+    for a, b in combinations(FEATURES, 2)
+)
+
+SWAPPED_INPUTS_REPORT = f"""
+WITH rejected AS (
+    SELECT * FROM {REQUESTS} WHERE request_id IN (SELECT request_id FROM {ANSWERS} WHERE status = 'unseen')
+)
+SELECT dealer_id, first_feature, second_feature, count(*) AS n_requests
+FROM {scored(f"({_SWAPPED}), {LATEST_MODEL}")} WHERE status = 'ok' GROUP BY ALL
+"""
+
 FEATURE_DRIFT_WEEKLY = f"""
 WITH asked AS (
     SELECT date_trunc('week', received_at)::DATE AS week_start, column_name, category, count(*) AS n

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bandwright.cars import PRICE_TASK, STANDARD_PENALTY
-from bandwright.jobs.dealer_models import answer_by_dealer, train_dealer_models
+from bandwright.jobs.dealer_models import answer_by_dealer, compare_with_general_model, train_dealer_models
 from bandwright.jobs.predict import price_requests
 from bandwright.jobs.promote import promote_if_better
 from bandwright.jobs.train import train, train_configured_runs, train_from_csv
@@ -105,6 +105,11 @@ def per_dealer_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.selectExpr("dealer_id", "n_cars", "size(labels) AS n_bands", "objective", "accuracy")
 
 
+def dealer_models_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dealer with enough cars, whether their own model beats a general one on held-out cars."""
+    return compare_with_general_model(Inputs(spark, data_dir).cars, STANDARD_PENALTY)
+
+
 def predict_with_dealer_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the dealers' models and price each request by its dealer's, or else by the latest saved model."""
     inputs = Inputs(spark, data_dir)

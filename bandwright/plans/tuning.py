@@ -12,9 +12,10 @@ from bandwright.cars import (
     STANDARD_METRIC,
     STANDARD_PENALTY,
 )
+from bandwright.functions.metrics import METRIC_NAMES
 from bandwright.functions.sampling import fold_of
 from bandwright.jobs.resumable_search import ResumableSearch
-from bandwright.learning.tuning import CrossValidation, forward_selection, successive_halving
+from bandwright.learning.tuning import CrossValidation, GridScores, forward_selection, successive_halving
 from bandwright.model import Task, penalty_grid
 from bandwright.operators.counting import count_profiles
 from bandwright.plans.inputs import Inputs, new_model_folder
@@ -26,9 +27,7 @@ _WIDE_GRID = penalty_grid((0, 0.25, 0.5, 0.75, 1), (1e-5, 3e-5, 1e-4, 3e-4, 1e-3
 
 def cv_grid_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candidate of the standard grid with its recall on each fold, and the winner."""
-    fold = fold_of("car_id", STANDARD_FOLDS).alias("fold")
-    profiles = count_profiles(Inputs(spark, data_dir).usable_cars, *PRICE_TASK.columns, fold)
-    scores = CrossValidation(profiles, PRICE_TASK, STANDARD_FOLDS).search(STANDARD_GRID, STANDARD_METRIC)
+    scores = _validate_on_all(Inputs(spark, data_dir).usable_cars).search(STANDARD_GRID, STANDARD_METRIC)
     records = [
         {"grid_pos": i, **penalty._asdict(), "fold_recalls": folds, "mean_recall": mean, "is_best": i == scores.best}
         for i, (penalty, folds, mean) in enumerate(zip(STANDARD_GRID, scores.per_fold, scores.means))
@@ -40,6 +39,18 @@ def cv_grid_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_table(spark, [record | {"n_usable": scores.n_rows} for record in records], schema)
 
 
+def grid_winner_by_metric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The candidate that each of the fourteen metrics would choose, to see whether the choice of metric matters."""
+    fits = _validate_on_all(Inputs(spark, data_dir).usable_cars).fold_scores(STANDARD_GRID, METRIC_NAMES).collect()
+    records = []
+    for name in METRIC_NAMES:
+        scores = GridScores(fits, name)
+        winner = {"grid_pos": scores.best, **STANDARD_GRID[scores.best]._asdict()}
+        records.append({"metric_name": name, **winner, "mean_value": scores.means[scores.best]})
+    schema = "metric_name string, grid_pos int, elastic_net double, reg double, mean_value double"
+    return local_table(spark, records, schema)
+
+
 def tune_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log loss of each candidate on each fold, from a search that stops halfway and is started anew."""
     cars = Inputs(spark, data_dir).cars
@@ -51,7 +62,8 @@ def tune_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     start_search().run(max_candidates=len(STANDARD_GRID) // 2)
     resumed = start_search()
     best = resumed.finish(new_model_folder(spark))
-    return resumed.scores().withColumnRenamed("value", "log_loss").withColumn("is_best", F.col("grid_pos") == best)
+    report = resumed.scores().withColumn("log_loss", F.col("metrics")["logLoss"]).drop("metrics")
+    return report.withColumn("is_best", F.col("grid_pos") == best)
 
 
 def tune_with_early_dropping(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +83,9 @@ def forward_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     steps = forward_selection(Inputs(spark, data_dir).cars, task, STANDARD_PENALTY)
     report = local_table(spark, steps, "step int, feature string, n_rows bigint, objective double")
     return report.withColumnRenamed("n_rows", "n_cars")
+
+
+def _validate_on_all(usable_cars: DataFrame) -> CrossValidation:
+    """Cross-validation without a hold-out side."""
+    profiles = count_profiles(usable_cars, *PRICE_TASK.columns, fold_of("car_id", STANDARD_FOLDS).alias("fold"))
+    return CrossValidation(profiles, PRICE_TASK, STANDARD_FOLDS)

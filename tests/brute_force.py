@@ -55,7 +55,7 @@ def rates(actual, predicted, first_label):
         weighted.update({f"weighted{name}": value * count / len(actual) for name, value in of(label).items()})
     by_label = {f"{name[0].lower()}{name[1:]}ByLabel": value for name, value in of(first_label).items()}
     accuracy = np.mean(actual == predicted)
-    return {**weighted, **by_label, "f1": weighted["weightedFMeasure"], "accuracy": accuracy, "hammingLoss": 1 - accuracy}
+    return {"f1": weighted["weightedFMeasure"], "accuracy": accuracy, "hammingLoss": 1 - accuracy} | weighted | by_label
 
 
 class PlainFit:

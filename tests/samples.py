@@ -99,6 +99,7 @@ def odd_tables():
     cars.append(car(-999, listed_at=datetime(2024, 4, 1), **dict.fromkeys(FEATURES)))
     ids = [-(2**63), 2**63 - 1, *range(-20, 150), *range(4000, 400_000, 3001)]
     requests = [request(i, chance.choice(TIMES), **attributes()) for i in ids]
+    requests += [request(-30, doors="high", safety="4"), request(-31, doors="big", lug_boot_size="2", dealer_id=1)]
     delays = [None, timedelta(0), timedelta(hours=1), timedelta(hours=1, microseconds=1), timedelta(days=-9)]
     for row in requests:
         delay = chance.choice(delays)
@@ -133,7 +134,7 @@ def training_tables():
     ]
     tables["run_settings"] = [
         run("by_recall"),
-        run("../by loss", elastic_net_params=" 0 ", metric_name="logLoss", fold_count="2", feature_cols="person,safety"),
+        run("../by loss", elastic_net_params=" 0", metric_name="logLoss", fold_count="2", feature_cols="person,safety"),
         run("by_false_alarms", metric_name="falsePositiveRateByLabel", fold_count=" 4"),
         run("padded_name", feature_cols="maintenance, doors"),
         {"run_name": "unset"},

@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 from pytest import approx
@@ -53,9 +54,10 @@ def test_confidence_quantiles(spark, data_dir):
     for answer in run_sql(statement, data_dir).to_pylist():
         exact[answer["predicted_band"]].append(answer["confidence"])
     quantiles = monitoring.approx_confidence_quantiles(spark, data_dir).collect()
-    assert sorted(row[:2] for row in quantiles) == [(band, pct) for band in sorted(exact) for pct in (5, 25, 50, 75, 95)]
+    assert sorted(row[:2] for row in quantiles) == sorted(product(exact, (5, 25, 50, 75, 95)))
     for band, pct, n_requests, confidence in quantiles:
-        lowest, highest = bisect_left(exact[band], confidence - 1e-12) + 1, bisect_right(exact[band], confidence + 1e-12)
+        lowest = bisect_left(exact[band], confidence - 1e-12) + 1
+        highest = bisect_right(exact[band], confidence + 1e-12)
         slack = 0.001 * n_requests + 1
         assert n_requests == len(exact[band])
         assert lowest <= highest and lowest - slack <= n_requests * pct / 100 <= highest + slack

@@ -124,6 +124,17 @@ def test_grid_report_holds_every_fold_and_the_first_best(spark, data_dir, cars):
     assert [row for row in report if row.is_best] == [max(report, key=lambda row: row.mean_recall)]
 
 
+def test_each_metric_chooses_its_own_best_candidate(spark, data_dir, cars):
+    winners = tuning.grid_winner_by_metric(spark, data_dir).collect()
+    measured = [[fold_metrics(cars, penalty, fold) for fold in range(3)] for penalty in STANDARD_GRID]
+    assert sorted(row.metric_name for row in winners) == sorted(measured[0][0])
+    for name, position, elastic_net, reg, value in winners:
+        means = [fmean(metrics[name] for metrics in folds) for folds in measured]
+        best = min(means) if "Loss" in name or "falsepositive" in name.lower() else max(means)
+        assert (elastic_net, reg) == STANDARD_GRID[position]
+        assert [value, means[position]] == approx([best, best], abs=1e-5)
+
+
 def test_resumed_search_reports_each_fit_once(spark, data_dir, cars):
     report = sorted(tuning.tune_resume_after_stop(spark, data_dir).collect())
     sizes = Counter(car["fold"] for car in cars)

@@ -99,13 +99,21 @@ def test_scoring_binds_by_name_and_uses_the_saved_vocabulary(spark, models, rang
     rows = [request(1, maintenance="high"), request(2, maintenance="vhigh"), request(3, maintenance=" ")]
     requests = frame(spark, "price_requests", [*rows, request(4, maintenance="?", doors="")])
     price_requests(requests.select(requests.columns[::-1]), models.path, ranges, folder)
-    expected = [(1, "ok", "high", "dear"), (2, "ok", "vhigh", None), (3, "unseen", None, None), (4, "missing", None, None)]
-    assert sorted_rows(spark.read.parquet(folder)) == expected
+    assert sorted_rows(spark.read.parquet(folder)) == [
+        (1, "ok", "high", "dear"),
+        (2, "ok", "vhigh", None),
+        (3, "unseen", None, None),
+        (4, "missing", None, None),
+    ]
 
 
 @pytest.mark.parametrize(
     ("old", "new", "recalls"),
-    [(ALWAYS_LOW, ECHO_MODEL, (0.5, 1)), (ECHO_MODEL, ALWAYS_LOW, (1, 0.5)), (ECHO_MODEL, replace(ECHO_MODEL, reg=1), (1, 1))],
+    [
+        (ALWAYS_LOW, ECHO_MODEL, (0.5, 1)),
+        (ECHO_MODEL, ALWAYS_LOW, (1, 0.5)),
+        (ECHO_MODEL, replace(ECHO_MODEL, reg=1), (1, 1)),
+    ],
     ids=["better", "worse", "equal"],
 )
 def test_only_a_better_model_is_promoted(spark, models, old, new, recalls):

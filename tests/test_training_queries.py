@@ -42,9 +42,9 @@ def split_cars(spark, data_dir, folds, features=FEATURES):
     return cars, [car for car in cars if car["fold"] is not None], [car for car in cars if car["fold"] is None]
 
 
-def dealers_with_a_model(data_dir):
+def dealers_with_a_model(all_cars):
     by_dealer = defaultdict(list)
-    for car in usable(read_rows(data_dir, "cars")):
+    for car in usable(all_cars):
         by_dealer[car["dealer_id"]].append(car)
     by_dealer.pop(None, None)
     return {key: cars for key, cars in by_dealer.items() if len(cars) >= 50 and len({c["buying"] for c in cars}) > 1}
@@ -104,12 +104,13 @@ def test_each_valid_run_is_tuned_by_its_own_settings(spark, training_dir, caplog
         grid = [(share, reg) for share in shares for reg in (0.4, 0.003)]
         best = choose(grid, key=lambda penalty: fmean(measure(penalty, *part) for part in parts))
         assert report.pop(name)[1:] == approx((True, len(cars), *best, measure(best, trained, held_out)), abs=1e-5)
-    assert {name: row[1:] for name, row in report.items()} == dict.fromkeys(["padded_name", "unset"], (False, *[None] * 4))
+    assert sorted(report.values()) == [(name, False, None, None, None, None) for name in ("padded_name", "unset")]
     assert "unknown feature ' doors'" in caplog.text
 
 
 def test_each_dealer_model_is_fitted_on_that_dealer_alone(spark, data_dir):
-    found, dealers = by_key(training.per_dealer_models(spark, data_dir), "dealer_id"), dealers_with_a_model(data_dir)
+    found = by_key(training.per_dealer_models(spark, data_dir), "dealer_id")
+    dealers = dealers_with_a_model(read_rows(data_dir, "cars"))
     assert dealers and found.keys() == dealers.keys()
     for key, cars in dealers.items():
         plain = PlainFit(cars)
@@ -117,8 +118,20 @@ def test_each_dealer_model_is_fitted_on_that_dealer_alone(spark, data_dir):
         assert found[key].accuracy == approx(plain.metrics(cars)["accuracy"], abs=1e-3)
 
 
+def test_own_and_general_models_are_compared_on_the_same_held_out_cars(spark, data_dir):
+    _, trained, held_out = split_cars(spark, data_dir, folds=3)
+    general, dealers = PlainFit(trained), dealers_with_a_model(trained)
+    found = by_key(training.dealer_models_holdout(spark, data_dir), "dealer_id")
+    assert dealers and found.keys() == dealers.keys()
+    for key, cars in dealers.items():
+        own = PlainFit(cars)
+        compared = [car for car in held_out if car["dealer_id"] == key and own.knows(car)]
+        accuracies = [fit.metrics(compared)["accuracy"] for fit in (own, general)]
+        assert found[key][1:] == approx((len(compared), *accuracies))
+
+
 def test_requests_fall_back_from_the_dealer_model_to_the_general_one(spark, data_dir):
-    own = {key: PlainFit(cars) for key, cars in dealers_with_a_model(data_dir).items()}
+    own = {key: PlainFit(cars) for key, cars in dealers_with_a_model(read_rows(data_dir, "cars")).items()}
     general = by_key(pricing.predict_price_range(spark, data_dir), "request_id")
     answers = by_key(training.predict_with_dealer_models(spark, data_dir), "request_id")
     assert answers.keys() == general.keys()
