@@ -13,8 +13,8 @@ MAX_LITERAL_TEXTS = 64
 
 
 def all_present(names: Sequence[str]) -> Column:
-    """True if no named column is null or empty. Never null, and Parquet scans can apply it."""
-    return F.expr(" AND ".join(f"`{name}` IS NOT NULL AND `{name}` <> ''" for name in names))
+    """True if no named column is null or empty. Never null."""
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL AND octet_length(`{name}`) > 0" for name in names))
 
 
 def missing_names(names: Sequence[str]) -> Column:

@@ -60,7 +60,9 @@ def is_known(model: Model) -> Column:
 
 def scorable_rows(rows: DataFrame, model: Model, required: Sequence[str]) -> DataFrame:
     """The encoded rows that have all `required` inputs and only values that the model knows."""
-    return encode(rows.where(all_present(required)), model).where(is_known(model))
+    # Spark would push a filter below the codes and compute them twice. A generator of one row or none stays put.
+    one_if_known = F.explode(F.when(is_known(model), F.expr("array(true)")))
+    return encode(rows.where(all_present(required)), model).withColumn("is_known", one_if_known).drop("is_known")
 
 
 def predict(encoded: DataFrame, model: Model) -> DataFrame:

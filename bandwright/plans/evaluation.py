@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bandwright.cars import CANDIDATE_FEATURES, CSV_COLUMNS, FEATURES, PRICE_TASK
+from bandwright.cars import CANDIDATE_FEATURES, FEATURES, PRICE_TASK
 from bandwright.functions.metrics import METRIC_NAMES
-from bandwright.model import Model
 from bandwright.operators.counting import count_profiles
 from bandwright.operators.evaluation import (
     bootstrap_intervals,
@@ -24,13 +23,13 @@ from bandwright.plans.inputs import Inputs
 def evaluate_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest model's value of each metric that a training run can select by."""
     inputs = Inputs(spark, data_dir)
-    return metric_report(_graded(inputs.usable_cars, inputs.model), inputs.model.labels, METRIC_NAMES)
+    return metric_report(_graded(inputs), inputs.model.labels, METRIC_NAMES)
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many cars of each true band the latest model gives each band, empty cells included."""
     inputs = Inputs(spark, data_dir)
-    return confusion_counts(_graded(inputs.usable_cars, inputs.model), inputs.model.labels).selectExpr(
+    return confusion_counts(_graded(inputs), inputs.model.labels).selectExpr(
         "actual_label AS true_band",
         "predicted_label AS predicted_band",
         "n_rows AS n_cars",
@@ -41,7 +40,7 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def per_band_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest model's precision, recall, F1 and false-positive rate for each band."""
     inputs = Inputs(spark, data_dir)
-    return class_report(_graded(inputs.usable_cars, inputs.model), inputs.model.labels).withColumnsRenamed(
+    return class_report(_graded(inputs), inputs.model.labels).withColumnsRenamed(
         {"class_label": "band", "precision": "band_precision", "recall": "band_recall", "f1": "band_f1"}
     )
 
@@ -50,26 +49,25 @@ def bootstrap_metric_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """95% intervals around the latest model's weighted precision, recall and F score."""
     inputs = Inputs(spark, data_dir)
     names = ("weightedPrecision", "weightedRecall", "weightedFMeasure")
-    return bootstrap_intervals(_graded(inputs.usable_cars, inputs.model), inputs.model.labels, names)
+    return bootstrap_intervals(_graded(inputs), inputs.model.labels, names)
 
 
 def slice_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest model's accuracy and loss for each value of each attribute, to find its weak spots."""
-    graded = _graded_profiles(Inputs(spark, data_dir), CSV_COLUMNS)
+    graded = _graded(Inputs(spark, data_dir), "person")
     return slice_report(graded, CANDIDATE_FEATURES).withColumnRenamed("n_rows", "n_cars")
 
 
 def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per band and tenth of the probability range, what the latest model predicts and what occurs."""
-    graded = _graded_profiles(Inputs(spark, data_dir), PRICE_TASK.columns)
+    graded = _graded(Inputs(spark, data_dir))
     return calibration(graded).withColumnsRenamed({"class_label": "band", "n_rows": "n_cars"})
 
 
 def band_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the latest model's probability separates each band from the others."""
     inputs = Inputs(spark, data_dir)
-    areas = roc_auc(_graded_profiles(inputs, PRICE_TASK.columns), inputs.model.labels)
-    return areas.withColumnRenamed("class_label", "band")
+    return roc_auc(_graded(inputs), inputs.model.labels).withColumnRenamed("class_label", "band")
 
 
 def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,10 +78,7 @@ def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _graded(cars: DataFrame, model: Model) -> DataFrame:
-    return grade(predict(scorable_rows(cars, model, FEATURES), model), PRICE_TASK.label)
-
-
-def _graded_profiles(inputs: Inputs, columns: tuple[str, ...]) -> DataFrame:
-    """For reports that count each car several times: equal cars are counted first and scored once."""
-    return _graded(count_profiles(inputs.usable_cars, *columns), inputs.model)
+def _graded(inputs: Inputs, *keep: str) -> DataFrame:
+    """The latest model's hits and losses. Equal cars are counted first, so that each profile is scored once."""
+    profiles = count_profiles(inputs.usable_cars, *PRICE_TASK.columns, *keep)
+    return grade(predict(scorable_rows(profiles, inputs.model, FEATURES), inputs.model), PRICE_TASK.label)

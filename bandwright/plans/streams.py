@@ -3,7 +3,7 @@
 All but the model swap stop after each instalment and restart from their recorded progress.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
 
@@ -26,7 +26,7 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streamed request's one answer or rejection, by the latest saved model."""
     inputs = Inputs(spark, data_dir)
     service = AnswerService(spark, scratch_folder(spark, "answer-service"))
-    with _replay(inputs.requests, service.COLUMNS, "received_at") as requests:
+    with _replay(inputs.requests.select(*service.COLUMNS)) as requests:
         run_replays(partial(service.job, models=inputs.models, ranges=inputs.ranges), requests)
     return service.read().drop("model_id")
 
@@ -41,7 +41,7 @@ def stream_score_with_model_swap(spark: SparkSession, data_dir: str) -> DataFram
     cars, models = inputs.usable_cars, new_model_folder(spark)
     models.save(fit_model(cars.where(instalment_by_time(cars, "listed_at") == 0), PRICE_TASK, STANDARD_PENALTY))
     service = AnswerService(spark, scratch_folder(spark, "answer-service"))
-    with _replay(inputs.requests, service.COLUMNS, "received_at") as requests:
+    with _replay(inputs.requests.select(*service.COLUMNS)) as requests:
         for instalment in range(INSTALMENTS - 1):
             requests.deliver(instalment)
         running = service.job(requests.stream(), models, inputs.ranges).start()
@@ -60,7 +60,7 @@ def stream_band_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per hour of request time and predicted band, late ones included."""
     inputs = Inputs(spark, data_dir)
     monitor = BandMonitor(spark, scratch_folder(spark, "band-monitor"))
-    with _replay(inputs.requests, monitor.COLUMNS, "received_at") as requests:
+    with _replay(inputs.requests.select(*monitor.COLUMNS)) as requests:
         run_replays(partial(monitor.job, model=inputs.model), requests)
     return monitor.read()
 
@@ -69,7 +69,7 @@ def stream_reject_rate_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of unanswerable requests in six-hour windows that start every hour."""
     inputs = Inputs(spark, data_dir)
     monitor = RejectMonitor(spark, scratch_folder(spark, "reject-monitor"))
-    with _replay(inputs.requests, monitor.COLUMNS, "received_at") as requests:
+    with _replay(inputs.requests.select(*monitor.COLUMNS)) as requests:
         run_replays(partial(monitor.job, model=inputs.model), requests)
     return monitor.read()
 
@@ -78,10 +78,7 @@ def stream_outcome_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live confusion matrix once all requests, reports, corrections and withdrawals have arrived."""
     inputs = Inputs(spark, data_dir)
     confusion = LiveConfusion(spark, scratch_folder(spark, "live-confusion"))
-    with (
-        _replay(inputs.requests, confusion.COLUMNS, "received_at") as requests,
-        _replay(inputs.outcomes, inputs.outcomes.columns, "confirmed_at") as outcomes,
-    ):
+    with _replay(inputs.requests.select(*confusion.COLUMNS)) as requests, _replay(inputs.outcomes) as outcomes:
         run_replays(partial(confusion.job, model=inputs.model), requests, outcomes)
     return confusion.read()
 
@@ -97,7 +94,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_refit_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit as cars stream in; the last model's answer for each combination of features that occurred."""
     refit, models = ContinuousRefit(spark, scratch_folder(spark, "refit"), PRICE_TASK), new_model_folder(spark)
-    with _replay(Inputs(spark, data_dir).cars, PRICE_TASK.columns, "listed_at") as cars:
+    with _replay(Inputs(spark, data_dir).cars.select(*PRICE_TASK.columns)) as cars:
         run_replays(partial(refit.job, penalty=STANDARD_PENALTY, models=models), cars)
     return score(count_profiles(refit.read(), *FEATURES), models.load()).selectExpr(
         *FEATURES, "n_rows AS n_cars", "predicted_label AS predicted_band", "confidence"
@@ -105,6 +102,6 @@ def stream_refit_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @contextmanager
-def _replay(rows: DataFrame, columns: Sequence[str], arrival: str) -> Iterator[Replay]:
+def _replay(rows: DataFrame) -> Iterator[Replay]:
     with temporary_folder(rows.sparkSession, "replay") as folder:
-        yield Replay.of_table(rows, columns, arrival, folder)
+        yield Replay.of_table(rows, folder)

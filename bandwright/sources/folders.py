@@ -24,8 +24,8 @@ class SharedPath:
         return self._files.exists(self._path)
 
     def names_descending(self) -> Iterator[str]:
-        """The names in this folder, last first and fetched lazily. A missing folder is empty."""
-        entries = self._files.globStatus(self._path.suffix("/*")) or []
+        """The names in this folder that Spark does not hide, last first. A missing folder is empty."""
+        entries = self._files.globStatus(self._path.suffix("/[^_.]*")) or []
         for position in reversed(range(len(entries))):
             yield entries[position].getPath().getName()
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,22 +27,22 @@ def instalment_by_time(rows: DataFrame, time: str) -> Column:
 
 
 class Replay:
-    """Rows that wait in ``<folder>/staged`` until they are moved, unchanged, into the watched inbox."""
+    """Files that wait in ``<folder>/staged`` until they are moved, unchanged, into the watched inbox."""
 
     def __init__(self, spark: SparkSession, folder: str, read: Callable[[str], DataFrame]) -> None:
         self._spark = spark
         self._folder = folder
         self._read = read
-        SharedPath(spark, f"{folder}/inbox").create_folder()
+        self._staged = sorted(SharedPath(spark, f"{folder}/staged").names_descending())
+        self._inbox = SharedPath(spark, f"{folder}/inbox")
+        self._inbox.create_folder()
 
     @classmethod
-    def of_table(cls, rows: DataFrame, columns: Sequence[str], time: str, folder: str) -> Replay:
-        """Replay some `columns` of a table as Parquet files, in the order of its column `time`."""
-        staged = rows.select(*columns, instalment_by_time(rows, time).alias("instalment"))
-        writer = staged.write.partitionBy("instalment").option("parquet.block.row.count.limit", _ROW_GROUP_ROWS)
-        writer.parquet(f"{folder}/staged")
-        spark, schema = rows.sparkSession, rows.select(*columns).schema
-        return cls(spark, folder, lambda inbox: parquet_stream(spark, inbox, schema))
+    def of_table(cls, rows: DataFrame, folder: str) -> Replay:
+        """Replay a table as Parquet files, in the order in which it is stored."""
+        writer = rows.write.option("maxRecordsPerFile", ceil(rows.count() / INSTALMENTS))
+        writer.option("parquet.block.row.count.limit", _ROW_GROUP_ROWS).parquet(f"{folder}/staged")
+        return cls(rows.sparkSession, folder, lambda inbox: parquet_stream(rows.sparkSession, inbox, rows.schema))
 
     @classmethod
     def of_csv_lines(cls, lines: DataFrame, folder: str) -> Replay:
@@ -55,9 +56,9 @@ class Replay:
         return self._read(f"{self._folder}/inbox")
 
     def deliver(self, instalment: int) -> None:
-        staged = SharedPath(self._spark, f"{self._folder}/staged/instalment={instalment}")
-        if staged.exists():
-            staged.move_into(SharedPath(self._spark, f"{self._folder}/inbox"))
+        start, end = (len(self._staged) * number // INSTALMENTS for number in (instalment, instalment + 1))
+        for name in self._staged[start:end]:
+            SharedPath(self._spark, f"{self._folder}/staged/{name}").move_into(self._inbox)
 
 
 def run_replays(job: Callable[..., DataStreamWriter], *replays: Replay) -> None:
