@@ -41,8 +41,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the process's exit code."""
     arguments = _parser().parse_args(argv)
     if arguments.command == "list":
-        for name, query in named_queries().items():
-            print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+        print("\n".join(f"{name}: {inspect.getdoc(query).splitlines()[0]}" for name, query in named_queries().items()))
         return SUCCEEDED
     config = AppConfig(arguments.config) if arguments.config else None
     with _logging_to(config):

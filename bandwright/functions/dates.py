@@ -17,6 +17,6 @@ def month_start(time: str) -> Column:
 
 
 def in_period(time: str, start: date | None, end: date | None) -> Column:
-    """True from `start` up to but excluding `end`; None leaves that side open."""
-    bounds = [f"`{time}` {test} TIMESTAMP_NTZ '{day}'" for test, day in ((">=", start), ("<", end)) if day]
+    """True for a time or date from `start` up to but excluding `end`; None leaves that side open."""
+    bounds = [f"`{time}` {test} DATE '{day}'" for test, day in ((">=", start), ("<", end)) if day]
     return F.expr(" AND ".join([f"`{time}` IS NOT NULL", *bounds]))

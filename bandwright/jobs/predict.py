@@ -40,6 +40,7 @@ class DailyAnswers:
 
     Redeliveries carry the time of first receipt, so all copies of a request meet within one day. A run
     becomes visible all at once when it has finished; after a stop, the next run simply covers its days.
+    If the requests are partitioned by `received_day` themselves, a run reads only the days that are due.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -62,8 +63,10 @@ class DailyAnswers:
     def _score(
         self, requests: DataFrame, model: Model, ranges: DataFrame, start: date | None, end: date | None
     ) -> None:
-        due = with_verdict(requests.where(in_period("received_at", start, end)), model)
-        packed = pack_ids(due, F.to_date("received_at").alias("received_day"), "verdict")
+        if "received_day" not in requests.columns:
+            requests = requests.withColumn("received_day", F.to_date("received_at"))
+        due = with_verdict(requests.where(in_period("received_day", start, end)), model)
+        packed = pack_ids(due, "received_day", "verdict")
         # Without the hint every task would write a file for every day. It splits a day that is too large.
         by_day = packed.hint("rebalance", "received_day")
         self._table.commit(unpack_ids(with_price_range(spell_out(by_day, model.labels), ranges, model.labels)))

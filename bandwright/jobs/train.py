@@ -2,12 +2,12 @@
 
 import logging
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bandwright.cars import BANDS, CANDIDATE_FEATURES
+from bandwright.concurrency import map_concurrently
 from bandwright.functions.sampling import training_fold
 from bandwright.learning.training_sets import TrainingResult
 from bandwright.learning.tuning import CrossValidation
@@ -21,7 +21,6 @@ from bandwright.sources.tables import local_table
 
 log = logging.getLogger(__name__)
 
-_CONCURRENT_RUNS = 4
 _RUN_REPORT_SCHEMA = (
     "run_name string, is_valid boolean, n_usable bigint, elastic_net double, reg double, "
     "holdout_metric double, problems array<string>"
@@ -63,8 +62,7 @@ def train_configured_runs(runs: DataFrame, cars: DataFrame, models_root: str) ->
             report.append({"run_name": run.run_name, "is_valid": False, "problems": error.problems})
     if valid:
         profiles = _count_for_all_runs(cars, valid)
-        with ThreadPoolExecutor(_CONCURRENT_RUNS) as pool:
-            report += pool.map(lambda name: _train_run(profiles, name, valid[name], models_root), valid)
+        report += map_concurrently(spark, lambda name: _train_run(profiles, name, valid[name], models_root), valid)
     return local_table(spark, report, _RUN_REPORT_SCHEMA)
 
 

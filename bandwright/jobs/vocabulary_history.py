@@ -28,15 +28,17 @@ class VocabularyHistory:
     def merge(self, cars: DataFrame, *, since: date | None = None, until: date | None = None) -> None:
         """Merge the months after the last stored one, up to but excluding the month of `until`.
 
-        Only those months' cars and the stored counts of the month before are read. `since` starts at an
-        earlier month instead, to take in late rows. A month is always rebuilt from the month before it,
-        so merging it again changes nothing.
+        It needs only those months' cars and the stored counts of the month before: pass just the new cars, or a
+        table partitioned by `month_start`, and no earlier car is read. `since` starts at an earlier month, to take
+        in late rows. A month is always rebuilt from the month before it, so merging it again changes nothing.
         """
         stored = self._table.dates()
         if since is None and stored:
             since = stored[-1] + timedelta(days=31)
         start, end = (day and day.replace(day=1) for day in (since, until))
-        due = cars.where(in_period("listed_at", start, end)).withColumn("month_start", month_start("listed_at"))
+        if "month_start" not in cars.columns:
+            cars = cars.withColumn("month_start", month_start("listed_at"))
+        due = cars.where(in_period("month_start", start, end))
         counts = count_values(due, FEATURES, by=["month_start"]).withColumnRenamed("column_name", "feature")
         base = max((month for month in stored if month < start), default=None)
         if base:

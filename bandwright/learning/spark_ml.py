@@ -1,7 +1,6 @@
 """Fitting with Spark ML's own stages, which spreads every step of the optimiser over the cluster."""
 
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -11,6 +10,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bandwright.concurrency import map_concurrently
 from bandwright.functions.text import NOT_FOUND
 from bandwright.learning.in_task import ROLES, Candidate
 from bandwright.learning.newton import MAX_ITERATIONS
@@ -21,9 +21,6 @@ from bandwright.operators.scoring import code_columns, predict
 from bandwright.operators.vocabulary import Vocabulary, code_column
 from bandwright.sources.folders import materialize
 
-# Fits that run at the same time, to fill the gaps between each one's steps.
-_CONCURRENT_FITS = 4
-
 
 def fit_spark_ml(rows: DataFrame, task: Task, penalty: Penalty) -> PipelineModel:
     """Fit a stock Spark ML model on the usable rows, for systems that load and serve that format.
@@ -57,7 +54,8 @@ def fit_across_cluster(cells: DataFrame, task: Task, candidates: Sequence[Candid
     sizes = sorted(per_class.collect(), key=lambda size: (-size.n_encode, size.label))
     classes, labels = [size.label for size in sizes], [size.label for size in sizes if size.n_train]
 
-    def fit_candidate(position: int, candidate: Candidate) -> dict:
+    def fit_candidate(position: int) -> dict:
+        candidate = candidates[position]
         record = {role: sum(size[role] for size in sizes) for role in ROLES}
         record |= {"candidate": position, **candidate.penalty._asdict()}
         if not labels:
@@ -71,8 +69,7 @@ def fit_across_cluster(cells: DataFrame, task: Task, candidates: Sequence[Candid
             record[side] = _measure(_in_role(coded, f"n_{side}"), model, task.label, classes)
         return record | asdict(model) | {"objectives": regression.summary.objectiveHistory}
 
-    with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-        return list(pool.map(fit_candidate, range(len(candidates)), candidates))
+    return map_concurrently(cells.sparkSession, fit_candidate, range(len(candidates)))
 
 
 def _regression_stages(label: str, labels: list[str], candidate: Candidate, deviations: Mapping[str, float]) -> list:

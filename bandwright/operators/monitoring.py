@@ -22,16 +22,18 @@ def band_changes(requests: DataFrame, new: Model, old: Model | None = None) -> D
     """Per pair of the old and the new model's answer, the number of requests and of their dealers."""
     before = with_verdict(requests, old) if old else requests.withColumn("verdict", F.lit(UNSEEN))
     both = with_verdict(before.withColumnRenamed("verdict", "old"), new)
-    moves = distinct_requests(both.selectExpr("request_id", "dealer_id", "old", "verdict AS new"))
+    # Both reasons for a rejection make one answer here.
+    answers = (f"greatest(old, {UNSEEN}) AS old", f"greatest(verdict, {UNSEEN}) AS new")
+    moves = (
+        distinct_requests(both.selectExpr("request_id", "dealer_id", *answers))
+        .groupBy("old", "new")
+        .agg(F.count("*").alias("n_requests"), F.count_distinct("dealer_id").alias("n_dealers"))
+    )
     bands = (
         F.coalesce(text_at(labels, age), F.lit("unscored")).alias(f"{age}_band")
         for age, labels in (("old", old.labels if old else ()), ("new", new.labels))
     )
-    return (
-        count_profiles(moves, "old", "new", "dealer_id")
-        .groupBy(*bands)
-        .agg(F.sum("n_rows").alias("n_requests"), F.count_distinct("dealer_id").alias("n_dealers"))
-    )
+    return moves.select(*bands, "n_requests", "n_dealers")
 
 
 def unseen_values(requests: DataFrame, model: Model) -> DataFrame:

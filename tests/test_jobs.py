@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from bandwright.cars import PRICE_TASK, STANDARD_PENALTY
+from bandwright.concurrency import map_concurrently
 from bandwright.jobs.dealer_models import train_dealer_models
 from bandwright.jobs.labelled_table import LabelledRequests
 from bandwright.jobs.load_csv import load_csv_folder, loaded_rows, quarantined_lines
@@ -61,6 +62,16 @@ def test_each_valid_run_saves_its_own_model_below_the_root(spark, folder):
     assert ModelFolder(spark, run_model_folder(folder, "../up")).load().feature_names == ("doors",)
 
 
+def test_concurrent_jobs_stay_in_the_job_group_of_their_caller(spark):
+    context, key = spark.sparkContext, "spark.jobGroup.id"
+    context.setLocalProperty(key, "nightly")
+    try:
+        groups = map_concurrently(spark, lambda item: (item, context.getLocalProperty(key)), range(6))
+    finally:
+        context.setLocalProperty(key, None)
+    assert groups == [(item, "nightly") for item in range(6)]
+
+
 def test_a_saved_dealer_model_reproduces_its_reported_accuracy(spark, folder):
     cars = frame(spark, "cars", learnable_cars(151))
     [row] = train_dealer_models(cars, STANDARD_PENALTY, folder, min_cars=51).collect()
@@ -159,6 +170,18 @@ def test_daily_scoring_survives_a_stop_and_rescores_only_the_day_asked_for(spark
         answers.rescore_day(requests, ECHO_MODEL, ranges, date(2025, 1, 9))
 
 
+def test_a_daily_run_does_not_open_the_partitions_of_finished_days(spark, tmp_path, folder, ranges):
+    files = [tmp_path / f"requests/received_day=2025-01-0{day}/0.parquet" for day in (1, 2)]
+    for day, path in enumerate(files, start=1):
+        write_rows(path, "price_requests", [request(day, datetime(2025, 1, day))])
+    requests, answers = spark.read.parquet(f"{tmp_path}/requests"), DailyAnswers(spark, folder)
+    answers.score_new_days(requests, ECHO_MODEL, ranges, until=date(2025, 1, 2))
+    # Corrupted on purpose, so that reading it again would fail.
+    files[0].write_bytes(b"")
+    answers.score_new_days(requests, ECHO_MODEL, ranges, until=None)
+    assert sorted_rows(answers.read(), "request_id", F.day("received_day")) == [(1, 1), (2, 2)]
+
+
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0, 1)])
 def test_labelled_requests_ignore_the_order_and_repetition_of_batches(spark, folder, order):
     requests = frame(spark, "price_requests", [request(1), request(1), request(2), request(3, doors=None)])
