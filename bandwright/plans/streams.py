@@ -44,7 +44,7 @@ def stream_score_with_model_swap(spark: SparkSession, data_dir: str) -> DataFram
     with _replay(inputs.requests.select(*service.COLUMNS)) as requests:
         for instalment in range(INSTALMENTS - 1):
             requests.deliver(instalment)
-        running = service.job(requests.stream(), models, inputs.ranges).start()
+        running = service.job(requests.stream, models, inputs.ranges).start()
         try:
             retrained = fit_model(cars, PRICE_TASK, STANDARD_PENALTY)
             running.processAllAvailable()

@@ -24,15 +24,14 @@ _STRICT_FILES = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 _QUOTED_FIELD = '(?<![^,])"(?:[^"]++|"")*+"(?![^,])'
 
 
-def write_csv_folder(lines: DataFrame, folder: str, *outer_partitions: str) -> None:
+def write_csv_folder(lines: DataFrame, folder: str) -> None:
     """Lay logged lines out as one file per `file_name`, in the order of `line_id`.
 
     Each file gets a folder of its name. The rebalance hint cuts a file into parts only if it is too
     large for one task.
     """
-    partitions = (*outer_partitions, "file_name")
-    ordered = lines.hint("rebalance", "file_name").sortWithinPartitions(*partitions, "line_id")
-    ordered.select(*partitions, "line_text").write.partitionBy(*partitions).text(folder)
+    ordered = lines.hint("rebalance", "file_name").sortWithinPartitions("file_name", "line_id")
+    ordered.select("file_name", "line_text").write.partitionBy("file_name").text(folder)
 
 
 def read_csv_folder(spark: SparkSession, folder: str, columns: Sequence[str] = CSV_COLUMNS) -> DataFrame:

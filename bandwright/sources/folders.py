@@ -1,7 +1,5 @@
 """Folders on the cluster's shared file system: scratch space, checkpoints and small file operations."""
 
-from __future__ import annotations
-
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -14,7 +12,7 @@ class SharedPath:
     """A path on any file system that Spark can read, such as HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
@@ -23,11 +21,11 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def names_descending(self) -> Iterator[str]:
-        """The names in this folder that Spark does not hide, last first. A missing folder is empty."""
-        entries = self._files.globStatus(self._path.suffix("/[^_.]*")) or []
+    def names_descending(self, depth: int = 1) -> Iterator[str]:
+        """The relative paths `depth` levels below, last first, without hidden ones. A missing folder is empty."""
+        entries = self._files.globStatus(self._path.suffix("/[^_.]*" * depth)) or []
         for position in reversed(range(len(entries))):
-            yield entries[position].getPath().getName()
+            yield "/".join(entries[position].getPath().toString().split("/")[-depth:])
 
     def create_folder(self) -> None:
         self._files.mkdirs(self._path)
@@ -36,9 +34,10 @@ class SharedPath:
         """Fails if the file exists."""
         self._files.create(self._path, False).close()
 
-    def move_into(self, folder: SharedPath) -> None:
-        if not self._files.rename(self._path, folder._path.suffix("/" + self._path.getName())):
-            raise OSError(f"cannot move {self} into {folder}")
+    def move_within(self, source: str, target: str) -> None:
+        """Move a file; both paths are relative to this folder."""
+        if not self._files.rename(self._path.suffix(f"/{source}"), self._path.suffix(f"/{target}")):
+            raise OSError(f"cannot move {source} to {target} in {self}")
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from itertools import groupby
 from math import ceil
+from posixpath import dirname
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -27,38 +29,45 @@ def instalment_by_time(rows: DataFrame, time: str) -> Column:
 
 
 class Replay:
-    """Files that wait in ``<folder>/staged`` until they are moved, unchanged, into the watched inbox."""
+    """Files that wait in ``<folder>/staged`` until they are moved, unchanged, into the watched ``<folder>/inbox``.
 
-    def __init__(self, spark: SparkSession, folder: str, read: Callable[[str], DataFrame]) -> None:
-        self._spark = spark
-        self._folder = folder
-        self._read = read
-        self._staged = sorted(SharedPath(spark, f"{folder}/staged").names_descending())
-        self._inbox = SharedPath(spark, f"{folder}/inbox")
-        self._inbox.create_folder()
+    `files` gives each one's path in the two folders, in the order of delivery.
+    """
+
+    def __init__(self, stream: DataFrame, folder: str, files: Sequence[tuple[str, str]]) -> None:
+        self.stream = stream
+        self._folder = SharedPath(stream.sparkSession, folder)
+        self._files = files
 
     @classmethod
     def of_table(cls, rows: DataFrame, folder: str) -> Replay:
         """Replay a table as Parquet files, in the order in which it is stored."""
+        spark = rows.sparkSession
         writer = rows.write.option("maxRecordsPerFile", ceil(rows.count() / INSTALMENTS))
         writer.option("parquet.block.row.count.limit", _ROW_GROUP_ROWS).parquet(f"{folder}/staged")
-        return cls(rows.sparkSession, folder, lambda inbox: parquet_stream(rows.sparkSession, inbox, rows.schema))
+        files = [(name, name) for name in sorted(SharedPath(spark, f"{folder}/staged").names_descending())]
+        SharedPath(spark, f"{folder}/inbox").create_folder()
+        return cls(parquet_stream(spark, f"{folder}/inbox", rows.schema), folder, files)
 
     @classmethod
     def of_csv_lines(cls, lines: DataFrame, folder: str) -> Replay:
-        """Replay logged CSV lines as whole files."""
+        """Replay logged CSV lines as files of their own names. The parts of a cut file arrive in separate folders."""
         spark = lines.sparkSession
-        staged = lines.withColumn("instalment", F.pmod(F.xxhash64("file_name"), F.lit(INSTALMENTS)))
-        write_csv_folder(staged, f"{folder}/staged", "instalment")
-        return cls(spark, folder, lambda inbox: read_csv_lines(file_stream(spark), inbox))
-
-    def stream(self) -> DataFrame:
-        return self._read(f"{self._folder}/inbox")
+        write_csv_folder(lines, f"{folder}/staged")
+        parts = sorted(SharedPath(spark, f"{folder}/staged").names_descending(depth=2))
+        files = [
+            (part, f"{number}/{partition.removeprefix('file_name=')}")
+            for partition, own_parts in groupby(parts, dirname)
+            for number, part in enumerate(own_parts)
+        ]
+        for number in {"0", *(dirname(target) for _, target in files)}:
+            SharedPath(spark, f"{folder}/inbox/{number}").create_folder()
+        return cls(read_csv_lines(file_stream(spark), f"{folder}/inbox"), folder, files)
 
     def deliver(self, instalment: int) -> None:
-        start, end = (len(self._staged) * number // INSTALMENTS for number in (instalment, instalment + 1))
-        for name in self._staged[start:end]:
-            SharedPath(self._spark, f"{self._folder}/staged/{name}").move_into(self._inbox)
+        start, end = (len(self._files) * number // INSTALMENTS for number in (instalment, instalment + 1))
+        for staged, delivered in self._files[start:end]:
+            self._folder.move_within(f"staged/{staged}", f"inbox/{delivered}")
 
 
 def run_replays(job: Callable[..., DataStreamWriter], *replays: Replay) -> None:
@@ -66,4 +75,4 @@ def run_replays(job: Callable[..., DataStreamWriter], *replays: Replay) -> None:
     for instalment in range(INSTALMENTS):
         for replay in replays:
             replay.deliver(instalment)
-        catch_up(job(*(replay.stream() for replay in replays)))
+        catch_up(job(*(replay.stream for replay in replays)))

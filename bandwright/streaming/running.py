@@ -12,14 +12,14 @@ _MAX_FILE_AGE = "36500d"
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A reader for a watched folder, whose batches stay in proportion to the cluster."""
+    """A reader for the files that appear anywhere below a folder, in batches in proportion to the cluster."""
     batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_MAX_FILE_AGE)
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_MAX_FILE_AGE, recursiveFileLookup=True)
 
 
 def parquet_stream(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """The rows of the Parquet files that appear anywhere below `folder`."""
-    return file_stream(spark).schema(schema).option("recursiveFileLookup", True).parquet(folder)
+    return file_stream(spark).schema(schema).parquet(folder)
 
 
 def resumable(stream: DataFrame, folder: str) -> DataStreamWriter:

@@ -3,9 +3,11 @@
 from datetime import datetime
 from importlib import import_module
 
+import pyarrow.parquet as pq
 import pytest
 
 from bandwright.limits import BROADCAST_BYTES, SORT_BYTES
+from bandwright.sources.csv_files import write_csv_folder
 from tests import samples
 from tests.support import assert_matches_sql, write_tables
 
@@ -95,3 +97,15 @@ def test_when_nothing_fits_a_broadcast_or_a_task(spark, odd_dir, configured, nam
     }
     with configured(tight):
         check(spark, name, odd_dir)
+
+
+@pytest.mark.parametrize("name", ["scan_csv", "scan_csv_malformed", "stream_csv_ingest"])
+def test_when_a_file_is_too_large_for_one_task(spark, tmp_path, configured, name):
+    data_dir = write_tables(tmp_path, **samples.odd_tables())
+    lines = f"{data_dir}/car_lines.parquet"
+    pq.write_table(pq.read_table(lines), lines, row_group_size=50)
+    small_tasks = {"spark.sql.files.maxPartitionBytes": 4000, "spark.sql.adaptive.advisoryPartitionSizeInBytes": 500}
+    with configured(small_tasks):
+        write_csv_folder(spark.read.parquet(lines), f"{tmp_path}/files")
+        assert len(list(tmp_path.glob("files/file_name=a.csv/part-*"))) > 1
+        check(spark, name, data_dir)
