@@ -76,7 +76,7 @@ class _EncodedSet:
         return {
             "labels": [classes[code] for code in self._learned],
             "intercepts": solution.intercepts.tolist(),
-            "features": [(name, levels[name], self._deviations[name], weights[name]) for name in features],
+            "features": [(name, levels[name], self._deviations[name], weights[name], None) for name in features],
             "objectives": solution.objectives,
             "train": train,
             "test": test,

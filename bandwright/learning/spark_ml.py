@@ -48,7 +48,7 @@ def fit_across_cluster(cells: DataFrame, task: Task, candidates: Sequence[Candid
     vocabulary = Vocabulary(_in_role(cells, "n_encode"), task.features)
     coded = materialize(vocabulary.encode(cells, unknown="null").drop(*task.features))
     deviations = vocabulary.deviations()
-    levels = vocabulary.levels(task.features) if with_levels else dict.fromkeys(task.features, ())
+    levels, tables = vocabulary.for_model() if with_levels else ({}, {})
 
     per_class = coded.groupBy(F.col(task.label).alias("label")).agg(*(F.sum(role).alias(role) for role in ROLES))
     sizes = sorted(per_class.collect(), key=lambda size: (-size.n_encode, size.label))
@@ -62,8 +62,10 @@ def fit_across_cluster(cells: DataFrame, task: Task, candidates: Sequence[Candid
             return record
         stages = _regression_stages(task.label, labels, candidate, deviations)
         regression = Pipeline(stages=stages).fit(_in_role(coded, "n_train")).stages[-1]
-        weights = zip(candidate.features, regression.coefficientMatrix.toArray().T.tolist())
-        features = tuple(Feature(name, tuple(levels[name]), deviations[name], tuple(w)) for name, w in weights)
+        features = tuple(
+            Feature(name, tuple(levels.get(name, ())), deviations[name], tuple(weights), tables.get(name))
+            for name, weights in zip(candidate.features, regression.coefficientMatrix.toArray().T.tolist())
+        )
         model = Model(*candidate.penalty, tuple(labels), _intercepts(regression), features)
         for side in ("train", "test"):
             record[side] = _measure(_in_role(coded, f"n_{side}"), model, task.label, classes)
@@ -104,6 +106,6 @@ def _intercepts(regression: LogisticRegressionModel) -> tuple[float, ...]:
 
 def _measure(coded: DataFrame, model: Model, label: str, classes: Sequence[str]) -> list:
     """The tally of cells that have the codes of the model's vocabularies."""
-    codes = (F.coalesce(F.col(code_column(name)).cast("int"), F.lit(NOT_FOUND)) for name in model.feature_names)
+    codes = (F.coalesce(F.col(code_column(name)).cast("long"), F.lit(NOT_FOUND)) for name in model.feature_names)
     scored = predict(coded.withColumns(dict(zip(code_columns(model), codes))), model)
     return tally(grade(scored, label), classes).first().tally

@@ -14,9 +14,11 @@ from bandwright.functions.text import all_present, require_text_columns
 
 MODEL_SCHEMA = (
     "elastic_net double, reg double, labels array<string>, intercepts array<double>, "
-    "features array<struct<name string, levels array<string>, deviation double, weights array<double>>>"
+    "features array<struct<"
+    "name string, levels array<string>, deviation double, weights array<double>, levels_table string>>"
 )
 MODEL_COLUMNS = ("elastic_net", "reg", "labels", "intercepts", "features")
+LEVELS_SCHEMA = "category string, code bigint"
 
 
 class NoTrainingRowsError(ValueError):
@@ -66,12 +68,17 @@ def penalty_grid(elastic_nets: Iterable[float], regs: Iterable[float]) -> tuple[
 
 @dataclass(frozen=True)
 class Feature:
-    """One input of a model. A value's code is its position in `levels`; `weights` has one entry per label."""
+    """One input of a model. A value's code is its position in `levels`; `weights` has one entry per label.
+
+    A vocabulary too large to be listed stays distributed: `levels` is then empty, and `levels_table` is the path
+    of a Parquet table of `LEVELS_SCHEMA`.
+    """
 
     name: str
     levels: tuple[str, ...]
     deviation: float
     weights: tuple[float, ...]
+    levels_table: str | None = None
 
     @property
     def slopes(self) -> tuple[float, ...]:
@@ -103,8 +110,15 @@ class Model:
     def feature_names(self) -> tuple[str, ...]:
         return tuple(feature.name for feature in self.features)
 
+    def require_listed_levels(self) -> None:
+        """For the reports that go through a model's levels instead of looking values up."""
+        if stored := [feature.name for feature in self.features if feature.levels_table]:
+            raise ValueError(f"the vocabularies of {stored} are too large to be listed")
+
     @classmethod
     def from_row(cls, row: Row) -> Model:
         """Build a model from a row that has the columns of `MODEL_SCHEMA`."""
-        features = (Feature(f.name, tuple(f.levels), f.deviation, tuple(f.weights)) for f in row.features)
-        return cls(row.elastic_net, row.reg, tuple(row.labels), tuple(row.intercepts), tuple(features))
+        features = tuple(
+            Feature(f.name, tuple(f.levels), f.deviation, tuple(f.weights), f.levels_table) for f in row.features
+        )
+        return cls(row.elastic_net, row.reg, tuple(row.labels), tuple(row.intercepts), features)

@@ -68,6 +68,7 @@ def price_table(requests: DataFrame, model: Model, ranges: DataFrame) -> DataFra
     A combination is numbered by reading its codes as the digits of one number. A range of those numbers
     then spreads the combinations over the cluster, and requests are counted under one narrow key.
     """
+    model.require_listed_levels()
     codes = code_columns(model)
     sizes = [len(feature.levels) for feature in model.features]
     steps = [prod(sizes[:position]) for position in range(len(sizes))]

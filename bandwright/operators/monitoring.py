@@ -63,6 +63,7 @@ def swapped_inputs(requests: DataFrame, model: Model) -> DataFrame:
 
     Senders give the inputs by position, so many such requests point to one who has the order wrong.
     """
+    model.require_listed_levels()
     rejected = encode(requests.where(all_present(FEATURES)), model).where(~is_known(model))
     once = rejected.select("request_id", "dealer_id", *FEATURES).distinct()
 

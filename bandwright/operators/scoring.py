@@ -1,4 +1,4 @@
-"""Applying models as plain arithmetic on columns: no shuffle, no Python, all inside generated code.
+"""Applying models as plain arithmetic on columns, inside generated code. Only long vocabularies need a join.
 
 Scoring has two steps so that a caller can remove repeated rows between them, while a row is only a few
 integers. `encode` adds ``code_<i>`` for each model feature, and `predict` turns those into:
@@ -14,7 +14,7 @@ Spark copy the whole formula into the filter.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bandwright.functions.text import (
@@ -26,8 +26,9 @@ from bandwright.functions.text import (
     text_array,
     text_at,
 )
-from bandwright.model import Model, Task
+from bandwright.model import LEVELS_SCHEMA, Feature, Model, Task
 from bandwright.operators.lookups import lookup
+from bandwright.sources.folders import materialize
 from bandwright.sources.tables import local_table
 
 # The score of a label that takes no part.
@@ -41,15 +42,17 @@ def code_columns(model: Model) -> list[str]:
 def encode(rows: DataFrame, model: Model) -> DataFrame:
     """Add each feature's code by the model's own vocabulary; `NOT_FOUND` for a value that it does not hold."""
     require_text_columns(rows, model.feature_names)
+    stored = [feature for feature in model.features if feature.levels_table]
     codes = {}
     for code, feature in zip(code_columns(model), model.features):
-        if len(feature.levels) <= MAX_LITERAL_TEXTS:
+        if not feature.levels_table and len(feature.levels) <= MAX_LITERAL_TEXTS:
             codes[code] = position_in(feature.levels, feature.name)
-        else:
-            entries = [{feature.name: level, code: position} for position, level in enumerate(feature.levels)]
-            levels = local_table(rows.sparkSession, entries, f"`{feature.name}` string, {code} int")
-            rows = lookup(rows.drop(code), levels, feature.name)
-            codes[code] = F.coalesce(code, F.lit(NOT_FOUND))
+            continue
+        # A large lookup reads its input more than once; stacking several would multiply that each time.
+        if feature in stored[1:]:
+            rows = materialize(rows)
+        rows = lookup(rows.drop(code), _levels_of(rows.sparkSession, feature).toDF(feature.name, code), feature.name)
+        codes[code] = F.coalesce(code, F.lit(NOT_FOUND))
     return rows.withColumns(codes)
 
 
@@ -87,8 +90,9 @@ def score_by_key(rows: DataFrame, models: DataFrame, key: str, task: Task) -> Da
     """
     classes, inputs = range(len(task.classes)), range(len(task.features))
     by_name = (f"get(filter(features, f -> f.name = '{name}'), 0) AS f{i}" for i, name in enumerate(task.features))
+    unlisted = "raise_error('a model has vocabularies that are too large to be listed; score with it alone')"
     parameters = {
-        **{f"levels_{i}": f"f{i}.levels" for i in inputs},
+        **{f"levels_{i}": f"if(f{i}.levels_table IS NULL, f{i}.levels, {unlisted})" for i in inputs},
         **{f"slope_{i}_{k}": f"try_divide(get(f{i}.weights, {k}), f{i}.deviation)" for i in inputs for k in classes},
         **{f"intercept_{k}": f"get(intercepts, {k})" for k in classes},
     }
@@ -133,6 +137,13 @@ def explain(scored: DataFrame, model: Model) -> DataFrame:
     return ranked.withColumn("top_feature", top_feature).drop("other_scores", "second_best")
 
 
+def _levels_of(spark: SparkSession, feature: Feature) -> DataFrame:
+    if feature.levels_table:
+        return spark.read.schema(LEVELS_SCHEMA).parquet(feature.levels_table)
+    entries = [{"category": level, "code": code} for code, level in enumerate(feature.levels)]
+    return local_table(spark, entries, LEVELS_SCHEMA)
+
+
 def _softmax_regression(encoded: DataFrame, intercepts: Sequence[str], slopes: Sequence[Sequence[str]]) -> DataFrame:
     """Add the outputs, given the parameters as SQL terms; ``slopes[i][k]`` belongs to feature i and label k.
 

@@ -14,7 +14,7 @@ from bandwright.limits import BROADCAST_BYTES, MODEL_BYTES
 from bandwright.operators.counting import count_values, with_zero_rows
 from bandwright.operators.lookups import split_lookup
 from bandwright.operators.ranking import number_rows
-from bandwright.sources.folders import materialize, materialize_and_measure
+from bandwright.sources.folders import materialize, materialize_and_measure, scratch_folder
 
 UNKNOWN_POLICIES = ("error", "skip", "keep", "null")
 
@@ -65,6 +65,15 @@ class Vocabulary:
                 levels[entry.column_name].append(entry.category)
         return levels
 
+    def for_model(self) -> tuple[dict[str, list[str]], dict[str, str]]:
+        """The `levels` of the columns within their share of `MODEL_BYTES`, and new tables' paths for the others."""
+        share = MODEL_BYTES.of(self._spark) // len(self.columns)
+        large = [column for column in self.columns if self._sizes[column].n_bytes > share]
+        paths = {column: scratch_folder(self._spark, "levels") for column in large}
+        for column, path in paths.items():
+            self.table.where(F.col("column_name") == column).select("category", "code").write.parquet(path)
+        return self.levels([column for column in self.columns if column not in large]), paths
+
     def encode(self, rows: DataFrame, unknown: str = "error") -> DataFrame:
         """Add each column's code as the double ``<column>_indexer``.
 

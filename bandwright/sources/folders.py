@@ -16,7 +16,7 @@ class SharedPath:
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
-        return self._path.toString()
+        return self._files.makeQualified(self._path).toString()
 
     def exists(self) -> bool:
         return self._files.exists(self._path)

@@ -6,14 +6,15 @@ One job at a time may save to a folder.
 """
 
 import logging
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import UTC, datetime
 from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from bandwright.model import Model
+from bandwright.model import LEVELS_SCHEMA, Feature, Model
 from bandwright.sources.folders import SharedPath
 from bandwright.sources.tables import SCHEMAS, local_table
 
@@ -55,6 +56,7 @@ class ModelFolder:
 
     def save(self, model: Model) -> int:
         """Put `model` into service in place of the current one and return its id."""
+        model = replace(model, features=tuple(map(self._with_own_levels_table, model.features)))
         timeline = self._timeline()
         model_id = max((earlier.model_id for earlier in timeline), default=0) + 1
         # The new model must come last even if this machine's clock is behind.
@@ -73,6 +75,14 @@ class ModelFolder:
         branches = " ".join(f"WHEN `{time}` >= TIMESTAMP_NTZ '{at}' THEN {id_}L" for at, id_ in timeline)
         return F.expr(f"CASE {branches} END" if timeline else "bigint(NULL)")
 
+    def _with_own_levels_table(self, feature: Feature) -> Feature:
+        """Copy a stored vocabulary into the folder, so that the saved model depends on nothing outside it."""
+        if not feature.levels_table:
+            return feature
+        copy = str(SharedPath(self._spark, f"{self.path}/_levels/{uuid4().hex}"))
+        self._spark.read.schema(LEVELS_SCHEMA).parquet(feature.levels_table).write.parquet(copy)
+        return replace(feature, levels_table=copy)
+
     def _timeline(self) -> list[Row]:
         """The `saved_at` and `model_id` of each model, newest first."""
         return sorted(self.history().select("saved_at", "model_id").collect(), reverse=True)

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import cloudpickle
+from pyspark.errors import PySparkException
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
@@ -24,9 +25,10 @@ from bandwright.learning.in_task import fit_in_task
 from bandwright.learning.newton import Problem, fit_softmax
 from bandwright.learning.training_sets import TrainingSets, fit_model
 from bandwright.learning.tuning import CrossValidation, best_first
-from bandwright.limits import FIT_BYTES
+from bandwright.limits import BROADCAST_BYTES, FIT_BYTES, MODEL_BYTES
 from bandwright.model import NoTrainingRowsError, Penalty, Task, penalty_grid
-from bandwright.operators.evaluation import grade, metric_report
+from bandwright.operators.demand import price_table
+from bandwright.operators.evaluation import compare_models, grade, metric_report
 from bandwright.operators.scoring import score
 from tests.brute_force import PlainFit, softmax
 from tests.samples import ECHO_MODEL, car, learnable_cars
@@ -124,6 +126,29 @@ def test_a_vocabulary_too_long_for_a_literal_is_scored_alike(spark):
     assert all(plain.accepts(row, row.predicted_label) for row in scored.values())
 
 
+def test_vocabularies_too_large_to_be_listed_are_saved_and_applied_as_tables(spark, configured, models):
+    rows = [row | {"doors": f"d{i**2 % 199}", "safety": f"s{i**2 % 61}"} for i, row in enumerate(learnable_cars(300))]
+    unscorable = [car(-1, None, doors="new", safety="s1"), car(-2, None, doors="d1", safety=None)]
+    cars = frame(spark, "cars", rows + unscorable)
+    with configured({FIT_BYTES.key: 0, MODEL_BYTES.key: 2000, BROADCAST_BYTES.key: 300}):
+        models.save(fit_model(cars, PRICE_TASK, FIRM))
+        model = models.load()
+        scored = by_key(score(cars, model), "car_id")
+
+    stored = {feature.name: feature.levels_table for feature in model.features if not feature.levels}
+    assert list(stored) == ["doors", "safety"] and all(models.path in path for path in stored.values())
+    assert scored[-1].predicted_label is scored[-2].predicted_label is None
+    plain = PlainFit(rows, FIRM)
+    for row in rows:
+        found = scored[row["car_id"]]
+        assert found.code_1 / model.features[1].deviation == approx(plain.scaled["doors"][row["doors"]])
+        assert dict(zip(found.labels, found.probabilities)) == approx(plain.probabilities(row), abs=1e-3)
+    with pytest.raises(ValueError, match="too large to be listed"):
+        price_table(frame(spark, "price_requests", []), model, frame(spark, "price_ranges", []))
+    with pytest.raises(PySparkException, match="too large to be listed"):
+        compare_models(cars, models.history(), PRICE_TASK)
+
+
 @pytest.mark.parametrize(("encode_on_all", "is_known"), [(True, True), (False, False)])
 def test_held_out_values_enter_the_vocabulary_only_if_wanted(spark, encode_on_all, is_known):
     cars = frame(spark, "cars", [*learnable_cars(60), car(-1, doors="held out only")])

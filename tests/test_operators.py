@@ -58,7 +58,7 @@ def test_decoding_refuses_codes_outside_the_vocabulary(spark, any_size):
             decode(code)
 
 
-def test_a_vocabulary_too_large_for_a_model_is_refused(spark, configured):
+def test_a_large_vocabulary_is_never_collected(spark, configured):
     with configured({MODEL_BYTES.key: 10}), pytest.raises(ValueError, match=MODEL_BYTES.key):
         Vocabulary(texts(spark, "abc"), ["text"]).levels(["text"])
 
