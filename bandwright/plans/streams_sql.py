@@ -5,7 +5,7 @@ from bandwright.plans.inputs_sql import ANSWERS, IS_BAND, IS_COMPLETE, PRICED_AN
 
 STREAM_SCORE_REQUESTS = f"SELECT request_id, status, predicted_band, confidence, price_range FROM {PRICED_ANSWERS}"
 
-STREAM_CSV_INGEST = f"SELECT * FROM ({SCAN_CSV}) WHERE {IS_BAND} AND {IS_COMPLETE}"
+STREAM_CSV_INGEST = f"WITH lines AS MATERIALIZED ({SCAN_CSV}) SELECT * FROM lines WHERE {IS_BAND} AND {IS_COMPLETE}"
 
 STREAM_BAND_COUNTS_HOURLY = f"""
 SELECT date_trunc('hour', requested_at) AS hour_start, predicted_band, count(*) AS n_requests,
