@@ -1,6 +1,6 @@
 """Left joins to a lookup table with one row per key, safe for any table size and for hot keys."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bandwright.functions.sizes import row_bytes, total_bytes
@@ -8,19 +8,40 @@ from bandwright.limits import BROADCAST_BYTES
 from bandwright.sources.folders import materialize, materialize_and_measure
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Add the columns of `table` to `rows`, null where the key is absent.
+class MeasuredTable:
+    """`rows` computed once into the shared folder, with their number, their size and any further `measures`."""
 
-    The table is measured first. If it is small it is broadcast. Otherwise only the entries of the most
-    frequent keys are: fewer than n keys can each hold more than 1/n of the rows, which bounds their size.
-    """
-    limit = BROADCAST_BYTES.of(rows.sparkSession)
-    table, size = materialize_and_measure(table, total=total_bytes(table), widest=F.max(row_bytes(table)))
-    if size["total"] <= limit:
-        return rows.join(F.broadcast(table), key, "left")
-    uses, counted = materialize_and_measure(rows.groupBy(key).count(), n_rows=F.zeroifnull(F.sum("count")))
-    hot_keys = uses.where(F.col("count") * float(limit // size["widest"]) > counted["n_rows"])
-    return split_lookup(rows, table, key, head=materialize(table.join(hot_keys, key, "left_semi")))
+    def __init__(self, rows: DataFrame, **measures: Column) -> None:
+        self.rows, self.measures = materialize_and_measure(
+            rows, n_rows=F.count("*"), n_bytes=total_bytes(rows), **measures
+        )
+        self.n_rows = self.measures["n_rows"]
+        self._limit = BROADCAST_BYTES.of(rows.sparkSession)
+        self._is_small = self.measures["n_bytes"] <= self._limit
+
+    def join_side(self) -> DataFrame:
+        """The rows for a join without hot keys: broadcast if they are few enough, else left to a shuffle."""
+        return F.broadcast(self.rows) if self._is_small else self.rows
+
+    def look_up(self, rows: DataFrame, key: str, **renamed: str) -> DataFrame:
+        """Add this table's columns to `rows`, null where `key` is absent. ``new="old"`` renames a column first.
+
+        A small table is broadcast. Of a large one only the hot entries are: those whose share of `rows` exceeds
+        their share of the broadcast limit. Shares add up to one, so together they stay within that limit.
+        """
+        table = self.rows.withColumnsRenamed({old: new for new, old in renamed.items()})
+        if self._is_small:
+            return rows.join(F.broadcast(table), key, "left")
+        uses, counted = materialize_and_measure(
+            rows.groupBy(key).agg(F.count("*").alias("n_uses")), n_rows=F.zeroifnull(F.sum("n_uses"))
+        )
+        is_hot = F.col("n_uses") * float(self._limit) > row_bytes(table) * float(counted["n_rows"])
+        return split_lookup(rows, table, key, head=materialize(table.join(uses, key).where(is_hot).drop("n_uses")))
+
+
+def lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """`MeasuredTable.look_up` for a table that is used once."""
+    return MeasuredTable(table).look_up(rows, key)
 
 
 def split_lookup(rows: DataFrame, table: DataFrame, key: str, head: DataFrame) -> DataFrame:

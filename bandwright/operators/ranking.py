@@ -16,7 +16,11 @@ def number_rows(
     if largest_group_bytes <= SORT_BYTES.of(rows.sparkSession):
         position = F.row_number().over(Window.partitionBy(*group).orderBy(*order)) - 1
         return rows.withColumn(name, position.cast("long"))
+    return number_across_cluster(rows, group, order, name)
 
+
+def number_across_cluster(rows: DataFrame, group: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
+    """`number_rows` for groups of any size. Rows that tie in `order` get adjacent positions."""
     # Sort across the cluster, count within each slice, and add the sizes of the slices before it. Range
     # boundaries come from a sample, so the slices are fixed by a checkpoint before they are read twice.
     in_order = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)

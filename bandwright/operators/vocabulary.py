@@ -160,14 +160,14 @@ class Vocabulary:
 
     def _join(self, rows: DataFrame, column: str, *, category: str, code: str, key: str) -> DataFrame:
         """Left join one column's entries, named `category` and `code`, on whichever of the two is `key`."""
-        entries = self.table.where(F.col("column_name") == column).select(
-            F.col("category").alias(category), F.col("code").alias(code)
-        )
+        entries = self.table.where(F.col("column_name") == column)
+        named = [F.col("category").alias(category), F.col("code").alias(code)]
         if self._fits_broadcast(column):
-            return rows.join(F.broadcast(entries), key, "left")
-        # Codes follow frequency, so the lowest ones that fit a broadcast include every hot value.
-        n_head = BROADCAST_BYTES.of(self._spark) // self._sizes[column].widest
-        return split_lookup(rows, entries, key, head=entries.where(F.col(code) < n_head))
+            return rows.join(F.broadcast(entries.select(*named)), key, "left")
+        # A value is hot if its share of the rows exceeds its share of the limit, so the hot ones fit the limit.
+        allowance = F.col("n_rows") * (BROADCAST_BYTES.of(self._spark) / self._sizes[column].n_rows)
+        head = entries.where(row_bytes(entries) < allowance)
+        return split_lookup(rows, entries.select(*named), key, head.select(*named))
 
 
 def _size_of(column: str) -> Column:
@@ -177,7 +177,6 @@ def _size_of(column: str) -> Column:
         f"""struct(
             zeroifnull(sum({own})) AS n_values,
             zeroifnull(sum({own} * n_rows)) AS n_rows,
-            zeroifnull(sum({own} * n_bytes)) AS n_bytes,
-            max({own} * n_bytes) AS widest
+            zeroifnull(sum({own} * n_bytes)) AS n_bytes
         )"""
     )
