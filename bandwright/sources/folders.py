@@ -73,8 +73,15 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, so that neither reuse nor a lost executor repeats it."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    spark = rows.sparkSession
+    shared_folder(spark)
+    stored = rows.checkpoint()
+    plan = stored._jdf.queryExecution().logical()
+    if plan.stats().sizeInBytes() < 1 << 63:
+        return stored
+    # A checkpoint inherits its plan's size estimate, and a join multiplies estimates. In a loop, the number of digits
+    # would double with each pass, until planning took minutes. So an estimate that says nothing is dropped.
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(plan.rdd(), plan.schema(), False), spark)
 
 
 def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
