@@ -56,14 +56,15 @@ def main(argv: Sequence[str] | None = None) -> int:
             return FAILED
 
 
-def _train(spark: SparkSession, config: AppConfig, _: argparse.Namespace) -> int:
-    train_from_csv(spark, config.csv_folder, config.training, config.model_folder)
+def _train(spark: SparkSession, config: AppConfig, arguments: argparse.Namespace) -> int:
+    train_from_csv(spark, config.csv_folder, config.training, config.model_folder, arguments.publish)
     return SUCCEEDED
 
 
 def _predict(spark: SparkSession, config: AppConfig, arguments: argparse.Namespace) -> int:
     ranges = read_price_ranges(spark, config.price_mapping)
-    answers = price_requests(spark.read.parquet(arguments.requests), config.model_folder, ranges, arguments.output)
+    requests = spark.read.parquet(arguments.requests)
+    answers = price_requests(requests, arguments.model or config.model_folder, ranges, arguments.output)
     log.info("requests by status: %s", dict(answers.groupBy("status").count().collect()))
     return SUCCEEDED
 
@@ -89,7 +90,7 @@ def _watch(spark: SparkSession, config: AppConfig, arguments: argparse.Namespace
 
 def _quote(spark: SparkSession, config: AppConfig, arguments: argparse.Namespace) -> int:
     car = {name: getattr(arguments, name) for name in FEATURES}
-    answer = quote(car, config.model_folder, read_price_ranges(spark, config.price_mapping))
+    answer = quote(car, arguments.model or config.model_folder, read_price_ranges(spark, config.price_mapping))
     if answer.status != "ok":
         log.error("no price for %s: a value is %s", car, answer.status)
         return REJECTED
@@ -122,13 +123,16 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     configured = argparse.ArgumentParser(add_help=False)
     configured.add_argument("--config", required=True, help="the INI file with the folders and settings")
+    scoring = argparse.ArgumentParser(add_help=False, parents=[configured])
+    scoring.add_argument("--model", help="another model folder than the configured one, such as a published model")
 
     train = commands.add_parser("train", parents=[configured], help="tune and save a model from the CSV folder")
+    train.add_argument("--publish", help="also replace the model in this folder, in Spark ML's saved-pipeline format")
     train.set_defaults(run=_train)
 
-    predict = commands.add_parser("predict", parents=[configured], help="price a table of requests")
+    predict = commands.add_parser("predict", parents=[scoring], help="price a table of requests")
     predict.add_argument("requests", help="a Parquet table with request_id and the five features")
-    predict.add_argument("output", help="a new folder for the answers")
+    predict.add_argument("output", help="the folder for the answers")
     predict.set_defaults(run=_predict)
 
     daily = commands.add_parser("daily", parents=[configured], help="price the days that earlier runs have not")
@@ -144,7 +148,7 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--once", action="store_true", help="stop when all files that have arrived are answered")
     watch.set_defaults(run=_watch)
 
-    one_car = commands.add_parser("quote", parents=[configured], help="print one car's band and price range")
+    one_car = commands.add_parser("quote", parents=[scoring], help="print one car's band and price range")
     for name in FEATURES:
         one_car.add_argument(name)
     one_car.set_defaults(run=_quote)

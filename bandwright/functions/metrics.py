@@ -72,8 +72,12 @@ def is_larger_better(name: str) -> bool:
 
 def row_loss(label: str) -> Column:
     """The log loss of one scored row whose true class is in the column `label`."""
-    probability = f"get(probabilities, int(array_position(labels, `{label}`)) - 1)"
-    return F.expr(f"-ln(greatest({probability}, {MIN_PROBABILITY}D))")
+    return F.expr(log_loss(f"int(array_position(labels, `{label}`)) - 1"))
+
+
+def log_loss(position: str) -> str:
+    """`row_loss` as SQL, given the position of the true class."""
+    return f"-ln(greatest(get(probabilities, {position}), {MIN_PROBABILITY}D))"
 
 
 def _require_known(name: str) -> None:

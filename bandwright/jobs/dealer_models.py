@@ -19,7 +19,7 @@ MIN_CARS = 50
 def train_dealer_models(cars: DataFrame, penalty: Penalty, output: str, min_cars: int = MIN_CARS) -> DataFrame:
     """Fit a model for each dealer with enough usable cars in two or more bands, and write them as a table.
 
-    Each row of the new table `output` is a complete model with its own vocabularies, and says how well it
+    Each row of the table `output` is a complete model with its own vocabularies, and says how well it
     fits that dealer's cars. Returns that table.
     """
     models = _fit_per_dealer(cars, penalty, min_cars).select(

@@ -12,6 +12,7 @@ from bandwright.model import Model
 from bandwright.operators.id_sets import pack_ids, unpack_ids
 from bandwright.operators.requests import answer_requests, spell_out, with_price_range, with_verdict
 from bandwright.sources.models import ModelFolder
+from bandwright.sources.spark_ml import holds_pipeline, load_pipeline
 from bandwright.sources.stored import DatedTable
 from bandwright.sources.tables import SCHEMAS, local_table, write_table
 
@@ -20,9 +21,19 @@ log = logging.getLogger(__name__)
 _DAILY_SCHEMA = "request_id bigint, status string, predicted_band string, price_range string, received_day date"
 
 
+def load_model(spark: SparkSession, model_folder: str) -> Model:
+    """The model in service in a `ModelFolder`, or the one that was published there in Spark ML's format."""
+    if holds_pipeline(spark, model_folder):
+        return load_pipeline(model_folder)
+    return ModelFolder(spark, model_folder).load()
+
+
 def price_requests(requests: DataFrame, model_folder: str, ranges: DataFrame, output: str) -> DataFrame:
-    """Record the answer or the rejection of every request in the new table `output`, and return that."""
-    model = ModelFolder(requests.sparkSession, model_folder).load()
+    """Record the answer or the rejection of every request in the table `output`, and return that.
+
+    A rerun replaces the table once it has succeeded, and keeps the earlier one beside it.
+    """
+    model = load_model(requests.sparkSession, model_folder)
     answers = write_table(answer_requests(requests, model, ranges), output)
     log.info("recorded the answers of the model at %s in %s", model_folder, output)
     return answers
@@ -32,7 +43,7 @@ def quote(car: Mapping[str, str | None], model_folder: str, ranges: DataFrame) -
     """The `status`, `predicted_band` and `price_range` of one car, given as its features by name."""
     spark = ranges.sparkSession
     request = local_table(spark, [{**car, "request_id": 0}], SCHEMAS["price_requests"])
-    return answer_requests(request, ModelFolder(spark, model_folder).load(), ranges).drop("request_id").first()
+    return answer_requests(request, load_model(spark, model_folder), ranges).drop("request_id").first()
 
 
 class DailyAnswers:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bandwright.cars import BANDS, CANDIDATE_FEATURES
 from bandwright.concurrency import map_concurrently
 from bandwright.functions.sampling import training_fold
+from bandwright.learning.newton import MAX_ITERATIONS, TOLERANCE
 from bandwright.learning.training_sets import TrainingResult
 from bandwright.learning.tuning import CrossValidation
 from bandwright.model import NoTrainingRowsError
@@ -17,6 +18,7 @@ from bandwright.settings import InvalidSettings, TrainingSettings
 from bandwright.sources.csv_files import read_csv_folder
 from bandwright.sources.folders import materialize
 from bandwright.sources.models import ModelFolder
+from bandwright.sources.spark_ml import save_pipeline
 from bandwright.sources.tables import local_table
 
 log = logging.getLogger(__name__)
@@ -28,10 +30,17 @@ _RUN_REPORT_SCHEMA = (
 
 
 def train_from_csv(
-    spark: SparkSession, csv_folder: str, settings: TrainingSettings, model_folder: str
+    spark: SparkSession, csv_folder: str, settings: TrainingSettings, model_folder: str, publish: str | None = None
 ) -> TrainingResult:
-    """Train on a folder of CSV files and put the best model into service in `model_folder`."""
-    return train(read_csv_folder(spark, csv_folder), settings, model_folder)
+    """Train on a folder of CSV files and put the best model into service in `model_folder`.
+
+    With `publish`, the model also replaces the one in that folder, in Spark ML's saved-pipeline format.
+    """
+    result = train(read_csv_folder(spark, csv_folder), settings, model_folder)
+    if publish:
+        save_pipeline(spark, result.model, publish)
+        log.info("published the model in %s", publish)
+    return result
 
 
 def train(rows: DataFrame, settings: TrainingSettings, model_folder: str, key: str | None = None) -> TrainingResult:
@@ -41,6 +50,22 @@ def train(rows: DataFrame, settings: TrainingSettings, model_folder: str, key: s
     return _tune_and_save(count_profiles(task.usable_rows(rows), *task.columns, fold), settings, model_folder)
 
 
+def parameters_of(result: TrainingResult, settings: TrainingSettings) -> dict[str, float | bool]:
+    """Everything that the winner was fitted and chosen with. The selection metric is named in its key."""
+    return {
+        "elastic_net": result.model.elastic_net,
+        "reg": result.model.reg,
+        "fit_intercept": True,
+        "tolerance": TOLERANCE,
+        "max_iterations": MAX_ITERATIONS,
+        "iterations": result.n_iterations,
+        "is_converged": result.is_converged,
+        "folds": settings.folds,
+        "candidates": len(settings.grid),
+        f"selected_by_{settings.metric}": True,
+    }
+
+
 def train_configured_runs(runs: DataFrame, cars: DataFrame, models_root: str) -> DataFrame:
     """Train one model per valid row of the settings table `runs`, and report on every row.
 
@@ -98,9 +123,9 @@ def _train_run(profiles: DataFrame, name: str, settings: TrainingSettings, model
 
 def _tune_and_save(profiles: DataFrame, settings: TrainingSettings, model_folder: str) -> TrainingResult:
     validation = CrossValidation(profiles, settings.task, settings.folds, encode_on_all=settings.encode_on_all)
-    scores = validation.search(settings.grid, settings.metric)
+    scores, result = validation.search_and_refit(settings.grid, settings.metric)
     penalty = settings.grid[scores.best]
     log.info("chose %s: mean %s of %s over the folds", penalty, settings.metric, scores.means[scores.best])
-    result = validation.refit(penalty)
+    log.info("parameters of the model chosen by %s: %s", settings.metric, parameters_of(result, settings))
     ModelFolder(profiles.sparkSession, model_folder).save(result.model)
     return result

@@ -1,127 +1,186 @@
-"""Elastic-net multinomial logistic regression on weighted rows, for fits that run inside one task.
+"""Elastic-net multinomial logistic regression by distributed proximal Newton (Lee, Sun and Saunders, 2014).
 
-The method is proximal Newton (Lee, Sun and Saunders, 2014), with each step found by feature-sign search
-(Lee, Battle, Raina and Ng, 2007). With a few dozen coefficients it converges in about ten steps.
-
-Problems of similar size are stacked along the first axis of every array and solved together, because one as small
-as a dealer's costs far less arithmetic than a call into numpy does.
+Loss, gradient and Hessian are sums over the cells. In one Spark job per step, tasks compute them for bounded blocks
+of cells, for all unfinished fits at once. The sums of a fit, a few hundred numbers, then give its next step by
+feature-sign search (Lee, Battle, Raina and Ng, 2007). A fit needs about six steps where L-BFGS needs a hundred.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from itertools import batched
-from typing import NamedTuple
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from bandwright.limits import BROADCAST_BYTES
+from bandwright.operators.lookups import MeasuredTable
 
 MAX_ITERATIONS = 100
-_TOLERANCE = 1e-11
+
+# A fit has converged once a step promises to lower its objective by less than this.
+TOLERANCE = 1e-11
+
+# After a step this short the error is its square, so it is taken without another pass.
+_LAST_STEP = 1e-4
+
+# The intercept that stands for a class without training rows. Its probability and all its sums are exactly 0.
+NO_INTERCEPT = -1e9
+
+# One row of a fit for each block of its set. Joining on the block as well keeps a large set spread out.
+EACH_BLOCK = "explode(sequence(0, n_blocks - 1)) AS block"
 
 # The loss ignores a shift common to all classes, which makes its Hessian singular without this ridge.
 _RIDGE = 1e-9
 
-# A stack holds at most this many observations, unless a single problem has more.
-_STACK_OBSERVATIONS = 1 << 13
-
-
-class Problem(NamedTuple):
-    """`x` is feature by observation. `y` holds classes from 0, each of which occurs, and `counts` the weights."""
-
-    x: np.ndarray
-    y: np.ndarray
-    counts: np.ndarray
-
-
-class Solution(NamedTuple):
-    """The intercepts, which sum to 0; the weights, class by feature; and the objective from start to finish."""
-
-    intercepts: np.ndarray
-    weights: np.ndarray
-    objectives: list[float]
-
-
-def log_softmax(scores: np.ndarray) -> np.ndarray:
-    """Log probabilities from scores whose last two axes are class and observation."""
-    shifted = scores - scores.max(axis=-2, keepdims=True)
-    return shifted - np.log(np.exp(shifted).sum(axis=-2, keepdims=True))
-
-
-def fit_softmax(problems: Sequence[Problem], elastic_net: float, reg: float) -> list[Solution]:
-    """The minimiser of each problem's penalised mean log loss."""
-    alike = defaultdict(list)
-    for position, (x, y, _) in enumerate(problems):
-        alike[len(x), y.max(), len(y).bit_length()].append(position)
-    solutions = {}
-    for (_, _, size_bits), positions in alike.items():
-        for stack in batched(positions, max(1, _STACK_OBSERVATIONS >> size_bits)):
-            solutions.update(zip(stack, _solve_stack([problems[position] for position in stack], elastic_net, reg)))
-    return [solutions[position] for position in range(len(problems))]
-
-
-def _solve_stack(problems: Sequence[Problem], elastic_net: float, reg: float) -> Iterator[Solution]:
-    shape = n_problems, n_classes, width = len(problems), problems[0].y.max() + 1, len(problems[0].x) + 1
-    longest = max(len(problem.y) for problem in problems)
-    # Shorter problems are padded with observations of weight 0. The design's first row stands for the intercept.
-    design, observed = np.ones((n_problems, width, longest)), np.zeros((n_problems, n_classes, longest))
-    centres = [x @ counts / counts.sum() for x, _, counts in problems]
-    for i, (x, y, counts) in enumerate(problems):
-        design[i, 1:, : len(y)] = x - centres[i][:, None]
-        observed[i, y, np.arange(len(y))] = counts / counts.sum()
-    share = observed.sum(axis=1, keepdims=True)
-    is_weight = np.tile(np.arange(width) > 0, n_classes)
-    l1, l2 = reg * elastic_net * is_weight, reg * (1 - elastic_net) * is_weight
-
-    def evaluate(theta: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        log_p = log_softmax(theta.reshape(shape) @ design)
-        return np.abs(theta) @ l1 + theta**2 @ l2 / 2 - (observed * log_p).sum(axis=(1, 2)), np.exp(log_p)
-
-    theta = np.zeros((n_problems, n_classes * width))
-    theta[:, ::width] = np.log(observed.sum(axis=2))
-    objective, p = evaluate(theta)
-    history = [objective]
-    while len(history) <= MAX_ITERATIONS:
-        gradient = ((p * share - observed) @ design.mT).reshape(theta.shape) + l2 * theta
-        hessian = _loss_hessian(design, p, share) + np.diag(l2 + _RIDGE)
-        step = _minimise_quadratic(hessian, gradient, l1, theta) - theta
-        promised = np.vecdot(gradient, step) + (np.abs(theta + step) - np.abs(theta)) @ l1
-        while True:
-            step[promised > -_TOLERANCE] = 0
-            objective, p = evaluate(theta + step)
-            too_long = step.any(axis=1) & (objective > history[-1] + 0.1 * promised)
-            if not too_long.any():
-                break
-            step[too_long] /= 2
-            promised[too_long] /= 2
-        if not step.any():
-            break
-        theta += step
-        history.append(objective)
 
-    for coefficients, centre, objectives in zip(theta.reshape(shape), centres, np.transpose(history).tolist()):
-        intercepts = coefficients[:, 0] - coefficients[:, 1:] @ centre
-        # A problem that finished early repeats its last objective.
-        yield Solution(intercepts - intercepts.mean(), coefficients[:, 1:], list(dict.fromkeys(objectives)))
+def minimise(fits: DataFrame, blocks: DataFrame, n_sum_bytes: int) -> tuple[DataFrame, int]:
+    """Advance all `fits` to their end. Returns them, and how many did not converge.
 
+    A fit has its `set` and `candidate`, that set's `n_train` and `n_blocks`, its `elastic_net` and `reg`, the `scales`
+    of the features' codes, and `coefficients`: per class, the intercept and the weights. `objectives` and
+    `is_converged` are added. A row of `blocks` has a `set`, its number `block`, and `cells`, each an array of class,
+    training rows, test rows and codes.
 
-def _loss_hessian(design: np.ndarray, p: np.ndarray, share: np.ndarray) -> np.ndarray:
-    """The block of classes a and b is the mean of ``p[a] * ((a == b) - p[b]) * outer(x, x)``."""
-    n_problems, width, longest = design.shape
-    by_class = (p[:, :, None] * design[:, None]).reshape(n_problems, -1, longest)
-    weighted = by_class * share
-    hessian = -(weighted @ by_class.mT)
-    for start in range(0, hessian.shape[1], width):
-        block = slice(start, start + width)
-        hessian[:, block, block] += weighted[:, block] @ design.mT
-    return hessian
+    If the sums of all blocks, `n_sum_bytes`, are few, they are collected rather than shuffled. Either way they are
+    added in the order of the blocks, so the result is the same to the last bit, however the work is divided.
+    """
+    fits = fits.selectExpr(
+        "*",
+        "array_repeat(0D, size(coefficients)) AS step",
+        "0D AS promised",
+        "CAST(array() AS array<double>) AS objectives",
+        "n_train = 0 AS is_converged",
+    )
+    spark, schema = fits.sparkSession, fits.schema.toNullable()
+    sums_schema = fits.schema.toNullable().add("block", "long").add("sums", "binary")
+
+    if n_sum_bytes <= BROADCAST_BYTES.of(spark) and (state := fits.toArrow().cast(to_arrow_schema(schema))):
+        for _ in range(MAX_ITERATIONS):
+            if not (pending := state.filter(pc.invert(state["is_converged"]))):
+                break
+            paired = blocks.join(F.broadcast(spark.createDataFrame(pending.combine_chunks(), schema)), "set")
+            sums = paired.mapInArrow(_sum_blocks, sums_schema).toArrow()
+            state = pa.concat_tables([state.filter(state["is_converged"]), _advance(sums)])
+        n_unconverged = state.filter(pc.invert(state["is_converged"])).num_rows
+        return F.broadcast(spark.createDataFrame(state.combine_chunks(), schema)), n_unconverged
+
+    state = MeasuredTable(fits, n_pending=F.count_if(~F.col("is_converged")))
+    for _ in range(MAX_ITERATIONS):
+        if not state.measures["n_pending"]:
+            break
+        per_block = state.rows.where("NOT is_converged").selectExpr("*", EACH_BLOCK)
+        sums = blocks.join(per_block, ["set", "block"]).mapInArrow(_sum_blocks, sums_schema)
+        by_fit = sums.repartition("set", "candidate").sortWithinPartitions("set", "candidate", "block")
+        advanced = by_fit.mapInArrow(_advance_batches, schema).union(state.rows.where("is_converged"))
+        state = MeasuredTable(advanced.repartition("set", "candidate"), n_pending=F.count_if(~F.col("is_converged")))
+    return state.rows, state.measures["n_pending"]
+
+
+def _sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each row's `cells` by their `sums`, at the end of the step that its fit is trying."""
+    for batch in batches:
+        scales, trials = _matrix(batch["scales"]), _matrix(batch["coefficients"]) + _matrix(batch["step"])
+        sums = [
+            _block_sums(_matrix(cells.values), scale, trial).tobytes()
+            for cells, scale, trial in zip(batch["cells"], scales, trials)
+        ]
+        fit = batch.drop_columns(["block", "cells"])
+        yield fit.append_column("block", batch["block"]).append_column("sums", pa.array(sums, pa.binary()))
+
+
+def _block_sums(cells: np.ndarray, scales: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
+    """The log loss of the cells' training rows, followed by its gradient and its Hessian."""
+    design, counts = np.column_stack([np.ones(len(cells)), cells[:, 3:] * scales]), cells[:, 1:2]
+    width = design.shape[1]
+    scores = design @ coefficients.reshape(-1, width).T
+    scores -= scores.max(axis=1, keepdims=True)
+    log_p = scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+    p, observed = np.exp(log_p), counts * (cells[:, :1] == np.arange(scores.shape[1]))
+
+    # The Hessian's block of classes a and b is the sum of p[a] * ((a == b) - p[b]) * outer(x, x).
+    by_class = (p[:, :, None] * design[:, None]).reshape(len(cells), -1)
+    weighted = (by_class * counts).T
+    hessian = -(weighted @ by_class)
+    for start in range(0, len(hessian), width):
+        hessian[start : start + width, start : start + width] += weighted[start : start + width] @ design
+    return np.hstack([-(observed * log_p).sum(), ((p * counts - observed).T @ design).ravel(), hessian.ravel()])
+
+
+def _advance_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """`_advance` for sorted sums. The last fit of a batch may go on in the next, so its total is carried over."""
+    carried = []
+    for batch in batches:
+        totals = _totals(pa.concat_tables([*carried, pa.table(batch)]))
+        carried = [totals[-1:]]
+        if len(totals) > 1:
+            yield from _advance(totals[:-1]).to_batches()
+    for last in carried:
+        yield from _advance(last).to_batches()
+
+
+def _totals(sums: pa.Table) -> pa.Table:
+    """One row per fit, with the sums of its blocks added up."""
+    sums = sums.sort_by([(name, "ascending") for name in ("set", "candidate", "block")])
+    sets, candidates = sums["set"].to_numpy(), sums["candidate"].to_numpy()
+    is_first = np.append(True, (sets[1:] != sets[:-1]) | (candidates[1:] != candidates[:-1]))
+    parts = _unpacked(sums["sums"])
+    totals = np.zeros((is_first.sum(), parts.shape[1]))
+    for fit, part in zip(np.cumsum(is_first) - 1, parts):
+        totals[fit] += part
+    return sums.drop_columns("sums").filter(is_first).append_column("sums", [[total.tobytes() for total in totals]])
+
+
+def _advance(sums: pa.Table) -> pa.Table:
+    """Take each fit's step if it lowered the objective enough, and find the next one. Otherwise halve it."""
+    fits = _totals(sums)
+    theta, step, histories = _matrix(fits["coefficients"]), _matrix(fits["step"]), fits["objectives"].to_pylist()
+    reg, share, promised, n_train = (fits[name].to_numpy() for name in ("reg", "elastic_net", "promised", "n_train"))
+    size, trial = theta.shape[1], theta + step
+    is_weight = np.arange(size) % (len(fits["scales"][0]) + 1) > 0
+    l1, l2 = np.outer(reg * share, is_weight), np.outer(reg * (1 - share), is_weight)
+    loss, gradient, hessian = np.hsplit(_unpacked(fits["sums"]) / n_train[:, None], [1, 1 + size])
+
+    objective = loss[:, 0] + np.vecdot(np.abs(trial), l1) + np.vecdot(trial**2, l2) / 2
+    taken = objective <= np.array([history[-1] if history else np.inf for history in histories]) + 0.1 * promised
+    theta, step, promised = np.where(taken[:, None], trial, theta), step / 2, promised / 2
+    for fit in np.flatnonzero(taken):
+        histories[fit].append(objective[fit])
+
+    curvature = hessian.reshape(-1, size, size) + (l2 + _RIDGE)[:, None] * np.eye(size)
+    slope, l1, start = (gradient + l2 * trial)[taken], l1[taken], trial[taken]
+    target = _minimise_quadratic(curvature[taken], slope, l1, start)
+    step[taken] = target - start
+    promised[taken] = np.vecdot(slope, target - start) + np.vecdot(np.abs(target) - np.abs(start), l1)
+
+    is_last = taken & (np.abs(step).max(axis=1) < _LAST_STEP)
+    changed = {
+        "coefficients": list(theta + step * is_last[:, None]),
+        "step": list(step),
+        "promised": promised,
+        "objectives": histories,
+        "is_converged": is_last | (promised > -TOLERANCE),
+    }
+    fits = fits.drop_columns(["block", "sums"])
+    return pa.table({name: changed.get(name, fits[name]) for name in fits.column_names}, schema=fits.schema)
+
+
+def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
+
+
+def _unpacked(sums: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(sums.to_pylist())).reshape(len(sums), -1)
 
 
 def _minimise_quadratic(hessian: np.ndarray, gradient: np.ndarray, l1: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """Minimise the quadratic model around `start` plus ``l1 @ |z|``.
+    """Minimise the quadratic model around `start` plus ``l1 @ |z|``, for each of the stacked fits.
 
     With the signs of z fixed this is a linear system. A coefficient leaves the system when it reaches
     zero, and enters it when its slope exceeds its penalty.
     """
-    result, unfinished, size = start.copy(), np.arange(len(start)), len(l1)
+    result, unfinished, size = start.copy(), np.arange(len(start)), start.shape[1]
     z, sign, slope = start, np.sign(start), gradient
     for _ in range(20 * size):
         free = (sign != 0) | (l1 == 0)
@@ -132,11 +191,11 @@ def _minimise_quadratic(hessian: np.ndarray, gradient: np.ndarray, l1: np.ndarra
         length = reach.min(axis=1, keepdims=True)
         slope = slope + length * np.matvec(hessian, move)
         leaving = crossing & (reach == length)
-        entering = ~leaving.any(axis=1, keepdims=True) & ~free & (np.abs(slope) > l1 + _TOLERANCE)
+        entering = ~leaving.any(axis=1, keepdims=True) & ~free & (np.abs(slope) > l1 + TOLERANCE)
         result[unfinished] = z = np.where(leaving, 0, z + length * move)
         sign = np.where(entering, -np.sign(slope), np.where(leaving, 0, sign))
         changed = (leaving | entering).any(axis=1)
         if not changed.any():
             break
-        unfinished, hessian, z, sign, slope = (array[changed] for array in (unfinished, hessian, z, sign, slope))
+        unfinished, hessian, l1, z, sign, slope = (part[changed] for part in (unfinished, hessian, l1, z, sign, slope))
     return result

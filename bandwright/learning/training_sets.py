@@ -2,8 +2,8 @@
 
 All inputs are categories, so rows with equal features and label are interchangeable. Counting them gives
 weighted cells on which the fit is exactly the fit on the rows, and the cells are read in their place from
-then on. Each training set's cells are measured. The small sets are fitted side by side, each within a task; a
-set beyond `FIT_BYTES` never enters a single task and is fitted by Spark ML across the cluster.
+then on. They are encoded, fitted and measured in blocks that are spread over the cluster, by the same method
+whether there is one set of any size or a million small ones.
 """
 
 import logging
@@ -11,35 +11,23 @@ from collections.abc import Collection, Hashable, Sequence
 from dataclasses import dataclass
 from itertools import product
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from bandwright.functions.metrics import METRIC_NAMES, TALLY_TYPE, metric_map
-from bandwright.functions.sizes import total_bytes
-from bandwright.functions.text import position_in
-from bandwright.learning.in_task import Candidate, fit_in_task
-from bandwright.learning.newton import MAX_ITERATIONS
-from bandwright.learning.spark_ml import fit_across_cluster
-from bandwright.limits import FIT_BYTES
-from bandwright.model import MODEL_COLUMNS, MODEL_SCHEMA, Model, NoTrainingRowsError, Penalty, Task
+from bandwright.functions.metrics import METRIC_NAMES, log_loss, metric_map
+from bandwright.functions.text import NOT_FOUND, text_array
+from bandwright.learning.encoded_sets import ROLES, EncodedSets
+from bandwright.learning.newton import EACH_BLOCK, MAX_ITERATIONS, NO_INTERCEPT, minimise
+from bandwright.model import MODEL_COLUMNS, Model, NoTrainingRowsError, Penalty, Task
 from bandwright.operators.counting import WEIGHT, weight_of
-from bandwright.sources.folders import materialize, materialize_and_measure
-from bandwright.sources.tables import arrow_schema, local_table
+from bandwright.operators.evaluation import labelled_tally, tally_sums
+from bandwright.operators.scoring import softmax_regression
 
 log = logging.getLogger(__name__)
 
 # The key of the one training set that there is when no key column is given.
 ONLY_SET = 0
 
-# Small sets reach Python in bundles of about this size, to be fitted together.
-_BUNDLE_BYTES = 8 << 20
-
-_FIT_SCHEMA = (
-    f"n_encode bigint, n_train bigint, n_test bigint, candidate int, {MODEL_SCHEMA}, "
-    f"objectives array<double>, train {TALLY_TYPE}, test {TALLY_TYPE}"
-)
-
 
 @dataclass(frozen=True)
 class TrainingResult:
@@ -47,6 +35,7 @@ class TrainingResult:
 
     model: Model
     n_iterations: int
+    is_converged: bool
     n_train: int
     n_holdout: int
     train: dict[str, float | None]
@@ -74,22 +63,17 @@ class TrainingSets:
         encode: str = "false",
         min_rows: int = 0,
     ) -> None:
-        self._task = task
-        self._spark = rows.sparkSession
-        self._key, self._known_keys = (key, None) if key else ("training_set", [ONLY_SET])
-        roles = {"n_encode": f"({train}) OR ({encode})", "n_train": train, "n_test": test}
+        self._task, self._key = task, key or "training_set"
+        roles = zip(ROLES, (f"({train}) OR ({encode})", train, test))
         cells = (
             task.usable_rows(rows)
             .withColumn(WEIGHT, weight_of(rows))
-            .groupBy(key or F.lit(ONLY_SET).alias(self._key), *task.columns)
-            .agg(*(F.expr(f"sum(if({condition}, {WEIGHT}, 0)) AS {name}") for name, condition in roles.items()))
+            .groupBy((F.col(key) if key else F.lit(ONLY_SET)).alias("set"), *task.columns)
+            .agg(*(F.expr(f"sum(if({condition}, {WEIGHT}, 0)) AS {role}") for role, condition in roles))
         )
-        self._schema = f"`{self._key}` {dict(cells.dtypes)[self._key]}, {_FIT_SCHEMA}"
-        self._cells, size = materialize_and_measure(cells, n_bytes=total_bytes(cells))
-        self._n_bytes = size["n_bytes"]
-        self._large: list[Hashable] = []
-        if min_rows or self._n_bytes > FIT_BYTES.of(self._spark):
-            self._measure_each_set(min_rows)
+        self._encoded = EncodedSets(cells, task, min_rows)
+        # A class has this many coefficients.
+        self._width = len(task.features) + 1
 
     def fit(
         self,
@@ -98,82 +82,114 @@ class TrainingSets:
         feature_lists: Sequence[Sequence[str]] | None = None,
         only: Collection[Hashable] | None = None,
         with_levels: bool = False,
+        with_tallies: bool = True,
     ) -> DataFrame:
         """Fit each feature list (by default the task's) with each penalty on every set, or on `only` some.
 
-        A result row has the set's key and its rows in each role (`n_encode`, `n_train`, `n_test`), the
-        position of the `candidate`, the columns of `MODEL_SCHEMA`, the `objectives` from the start to the
-        last step, and the tallies `train` and `test`. A set without training rows has nulls for a model.
-        Vocabularies can be large and comparing fits does not need them, so they come only `with_levels`.
+        A result row has the set's key and its rows in each role (`n_encode`, `n_train`, `n_test`), the position
+        of the `candidate`, the columns of `MODEL_SCHEMA`, the training rows per label as `label_sizes`, the
+        `objectives` from the start to the last step, `is_converged`, and the tallies `train` and `test`. A set
+        without training rows has nulls for a model. Vocabularies can be large and comparing fits does not need
+        them, so they come only `with_levels`. Fits that do not converge are also counted in a warning.
         """
-        pairs = product(feature_lists or [self._task.features], penalties)
-        candidates = [Candidate(tuple(features), penalty) for features, penalty in pairs]
-        small_fits = self._fit_in_tasks(self._bundle_small_sets(only or self._known_keys), candidates, with_levels)
-        large_fits = []
-        for value in self._large:
-            if only is None or value in only:
-                cells = self._cells.where(F.col(self._key) == value)
-                fits = fit_across_cluster(cells, self._task, candidates, with_levels)
-                large_fits += [{self._key: value, **fit} for fit in fits]
-        return small_fits.union(local_table(self._spark, large_fits, self._schema)) if large_fits else small_fits
+        task, encoded = self._task, self._encoded
+        positions = [list(map(task.features.index, features)) for features in feature_lists or [task.features]]
+        candidates = list(product(positions, penalties))
+        sets = encoded.sets.rows if only is None else encoded.sets.rows.where(F.col("set").isin(*only))
+        sum_bytes = 8 * (len(task.classes) * self._width + 4) ** 2
+        n_sums = encoded.sets.measures["n_blocks"] * len(candidates)
+        fits, n_unconverged = minimise(self._starts(sets, candidates), encoded.blocks, n_sums * sum_bytes)
+        if n_unconverged:
+            log.warning("%d fits had not converged at the limit of %d iterations", n_unconverged, MAX_ITERATIONS)
+
+        report = encoded.described(with_levels).drop("n_train", "n_blocks").join(fits, "set")
+        columns = [f"set AS `{self._key}`", *ROLES, "candidate", "elastic_net", "reg"]
+        if with_tallies:
+            report = report.join(self._tallies(fits), ["set", "candidate"], "left")
+        learned = F.expr("filter(sequence(0, size(classes) - 1), k -> class_sizes[k] > 0)")
+        return report.withColumns({"learned": learned, "names": text_array(task.features)}).selectExpr(
+            *columns, *(f"if(n_train > 0, {value}, NULL) AS {name}" for name, value in self._outputs(with_tallies))
+        )
 
     def fit_and_measure(self, penalty: Penalty, key: Hashable = ONLY_SET) -> TrainingResult:
         """Fit one set, and log and return every metric of both of its sides."""
-        metrics = (metric_map(METRIC_NAMES, side).alias(side) for side in ("train", "test"))
-        fit = _only_fit(self.fit([penalty], only=[key], with_levels=True), "n_train", "n_test", *metrics)
-        result = TrainingResult(Model.from_row(fit), fit.n_iterations, fit.n_train, fit.n_test, fit.train, fit.test)
-        log.info("%s on %d training rows: %s", penalty, result.n_train, result.train)
-        log.info("%s on %d held-out rows: %s", penalty, result.n_holdout, result.holdout)
-        return result
-
-    def _measure_each_set(self, min_rows: int) -> None:
-        """Drop the sets that are too small to learn from, and note those that are too large for a task."""
-        label = F.when(F.col("n_train") > 0, position_in(self._task.classes, self._task.label))
-        sets = self._cells.groupBy(self._key).agg(
-            total_bytes(self._cells).alias("n_bytes"),
-            ((F.sum("n_train") >= min_rows) & (F.min(label) < F.max(label))).alias("is_learnable"),
+        return training_result(self.fit([penalty], only=[key], with_levels=True))
+
+    def _starts(self, sets: DataFrame, candidates: Sequence[tuple[list[int], Penalty]]) -> DataFrame:
+        """Each candidate on each set, with the class shares as intercepts. An unused feature has the scale 0."""
+        listed = ", ".join(
+            f"struct({number} AS candidate, array({', '.join(map(str, used))}) AS used, "
+            f"{float(penalty.elastic_net)!r}D AS elastic_net, {float(penalty.reg)!r}D AS reg)"
+            for number, (used, penalty) in enumerate(candidates)
+        )
+        coefficients = ", ".join(
+            f"ifnull(ln(try_divide(get(class_sizes, {k}), n_train)), {NO_INTERCEPT}D)" + ", 0D" * (self._width - 1)
+            for k in range(len(self._task.classes))
+        )
+        return sets.selectExpr("*", f"inline(array({listed}))").selectExpr(
+            *("set", "candidate", "used", "n_train", "n_blocks", "elastic_net", "reg"),
+            "transform(deviations, (d, i) -> if(d > 0 AND array_contains(used, i), 1 / d, 0D)) AS scales",
+            f"array({coefficients}) AS coefficients",
         )
-        if min_rows:
-            sets = materialize(sets.where("is_learnable"))
-            self._cells = self._cells.join(sets.select(self._key), self._key, "left_semi")
-        # Each of these keys stands for more than FIT_BYTES of cells, so there are few.
-        self._large = [row[self._key] for row in sets.where(F.col("n_bytes") > FIT_BYTES.of(self._spark)).collect()]
-
-    def _bundle_small_sets(self, keys: Collection[Hashable] | None) -> DataFrame:
-        """Deal the sets that fit a task out to tasks: one each for the given `keys`, or else all of them evenly.
-
-        The cells are few bytes but much work, so the number of tasks is fixed against being coalesced.
-        """
-        key = F.col(self._key)
-        cells = self._cells.where(~key.isin(*self._large)) if self._large else self._cells
-        if keys:
-            n_tasks = len(keys)
-            cells, bundle = cells.where(key.isin(*keys)), F.array_position(F.lit(list(keys)), key).cast("int")
-        else:
-            n_tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-            bundles_per_task = 1 + self._n_bytes // (n_tasks * _BUNDLE_BYTES)
-            bundle = F.pmod(F.hash(key), n_tasks * bundles_per_task).cast("int")
-        return cells.withColumn("bundle", bundle).repartitionById(n_tasks, "bundle")
-
-    def _fit_in_tasks(self, bundled: DataFrame, candidates: list[Candidate], with_levels: bool) -> DataFrame:
-        key, label, schema = self._key, self._task.label, arrow_schema(self._schema)
-
-        def fit_bundle(bundle: pa.Table) -> pa.Table:
-            fits = fit_in_task(bundle.drop_columns("bundle"), key, label, candidates, with_levels)
-            return pa.Table.from_pylist(list(fits), schema)
 
-        return bundled.groupBy("bundle").applyInArrow(fit_bundle, self._schema)
+    def _tallies(self, fits: DataFrame) -> DataFrame:
+        """Score every cell with every fit of its set, and sum up both sides by class code."""
+        width, features = self._width, range(self._width - 1)
+        firsts = range(0, len(self._task.classes) * width, width)
+        terms = f"transform(coefficients, (value, at) -> value * if(at % {width} = 0, 1, scales[at % {width} - 1]))"
+        models = fits.selectExpr("set", "candidate", "used", f"{terms} AS terms", EACH_BLOCK)
+        cells = self._encoded.blocks.join(models, ["set", "block"]).selectExpr("*", "explode(cells) AS cell")
+        codes = (f"if(array_contains(used, {i}), zeroifnull(get(cell, {i + 3})), 0) AS code_{i}" for i in features)
+        scored = softmax_regression(
+            cells.selectExpr("set", "candidate", "cell", "terms", *codes),
+            intercepts=[f"zeroifnull(get(terms, {first}))" for first in firsts],
+            slopes=[[f"zeroifnull(get(terms, {first + 1 + i}))" for first in firsts] for i in features],
+        )
+        graded = scored.selectExpr(
+            *("set", "candidate", "cell[0] AS actual", "cell[1] AS n_train", "cell[2] AS n_test"),
+            f"ifnull(prediction, {NOT_FOUND}) AS predicted",
+            f"if(isnull(prediction), NULL, {log_loss('int(cell[0])')}) AS loss",
+        )
+        sides = (tally_sums(len(firsts), f"n_{side}").alias(side) for side in ("train", "test"))
+        return graded.groupBy("set", "candidate").agg(*sides)
+
+    def _outputs(self, with_tallies: bool) -> list[tuple[str, str]]:
+        """A fit's result columns. `learned` holds the codes of the classes that have training rows."""
+        intercept = f"coefficients[k * {self._width}]"
+        mean_intercept = f"aggregate(learned, 0D, (total, k) -> total + {intercept}) / size(learned)"
+        feature = (
+            "struct(names[i] AS name, levels[i] AS levels, deviations[i] AS deviation, "
+            f"transform(learned, k -> coefficients[k * {self._width} + 1 + i]) AS weights, tables[i] AS levels_table)"
+        )
+        return [
+            ("labels", "transform(learned, k -> classes[k])"),
+            ("intercepts", f"transform(learned, k -> {intercept} - {mean_intercept})"),
+            ("features", f"transform(used, i -> {feature})"),
+            ("label_sizes", "transform(learned, k -> class_sizes[k])"),
+            ("objectives", "objectives"),
+            ("is_converged", "is_converged"),
+            *((side, labelled_tally(side, "classes")) for side in ("train", "test") if with_tallies),
+        ]
 
 
 def fit_model(rows: DataFrame, task: Task, penalty: Penalty) -> Model:
     """Fit one model on all usable rows."""
-    return Model.from_row(_only_fit(TrainingSets(rows, task).fit([penalty], with_levels=True)))
+    return Model.from_row(_only_fit(TrainingSets(rows, task).fit([penalty], with_levels=True, with_tallies=False)))
+
+
+def training_result(fits: DataFrame) -> TrainingResult:
+    """Collect the one row of `fits`, and log every metric of both of its sides."""
+    metrics = (metric_map(METRIC_NAMES, side).alias(side) for side in ("train", "test"))
+    fit = _only_fit(fits, F.expr("size(objectives) - 1"), "is_converged", "n_train", "n_test", *metrics)
+    result = TrainingResult(Model.from_row(fit), *fit[len(MODEL_COLUMNS) :])
+    penalty = Penalty(fit.elastic_net, fit.reg)
+    log.info("%s on %d training rows: %s", penalty, result.n_train, result.train)
+    log.info("%s on %d held-out rows: %s", penalty, result.n_holdout, result.holdout)
+    return result
 
 
 def _only_fit(fits: DataFrame, *more: str | Column) -> Row:
-    rows = fits.select(*MODEL_COLUMNS, F.expr("size(objectives) - 1 AS n_iterations"), *more).collect()
+    rows = fits.select(*MODEL_COLUMNS, *more).collect()
     if not rows or not rows[0].labels:
         raise NoTrainingRowsError
-    if rows[0].n_iterations >= MAX_ITERATIONS:
-        log.warning("the fit was still improving when it reached its limit of %d iterations", MAX_ITERATIONS)
     return rows[0]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from bandwright.functions.metrics import is_larger_better, metric, metric_map
 from bandwright.functions.sampling import first_sample, is_training_side
-from bandwright.learning.training_sets import TrainingResult, TrainingSets
+from bandwright.learning.training_sets import TrainingResult, TrainingSets, training_result
 from bandwright.model import NoTrainingRowsError, Penalty, Task
 from bandwright.operators.counting import count_profiles
 
@@ -61,14 +61,7 @@ class CrossValidation:
 
     def fold_scores(self, grid: Sequence[Penalty], metric_names: Sequence[str]) -> DataFrame:
         """One row per `grid_pos` and `fold`: the fold's size `n_validation` and its `metrics` by name."""
-        return self._sets.fit(grid, only=range(self._folds)).select(
-            F.col("candidate").alias("grid_pos"),
-            F.col("held_out").alias("fold"),
-            "elastic_net",
-            "reg",
-            F.col("n_test").alias("n_validation"),
-            metric_map(metric_names, "test").alias("metrics"),
-        )
+        return _fold_scores(self._sets.fit(grid, only=range(self._folds)), metric_names)
 
     def search(self, grid: Sequence[Penalty], metric_name: str) -> GridScores:
         return GridScores(self.fold_scores(grid, [metric_name]).collect(), metric_name)
@@ -77,6 +70,23 @@ class CrossValidation:
         """Fit on all folds together and measure on both sides."""
         return self._sets.fit_and_measure(penalty, _REFIT)
 
+    def search_and_refit(self, grid: Sequence[Penalty], metric_name: str) -> tuple[GridScores, TrainingResult]:
+        """`search`, and `refit` of its winner. The refits advance along with the folds, which halves the passes."""
+        fits = self._sets.fit(grid, with_levels=True)
+        scores = GridScores(_fold_scores(fits.where(f"held_out != {_REFIT}"), [metric_name]).collect(), metric_name)
+        return scores, training_result(fits.where(f"held_out = {_REFIT} AND candidate = {scores.best}"))
+
+
+def _fold_scores(fits: DataFrame, metric_names: Sequence[str]) -> DataFrame:
+    return fits.select(
+        F.col("candidate").alias("grid_pos"),
+        F.col("held_out").alias("fold"),
+        "elastic_net",
+        "reg",
+        F.col("n_test").alias("n_validation"),
+        metric_map(metric_names, "test").alias("metrics"),
+    )
+
 
 def nested_samples(rows: DataFrame, task: Task, key: str, shares: Sequence[float]) -> TrainingSets:
     """One training set per share of the training side, keyed by the share's position as `sample`.
@@ -144,10 +154,8 @@ def forward_selection(rows: DataFrame, task: Task, penalty: Penalty) -> list[dic
     chosen: list[str] = []
     steps = []
     while unused := [name for name in task.features if name not in chosen]:
-        fits = cells.fit([penalty], feature_lists=[[*chosen, name] for name in unused]).select(
-            F.element_at("objectives", -1), "candidate", "n_train"
-        )
-        scores = fits.collect()
+        fits = cells.fit([penalty], feature_lists=[[*chosen, name] for name in unused], with_tallies=False)
+        scores = fits.select(F.element_at("objectives", -1), "candidate", "n_train").collect()
         if not scores:
             raise NoTrainingRowsError
         objective, position, n_rows = min(scores)

@@ -19,8 +19,5 @@ BROADCAST_BYTES = Limit("spark.bandwright.maxBroadcastBytes", 32 << 20)
 # A larger vocabulary is sorted by the whole cluster instead of one task.
 SORT_BYTES = Limit("spark.bandwright.maxSortBytes", 4 << 20)
 
-# A training set whose counts are larger is fitted by the whole cluster instead of one task.
-FIT_BYTES = Limit("spark.bandwright.maxFitBytes", 64 << 20)
-
 # A model lists its vocabularies in its own row up to this size. Larger ones are stored as tables beside it.
 MODEL_BYTES = Limit("spark.bandwright.maxModelBytes", 64 << 20)

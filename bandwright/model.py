@@ -110,11 +110,6 @@ class Model:
     def feature_names(self) -> tuple[str, ...]:
         return tuple(feature.name for feature in self.features)
 
-    def require_listed_levels(self) -> None:
-        """For the reports that go through a model's levels instead of looking values up."""
-        if stored := [feature.name for feature in self.features if feature.levels_table]:
-            raise ValueError(f"the vocabularies of {stored} are too large to be listed")
-
     @classmethod
     def from_row(cls, row: Row) -> Model:
         """Build a model from a row that has the columns of `MODEL_SCHEMA`."""

@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bandwright.cars import FEATURES
-from bandwright.functions.text import text_at
 from bandwright.model import Model
 from bandwright.operators.id_sets import count_ids, pack_ids
 from bandwright.operators.requests import predicted_bands, with_price_range
-from bandwright.operators.scoring import code_columns, predict, scorable_rows
+from bandwright.operators.scoring import code_columns, decode, levels_of, predict, scorable_rows
 
 # Confidences that agree to this many decimals are tied.
 _CONFIDENCE_DECIMALS = 9
@@ -68,19 +67,17 @@ def price_table(requests: DataFrame, model: Model, ranges: DataFrame) -> DataFra
     A combination is numbered by reading its codes as the digits of one number. A range of those numbers
     then spreads the combinations over the cluster, and requests are counted under one narrow key.
     """
-    model.require_listed_levels()
-    codes = code_columns(model)
-    sizes = [len(feature.levels) for feature in model.features]
+    spark, codes = requests.sparkSession, code_columns(model)
+    sizes = [len(feature.levels) or levels_of(spark, feature).count() for feature in model.features]
     steps = [prod(sizes[:position]) for position in range(len(sizes))]
     number = " + ".join(f"{code} * {step}L" for code, step in zip(codes, steps))
     demand = count_ids(pack_ids(scorable_rows(requests, model, FEATURES), F.expr(f"{number} AS id")))
 
     digits = (f"int(id DIV {step}L % {size}) AS {code}" for code, step, size in zip(codes, steps, sizes))
-    combinations = requests.sparkSession.range(prod(sizes)).selectExpr("id", *digits)
-    values = {feature.name: text_at(feature.levels, code) for feature, code in zip(model.features, codes)}
-    answers = predict(combinations, model).select(
+    combinations = spark.range(prod(sizes)).selectExpr("id", *digits)
+    answers = predict(decode(combinations, model), model).select(
         "id",
-        *(values.get(name, F.lit(None)).cast("string").alias(name) for name in FEATURES),
+        *(name if name in model.feature_names else F.lit(None).cast("string").alias(name) for name in FEATURES),
         F.col("predicted_label").alias("predicted_band"),
         "confidence",
     )

@@ -5,13 +5,14 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bandwright.functions.metrics import F1, FALSE_POSITIVE_RATE, PRECISION, RECALL, metric_map, row_loss
 from bandwright.functions.text import NOT_FOUND, position_in, text_array
 from bandwright.model import Task
 from bandwright.operators.counting import WEIGHT, count_profiles, weight_of, with_zero_rows
+from bandwright.operators.lookups import MeasuredTable
 from bandwright.operators.scoring import score_by_key
 
 # Probabilities are compared at this many decimals, and ranked within this many equal ranges.
@@ -32,20 +33,30 @@ def grade(scored: DataFrame, label: str) -> DataFrame:
 def tally(graded: DataFrame, classes: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """One row per `by` group, or one in all, with its `tally` (see `functions.metrics`)."""
     coded = graded.withColumns({side: position_in(classes, f"{side}_label") for side in ("actual", "predicted")})
+    sums = coded.groupBy(*by).agg(tally_sums(len(classes), WEIGHT).alias("sums"))
+    labelled = sums.withColumn("classes", text_array(classes))
+    return labelled.selectExpr(*by, f"{labelled_tally('sums', 'classes')} AS tally")
+
+
+def tally_sums(n_classes: int, weight: str) -> Column:
+    """The aggregate behind a tally, over rows with their `loss` and the class positions `actual` and `predicted`."""
     per_class = (
         f"""struct(
-            zeroifnull(sum(if(actual = {k} AND predicted <> {NOT_FOUND}, n_rows, 0))) AS n_actual,
-            zeroifnull(sum(if(actual <> {k} AND predicted <> {NOT_FOUND}, n_rows, 0))) AS n_other,
-            zeroifnull(sum(if(predicted = {k}, n_rows, 0))) AS n_predicted,
-            zeroifnull(sum(if(predicted = {k} AND actual = {k}, n_rows, 0))) AS n_hits,
-            zeroifnull(sum(if(actual = {k}, n_rows * loss, 0D))) AS loss
+            zeroifnull(sum(if(actual = {k} AND predicted <> {NOT_FOUND}, {weight}, 0))) AS n_actual,
+            zeroifnull(sum(if(actual <> {k} AND predicted <> {NOT_FOUND}, {weight}, 0))) AS n_other,
+            zeroifnull(sum(if(predicted = {k}, {weight}, 0))) AS n_predicted,
+            zeroifnull(sum(if(predicted = {k} AND actual = {k}, {weight}, 0))) AS n_hits,
+            zeroifnull(sum(if(actual = {k}, {weight} * loss, 0D))) AS loss
         )"""
-        for k in range(len(classes))
+        for k in range(n_classes)
     )
-    sums = coded.groupBy(*by).agg(F.expr(f"array({', '.join(per_class)}) AS sums"))
-    entry = "struct(classes[k] AS label, c.n_actual, c.n_other, c.n_predicted, c.n_hits, c.loss)"
-    labelled = sums.withColumn("classes", text_array(classes))
-    return labelled.selectExpr(*by, f"transform(sums, (c, k) -> {entry}) AS tally")
+    return F.expr(f"array({', '.join(per_class)})")
+
+
+def labelled_tally(sums: str, classes: str) -> str:
+    """SQL for the tally, given the columns of the `tally_sums` and of the classes' names."""
+    fields = (f"{sums}[k].{name} AS {name}" for name in ("n_actual", "n_other", "n_predicted", "n_hits", "loss"))
+    return f"transform({classes}, (label, k) -> struct(label AS label, {', '.join(fields)}))"
 
 
 def metric_report(graded: DataFrame, classes: Sequence[str], metric_names: Sequence[str]) -> DataFrame:
@@ -99,13 +110,15 @@ def slice_report(graded: DataFrame, columns: Sequence[str]) -> DataFrame:
 def compare_models(rows: DataFrame, history: DataFrame, task: Task) -> DataFrame:
     """`accuracy_and_loss` of every model in a model folder's history, from one pass over the rows.
 
-    `is_best` marks the most accurate one, the earliest on ties. The history has one row per retraining, which
-    bounds the list of ids and the final ranking.
+    `is_best` marks the most accurate one, the earliest on ties. The windows hold one narrow row per model.
     """
-    ids = F.lit([model.model_id for model in history.select("model_id").collect()]).cast("array<bigint>")
-    profiles = count_profiles(task.usable_rows(rows), *task.columns).withColumn("model_id", F.explode(ids))
-    quality = accuracy_and_loss(grade(score_by_key(profiles, history, "model_id", task), task.label), ["model_id"])
-    report = history.select("model_id", "saved_at", "elastic_net", "reg").join(quality, "model_id", "left")
+    numbers = history.select("model_id", F.row_number().over(Window.orderBy("model_id")).alias("number"))
+    numbered = MeasuredTable(history.join(numbers, "model_id"))
+    each_model = F.explode(F.sequence(F.lit(1), F.lit(max(numbered.n_rows, 1))))
+    profiles = count_profiles(task.usable_rows(rows), *task.columns).withColumn("number", each_model)
+    quality = accuracy_and_loss(grade(score_by_key(profiles, numbered.rows, "number", task), task.label), ["number"])
+    described = numbered.rows.select("number", "model_id", "saved_at", "elastic_net", "reg")
+    report = described.join(quality, "number", "left").drop("number")
     is_measured = F.col("accuracy").isNotNull()
     place = F.row_number().over(Window.partitionBy(is_measured).orderBy(F.desc("accuracy"), "saved_at", "model_id"))
     return report.withColumn("is_best", is_measured & (place == 1)).fillna({WEIGHT: 0})

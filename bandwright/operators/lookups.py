@@ -17,11 +17,11 @@ class MeasuredTable:
         )
         self.n_rows = self.measures["n_rows"]
         self._limit = BROADCAST_BYTES.of(rows.sparkSession)
-        self._is_small = self.measures["n_bytes"] <= self._limit
+        self.is_small = self.measures["n_bytes"] <= self._limit
 
     def join_side(self) -> DataFrame:
         """The rows for a join without hot keys: broadcast if they are few enough, else left to a shuffle."""
-        return F.broadcast(self.rows) if self._is_small else self.rows
+        return F.broadcast(self.rows) if self.is_small else self.rows
 
     def look_up(self, rows: DataFrame, key: str, **renamed: str) -> DataFrame:
         """Add this table's columns to `rows`, null where `key` is absent. ``new="old"`` renames a column first.
@@ -29,8 +29,9 @@ class MeasuredTable:
         A small table is broadcast. Of a large one only the hot entries are: those whose share of `rows` exceeds
         their share of the broadcast limit. Shares add up to one, so together they stay within that limit.
         """
-        table = self.rows.withColumnsRenamed({old: new for new, old in renamed.items()})
-        if self._is_small:
+        names = {old: new for new, old in renamed.items()}
+        table = self.rows.toDF(*(names.get(name, name) for name in self.rows.columns))
+        if self.is_small:
             return rows.join(F.broadcast(table), key, "left")
         uses, counted = materialize_and_measure(
             rows.groupBy(key).agg(F.count("*").alias("n_uses")), n_rows=F.zeroifnull(F.sum("n_uses"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bandwright.cars import FEATURES
 from bandwright.functions.dates import week_start
-from bandwright.functions.text import NOT_FOUND, all_present, position_in, text_array, text_at
+from bandwright.functions.text import NOT_FOUND, all_present, text_at
 from bandwright.model import Model
 from bandwright.operators.counting import count_profiles, count_values
 from bandwright.operators.id_sets import count_ids, pack_ids
@@ -63,19 +63,16 @@ def swapped_inputs(requests: DataFrame, model: Model) -> DataFrame:
 
     Senders give the inputs by position, so many such requests point to one who has the order wrong.
     """
-    model.require_listed_levels()
     rejected = encode(requests.where(all_present(FEATURES)), model).where(~is_known(model))
-    once = rejected.select("request_id", "dealer_id", *FEATURES).distinct()
+    profiles = count_ids(pack_ids(rejected, "dealer_id", *FEATURES))
 
-    def pair_if_repaired(first: str, second: str) -> Column:
-        source = {first: second, second: first}
-        codes = (position_in(feature.levels, source.get(feature.name, feature.name)) for feature in model.features)
-        return F.when(~F.array_contains(F.array(*codes), NOT_FOUND), text_array([first, second]))
+    def exchanged(first: str, second: str) -> Column:
+        values = (F.col({first: second, second: first}.get(name, name)).alias(name) for name in FEATURES)
+        return F.struct(F.lit(first).alias("first_feature"), F.lit(second).alias("second_feature"), *values)
 
-    pairs = F.array(*(pair_if_repaired(*pair) for pair in combinations(FEATURES, 2)))
-    repaired = once.select("dealer_id", F.explode(F.array_compact(pairs)).alias("pair"))
-    named = repaired.selectExpr("dealer_id", "pair[0] AS first_feature", "pair[1] AS second_feature")
-    return named.groupBy(named.columns).agg(F.count("*").alias("n_requests"))
+    variants = F.inline(F.array(*(exchanged(*pair) for pair in combinations(FEATURES, 2))))
+    repaired = scorable_rows(profiles.select("dealer_id", "n_requests", variants), model, FEATURES)
+    return repaired.groupBy("dealer_id", "first_feature", "second_feature").agg(F.sum("n_requests").alias("n_requests"))
 
 
 def weekly_drift(requests: DataFrame, cars: DataFrame) -> DataFrame:

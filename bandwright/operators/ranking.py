@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bandwright.limits import SORT_BYTES
+from bandwright.operators.lookups import MeasuredTable
 from bandwright.sources.folders import materialize
 
 
@@ -30,6 +31,5 @@ def number_across_cluster(rows: DataFrame, group: Sequence[str], order: Sequence
     slices = sliced.groupBy(*group, "slice").agg(F.count("*").alias("size"), F.min("serial").alias("first"))
     up_to_slice = F.sum("size").over(Window.partitionBy(*group).orderBy("slice"))
     shifts = slices.select(*group, "slice", (up_to_slice - F.col("size") - F.col("first")).alias("shift"))
-    # `shifts` has at most one row per partition plus one per group.
-    shifted = sliced.join(F.broadcast(shifts), [*group, "slice"])
+    shifted = sliced.join(MeasuredTable(shifts).join_side(), [*group, "slice"])
     return shifted.select(*rows.columns, (F.col("serial") + F.col("shift")).alias(name))

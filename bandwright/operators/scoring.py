@@ -12,7 +12,8 @@ does not select are never computed. To drop such rows use `scorable_rows`: a fil
 Spark copy the whole formula into the filter.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,13 +28,15 @@ from bandwright.functions.text import (
     text_at,
 )
 from bandwright.model import LEVELS_SCHEMA, Feature, Model, Task
-from bandwright.operators.lookups import lookup
+from bandwright.operators.lookups import MeasuredTable, lookup
 from bandwright.sources.folders import materialize
 from bandwright.sources.tables import local_table
 
 # The score of a label that takes no part.
 _NO_SCORE = "double('-inf')"
 
+_PREDICTED_LABEL = {"predicted_label": "get(labels, prediction)"}
+
 
 def code_columns(model: Model) -> list[str]:
     return _numbered("code", len(model.features))
@@ -45,17 +48,28 @@ def encode(rows: DataFrame, model: Model) -> DataFrame:
     stored = [feature for feature in model.features if feature.levels_table]
     codes = {}
     for code, feature in zip(code_columns(model), model.features):
-        if not feature.levels_table and len(feature.levels) <= MAX_LITERAL_TEXTS:
+        if _is_literal(feature):
             codes[code] = position_in(feature.levels, feature.name)
             continue
         # A large lookup reads its input more than once; stacking several would multiply that each time.
         if feature in stored[1:]:
             rows = materialize(rows)
-        rows = lookup(rows.drop(code), _levels_of(rows.sparkSession, feature).toDF(feature.name, code), feature.name)
+        rows = lookup(rows.drop(code), levels_of(rows.sparkSession, feature).toDF(feature.name, code), feature.name)
         codes[code] = F.coalesce(code, F.lit(NOT_FOUND))
     return rows.withColumns(codes)
 
 
+def decode(encoded: DataFrame, model: Model) -> DataFrame:
+    """The inverse of `encode`: add each feature's value."""
+    for code, feature in zip(code_columns(model), model.features):
+        if _is_literal(feature):
+            encoded = encoded.withColumn(feature.name, text_at(feature.levels, code))
+        else:
+            levels = levels_of(encoded.sparkSession, feature).toDF(feature.name, code)
+            encoded = lookup(materialize(encoded), levels, code)
+    return encoded
+
+
 def is_known(model: Model) -> Column:
     """True for an encoded row all of whose values the model knows."""
     return F.expr(_all_found(code_columns(model)))
@@ -70,11 +84,12 @@ def scorable_rows(rows: DataFrame, model: Model, required: Sequence[str]) -> Dat
 
 def predict(encoded: DataFrame, model: Model) -> DataFrame:
     """Add the model's scores and prediction to encoded rows."""
-    return _softmax_regression(
+    scored = softmax_regression(
         encoded.withColumn("labels", text_array(model.labels)),
         intercepts=[_literal(intercept) for intercept in model.intercepts],
         slopes=[[_literal(slope) for slope in feature.slopes] for feature in model.features],
     )
+    return _add(scored, _PREDICTED_LABEL)
 
 
 def score(rows: DataFrame, model: Model) -> DataFrame:
@@ -90,24 +105,49 @@ def score_by_key(rows: DataFrame, models: DataFrame, key: str, task: Task) -> Da
     """
     classes, inputs = range(len(task.classes)), range(len(task.features))
     by_name = (f"get(filter(features, f -> f.name = '{name}'), 0) AS f{i}" for i, name in enumerate(task.features))
-    unlisted = "raise_error('a model has vocabularies that are too large to be listed; score with it alone')"
+    named = models.selectExpr(key, "labels", "intercepts", *by_name)
     parameters = {
-        **{f"levels_{i}": f"if(f{i}.levels_table IS NULL, f{i}.levels, {unlisted})" for i in inputs},
+        **{f"levels_{i}": f"slice(f{i}.levels, 1, {MAX_LITERAL_TEXTS})" for i in inputs},
+        **{f"table_{i}": f"f{i}.levels_table" for i in inputs},
         **{f"slope_{i}_{k}": f"try_divide(get(f{i}.weights, {k}), f{i}.deviation)" for i in inputs for k in classes},
         **{f"intercept_{k}": f"get(intercepts, {k})" for k in classes},
     }
-    flat = _add(models.selectExpr(key, "labels", "intercepts", *by_name), parameters).select(key, "labels", *parameters)
-    codes = {
-        f"code_{i}": f"if(isnotnull(labels) AND isnull(levels_{i}), 0, "
-        f"int(zeroifnull(array_position(levels_{i}, `{name}`))) - 1)"
-        for i, name in enumerate(task.features)
+    # Each path stands for megabytes of levels, so there are few.
+    extents = (f"struct(max(size(levels_{i})) AS n_listed, collect_set(table_{i}) AS paths)" for i in inputs)
+    flat = MeasuredTable(
+        _add(named, parameters).select(key, "labels", *parameters), extents=F.expr(f"struct({', '.join(extents)})")
+    )
+    long = {
+        name: _levels_by_key(named.select(key, f"f{i}.levels", f"f{i}.levels_table"), key, paths)
+        for i, (name, (n_listed, paths)) in enumerate(zip(task.features, flat.measures["extents"]))
+        if n_listed == MAX_LITERAL_TEXTS or paths
     }
-    scored = _softmax_regression(
-        _add(lookup(rows.drop("labels"), flat, key), codes),
+    encoded = encode_by_key(flat.look_up(rows.drop("labels"), key), key, task.features, long)
+    codes = {f"code_{i}": F.expr(f"if(isnotnull(labels) AND isnull(levels_{i}), 0, code_{i})") for i in inputs}
+    scored = softmax_regression(
+        encoded.withColumns(codes),
         intercepts=[f"coalesce(intercept_{k}, {_NO_SCORE})" for k in classes],
         slopes=[[f"coalesce(slope_{i}_{k}, 0D)" for k in classes] for i in inputs],
     )
-    return scored.drop(*parameters)
+    return _add(scored, _PREDICTED_LABEL).drop(*parameters)
+
+
+def encode_by_key(rows: DataFrame, key: str, names: Sequence[str], long: Mapping[str, DataFrame]) -> DataFrame:
+    """Add ``code_<i>`` for each named column, by the vocabulary of the row's `key`; `NOT_FOUND` for other values.
+
+    A row carries the head of its vocabulary as the array ``levels_<i>``. For columns whose vocabularies may be
+    longer, `long` has them whole, as tables of `key`, `category` and `code`, and they are joined instead.
+    """
+    codes, is_reread = {}, False
+    for i, name in enumerate(names):
+        codes[f"code_{i}"] = f"int(zeroifnull(array_position(levels_{i}, `{name}`))) - 1"
+        if name in long:
+            entries = MeasuredTable(long[name].selectExpr(f"struct(`{key}`, category) AS entry", f"code AS found_{i}"))
+            # A large lookup reads its input more than once; stacking several would multiply that each time.
+            rows = materialize(rows) if is_reread else rows
+            rows = entries.look_up(rows.withColumn("entry", F.struct(key, F.col(name).alias("category"))), "entry")
+            codes[f"code_{i}"], is_reread = f"ifnull(found_{i}, {NOT_FOUND})", not entries.is_small
+    return _add(rows, codes).drop("entry", *_numbered("found", len(names)))
 
 
 def explain(scored: DataFrame, model: Model) -> DataFrame:
@@ -137,15 +177,29 @@ def explain(scored: DataFrame, model: Model) -> DataFrame:
     return ranked.withColumn("top_feature", top_feature).drop("other_scores", "second_best")
 
 
-def _levels_of(spark: SparkSession, feature: Feature) -> DataFrame:
+def levels_of(spark: SparkSession, feature: Feature) -> DataFrame:
+    """A feature's vocabulary as a table of `LEVELS_SCHEMA`, whether the model lists it or has it stored."""
     if feature.levels_table:
         return spark.read.schema(LEVELS_SCHEMA).parquet(feature.levels_table)
     entries = [{"category": level, "code": code} for code, level in enumerate(feature.levels)]
     return local_table(spark, entries, LEVELS_SCHEMA)
 
 
-def _softmax_regression(encoded: DataFrame, intercepts: Sequence[str], slopes: Sequence[Sequence[str]]) -> DataFrame:
-    """Add the outputs, given the parameters as SQL terms; ``slopes[i][k]`` belongs to feature i and label k.
+def _levels_by_key(features: DataFrame, key: str, paths: Sequence[str]) -> DataFrame:
+    """`levels_of` one feature of many models, which has each model's `key`, `levels` and `levels_table`."""
+    levels = features.selectExpr(key, "posexplode(levels) AS (code, category)").select(key, "category", "code")
+    if paths:
+        reader = features.sparkSession.read.schema(LEVELS_SCHEMA)
+        tables = (reader.parquet(path).withColumn("path", F.lit(path)) for path in paths)
+        stored = reduce(lambda a, b: a.union(b), tables)
+        owners = features.groupBy(F.col("levels_table").alias("path")).agg(F.collect_list(key).alias("owners"))
+        owned = lookup(stored, owners.where("path IS NOT NULL"), "path")
+        levels = levels.union(owned.select(F.explode("owners"), "category", "code"))
+    return levels
+
+
+def softmax_regression(encoded: DataFrame, intercepts: Sequence[str], slopes: Sequence[Sequence[str]]) -> DataFrame:
+    """Add the numeric outputs, given the parameters as SQL terms; ``slopes[i][k]`` belongs to feature i and label k.
 
     Every intermediate value is a number that cannot be null. That keeps the generated code short enough for
     the JVM to compile, which is worth a factor of ten.
@@ -169,7 +223,6 @@ def _softmax_regression(encoded: DataFrame, intercepts: Sequence[str], slopes: S
         {"top_score": f"greatest({_NO_SCORE}, {', '.join(scores)})"},
         {"total_odds": " + ".join(odds)},
         {name: f"if({_all_found(codes)}, {value}, NULL)" for name, value in outputs.items()},
-        {"predicted_label": "get(labels, prediction)"},
     )
     return decided.drop(*inputs, *scores, "top_score", "total_odds")
 
@@ -182,6 +235,10 @@ def _add(rows: DataFrame, *steps: dict[str, str]) -> DataFrame:
     return rows
 
 
+def _is_literal(feature: Feature) -> bool:
+    return not feature.levels_table and len(feature.levels) <= MAX_LITERAL_TEXTS
+
+
 def _numbered(stem: str, count: int) -> list[str]:
     return [f"{stem}_{position}" for position in range(count)]
 

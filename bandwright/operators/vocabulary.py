@@ -14,7 +14,7 @@ from bandwright.limits import BROADCAST_BYTES, MODEL_BYTES
 from bandwright.operators.counting import count_values, with_zero_rows
 from bandwright.operators.lookups import split_lookup
 from bandwright.operators.ranking import number_rows
-from bandwright.sources.folders import materialize, materialize_and_measure, scratch_folder
+from bandwright.sources.folders import materialize, materialize_and_measure
 
 UNKNOWN_POLICIES = ("error", "skip", "keep", "null")
 
@@ -28,6 +28,13 @@ def rank_by_frequency(counts: DataFrame, group: Sequence[str], largest_group_byt
     return number_rows(counts, group, [F.desc("n_rows"), F.asc("category")], "code", largest_group_bytes)
 
 
+def code_deviation(weight: str) -> str:
+    """The SQL aggregate for the sample deviation of `code`, each of which stands for `weight` rows."""
+    count, total, squares = (f"sum({weight}{factor})" for factor in ("", " * double(code)", " * double(code) * code"))
+    # Low codes are the most frequent, so the mean never dwarfs the deviation and nothing cancels.
+    return f"sqrt(({squares} - try_divide({total} * {total}, {count})) / greatest({count} - 1, 1))"
+
+
 class Vocabulary:
     """The non-null values of some columns, each with its count and its code.
 
@@ -55,7 +62,7 @@ class Vocabulary:
         return self._sizes[column].n_values
 
     def levels(self, columns: Sequence[str]) -> dict[str, list[str]]:
-        """The values of `columns` in code order, as a model stores them."""
+        """The values of `columns` in code order. More than `MODEL_BYTES` of them are never collected."""
         if sum(self._sizes[column].n_bytes for column in columns) > MODEL_BYTES.of(self._spark):
             raise ValueError(f"the vocabularies of {list(columns)} exceed {MODEL_BYTES.key}")
         levels: dict[str, list[str]] = {column: [] for column in columns}
@@ -65,15 +72,6 @@ class Vocabulary:
                 levels[entry.column_name].append(entry.category)
         return levels
 
-    def for_model(self) -> tuple[dict[str, list[str]], dict[str, str]]:
-        """The `levels` of the columns within their share of `MODEL_BYTES`, and new tables' paths for the others."""
-        share = MODEL_BYTES.of(self._spark) // len(self.columns)
-        large = [column for column in self.columns if self._sizes[column].n_bytes > share]
-        paths = {column: scratch_folder(self._spark, "levels") for column in large}
-        for column, path in paths.items():
-            self.table.where(F.col("column_name") == column).select("category", "code").write.parquet(path)
-        return self.levels([column for column in self.columns if column not in large]), paths
-
     def encode(self, rows: DataFrame, unknown: str = "error") -> DataFrame:
         """Add each column's code as the double ``<column>_indexer``.
 
@@ -108,15 +106,10 @@ class Vocabulary:
     def moments(self) -> DataFrame:
         """Per column, `n_rows` and the mean and sample deviation of the code, from the counts alone."""
         entries = with_zero_rows(self.table, [{"column_name": column} for column in self.columns])
-        sums = entries.groupBy("column_name").agg(
+        return entries.groupBy("column_name").agg(
             F.expr("sum(n_rows) AS n_rows"),
-            F.expr("sum(n_rows * double(code)) AS total"),
-            F.expr("sum(n_rows * double(code) * code) AS squares"),
-        )
-        # Low codes are the most frequent, so the mean never dwarfs the deviation and nothing cancels.
-        variance = "(squares - try_divide(total * total, n_rows)) / greatest(n_rows - 1, 1)"
-        return sums.selectExpr(
-            "column_name", "n_rows", "try_divide(total, n_rows) AS mean_code", f"sqrt({variance}) AS deviation"
+            F.expr("try_divide(sum(n_rows * double(code)), sum(n_rows)) AS mean_code"),
+            F.expr(f"{code_deviation('n_rows')} AS deviation"),
         )
 
     def deviations(self) -> dict[str, float]:
@@ -137,7 +130,8 @@ class Vocabulary:
     @cached_property
     def _literal_levels(self) -> dict[str, list[str]]:
         short = [column for column in self.columns if self.size(column) <= MAX_LITERAL_TEXTS]
-        return self.levels([column for column in short if self._fits_broadcast(column)])
+        limit = min(BROADCAST_BYTES.of(self._spark), MODEL_BYTES.of(self._spark) // len(self.columns))
+        return self.levels([column for column in short if self._sizes[column].n_bytes <= limit])
 
     def _code(self, column: str, unknown: str) -> Column:
         if column in self._literal_levels:

@@ -22,10 +22,10 @@ _SAMPLE_PERCENTAGES = (10, 25, 50, 100)
 
 def fit_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per band, its number of cars and the intercept and weights of a fit on all usable cars."""
-    fit = TrainingSets(Inputs(spark, data_dir).cars, PRICE_TASK).fit([STANDARD_PENALTY])
+    fit = TrainingSets(Inputs(spark, data_dir).cars, PRICE_TASK).fit([STANDARD_PENALTY], with_tallies=False)
     return fit.selectExpr("*", "posexplode(labels) AS (k, band)").selectExpr(
         "band",
-        "filter(train, c -> c.label = band)[0].n_actual AS n_cars",
+        "label_sizes[k] AS n_cars",
         "intercepts[k] AS intercept",
         *(f"features[{position}].weights[k] AS w_{name}" for position, name in enumerate(FEATURES)),
     )
@@ -46,7 +46,7 @@ def fit_class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_convergence_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training objective at the start and after each step of the optimiser."""
-    fit = TrainingSets(Inputs(spark, data_dir).cars, PRICE_TASK).fit([STANDARD_PENALTY])
+    fit = TrainingSets(Inputs(spark, data_dir).cars, PRICE_TASK).fit([STANDARD_PENALTY], with_tallies=False)
     return fit.selectExpr("posexplode(objectives) AS (iteration, objective)")
 
 

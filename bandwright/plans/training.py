@@ -9,21 +9,24 @@ from bandwright.cars import PRICE_TASK, STANDARD_PENALTY
 from bandwright.jobs.dealer_models import answer_by_dealer, compare_with_general_model, train_dealer_models
 from bandwright.jobs.predict import price_requests
 from bandwright.jobs.promote import promote_if_better
-from bandwright.jobs.train import train, train_configured_runs, train_from_csv
-from bandwright.learning.newton import MAX_ITERATIONS
-from bandwright.learning.spark_ml import fit_spark_ml
+from bandwright.jobs.train import parameters_of, train, train_configured_runs, train_from_csv
 from bandwright.learning.training_sets import fit_model
+from bandwright.model import Penalty
 from bandwright.operators.counting import count_profiles
 from bandwright.operators.evaluation import accuracy_and_loss, grade
 from bandwright.operators.outcomes import labelled_requests
-from bandwright.operators.requests import complete_requests
+from bandwright.operators.requests import complete_requests, with_price_range
 from bandwright.operators.scoring import score
 from bandwright.plans.inputs import Inputs, new_model_folder
 from bandwright.settings import TrainingSettings
 from bandwright.sources.csv_files import read_csv_folder
 from bandwright.sources.folders import materialize, scratch_folder
+from bandwright.sources.spark_ml import load_pipeline, save_pipeline
 from bandwright.sources.tables import local_table
 
+# A penalty that removes every weight, and so leaves a model that always predicts the most frequent band.
+_MAJORITY_ONLY = Penalty(elastic_net=1.0, reg=1.0)
+
 # The report's name for each metric of the training side.
 _TRAIN_METRICS = {
     "train_precision": "weightedPrecision",
@@ -54,14 +57,7 @@ def training_report(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = TrainingSettings()
     result = train(Inputs(spark, data_dir).cars, settings, new_model_folder(spark).path, key="car_id")
     scopes = {
-        "parameter": {
-            "elastic_net": result.model.elastic_net,
-            "reg": result.model.reg,
-            "folds": settings.folds,
-            "candidates": len(settings.grid),
-            "iterations": result.n_iterations,
-            "max_iterations": MAX_ITERATIONS,
-        },
+        "parameter": {name: float(value) for name, value in parameters_of(result, settings).items()},
         "train": {"n_rows": result.n_train, **result.train},
         "holdout": {"n_rows": result.n_holdout, **result.holdout},
     }
@@ -82,14 +78,40 @@ def train_then_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a stock Spark ML model, save and load it, and answer the requests whose values it knows."""
+    """Fit a model, save it in Spark ML's format, and let Spark ML answer the requests whose values it knows."""
     inputs, path = Inputs(spark, data_dir), scratch_folder(spark, "spark-ml-model")
-    fit_spark_ml(inputs.cars, PRICE_TASK, STANDARD_PENALTY).save(path)
+    save_pipeline(spark, fit_model(inputs.cars, PRICE_TASK, STANDARD_PENALTY), path)
     scored = PipelineModel.load(path).transform(complete_requests(inputs.requests))
     confidence = F.array_max(vector_to_array("probability")).alias("confidence")
     return scored.select("request_id", F.col("predicted_label").alias("predicted_band"), confidence)
 
 
+def publish_tuned_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tune on the CSV folder, publish the winner in Spark ML's format over an untuned model, and price from there.
+
+    One row per band of the model as it is loaded again: its numbers, and how many requests it gave that band.
+    """
+    inputs, published = Inputs(spark, data_dir), scratch_folder(spark, "spark-ml-model")
+    with inputs.csv_folder() as folder:
+        save_pipeline(spark, fit_model(read_csv_folder(spark, folder), PRICE_TASK, _MAJORITY_ONLY), published)
+        result = train_from_csv(spark, folder, TrainingSettings(), new_model_folder(spark).path, published)
+    answers = price_requests(inputs.requests, published, inputs.ranges, scratch_folder(spark, "answers"))
+
+    model = load_pipeline(published)
+    common = {"n_usable": result.n_train + result.n_holdout, "elastic_net": model.elastic_net, "reg": model.reg}
+    records = [
+        {"predicted_band": band, **common, "intercept": intercept, "weights": weights}
+        for band, intercept, *weights in zip(model.labels, model.intercepts, *(f.weights for f in model.features))
+    ]
+    schema = (
+        "predicted_band string, n_usable bigint, elastic_net double, reg double, "
+        "intercept double, weights array<double>"
+    )
+    demand = answers.groupBy("predicted_band").agg(F.count("*").alias("n_requests"))
+    bands = local_table(spark, records, schema).join(demand, "predicted_band", "left").fillna({"n_requests": 0})
+    return with_price_range(bands, inputs.ranges, model.labels).withColumnRenamed("predicted_band", "band")
+
+
 def train_from_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train every validly configured run; per run, the chosen penalty and its hold-out metric.
 

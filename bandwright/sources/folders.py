@@ -1,10 +1,11 @@
 """Folders on the cluster's shared file system: scratch space, checkpoints and small file operations."""
 
-import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from datetime import UTC, datetime
 from uuid import uuid4
 
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
@@ -34,6 +35,19 @@ class SharedPath:
         """Fails if the file exists."""
         self._files.create(self._path, False).close()
 
+    def write_text(self, text: str) -> None:
+        """Fails if the file exists."""
+        with closing(self._files.create(self._path, False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self) -> str:
+        with closing(self._files.open(self._path)) as stream:
+            return stream.readAllBytes().decode()
+
+    def move_to(self, target: "SharedPath") -> None:
+        if not self._files.rename(self._path, target._path):
+            raise OSError(f"cannot move {self} to {target}")
+
     def move_within(self, source: str, target: str) -> None:
         """Move a file; both paths are relative to this folder."""
         if not self._files.rename(self._path.suffix(f"/{source}"), self._path.suffix(f"/{target}")):
@@ -48,7 +62,8 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="bandwright-")
+        # The session's own scratch folder, which Spark removes when the session ends.
+        folder = f"{SparkFiles.getRootDirectory()}/checkpoints"
     if current is None:
         context.setCheckpointDir(folder)
     return folder
@@ -71,6 +86,25 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         made._files.delete(made._path, True)
 
 
+@contextmanager
+def replacing(spark: SparkSession, path: str, mark: str) -> Iterator[str]:
+    """The new folder in which to write what `path` is to hold. Nothing is deleted.
+
+    An earlier result, recognised by its entry `mark`, stays in place until the block has succeeded. It is then kept
+    as ``<path>.before-<time>``. Any other contents of `path` are an error.
+    """
+    target = SharedPath(spark, path)
+    if not target.exists():
+        yield path
+        return
+    if any(target.names_descending()) and not SharedPath(spark, f"{path}/{mark}").exists():
+        raise FileExistsError(f"{path} holds something other than an earlier result")
+    time = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+    yield f"{target}.new-{time}"
+    target.move_to(SharedPath(spark, f"{target}.before-{time}"))
+    SharedPath(spark, f"{target}.new-{time}").move_to(target)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, so that neither reuse nor a lost executor repeats it."""
     spark = rows.sparkSession

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from bandwright.cars import CSV_COLUMNS, FEATURES
 from bandwright.model import MODEL_SCHEMA
+from bandwright.sources.folders import replacing
 
 
 def text_schema(names: Sequence[str]) -> str:
@@ -44,8 +45,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write `rows` to the new folder `path` and return them as read from there. An existing folder is an error."""
-    rows.write.parquet(path)
+    """Write `rows` to `path` and return them as read from there. A table that was there is kept beside it."""
+    with replacing(rows.sparkSession, path, "_SUCCESS") as folder:
+        rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

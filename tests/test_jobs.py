@@ -6,14 +6,15 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from bandwright.cars import PRICE_TASK, STANDARD_PENALTY
+from bandwright.cars import CSV_COLUMNS, PRICE_TASK, STANDARD_PENALTY
 from bandwright.concurrency import map_concurrently
 from bandwright.jobs.dealer_models import train_dealer_models
 from bandwright.jobs.labelled_table import LabelledRequests
 from bandwright.jobs.load_csv import load_csv_folder, loaded_rows, quarantined_lines
-from bandwright.jobs.predict import DailyAnswers, price_requests
+from bandwright.jobs.predict import DailyAnswers, price_requests, quote
 from bandwright.jobs.promote import promote_if_better
 from bandwright.jobs.resumable_search import ResumableSearch
 from bandwright.jobs.train import run_model_folder, train, train_configured_runs, train_from_csv
@@ -24,6 +25,7 @@ from bandwright.settings import TrainingSettings
 from bandwright.sources.csv_files import read_csv_folder
 from bandwright.sources.folders import temporary_folder
 from bandwright.sources.models import ModelFolder, NoModelError
+from bandwright.sources.spark_ml import load_pipeline, save_pipeline
 from bandwright.sources.stored import MergedTable
 from tests.samples import ECHO_MODEL, PRICE_RANGES, car, learnable_cars, outcome, request, run, saved
 from tests.support import by_key, frame, sorted_rows, stop_before_commit, write_rows
@@ -44,6 +46,34 @@ def test_training_again_replaces_the_model_in_service(spark, models):
         assert result.model.feature_names == features
 
 
+def test_publishing_twice_leaves_only_the_second_model_and_spark_ml_scores_with_it(spark, tmp_path, models, ranges):
+    rows, published = learnable_cars(200), f"{tmp_path}/published"
+    cars = frame(spark, "cars", rows)
+    cars.select(*CSV_COLUMNS).write.csv(f"{tmp_path}/csv")
+    for features in (("safety",), ("doors", "maintenance")):
+        settings = TrainingSettings(features, grid=(STANDARD_PENALTY,))
+        model = train_from_csv(spark, f"{tmp_path}/csv", settings, models.path, published).model
+    assert load_pipeline(published) == model and len(list(Path(published, "stages").iterdir())) == 5
+    assert [load_pipeline(str(kept)).feature_names for kept in tmp_path.glob("published.*")] == [("safety",)]
+
+    expected = dict(score(cars, model).select("car_id", "predicted_label").collect())
+    by_spark_ml = PipelineModel.load(published).transform(cars.drop("buying"))
+    assert dict(by_spark_ml.select("car_id", "predicted_label").collect()) == expected
+    assert quote(rows[0], published, ranges).predicted_band == expected[rows[0]["car_id"]]
+    with pytest.raises(FileExistsError):
+        save_pipeline(spark, model, f"{tmp_path}/csv")
+
+
+def test_scoring_again_replaces_the_answers_only_once_it_has_succeeded(spark, models, ranges, folder):
+    requests = frame(spark, "price_requests", [request(1, maintenance="high")])
+    for model in (ECHO_MODEL, ALWAYS_LOW):
+        models.save(model)
+        price_requests(requests, models.path, ranges, folder)
+    with pytest.raises(Exception, match="broken input"):
+        price_requests(requests.where("isnull(raise_error('broken input'))"), models.path, ranges, folder)
+    assert sorted_rows(spark.read.parquet(folder), "predicted_band") == [("low",)]
+
+
 def test_training_fails_visibly_without_its_input(spark, folder, models):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         train_from_csv(spark, folder, TrainingSettings(), models.path)

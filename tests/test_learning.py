@@ -1,14 +1,16 @@
-"""The two ways of fitting agree with each other, with Spark ML on single rows, and with the optimality conditions."""
+"""Fits meet the optimality conditions, equal Spark ML's on single rows, and ignore how the work is divided."""
 
+import logging
 import subprocess
 import sys
+from datetime import datetime
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import cloudpickle
-from pyspark.errors import PySparkException
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
@@ -18,21 +20,25 @@ from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import functions as F
 from pytest import approx
 
-from bandwright.cars import BANDS, FEATURES, PRICE_TASK, STANDARD_PENALTY
+from bandwright.cars import BANDS, FEATURES, PRICE_TASK, STANDARD_GRID, STANDARD_PENALTY
 from bandwright.functions.metrics import METRIC_NAMES, is_larger_better, metric_map
 from bandwright.functions.text import position_in
-from bandwright.learning.in_task import fit_in_task
-from bandwright.learning.newton import Problem, fit_softmax
+from bandwright.learning import newton
+from bandwright.learning.encoded_sets import EncodedSets
 from bandwright.learning.training_sets import TrainingSets, fit_model
 from bandwright.learning.tuning import CrossValidation, best_first
-from bandwright.limits import BROADCAST_BYTES, FIT_BYTES, MODEL_BYTES
+from bandwright.limits import BROADCAST_BYTES, MODEL_BYTES, SORT_BYTES
 from bandwright.model import NoTrainingRowsError, Penalty, Task, penalty_grid
 from bandwright.operators.demand import price_table
 from bandwright.operators.evaluation import compare_models, grade, metric_report
-from bandwright.operators.scoring import score
+from bandwright.operators.monitoring import swapped_inputs, weekly_accuracy
+from bandwright.operators.requests import answers_as_of
+from bandwright.operators.scoring import score, score_by_key
+from bandwright.sources.models import ModelFolder
+from bandwright.sources.spark_ml import load_pipeline, save_pipeline
 from tests.brute_force import PlainFit, softmax
-from tests.samples import ECHO_MODEL, car, learnable_cars
-from tests.support import by_key, frame
+from tests.samples import ECHO_MODEL, car, learnable_cars, outcome, request
+from tests.support import by_key, frame, sorted_rows
 
 # Strong enough for Spark ML to converge in a few steps.
 FIRM = Penalty(elastic_net=0.25, reg=0.1)
@@ -47,7 +53,28 @@ def problems(draw):
     x[-1] = x[0] if draw(st.booleans()) else 0
     noise = draw(st.sampled_from([0, 1, 100])) * chance.gumbel(size=(n_classes, n_rows))
     y = np.unique((chance.normal(size=(n_classes, len(x))) @ x + noise).argmax(axis=0), return_inverse=True)[1]
-    return Problem(x, y, np.round(draw(st.sampled_from([1, 10**6])) ** chance.random(n_rows)))
+    return x, y, np.round(draw(st.sampled_from([1, 10**6])) ** chance.random(n_rows))
+
+
+def fit_softmax(stack, elastic_net, reg):
+    """Run the steps of `newton.minimise` without Spark, on problems padded to four classes and six features."""
+    fits, blocks = [], {}
+    for number, (x, y, counts) in enumerate(stack):
+        start = np.zeros((4, 7))
+        start[:, 0] = [np.log(counts[y == k].sum()) if k in y else newton.NO_INTERCEPT for k in range(4)]
+        cells = np.vstack([y, counts, 0 * y, x, np.zeros((6 - len(x), len(y)))]).T.astype(int)
+        blocks[number] = [block.tolist() for block in np.array_split(cells, min(len(y), 2))]
+        fit = {"set": number, "candidate": 0, "n_train": counts.sum(), "elastic_net": elastic_net, "reg": reg}
+        fit |= {"scales": np.ones(6), "coefficients": start.ravel(), "step": np.zeros(28), "promised": 0.0}
+        fits.append(fit | {"objectives": [np.inf], "is_converged": False})
+    for _ in range(newton.MAX_ITERATIONS):
+        pending, fits = [fit for fit in fits if not fit["is_converged"]], [fit for fit in fits if fit["is_converged"]]
+        rows = [fit | {"block": at, "cells": cells} for fit in pending for at, cells in enumerate(blocks[fit["set"]])]
+        sums = newton._sum_blocks([pa.RecordBatch.from_pylist(rows)] if rows else [])
+        fits += [fit for batch in newton._advance_batches(sums) for fit in batch.to_pylist()]
+    for (x, y, _), fit in zip(stack, sorted(fits, key=lambda fit: fit["set"])):
+        coefficients = np.reshape(fit["coefficients"], (4, 7))[: y.max() + 1, : len(x) + 1]
+        yield coefficients[:, 0], coefficients[:, 1:], fit["objectives"]
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
@@ -80,34 +107,45 @@ def test_fitting_counted_cells_equals_spark_ml_on_single_rows(spark):
     assert np.transpose([f.weights for f in model.features]) == approx(regression.coefficientMatrix.toArray(), abs=1e-3)
 
 
-def test_a_set_too_large_for_a_task_gets_the_same_fit_from_the_cluster(spark, configured):
-    rows = [row | {"dealer_id": int(row["car_id"] < 20)} for row in learnable_cars(400)]
-    cars = frame(spark, "cars", [*rows, car(1000, doors="held out only", dealer_id=0)])
+def test_fits_are_equal_however_the_work_is_divided(spark, configured):
+    rows = [row | {"dealer_id": int(row["car_id"] < 20)} for row in learnable_cars(1500)]
+    cars = frame(spark, "cars", [*rows, car(9000, doors="held out only", dealer_id=0)])
 
-    def fits():
-        sets = TrainingSets(cars, PRICE_TASK, "dealer_id", train="car_id < 300", test="car_id >= 300")
-        sides = {side: metric_map(METRIC_NAMES, side) for side in ("train", "test")}
-        return by_key(sets.fit([FIRM]).withColumns(sides), "dealer_id")
+    def fits(n_partitions, limits):
+        with configured({"spark.sql.shuffle.partitions": n_partitions, **limits}):
+            sides = {"train": "car_id < 1200", "test": "car_id >= 1200"}
+            sets = TrainingSets(cars.repartition(n_partitions), PRICE_TASK, "dealer_id", **sides)
+            metrics = {side: metric_map(METRIC_NAMES, side) for side in sides}
+            measured = sets.fit(STANDARD_GRID, with_levels=True).withColumns(metrics)
+            return measured.orderBy("dealer_id", "candidate").collect()
 
-    in_tasks = fits()
-    with configured({FIT_BYTES.key: 5000}):
-        mixed = fits()
+    tight = {BROADCAST_BYTES.key: 100, SORT_BYTES.key: 0, "spark.sql.execution.arrow.maxRecordsPerBatch": 5}
+    for single, spread in zip(fits(1, {}), fits(8, tight), strict=True):
+        assert single[:-2] == spread[:-2] and single.is_converged
+        assert (single.train, single.test) == (approx(spread.train), approx(spread.test))
 
-    assert mixed[1].objectives == approx(in_tasks[1].objectives)
-    spread, single = mixed[0], in_tasks[0]
-    assert len(spread.objectives) > len(single.objectives)
-    assert spread[:8] == single[:8]
-    assert [f.levels for f in spread.features] == [f.levels for f in single.features]
-    assert spread.objectives[-1] == approx(single.objectives[-1], rel=1e-6)
-    assert spread.train == approx(single.train, abs=1e-3)
-    assert spread.test == approx(single.test, abs=1e-3)
 
+def test_no_task_holds_a_whole_training_set(spark):
+    values = (f"string(id DIV {7**position} % 7) AS {name}" for position, name in enumerate(FEATURES))
+    cells = spark.range(7**5).selectExpr("0 set", "'low' buying", *values, "1L n_encode", "1L n_train", "0L n_test")
+    blocks = EncodedSets(cells, PRICE_TASK, min_rows=0).blocks
+    per_task = blocks.groupBy(F.spark_partition_id()).agg(F.sum(F.size("cells")), F.max(F.size("cells"))).collect()
+    assert sum(task[1] for task in per_task) == 7**5 and max(task[2] for task in per_task) < 512
+    assert len(per_task) >= min(4, spark.sparkContext.defaultParallelism)
 
-@pytest.mark.parametrize("fit_bytes", [0, FIT_BYTES.default], ids=["cluster", "task"])
-def test_a_lone_class_is_predicted_with_certainty(spark, configured, fit_bytes):
+
+def test_every_fit_that_reaches_the_iteration_limit_is_reported(spark, monkeypatch, caplog):
+    monkeypatch.setattr(newton, "MAX_ITERATIONS", 2)
+    sets = TrainingSets(frame(spark, "cars", learnable_cars(100)), PRICE_TASK)
+    with caplog.at_level(logging.WARNING, "bandwright"):
+        fits = sets.fit([*STANDARD_GRID[:2], Penalty(1, 100)], with_tallies=False)
+    assert sorted_rows(fits, "candidate", "is_converged") == [(0, False), (1, False), (2, True)]
+    assert "2 fits had not converged" in caplog.text
+
+
+def test_a_lone_class_is_predicted_with_certainty(spark):
     cars = frame(spark, "cars", [car(1, "high"), car(2, "high", doors="2")])
-    with configured({FIT_BYTES.key: fit_bytes}):
-        model = fit_model(cars, PRICE_TASK, STANDARD_PENALTY)
+    model = fit_model(cars, PRICE_TASK, STANDARD_PENALTY)
     assert set(score(cars, model).select("predicted_label", "confidence").collect()) == {("high", 1)}
 
 
@@ -130,7 +168,7 @@ def test_vocabularies_too_large_to_be_listed_are_saved_and_applied_as_tables(spa
     rows = [row | {"doors": f"d{i**2 % 199}", "safety": f"s{i**2 % 61}"} for i, row in enumerate(learnable_cars(300))]
     unscorable = [car(-1, None, doors="new", safety="s1"), car(-2, None, doors="d1", safety=None)]
     cars = frame(spark, "cars", rows + unscorable)
-    with configured({FIT_BYTES.key: 0, MODEL_BYTES.key: 2000, BROADCAST_BYTES.key: 300}):
+    with configured({MODEL_BYTES.key: 2000, BROADCAST_BYTES.key: 300}):
         models.save(fit_model(cars, PRICE_TASK, FIRM))
         model = models.load()
         scored = by_key(score(cars, model), "car_id")
@@ -143,10 +181,34 @@ def test_vocabularies_too_large_to_be_listed_are_saved_and_applied_as_tables(spa
         found = scored[row["car_id"]]
         assert found.code_1 / model.features[1].deviation == approx(plain.scaled["doors"][row["doors"]])
         assert dict(zip(found.labels, found.probabilities)) == approx(plain.probabilities(row), abs=1e-3)
-    with pytest.raises(ValueError, match="too large to be listed"):
-        price_table(frame(spark, "price_requests", []), model, frame(spark, "price_ranges", []))
-    with pytest.raises(PySparkException, match="too large to be listed"):
-        compare_models(cars, models.history(), PRICE_TASK)
+
+
+def test_every_report_gives_the_same_rows_for_listed_and_for_stored_vocabularies(spark, configured, tmp_path):
+    rows = [row | {"doors": f"d{i**2 % 199}"} for i, row in enumerate(learnable_cars(300))]
+    task, cars = Task("buying", BANDS, ("doors", "safety")), frame(spark, "cars", rows)
+    asked = [{"doors": row["doors"], "safety": row["safety"]} for row in rows] + [{"doors": "low", "safety": "d1"}]
+    requests = frame(spark, "price_requests", [request(i, datetime(2999, 1, 1), **own) for i, own in enumerate(asked)])
+    outcomes = frame(spark, "request_outcomes", [outcome(i, i, row["buying"]) for i, row in enumerate(rows)])
+
+    def reports(limit):
+        models = ModelFolder(spark, f"{tmp_path}/{limit}")
+        with configured({MODEL_BYTES.key: limit}):
+            models.save(fit_model(cars, task, STANDARD_PENALTY))
+            model, dealers = models.load(), TrainingSets(cars, task, "dealer_id").fit([FIRM], with_levels=True)
+            assert all(bool(feature.levels_table) == (limit == 0) for feature in model.features)
+            save_pipeline(spark, model, f"{tmp_path}/published")
+            tables = (
+                answers_as_of(requests, models),
+                weekly_accuracy(requests, outcomes, models),
+                compare_models(cars, models.history(), PRICE_TASK).select("accuracy", F.round("log_loss", 9)),
+                price_table(requests, model, frame(spark, "price_ranges", [])),
+                swapped_inputs(requests, model),
+                score_by_key(cars, dealers, "dealer_id", task).select("car_id", "confidence"),
+            )
+            return load_pipeline(f"{tmp_path}/published"), *map(sorted_rows, tables)
+
+    listed = reports(MODEL_BYTES.default)
+    assert all(listed) and reports(0) == listed
 
 
 @pytest.mark.parametrize(("encode_on_all", "is_known"), [(True, True), (False, False)])
@@ -204,4 +266,5 @@ def test_a_task_is_checked_against_the_schema(spark, features):
 
 def test_executors_need_no_copy_of_the_package(tmp_path):
     program = "import pickle, sys; sys.modules['bandwright'] = None; pickle.load(sys.stdin.buffer)"
-    subprocess.run([sys.executable, "-c", program], input=cloudpickle.dumps(fit_in_task), cwd=tmp_path, check=True)
+    pickled = cloudpickle.dumps(newton._sum_blocks)
+    subprocess.run([sys.executable, "-c", program], input=pickled, cwd=tmp_path, check=True)
