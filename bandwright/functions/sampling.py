@@ -2,7 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TRAIN_SHARE = 0.7
@@ -11,33 +13,44 @@ TRAIN_SHARE = 0.7
 _SIDE_SEED, _FOLD_SEED, _SAMPLE_SEED = 1 << 32, 2 << 32, 3 << 32
 
 
-def _draw(key: str | None, seed: int) -> Column:
-    """A uniform number in [0, 1).
-
-    With a key column it depends on that value alone, so row order, partitioning and other rows never
-    move a row. Rows without a key, such as CSV lines, draw by their position in the scan, which repeats
-    as long as the files and their splits do. Use that form directly on a scan, never after a shuffle.
-    """
-    if key is None:
-        return F.rand(seed)
+def _draw(key: str, seed: int) -> Column:
+    """A uniform number in [0, 1) that depends on the key alone, so row order and partitioning never move a row."""
     return F.expr(f"shiftrightunsigned(xxhash64({seed}L, `{key}`), 11) / {1 << 53}D")
 
 
-def is_training_side(key: str | None, train_share: float = TRAIN_SHARE) -> Column:
+def is_training_side(key: str, train_share: float = TRAIN_SHARE) -> Column:
     """True for about `train_share` of the rows."""
     return _draw(key, _SIDE_SEED) < train_share
 
 
-def fold_of(key: str | None, folds: int) -> Column:
+def fold_of(key: str, folds: int) -> Column:
     """A fold from 0 to ``folds - 1``, each equally likely."""
     return F.floor(_draw(key, _FOLD_SEED) * folds).cast("int")
 
 
-def training_fold(key: str | None, folds: int, train_share: float = TRAIN_SHARE) -> Column:
+def training_fold(key: str, folds: int, train_share: float = TRAIN_SHARE) -> Column:
     """The fold of a row on the training side, and null on the test side."""
     return F.when(is_training_side(key, train_share), fold_of(key, folds))
 
 
+def split_counts(profiles: DataFrame, folds: int, train_share: float = TRAIN_SHARE) -> DataFrame:
+    """`training_fold` for rows without a key, such as CSV lines: deal each profile's `n_rows` out to a `fold`.
+
+    Equal rows are interchangeable, so only their number per fold matters. It is drawn with the profile's hash as
+    the seed, and so does not depend on how the files are split.
+    """
+    names = [name for name in profiles.columns if name != "n_rows"]
+    shares = [*[train_share / folds] * folds, 1 - train_share]
+
+    @F.arrow_udf("array<bigint>")
+    def dealt(seeds: pa.Array, totals: pa.Array) -> pa.Array:
+        pairs = zip(seeds.to_numpy().view(np.uint64), totals.to_numpy())
+        return pa.array([np.random.default_rng(seed).multinomial(total, shares) for seed, total in pairs])
+
+    parts = profiles.select(*names, F.posexplode(dealt(F.xxhash64(*names), "n_rows")).alias("fold", "n_rows"))
+    return parts.where("n_rows > 0").withColumn("fold", F.nullif("fold", F.lit(folds)))
+
+
 def first_sample(key: str, shares: Sequence[float]) -> Column:
     """The position of the first of the nested samples that holds the row; `shares` ascend."""
     draw = _draw(key, _SAMPLE_SEED)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bandwright.cars import BANDS, CANDIDATE_FEATURES
 from bandwright.concurrency import map_concurrently
-from bandwright.functions.sampling import training_fold
+from bandwright.functions.sampling import split_counts, training_fold
 from bandwright.learning.newton import MAX_ITERATIONS, TOLERANCE
 from bandwright.learning.training_sets import TrainingResult
 from bandwright.learning.tuning import CrossValidation
@@ -45,9 +45,12 @@ def train_from_csv(
 
 def train(rows: DataFrame, settings: TrainingSettings, model_folder: str, key: str | None = None) -> TrainingResult:
     """Train on any table of labelled cars. With a `key` column, the split depends on that column alone."""
-    task = settings.task
-    fold = training_fold(key, settings.folds).alias("fold")
-    return _tune_and_save(count_profiles(task.usable_rows(rows), *task.columns, fold), settings, model_folder)
+    usable, columns = settings.task.usable_rows(rows), settings.task.columns
+    if key:
+        profiles = count_profiles(usable, *columns, training_fold(key, settings.folds).alias("fold"))
+    else:
+        profiles = split_counts(count_profiles(usable, *columns), settings.folds)
+    return _tune_and_save(profiles, settings, model_folder)
 
 
 def parameters_of(result: TrainingResult, settings: TrainingSettings) -> dict[str, float | bool]:

@@ -16,28 +16,30 @@ from bandwright.sources.tables import text_schema
 
 CSV_SCHEMA = text_schema(CSV_COLUMNS)
 
-# The parser fails on a line with more than maxColumns fields, so that limit is set far out.
-_PARSER_OPTIONS = {"mode": "PERMISSIVE", "maxColumns": "200000"}
 _STRICT_FILES = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 
-# A whole field enclosed in double quotes.
-_QUOTED_FIELD = '(?<![^,])"(?:[^"]++|"")*+"(?![^,])'
+# A field and the comma after it: either wholly enclosed in double quotes, or free of commas.
+_FIELD = '("(?:[^"]++|"")*+"|[^,]*+),'
+_ENCLOSED = r'\A"(?:[^"]++|"")*+"\z'
+
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def write_csv_folder(lines: DataFrame, folder: str) -> None:
     """Lay logged lines out as one file per `file_name`, in the order of `line_id`.
 
     Each file gets a folder of its name. The rebalance hint cuts a file into parts only if it is too
-    large for one task.
+    large for one task. Readers take a byte-order mark at the start of a file for its encoding, so a line whose
+    text begins with one follows a blank line.
     """
     ordered = lines.hint("rebalance", "file_name").sortWithinPartitions("file_name", "line_id")
-    ordered.select("file_name", "line_text").write.partitionBy("file_name").text(folder)
+    gap = F.when(F.col("line_text").startswith(_BYTE_ORDER_MARK), "\n").otherwise("")
+    ordered.select("file_name", F.concat(gap, "line_text")).write.partitionBy("file_name").text(folder)
 
 
 def read_csv_folder(spark: SparkSession, folder: str, columns: Sequence[str] = CSV_COLUMNS) -> DataFrame:
     """One row per non-blank line: `file_name` and the seven fields, or the `columns` of other files."""
-    rows = spark.read.schema(text_schema(columns)).options(**_PARSER_OPTIONS, **_STRICT_FILES).csv(folder)
-    return rows.select(_file_name(rows), *columns)
+    return parse_lines(read_csv_lines(spark.read, folder).where(~is_blank()), columns).select("file_name", *columns)
 
 
 def read_csv_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -46,20 +48,16 @@ def read_csv_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> D
     return lines.select(_file_name(lines), F.col("value").alias("line_text"))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the seven fields of `line_text`, and `n_fields`, the number of fields that it really has.
+def parse_lines(lines: DataFrame, columns: Sequence[str] = CSV_COLUMNS) -> DataFrame:
+    """Add the fields of `line_text` as the text `columns`, and `n_fields`, the number that it really has.
 
-    A line without quotes is simply split at its commas; only the others need the slower CSV parser.
+    Every job reads its lines through this. A line without quotes is simply split at its commas.
     """
     line = F.col("line_text")
-    unquoted = F.when(_has_quotes(), F.regexp_replace(line, _QUOTED_FIELD, "")).otherwise(line)
-    quoted = F.when(_has_quotes(), F.from_csv(line, CSV_SCHEMA, _PARSER_OPTIONS))
-    fields = (
-        f"if(quoted IS NULL, nullif(get(parts, {position}), ''), quoted.{name}) AS {name}"
-        for position, name in enumerate(CSV_COLUMNS)
-    )
-    parsed = lines.withColumns({"parts": F.split(unquoted, ","), "quoted": quoted})
-    return parsed.selectExpr(*lines.columns, "size(parts) AS n_fields", *fields)
+    enclosed = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
+    split = lines.withColumn("parts", F.when(line.contains('"'), enclosed).otherwise(F.split(line, ",")))
+    fields = (f"{_value(f'get(parts, {position})')} AS `{name}`" for position, name in enumerate(columns))
+    return split.selectExpr(*lines.columns, "size(parts) AS n_fields", *fields)
 
 
 def is_blank() -> Column:
@@ -73,8 +71,10 @@ def shape_fault() -> Column:
     return F.when(F.col("n_fields") < expected, "short").when(F.col("n_fields") > expected, "long")
 
 
-def _has_quotes() -> Column:
-    return F.col("line_text").contains('"')
+def _value(field: str) -> str:
+    """SQL for a field without its enclosing quotes; null if nothing else is in it."""
+    inside = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"""nullif(if(startswith({field}, '"') AND {field} RLIKE r'{_ENCLOSED}', {inside}, {field}), '')"""
 
 
 def _file_name(rows: DataFrame) -> Column:

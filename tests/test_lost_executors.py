@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from bandwright.functions.sampling import training_fold
+from bandwright.functions.sampling import split_counts
 from bandwright.limits import BROADCAST_BYTES, SORT_BYTES
 from bandwright.operators.counting import count_profiles
 from bandwright.plans import features, features_sql, ingest
@@ -28,7 +28,7 @@ def test_materialized_rows_are_not_computed_again(spark):
 
 
 def test_csv_lines_fall_into_the_same_folds_again(spark, training_dir):
-    counts = count_profiles(ingest.scan_csv(spark, training_dir), "buying", "doors", training_fold(None, 3))
+    counts = split_counts(count_profiles(ingest.scan_csv(spark, training_dir), "buying", "doors"), 3)
     before = set(counts.collect())
     lose_executor(spark)
     assert set(counts.collect()) == before
