@@ -48,7 +48,7 @@ def with_verdict(requests: DataFrame, model: Model) -> DataFrame:
 
 def with_verdict_as_of(requests: DataFrame, models: ModelFolder) -> DataFrame:
     """Add the `model_id` in service when each request was received, and its `verdict` among `BANDS`."""
-    dated = requests.withColumn("model_id", models.id_in_service("received_at"))
+    dated = models.with_id_in_service(requests, "received_at")
     verdict = (
         F.when(~all_present(FEATURES), MISSING)
         .when(F.isnull("model_id"), NO_MODEL)

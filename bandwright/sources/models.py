@@ -11,10 +11,11 @@ from datetime import UTC, datetime
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bandwright.model import LEVELS_SCHEMA, Feature, Model
+from bandwright.operators.lookups import MeasuredTable
 from bandwright.sources.folders import SharedPath
 from bandwright.sources.tables import SCHEMAS, local_table
 
@@ -57,23 +58,33 @@ class ModelFolder:
     def save(self, model: Model) -> int:
         """Put `model` into service in place of the current one and return its id."""
         model = replace(model, features=tuple(map(self._with_own_levels_table, model.features)))
-        timeline = self._timeline()
-        model_id = max((earlier.model_id for earlier in timeline), default=0) + 1
+        last_id, last_time = self.history().agg(F.max("model_id"), F.max("saved_at")).first()
+        model_id, now = (last_id or 0) + 1, datetime.now(UTC).replace(tzinfo=None)
         # The new model must come last even if this machine's clock is behind.
-        saved_at = max([datetime.now(UTC).replace(tzinfo=None), *(earlier.saved_at for earlier in timeline)])
+        saved_at = max(now, last_time or now)
         record = {"model_id": model_id, "saved_at": saved_at, **asdict(model)}
         local_table(self._spark, [record], SCHEMAS["saved_models"]).write.mode("append").parquet(self.path)
         log.info("saved model %d to %s", model_id, self.path)
         return model_id
 
-    def id_in_service(self, time: str) -> Column:
-        """The id of the model that was in service at `time`, null before the first.
+    def with_id_in_service(self, rows: DataFrame, time: str) -> DataFrame:
+        """Add the `model_id` that was in service at each row's `time`, null before the first.
 
-        The timeline has one entry per retraining, so it becomes an expression and needs no range join.
+        A model's period of service is listed once for each hour that it touches. That makes this a join on equal
+        hours, whose cost per row does not grow with the history. The last period has no end and needs no join.
         """
-        timeline = self._timeline()
-        branches = " ".join(f"WHEN `{time}` >= TIMESTAMP_NTZ '{at}' THEN {id_}L" for at, id_ in timeline)
-        return F.expr(f"CASE {branches} END" if timeline else "bigint(NULL)")
+        replaced_at = F.lead("saved_at").over(Window.orderBy("saved_at", "model_id")).alias("replaced_at")
+        periods = self.history().select("model_id", "saved_at", replaced_at)
+        touched = F.sequence(_hour(F.col("saved_at")), _hour(F.coalesce("replaced_at", "saved_at")))
+        last = F.max(F.struct("saved_at", "model_id"))
+        hours = MeasuredTable(
+            periods.withColumn("hour", F.explode(touched)), time=last["saved_at"].cast("string"), id=last["model_id"]
+        )
+        moment = F.col(time)
+        in_period = (_hour(moment) == F.col("hour")) & (moment >= F.col("saved_at")) & (moment < F.col("replaced_at"))
+        in_last = F.when(moment >= F.lit(hours.measures["time"]).cast("timestamp_ntz"), hours.measures["id"])
+        joined = rows.join(hours.join_side(), in_period, "left")
+        return joined.select(*rows.columns, F.coalesce("model_id", in_last).alias("model_id"))
 
     def _with_own_levels_table(self, feature: Feature) -> Feature:
         """Copy a stored vocabulary into the folder, so that the saved model depends on nothing outside it."""
@@ -83,6 +94,6 @@ class ModelFolder:
         self._spark.read.schema(LEVELS_SCHEMA).parquet(feature.levels_table).write.parquet(copy)
         return replace(feature, levels_table=copy)
 
-    def _timeline(self) -> list[Row]:
-        """The `saved_at` and `model_id` of each model, newest first."""
-        return sorted(self.history().select("saved_at", "model_id").collect(), reverse=True)
+
+def _hour(time: Column) -> Column:
+    return F.unix_date(F.to_date(time)) * 24 + F.hour(time)
