@@ -7,18 +7,26 @@ what removing the copies would have cost anyway. The results are exact in both c
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bandwright.functions.sizes import total_bytes
-from bandwright.limits import BROADCAST_BYTES
-from bandwright.sources.folders import materialize_and_measure
+from bandwright.operators.lookups import MeasuredTable
 
 PACKED_SCHEMA = "word bigint, bits bigint"
 
 # Where a request's id lies: its word, and its bit within that word.
 WORD = "shiftright(request_id, 6)"
 BIT = "shiftleft(1L, int(request_id & 63))"
+
+# Stored state is split by ranges of four million ids, which take turns in 256 buckets.
+BUCKET_OF_WORD = "pmod(shiftright(word, 16), 256)"
+BUCKET_OF_ID = BUCKET_OF_WORD.replace("word", WORD)
+
+# A scan is narrowed to at most this many ranges of ids.
+_MAX_RANGES = 16
+
 _IS_MEMBER = f"{WORD} = member_word AND {BIT} & member_bits <> 0"
 
 
@@ -29,7 +37,9 @@ def pack_ids(rows: DataFrame, *keys: str | Column) -> DataFrame:
 
 def unpack_ids(packed: DataFrame) -> DataFrame:
     """One row per id of the sets: `request_id`, followed by the keys."""
-    offsets = packed.selectExpr("*", "explode(sequence(0, 63)) AS offset").where("getbit(bits, offset) = 1")
+    # Only the offsets from the lowest set bit to the highest are tried, so a lone id costs one row.
+    span = "sequence(length(bin(bits)) - greatest(length(btrim(bin(bits), '0')), 1), length(bin(bits)) - 1)"
+    offsets = packed.selectExpr("*", f"explode({span}) AS offset").where("getbit(bits, offset) = 1")
     return offsets.select(F.expr("shiftleft(word, 6) + offset AS request_id"), *_keys(packed))
 
 
@@ -50,16 +60,12 @@ def _keys(packed: DataFrame) -> list[str]:
 class IdSet:
     """One stored and measured set of ids, with which larger tables are cut down to the requests of interest.
 
-    Its range lets scans skip files. Its words are broadcast only if they are within `BROADCAST_BYTES`.
+    Its `buckets` and ranges let scans skip files. Its words are broadcast only if they are measured to be few.
     """
 
     def __init__(self, words: DataFrame) -> None:
-        self.words, measured = materialize_and_measure(
-            words, n_bytes=total_bytes(words), first=F.min("word"), last=F.max("word")
-        )
-        self._is_empty = measured["n_bytes"] == 0
-        self._first, self._last = (0, -1) if self._is_empty else (measured["first"], measured["last"])
-        self._is_small = measured["n_bytes"] <= BROADCAST_BYTES.of(words.sparkSession)
+        self._table = MeasuredTable(words, buckets=F.expr(f"collect_set({BUCKET_OF_WORD})"))
+        self.words, self.buckets = self._table.rows, self._table.measures["buckets"]
 
     @classmethod
     def of(cls, rows: DataFrame) -> IdSet:
@@ -68,23 +74,29 @@ class IdSet:
 
     def intersect(self, packed: DataFrame) -> DataFrame:
         """What each of the sets in `packed` has in common with this one."""
-        nearby = packed.where(F.col("word").between(self._first, self._last))
-        common = nearby.join(self._members(), F.expr("word = member_word AND bits & member_bits <> 0"))
+        common = packed.join(self._members(), F.expr("word = member_word AND bits & member_bits <> 0"))
         return common.withColumn("bits", F.expr("bits & member_bits")).select(*packed.columns)
 
     def narrow(self, rows: DataFrame) -> DataFrame:
         """Drop rows with other ids as far as that needs no shuffle: all of them if the set is small."""
-        nearby = rows.where(F.col("request_id").between(self._first * 64, self._last * 64 + 63))
-        if not self._is_small:
-            return nearby
-        return nearby.join(self._members(), F.expr(_IS_MEMBER), "left_semi")
+        nearby = rows.where(" OR ".join(["false", *(f"request_id BETWEEN {a}L AND {b}L" for a, b in self._ranges)]))
+        return nearby.join(self._members(), F.expr(_IS_MEMBER), "left_semi") if self._table.is_small else nearby
 
     def remove_from(self, rows: DataFrame) -> DataFrame:
         """Drop the rows whose id is in the set. Where that takes a shuffle, copies collapse before it."""
-        if self._is_empty:
+        if not self._table.n_rows:
             return rows
-        return (rows if self._is_small else rows.distinct()).join(self._members(), F.expr(_IS_MEMBER), "left_anti")
+        once = rows if self._table.is_small else rows.distinct()
+        return once.join(self._members(), F.expr(_IS_MEMBER), "left_anti")
+
+    @cached_property
+    def _ranges(self) -> list[tuple[int, int]]:
+        """Ranges that cover the ids and leave out the widest gaps, so that one very old id widens nothing."""
+        spans = self.words.groupBy(F.expr(BUCKET_OF_WORD)).agg(F.min("word") * 64, F.max("word") * 64 + 63).collect()
+        firsts, lasts = (sorted(span[end] for span in spans) for end in (1, 2))
+        gaps = sorted(range(1, len(spans)), key=lambda at: lasts[at - 1] - firsts[at])[: _MAX_RANGES - 1]
+        cuts = [0, *sorted(at for at in gaps if firsts[at] > lasts[at - 1] + 1), len(spans)]
+        return [(firsts[begin], lasts[end - 1]) for begin, end in zip(cuts, cuts[1:]) if spans]
 
     def _members(self) -> DataFrame:
-        members = self.words.selectExpr("word AS member_word", "bits AS member_bits")
-        return F.broadcast(members) if self._is_small else members
+        return self._table.join_side().selectExpr("word AS member_word", "bits AS member_bits")

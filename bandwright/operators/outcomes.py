@@ -8,6 +8,9 @@ from bandwright.functions.text import all_present
 from bandwright.operators.id_sets import BIT, WORD, IdSet
 from bandwright.operators.requests import distinct_requests
 
+# The columns of a stored outcome, in the order by which its files are sorted.
+OUTCOME_SCHEMA = "request_id bigint, confirmed_at timestamp_ntz, outcome_id bigint, buying string"
+
 # Of several outcomes of one request, the last in this order counts.
 _ORDER = ("confirmed_at", "outcome_id")
 
@@ -24,18 +27,20 @@ def with_true_band(latest: DataFrame) -> DataFrame:
     return latest.where(F.col("buying").isin(*BANDS))
 
 
-def latest_outcomes_with_features(outcomes: DataFrame, requests: DataFrame) -> DataFrame:
-    """The last outcome of each request that is in `requests`, with that request's features.
+def latest_outcomes_with_features(outcomes: DataFrame, requests: DataFrame, how: str = "inner") -> DataFrame:
+    """The last outcome of each request, joined with that request's features and the mark `is_matched`.
 
     Both sides are reduced to one row per request first, so the join has no hot key and no shuffle of its own.
     """
     reported = IdSet.of(outcomes).narrow(requests.select("request_id", *FEATURES))
-    return latest_outcomes(outcomes).join(distinct_requests(reported), "request_id")
+    once = distinct_requests(reported).withColumn("is_matched", F.lit(True))
+    return latest_outcomes(outcomes).join(once, "request_id", how)
 
 
 def labelled_requests(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Each complete request that has a true band, once, with its features and `buying`."""
-    return with_true_band(latest_outcomes_with_features(outcomes, requests.where(all_present(FEATURES))))
+    matched = latest_outcomes_with_features(outcomes, requests.where(all_present(FEATURES)))
+    return with_true_band(matched).drop("is_matched")
 
 
 def count_true_bands(packed: DataFrame, outcomes: DataFrame) -> DataFrame:

@@ -35,21 +35,22 @@ def stream_score_with_model_swap(spark: SparkSession, data_dir: str) -> DataFram
     """Each request's answer and `model_id`, from one stream that runs on while the model is replaced.
 
     Service starts with a model of the earliest cars. One of all cars is fitted while requests keep arriving,
-    and is saved before their last instalment.
+    and is saved while their second instalment is being answered.
     """
     inputs = Inputs(spark, data_dir)
     cars, models = inputs.usable_cars, new_model_folder(spark)
     models.save(fit_model(cars.where(instalment_by_time(cars, "listed_at") == 0), PRICE_TASK, STANDARD_PENALTY))
     service = AnswerService(spark, scratch_folder(spark, "answer-service"))
     with _replay(inputs.requests.select(*service.COLUMNS)) as requests:
-        for instalment in range(INSTALMENTS - 1):
-            requests.deliver(instalment)
+        requests.deliver(0)
         running = service.job(requests.stream, models, inputs.ranges).start()
         try:
             retrained = fit_model(cars, PRICE_TASK, STANDARD_PENALTY)
             running.processAllAvailable()
+            requests.deliver(1)
             models.save(retrained)
-            requests.deliver(INSTALMENTS - 1)
+            for instalment in range(2, INSTALMENTS):
+                requests.deliver(instalment)
             running.processAllAvailable()
         finally:
             running.stop()

@@ -5,12 +5,15 @@ folder is ever changed or removed, so this is safe on object stores and a job ma
 updating. One job at a time may write to a table.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+import json
+from collections.abc import Callable, Collection, Iterator, Sequence
 from datetime import date
+from hashlib import sha256
 from math import inf
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bandwright.sources.folders import SharedPath
@@ -29,22 +32,32 @@ class BatchTable:
         self._columns = StructType.fromDDL(schema).names
         self._partition_by = list(partition_by)
 
-    def commit(self, rows: DataFrame, number: int | None = None, *, whole: bool = False) -> None:
-        """Add a batch; a `whole` one takes the place of all before it.
+    def commit(self, rows: DataFrame, number: int | None = None, *, whole: bool = False, label: str = "") -> None:
+        """Add a batch; a `whole` one takes the place of all before it. `has_batch` finds it by its `label`.
 
         A stream passes its batch id as `number`: a batch that is replayed after a restart is then skipped.
         """
-        following = next(map(_number_of, self._committed()), -1) + 1
-        if number is not None and number < following:
-            return
-        batch = f"{following if number is None else number:012d}-{uuid4().hex}{_WHOLE if whole else ''}"
-        rows.select(*self._columns).write.partitionBy(self._partition_by).parquet(self._folder(batch))
-        SharedPath(self._spark, f"{self._path}/_committed/{batch}").create_empty_file()
+        if batch := self._new_batch(number, _tag(label) + _WHOLE * whole):
+            rows.select(*self._columns).write.partitionBy(self._partition_by).parquet(self._folder(batch))
+            self._mark_committed(batch)
+
+    def has_batch(self, label: str) -> bool:
+        return any(_tag(label) in batch for batch in self._committed())
 
     def read(self, before: float = inf) -> DataFrame:
         """The table as it is, or as it was before the batch with the number `before`."""
         return self._read_folders([self._folder(batch) for batch in self._live_batches(before)])
 
+    def _new_batch(self, number: int | None, suffix: str = "") -> str | None:
+        """The name for the next batch; None if one with that `number` has been committed."""
+        following = next(map(_number_of, self._committed()), -1) + 1
+        if number is not None and number < following:
+            return None
+        return f"{following if number is None else number:012d}-{uuid4().hex}{suffix}"
+
+    def _mark_committed(self, batch: str) -> None:
+        SharedPath(self._spark, f"{self._path}/_committed/{batch}").create_empty_file()
+
     def _committed(self) -> Iterator[str]:
         """The names of the batches, newest first."""
         return SharedPath(self._spark, f"{self._path}/_committed").names_descending()
@@ -72,8 +85,10 @@ class BatchTable:
 class MergedTable(BatchTable):
     """A table whose batches fold into one row per key, by an aggregate such as a sum or the latest row.
 
-    `merge` is that aggregate; it must accept its own output. An update writes only its own rows. Every
-    `merge_after` batches the table is rewritten as one, so that reads stay short.
+    `merge` is that aggregate; it must accept its own output. `bucket` is an SQL expression of the key with few
+    values. A batch writes one part for each bucket that it touches, and a read opens only the buckets asked for.
+    Once a bucket has `merge_after` parts of one generation, they are rewritten as one of the next. So a row is
+    rewritten only logarithmically often, and a bucket that no batch touches never is.
     """
 
     def __init__(
@@ -82,21 +97,57 @@ class MergedTable(BatchTable):
         path: str,
         schema: str,
         merge: Callable[[DataFrame], DataFrame],
-        merge_after: int = 32,
+        bucket: str = "0",
+        merge_after: int = 16,
     ) -> None:
         super().__init__(spark, path, schema)
-        self._merge = merge
-        self._merge_after = merge_after
+        self._merge, self._bucket, self._merge_after = merge, bucket, merge_after
 
     def add(self, rows: DataFrame, number: int | None = None) -> None:
-        if len(self._live_batches()) < self._merge_after:
-            self.commit(rows, number)
-        else:
-            self.commit(self._merge(self.read().union(rows.select(*self._columns))), number, whole=True)
+        if not (batch := self._new_batch(number)):
+            return
+        parts, generations, ripe = self._parts(), {}, []
+        for bucket, own in parts.items():
+            newest = list(own)[-self._merge_after :]
+            if len(newest) == self._merge_after and own[newest[0]] == own[newest[-1]]:
+                generations[bucket] = 1 + max(map(own.pop, newest))
+                ripe += [f"{self._folder(name)}/{bucket}" for name in newest]
+
+        rows = rows.select(*self._columns)
+        if ripe:
+            rows = self._merge(rows.union(self._read_folders(ripe))).select(*self._columns)
+        placed = rows.withColumn("bucket", F.expr(self._bucket)).hint("rebalance", "bucket")
+        placed.sortWithinPartitions("bucket", *self._columns).write.partitionBy("bucket").parquet(self._folder(batch))
+        for bucket in SharedPath(self._spark, self._folder(batch)).names_descending():
+            parts.setdefault(bucket, {})[batch] = generations.get(bucket, 0)
+        SharedPath(self._spark, f"{self._folder(batch)}/_parts.json").write_text(json.dumps(parts))
+        self._mark_committed(batch)
+
+    def read(self, before: float = inf, buckets: Collection[int] | None = None) -> DataFrame:
+        """The unmerged rows of all or some `buckets`, as they are or as they were before the batch `before`."""
+        return self._read_folders(self._part_folders(before, buckets))
 
     def merged(self) -> DataFrame:
         return self._merge(self.read())
 
+    def replaced_folders(self) -> list[str]:
+        """The parts that neither the table nor a replay of its last batch needs, for a clean-up job to retire."""
+        last, *earlier = list(self._committed()) or ["0"]
+        needed = set(self._part_folders(_number_of(last)))
+        paths = map(self._folder, earlier)
+        written = (f"{path}/{name}" for path in paths for name in SharedPath(self._spark, path).names_descending())
+        return [folder for folder in written if folder not in needed]
+
+    def _parts(self, before: float = inf) -> dict[str, dict[str, int]]:
+        """For each bucket's folder name, the batches that hold its parts, oldest first, with their generation."""
+        last = next((batch for batch in self._committed() if _number_of(batch) < before), None)
+        return json.loads(SharedPath(self._spark, f"{self._folder(last)}/_parts.json").read_text()) if last else {}
+
+    def _part_folders(self, before: float, buckets: Collection[int] | None = None) -> list[str]:
+        parts = self._parts(before)
+        names = parts if buckets is None else [f"bucket={bucket}" for bucket in buckets]
+        return [f"{self._folder(batch)}/{name}" for name in names for batch in parts.get(name, ())]
+
 
 def totals_table(spark: SparkSession, path: str, key_schema: str, counts: Sequence[str]) -> MergedTable:
     """A table of running totals: each batch adds to the `counts` of its keys."""
@@ -127,5 +178,9 @@ class DatedTable(BatchTable):
         return folders
 
 
+def _tag(label: str) -> str:
+    return f"-{sha256(label.encode()).hexdigest()[:24]}"
+
+
 def _number_of(batch: str) -> int:
     return int(batch.split("-")[0])

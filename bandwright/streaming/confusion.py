@@ -2,7 +2,7 @@
 
 A stream-stream join cannot take back a match, but a correction or a withdrawal must. So both sides are stored,
 the requests that a batch touches are matched as they were before it and as they are after it, and the difference
-is added to the stored counts. What is shuffled follows the size of the batch, not of the history.
+is added to the stored counts. A batch reads only the buckets of its own ids, and shuffles only its own requests.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +12,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from bandwright.cars import BANDS, FEATURES
 from bandwright.functions.text import text_array
 from bandwright.model import Model
-from bandwright.operators.id_sets import PACKED_SCHEMA, IdSet, pack_ids, unite_ids, unpack_ids
-from bandwright.operators.outcomes import count_true_bands, latest_outcomes
+from bandwright.operators.id_sets import BUCKET_OF_ID, BUCKET_OF_WORD, PACKED_SCHEMA, IdSet, pack_ids, unite_ids
+from bandwright.operators.outcomes import OUTCOME_SCHEMA, count_true_bands, latest_outcomes
 from bandwright.operators.scoring import predict, scorable_rows
 from bandwright.sources.folders import materialize
 from bandwright.sources.stored import MergedTable, totals_table
-from bandwright.sources.tables import SCHEMAS
 from bandwright.streaming.running import resumable
 
 
@@ -28,8 +27,9 @@ class LiveConfusion:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._folder = folder
-        self._answers = MergedTable(spark, f"{folder}/answers", f"predicted_band string, {PACKED_SCHEMA}", unite_ids)
-        self._outcomes = MergedTable(spark, f"{folder}/outcomes", SCHEMAS["request_outcomes"], latest_outcomes)
+        packed = f"{PACKED_SCHEMA}, predicted_band string"
+        self._answers = MergedTable(spark, f"{folder}/answers", packed, unite_ids, BUCKET_OF_WORD)
+        self._outcomes = MergedTable(spark, f"{folder}/outcomes", OUTCOME_SCHEMA, latest_outcomes, BUCKET_OF_ID)
         self._cells = totals_table(spark, f"{folder}/cells", "true_band string, predicted_band string", ["n_requests"])
 
     def job(self, requests: DataFrame, outcomes: DataFrame, model: Model) -> DataStreamWriter:
@@ -43,16 +43,22 @@ class LiveConfusion:
         return self._cells.merged().where("n_requests > 0")
 
     def _apply(self, batch: DataFrame, number: int) -> None:
-        events = materialize(pack_ids(batch, "predicted_band", "outcome_id", "buying", "confirmed_at"))
-        self._answers.add(events.where("outcome_id IS NULL"), number)
-        self._outcomes.add(unpack_ids(events.where("outcome_id IS NOT NULL")), number)
-        touched = IdSet(unite_ids(events.select("word", "bits")))
-        changes = self._matches(touched, before=number, sign=-1).union(self._matches(touched, number + 1, sign=1))
-        cells = changes.groupBy("true_band", "predicted_band").agg(F.sum("change").alias("n_requests"))
+        events = materialize(batch)
+        answers = pack_ids(events.where("outcome_id IS NULL"), "predicted_band")
+        outcomes = latest_outcomes(events.where("outcome_id IS NOT NULL").drop("predicted_band"))
+        self._answers.add(answers, number)
+        self._outcomes.add(outcomes, number)
+
+        touched = IdSet.of(events)
+        old_answers = materialize(touched.intersect(self._answers.read(number, touched.buckets)))
+        old_outcomes = materialize(touched.narrow(self._outcomes.read(number, touched.buckets)))
+        before = _matches(old_answers, old_outcomes, sign=-1)
+        after = _matches(old_answers.unionByName(answers), old_outcomes.unionByName(outcomes), sign=1)
+        cells = before.union(after).groupBy("true_band", "predicted_band").agg(F.sum("change").alias("n_requests"))
         self._cells.add(cells, number)
 
-    def _matches(self, touched: IdSet, before: int, sign: int) -> DataFrame:
-        answers = unite_ids(touched.intersect(self._answers.read(before)))
-        counted = count_true_bands(answers, touched.narrow(self._outcomes.read(before)))
-        per_band = F.inline(F.arrays_zip(text_array(BANDS), "n_true")).alias("true_band", "n")
-        return counted.select("predicted_band", per_band).withColumn("change", F.col("n") * sign)
+
+def _matches(answers: DataFrame, outcomes: DataFrame, sign: int) -> DataFrame:
+    per_band = F.inline(F.arrays_zip(text_array(BANDS), "n_true")).alias("true_band", "n")
+    counted = count_true_bands(unite_ids(answers), outcomes)
+    return counted.select("predicted_band", per_band).withColumn("change", F.col("n") * sign)

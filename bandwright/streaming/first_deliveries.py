@@ -2,7 +2,7 @@
 
 No watermark applies, because a copy may come after any delay. Spark's own stream deduplication would then keep
 one state entry per request for ever, and send all copies of a request to one task. Here the ids seen so far are
-a table of bitmaps, of which a batch reads only the range of its own ids.
+a table of bitmaps, of which a batch reads only the buckets of its own ids.
 """
 
 from collections.abc import Callable
@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from bandwright.operators.id_sets import PACKED_SCHEMA, IdSet, unite_ids
+from bandwright.operators.id_sets import BUCKET_OF_WORD, PACKED_SCHEMA, IdSet, unite_ids
 from bandwright.sources.stored import MergedTable
 from bandwright.streaming.running import resumable
 
@@ -21,13 +21,13 @@ def for_new_requests(requests: DataFrame, folder: str, handle: Callable[[DataFra
     Copies within a batch may remain; the request operators count those once. A batch that is replayed after a
     stop is compared with the earlier ones only, so `handle` gets the same rows again, under the same number.
     """
-    seen = MergedTable(requests.sparkSession, f"{folder}/seen", PACKED_SCHEMA, unite_ids)
+    seen = MergedTable(requests.sparkSession, f"{folder}/seen", PACKED_SCHEMA, unite_ids, BUCKET_OF_WORD)
 
     def handle_new(batch: DataFrame, number: int) -> None:
         arrived = IdSet.of(batch)
         seen.add(arrived.words, number)
         if number > 0:
-            batch = IdSet(unite_ids(arrived.intersect(seen.read(before=number)))).remove_from(batch)
+            batch = IdSet(unite_ids(arrived.intersect(seen.read(number, arrived.buckets)))).remove_from(batch)
         handle(batch, number)
 
     return resumable(requests, folder).foreachBatch(handle_new)

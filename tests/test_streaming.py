@@ -9,6 +9,7 @@ import pytest
 
 from bandwright.cars import PRICE_TASK, STANDARD_PENALTY
 from bandwright.limits import BROADCAST_BYTES
+from bandwright.operators.requests import answer_requests
 from bandwright.sources.csv_files import read_csv_lines
 from bandwright.sources.tables import SCHEMAS
 from bandwright.streaming.answers import AnswerService
@@ -56,6 +57,20 @@ def test_a_request_keeps_its_first_answer_across_a_stop_and_a_new_model(spark, r
     assert stored == [(1, "ok", "low", 1), (2, "missing", None, 1), (3, "ok", "vhigh", 2)]
 
 
+def test_a_model_saved_while_a_batch_runs_serves_from_the_next_batch(spark, requests, folder, models, monkeypatch):
+    def save_then_answer(*arguments, **options):
+        models.save(replace(ECHO_MODEL, labels=ECHO_MODEL.labels[::-1]))
+        return answer_requests(*arguments, **options)
+
+    monkeypatch.setattr("bandwright.streaming.answers.answer_requests", save_then_answer)
+    service = AnswerService(spark, folder)
+    models.save(ECHO_MODEL)
+    for request_id in (1, 2):
+        requests.deliver(request(request_id))
+        catch_up(service.job(requests.stream, models, frame(spark, "price_ranges", PRICE_RANGES)))
+    assert sorted_rows(service.read(), "request_id", "predicted_band", "model_id") == [(1, "low", 1), (2, "vhigh", 2)]
+
+
 def test_a_very_late_request_still_counts_in_its_hour(spark, requests, folder, configured):
     nine = datetime(2025, 1, 1, 9)
     punctual = request(1, datetime(2025, 1, 1, 10), requested_at=nine)
