@@ -1,4 +1,4 @@
-"""Numbering the rows of a few groups that may each be too large for one task."""
+"""Numbering and selecting by rank, where the rows may be too many for one task."""
 
 from collections.abc import Sequence
 
@@ -9,6 +9,8 @@ from bandwright.limits import SORT_BYTES
 from bandwright.operators.lookups import MeasuredTable
 from bandwright.sources.folders import materialize
 
+_RANGES_PER_PASS = 4096
+
 
 def number_rows(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column], name: str, largest_group_bytes: int
@@ -33,3 +35,19 @@ def number_across_cluster(rows: DataFrame, group: Sequence[str], order: Sequence
     shifts = slices.select(*group, "slice", (up_to_slice - F.col("size") - F.col("first")).alias("shift"))
     shifted = sliced.join(MeasuredTable(shifts).join_side(), [*group, "slice"])
     return shifted.select(*rows.columns, (F.col("serial") + F.col("shift")).alias(name))
+
+
+def kth_smallest(rows: DataFrame, value: str, weight: str, k: int) -> float:
+    """The exact k-th smallest `value`, from 1, where a row counts `weight` times. Nothing is sorted.
+
+    Each pass counts the rows in equal ranges and keeps the range that holds the answer, until one value is left.
+    """
+    low, high = rows.agg(F.min(value), F.max(value)).first()
+    while low < high:
+        position = F.floor((F.col(value) - low) / (high - low) * _RANGES_PER_PASS)
+        inside = rows.where(F.col(value).between(low, high)).groupBy(position)
+        for _, count, low, high in sorted(inside.agg(F.sum(weight), F.min(value), F.max(value)).collect()):
+            if k <= count:
+                break
+            k -= count
+    return low

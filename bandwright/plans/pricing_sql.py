@@ -9,6 +9,7 @@ from bandwright.plans.inputs_sql import (
     LATEST_MODEL,
     PRICED_ANSWERS,
     REQUESTS,
+    TRUE_BANDS,
     scored,
 )
 
@@ -92,3 +93,35 @@ SELECT received_at::DATE AS received_day, coalesce(predicted_band, status) AS an
     count(*) AS n_requests
 FROM {PRICED_ANSWERS} GROUP BY ALL
 """
+
+ESTIMATE_REJECTED_REQUESTS = f"""
+WITH rejected AS (SELECT request_id, scaled AS asked FROM {ANSWERS} WHERE status <> 'ok'),
+peers AS (
+    SELECT scaled, labels, probabilities, count(*) AS n FROM {scored(f"cars, {LATEST_MODEL}")}
+    WHERE status = 'ok' GROUP BY ALL
+),
+means AS (
+    SELECT asked, k, labels[k] AS band, sum(n)::BIGINT AS n_peers, sum(n * probabilities[k]) / sum(n) AS confidence
+    FROM (SELECT DISTINCT asked FROM rejected), peers, range(1, 5) AS positions(k)
+    WHERE NOT list_contains(list_transform(asked, lambda own, i: coalesce(own = scaled[i], true)), false)
+    GROUP BY ALL
+),
+best AS (FROM means QUALIFY row_number() OVER (PARTITION BY asked ORDER BY round(confidence, 9) DESC, k) = 1)
+SELECT request_id, (len(rejected.asked) - list_count(rejected.asked))::INT AS n_unknown,
+    coalesce(n_peers, 0) AS n_peers, band AS estimated_band, confidence, price_range
+FROM rejected LEFT JOIN best ON rejected.asked IS NOT DISTINCT FROM best.asked LEFT JOIN price_ranges USING (band)
+"""
+
+QUOTE_BAND_SETS = f"""
+WITH per_band AS (
+    SELECT request_id, predicted_band, unnest(labels) AS band, unnest(probabilities) AS probability
+    FROM {ANSWERS} WHERE status = 'ok'
+),
+calibration AS (
+    SELECT coalesce(list(probability ORDER BY probability)[(count(*) + 1) // 10], 0) AS threshold
+    FROM per_band JOIN {TRUE_BANDS} USING (request_id) WHERE band = buying
+)
+SELECT request_id, band, band = predicted_band AS is_predicted, probability, threshold, price_range
+FROM per_band LEFT JOIN price_ranges USING (band), calibration
+WHERE is_predicted OR round(probability, 9) >= round(threshold, 9)
+"""
