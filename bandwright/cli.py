@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from datetime import UTC, date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -72,7 +72,7 @@ def _predict(spark: SparkSession, config: AppConfig, arguments: argparse.Namespa
 def _daily(spark: SparkSession, config: AppConfig, arguments: argparse.Namespace) -> int:
     model, ranges = ModelFolder(spark, config.model_folder).load(), read_price_ranges(spark, config.price_mapping)
     requests = spark.read.parquet(arguments.requests)
-    DailyAnswers(spark, arguments.output).score_new_days(requests, model, ranges, arguments.until)
+    DailyAnswers(spark, arguments.output).score_new_requests(requests, model, ranges, arguments.since, arguments.until)
     return SUCCEEDED
 
 
@@ -135,11 +135,11 @@ def _parser() -> argparse.ArgumentParser:
     predict.add_argument("output", help="the folder for the answers")
     predict.set_defaults(run=_predict)
 
-    daily = commands.add_parser("daily", parents=[configured], help="price the days that earlier runs have not")
+    daily = commands.add_parser("daily", parents=[configured], help="price the requests that earlier runs have not")
     daily.add_argument("requests", help="a Parquet table with request_id, the five features and received_at")
     daily.add_argument("output", help="the folder of the table of answers")
-    today = datetime.now(UTC).date()
-    daily.add_argument("--until", type=date.fromisoformat, default=today, help="the first incomplete day (today)")
+    daily.add_argument("--since", type=date.fromisoformat, help="the first day on which to look for new requests")
+    daily.add_argument("--until", type=date.fromisoformat, help="the first day to leave for a later run")
     daily.set_defaults(run=_daily)
 
     watch = commands.add_parser("watch", parents=[configured], help="price request files as they arrive")

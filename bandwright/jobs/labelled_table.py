@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bandwright.cars import FEATURES
-from bandwright.operators.outcomes import latest_outcomes, latest_outcomes_with_features, with_true_band
-from bandwright.sources.stored import MergedTable
-from bandwright.sources.tables import SCHEMAS, text_schema
+from bandwright.operators.id_sets import BUCKET_OF_ID
+from bandwright.operators.outcomes import OUTCOME_SCHEMA, latest_outcomes, latest_outcomes_with_features, with_true_band
+from bandwright.sources.folders import materialize
+from bandwright.sources.stored import BatchTable, MergedTable
+from bandwright.sources.tables import text_schema
 
-_SCHEMA = f"{SCHEMAS['request_outcomes']}, {text_schema(FEATURES)}"
+_SCHEMA = f"{OUTCOME_SCHEMA}, {text_schema(FEATURES)}"
 
 
 class LabelledRequests:
@@ -18,14 +20,19 @@ class LabelledRequests:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = MergedTable(spark, path, _SCHEMA, latest_outcomes)
+        self._table = MergedTable(spark, f"{path}/matched", _SCHEMA, latest_outcomes, BUCKET_OF_ID)
+        self._waiting = BatchTable(spark, f"{path}/waiting", OUTCOME_SCHEMA)
 
     def apply(self, outcomes: DataFrame, requests: DataFrame) -> None:
-        """Apply a batch of outcomes. Batches may come in any order and any number of times.
+        """Apply a batch of outcomes, given the requests so far. Batches may come in any order and any number of times.
 
-        Outcomes whose request is not in `requests` are ignored.
+        An outcome whose request has not been logged yet waits, and is tried again with every later batch.
         """
-        self._table.add(latest_outcomes_with_features(outcomes, requests))
+        due = self._waiting.read().unionByName(outcomes)
+        tried = materialize(latest_outcomes_with_features(due, requests, "left"))
+        self._table.add(tried.where("is_matched"))
+        # A stop between the two commits leaves matched outcomes waiting, and applying those again changes nothing.
+        self._waiting.commit(tried.where("is_matched IS NULL"), whole=True)
 
     def read(self) -> DataFrame:
         """The requests that have a true band now."""

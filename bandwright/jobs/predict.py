@@ -4,12 +4,13 @@ import logging
 from collections.abc import Mapping
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from bandwright.functions.dates import in_period
 from bandwright.model import Model
 from bandwright.operators.id_sets import pack_ids, unpack_ids
+from bandwright.operators.lookups import MeasuredTable
 from bandwright.operators.requests import answer_requests, spell_out, with_price_range, with_verdict
 from bandwright.sources.models import ModelFolder
 from bandwright.sources.spark_ml import holds_pipeline, load_pipeline
@@ -50,35 +51,60 @@ class DailyAnswers:
     """A table of answers, split by the day of receipt and extended by scheduled runs.
 
     Redeliveries carry the time of first receipt, so all copies of a request meet within one day. A run
-    becomes visible all at once when it has finished; after a stop, the next run simply covers its days.
-    If the requests are partitioned by `received_day` themselves, a run reads only the days that are due.
+    becomes visible all at once when it has finished; after a stop, the next run simply covers its requests.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = DatedTable(spark, path, _DAILY_SCHEMA, "received_day")
 
-    def score_new_days(self, requests: DataFrame, model: Model, ranges: DataFrame, until: date | None) -> None:
-        """Answer the days after the last finished one and before `until`, the first day not yet complete."""
-        finished = self._table.dates()
-        self._score(requests, model, ranges, finished[-1] + timedelta(days=1) if finished else None, until)
+    def score_new_requests(
+        self, requests: DataFrame, model: Model, ranges: DataFrame, since: date | None = None, until: date | None = None
+    ) -> None:
+        """Answer the requests that have no stored answer yet, and rewrite the days that they belong to.
+
+        They are found by comparing ids, so `requests` may be the whole log or any part of it, cut anywhere and
+        however late. `since` and `until` limit the days that are looked at; if the requests are partitioned by
+        `received_day` themselves, no other day is opened.
+        """
+        requests = _received(requests, since, until)
+        arrived, on_arrived_day = _with_days(pack_ids(requests, "received_day"))
+        stored = self.read().where(on_arrived_day)
+        answered = pack_ids(stored, "received_day").withColumnRenamed("bits", "answered")
+        lacking = arrived.rows.join(answered, ["received_day", "word"], "left").selectExpr(
+            "received_day", "word", "bits & ~zeroifnull(answered) AS due"
+        )
+        due, on_due_day = _with_days(lacking.where("due != 0"))
+        if due.n_rows:
+            scored = _packed_answers(requests.where(on_due_day), model, ranges).join(due.rows, ["received_day", "word"])
+            new = scored.withColumn("bits", F.expr("bits & due")).drop("due")
+            self._commit(new.unionByName(pack_ids(stored.where(on_due_day), *stored.drop("request_id").columns)))
+        log.info("answered new requests of %d days", len(due.measures["days"]))
 
     def rescore_day(self, requests: DataFrame, model: Model, ranges: DataFrame, day: date) -> None:
-        """Replace the answers of one finished day. A later day is refused: it would hide the days before it."""
-        if not any(day <= finished for finished in self._table.dates()):
-            raise ValueError(f"{day} lies after the last finished day, so it cannot be scored again")
-        self._score(requests, model, ranges, day, day + timedelta(days=1))
+        """Replace the answers of one day by those to that day's `requests`, and leave the other days."""
+        self._commit(_packed_answers(_received(requests, day, day + timedelta(days=1)), model, ranges))
+        log.info("answered the requests received on %s again", day)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def _score(
-        self, requests: DataFrame, model: Model, ranges: DataFrame, start: date | None, end: date | None
-    ) -> None:
-        if "received_day" not in requests.columns:
-            requests = requests.withColumn("received_day", F.to_date("received_at"))
-        due = with_verdict(requests.where(in_period("received_day", start, end)), model)
-        packed = pack_ids(due, "received_day", "verdict")
+    def _commit(self, packed: DataFrame) -> None:
         # Without the hint every task would write a file for every day. It splits a day that is too large.
-        by_day = packed.hint("rebalance", "received_day")
-        self._table.commit(unpack_ids(with_price_range(spell_out(by_day, model.labels), ranges, model.labels)))
-        log.info("answered the requests received from %s until %s", start or "the start", end or "now")
+        self._table.commit(unpack_ids(packed.hint("rebalance", "received_day")))
+
+
+def _received(requests: DataFrame, start: date | None, end: date | None) -> DataFrame:
+    if "received_day" not in requests.columns:
+        requests = requests.withColumn("received_day", F.to_date("received_at"))
+    return requests.where(in_period("received_day", start, end))
+
+
+def _packed_answers(requests: DataFrame, model: Model, ranges: DataFrame) -> DataFrame:
+    packed = pack_ids(with_verdict(requests, model), "received_day", "verdict")
+    return with_price_range(spell_out(packed, model.labels), ranges, model.labels)
+
+
+def _with_days(packed: DataFrame) -> tuple[MeasuredTable, Column]:
+    """The stored rows, and the condition for being received on one of their days."""
+    table = MeasuredTable(packed, days=F.collect_set("received_day").cast("array<string>"))
+    return table, F.col("received_day").isin(list(map(date.fromisoformat, table.measures["days"])))

@@ -1,18 +1,21 @@
 """Keeping the feature vocabularies current from month to month without reading old cars again."""
 
-from datetime import date, timedelta
+import logging
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from bandwright.cars import FEATURES
-from bandwright.functions.dates import in_period, month_start
+from bandwright.functions.dates import month_start
 from bandwright.functions.sizes import row_bytes
-from bandwright.operators.counting import count_values
+from bandwright.operators.counting import count_profiles, count_values
 from bandwright.operators.vocabulary import rank_by_frequency
 from bandwright.sources.folders import materialize
 from bandwright.sources.stored import DatedTable
 
+log = logging.getLogger(__name__)
+
 _SCHEMA = "month_start date, feature string, category string, n_cars bigint, code bigint, previous_code bigint"
 
 
@@ -25,36 +28,38 @@ class VocabularyHistory:
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def merge(self, cars: DataFrame, *, since: date | None = None, until: date | None = None) -> None:
-        """Merge the months after the last stored one, up to but excluding the month of `until`.
+    def merge(self, cars: DataFrame, delivery: str) -> None:
+        """Add the cars of one named `delivery`, and rank their months and all later ones anew.
 
-        It needs only those months' cars and the stored counts of the month before: pass just the new cars, or a
-        table partitioned by `month_start`, and no earlier car is read. `since` starts at an earlier month, to take
-        in late rows. A month is always rebuilt from the month before it, so merging it again changes nothing.
+        The cars may be of any months, so late ones count like any others. Only they and the stored counts are read.
+        A delivery whose name was merged before is skipped, so merging it again changes nothing.
         """
-        stored = self._table.dates()
-        if since is None and stored:
-            since = stored[-1] + timedelta(days=31)
-        start, end = (day and day.replace(day=1) for day in (since, until))
-        if "month_start" not in cars.columns:
-            cars = cars.withColumn("month_start", month_start("listed_at"))
-        due = cars.where(in_period("month_start", start, end))
-        counts = count_values(due, FEATURES, by=["month_start"]).withColumnRenamed("column_name", "feature")
-        base = max((month for month in stored if month < start), default=None)
-        if base:
-            carried = self.read().where(F.col("month_start") == base).withColumnRenamed("n_cars", "n_rows")
-            counts = counts.unionByName(carried.select(*counts.columns))
-
-        counts = materialize(counts)
+        if self._table.has_batch(delivery):
+            log.info("the delivery %r has been merged before", delivery)
+            return
+        dated = cars.where("listed_at IS NOT NULL").withColumn("month_start", month_start("listed_at"))
+        by_month = count_values(dated, FEATURES, by=["month_start"])
+        added = materialize(by_month.withColumnRenamed("column_name", "feature"))
+        if not (first := added.agg(F.min("month_start")).first()[0]):
+            return
+
+        # The last month before the first touched one stands for all earlier months.
+        base = max((month for month in self._table.dates() if month < first), default=first)
+        growth = F.col("n_cars") - F.lag("n_cars", default=0).over(_by_value())
+        stored = self.read().where(F.col("month_start") >= base).withColumn("n_rows", growth).select(*added.columns)
+        counts = materialize(count_profiles(added.union(stored), "month_start", "feature", "category"))
         bytes_by_month = dict(counts.groupBy("month_start").agg(F.sum(row_bytes(counts))).collect())
-        if bytes_by_month.keys() - {base}:
-            history = _running_vocabularies(counts, sorted(bytes_by_month), sum(bytes_by_month.values()))
-            self._table.commit(history.where(~F.col("month_start").eqNullSafe(base)))
+        history = _running_vocabularies(counts, sorted(bytes_by_month), sum(bytes_by_month.values()))
+        self._table.commit(history.where(F.col("month_start") >= first), label=delivery)
+
+
+def _by_value() -> WindowSpec:
+    return Window.partitionBy("feature", "category").orderBy("month_start")
 
 
 def _running_vocabularies(counts: DataFrame, months: list[date], total_bytes: int) -> DataFrame:
     """Turn counts per month into each month's ranked totals. The windows hold one row per month at most."""
-    by_value = Window.partitionBy("feature", "category").orderBy("month_start")
+    by_value = _by_value()
     totals = counts.where("category IS NOT NULL").withColumns(
         {
             "n_rows": F.sum("n_rows").over(by_value),

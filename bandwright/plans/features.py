@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bandwright.cars import CSV_COLUMNS, FEATURES, PRICE_TASK, STANDARD_FOLDS
+from bandwright.functions.dates import in_period, month_start
 from bandwright.functions.sampling import training_fold
 from bandwright.jobs.vocabulary_history import VocabularyHistory
 from bandwright.operators.counting import count_profiles
@@ -84,8 +85,9 @@ def merge_vocab_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's vocabularies and how their codes moved: a backfill, then the merge of the last month."""
     cars = Inputs(spark, data_dir).cars
     history = VocabularyHistory(spark, scratch_folder(spark, "vocabularies"))
-    history.merge(cars, until=cars.agg(F.to_date(F.max("listed_at"))).first()[0])
-    history.merge(cars)
+    last_month = cars.agg(F.max(month_start("listed_at"))).first()[0]
+    history.merge(cars.where(in_period("listed_at", None, last_month)), "backfill")
+    history.merge(cars.where(in_period("listed_at", last_month, None)), str(last_month))
     return history.read()
 
 

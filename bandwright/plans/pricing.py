@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from bandwright.jobs.predict import DailyAnswers, price_requests
 from bandwright.operators.demand import dealer_demand, least_certain, price_table
+from bandwright.operators.estimates import band_sets, estimate_rejected
 from bandwright.operators.lookups import lookup
 from bandwright.operators.requests import answers_as_of, complete_requests, incomplete_requests, scored_requests
 from bandwright.operators.scoring import explain
@@ -44,6 +45,18 @@ def score_class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored_requests(inputs.requests, inputs.model).select("request_id", per_band)
 
 
+def estimate_rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A band for each rejected request, from the latest model's answers for the cars that share its known inputs."""
+    inputs = Inputs(spark, data_dir)
+    return estimate_rejected(inputs.requests, inputs.cars, inputs.model, inputs.ranges)
+
+
+def quote_band_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each request, the bands and price ranges that together hold its true band nine times in ten."""
+    inputs = Inputs(spark, data_dir)
+    return band_sets(inputs.requests, inputs.outcomes, inputs.model, inputs.ranges)
+
+
 def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each answer, the runner-up band, the margin, and the feature that speaks most for the answer."""
     inputs = Inputs(spark, data_dir)
@@ -82,6 +95,6 @@ def score_daily_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     answers = DailyAnswers(spark, scratch_folder(spark, "daily-answers"))
     last_day = inputs.requests.agg(F.to_date(F.max("received_at"))).first()[0]
     for until in (last_day, None):
-        answers.score_new_days(inputs.requests, inputs.model, inputs.ranges, until)
+        answers.score_new_requests(inputs.requests, inputs.model, inputs.ranges, until=until)
     answer = F.coalesce("predicted_band", "status").alias("answer")
     return answers.read().groupBy("received_day", answer, "price_range").agg(F.count("*").alias("n_requests"))

@@ -26,12 +26,14 @@ STATED = dict(_stated_queries())
 USING_LATEST_MODEL = (
     "band_roc_auc",
     "confusion_matrix",
+    "estimate_rejected_requests",
     "evaluate_metrics",
     "explain_predictions",
     "least_certain_per_dealer",
     "predict_price_range",
     "probability_calibration",
     "profile_price_table",
+    "quote_band_sets",
     "rescore_band_changes",
     "score_class_probabilities",
 )

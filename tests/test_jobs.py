@@ -1,7 +1,8 @@
 """The batch jobs can be run again, stopped halfway and fed in any order."""
 
+import shutil
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -20,6 +21,7 @@ from bandwright.jobs.resumable_search import ResumableSearch
 from bandwright.jobs.train import run_model_folder, train, train_configured_runs, train_from_csv
 from bandwright.jobs.vocabulary_history import VocabularyHistory
 from bandwright.model import Model, penalty_grid
+from bandwright.operators.id_sets import BUCKET_OF_WORD, PACKED_SCHEMA, IdSet, unite_ids, unpack_ids
 from bandwright.operators.scoring import score
 from bandwright.settings import TrainingSettings
 from bandwright.sources.csv_files import read_csv_folder
@@ -185,30 +187,40 @@ def test_daily_scoring_survives_a_stop_and_rescores_only_the_day_asked_for(spark
     def bands():
         return sorted_rows(answers.read(), "request_id", "predicted_band")
 
-    answers.score_new_days(requests, ECHO_MODEL, ranges, until=date(2025, 1, 2))
+    answers.score_new_requests(requests, ECHO_MODEL, ranges, until=date(2025, 1, 2))
     with stop_before_commit():
-        answers.score_new_days(requests, ECHO_MODEL, ranges, until=None)
+        answers.score_new_requests(requests, ECHO_MODEL, ranges)
     assert bands() == [(1, "high")]
 
-    answers.score_new_days(requests, ALWAYS_LOW, ranges, until=None)
-    answers.score_new_days(requests, ECHO_MODEL, ranges, until=None)
+    answers.score_new_requests(requests, ALWAYS_LOW, ranges)
+    answers.score_new_requests(requests, ECHO_MODEL, ranges)
     assert bands() == [(1, "high"), (2, "low"), (4, "low")]
 
     answers.rescore_day(requests, ECHO_MODEL, ranges, date(2025, 1, 2))
     assert bands() == [(1, "high"), (2, "high"), (4, "low")]
-    with pytest.raises(ValueError, match="after the last finished day"):
-        answers.rescore_day(requests, ECHO_MODEL, ranges, date(2025, 1, 9))
 
 
-def test_a_daily_run_does_not_open_the_partitions_of_finished_days(spark, tmp_path, folder, ranges):
+@pytest.mark.parametrize("first_run", ["request_id < 15", "request_id != 3", "request_id DIV 10 != 1"])
+def test_daily_scoring_catches_up_after_a_mid_day_cut_a_late_row_or_a_late_day(spark, tmp_path, ranges, first_run):
+    rows = [request(i, datetime(2025, 1, 1 + i // 10, 2 * (i % 10)), maintenance="high") for i in [*range(30), 3, 14]]
+    requests = frame(spark, "price_requests", rows)
+    expected = sorted_rows(requests.distinct(), "request_id", F.expr(f"if({first_run}, 'high', 'low')"))
+    for name, second_run in (("all", requests), ("only late", requests.where(f"NOT ({first_run})"))):
+        answers = DailyAnswers(spark, f"{tmp_path}/{name}")
+        answers.score_new_requests(requests.where(first_run), ECHO_MODEL, ranges)
+        answers.score_new_requests(second_run, ALWAYS_LOW, ranges)
+        assert sorted_rows(answers.read(), "request_id", "predicted_band") == expected
+
+
+def test_a_daily_run_does_not_open_the_partitions_before_its_first_day(spark, tmp_path, folder, ranges):
     files = [tmp_path / f"requests/received_day=2025-01-0{day}/0.parquet" for day in (1, 2)]
     for day, path in enumerate(files, start=1):
         write_rows(path, "price_requests", [request(day, datetime(2025, 1, day))])
     requests, answers = spark.read.parquet(f"{tmp_path}/requests"), DailyAnswers(spark, folder)
-    answers.score_new_days(requests, ECHO_MODEL, ranges, until=date(2025, 1, 2))
+    answers.score_new_requests(requests, ECHO_MODEL, ranges, until=date(2025, 1, 2))
     # Corrupted on purpose, so that reading it again would fail.
     files[0].write_bytes(b"")
-    answers.score_new_days(requests, ECHO_MODEL, ranges, until=None)
+    answers.score_new_requests(requests, ECHO_MODEL, ranges, since=date(2025, 1, 2))
     assert sorted_rows(answers.read(), "request_id", F.day("received_day")) == [(1, 1), (2, 2)]
 
 
@@ -226,6 +238,14 @@ def test_labelled_requests_ignore_the_order_and_repetition_of_batches(spark, fol
     assert stored == [(1, 13, "high", "4"), (3, 6, "med", None)]
 
 
+def test_an_outcome_that_precedes_its_request_gets_its_row(spark, folder):
+    table = LabelledRequests(spark, folder)
+    early = frame(spark, "request_outcomes", [outcome(10, 1, "low"), outcome(11, 2, "med"), outcome(12, 2, "high")])
+    table.apply(early, frame(spark, "price_requests", [request(1)]))
+    table.apply(frame(spark, "request_outcomes", []), frame(spark, "price_requests", [request(1), request(2)]))
+    assert sorted_rows(table.read(), "request_id", "buying") == [(1, "low"), (2, "high")]
+
+
 def test_vocabularies_grow_from_the_new_cars_alone_and_a_repeat_changes_nothing(spark, folder):
     def listed(month, *doors):
         return frame(spark, "cars", [car(0, doors=value, listed_at=datetime(2024, month, 9)) for value in doors])
@@ -235,14 +255,18 @@ def test_vocabularies_grow_from_the_new_cars_alone_and_a_repeat_changes_nothing(
         return sorted_rows(entries, F.month("month_start"), "category", "n_cars", "code", "previous_code")
 
     history, march = VocabularyHistory(spark, folder), listed(3, "2", "2")
-    history.merge(listed(1, "4"))
-    history.merge(march)
+    history.merge(listed(1, "4"), "january")
+    history.merge(march, "march")
     expected = [(1, "4", 1, 0, None), (3, "2", 2, 0, None), (3, "4", 1, 1, 0)]
     assert stored() == expected
-    history.merge(march)
-    history.merge(march, since=date(2024, 3, 20))
+    history.merge(march, "march")
     assert stored() == expected
 
+    for _ in range(2):
+        history.merge(listed(1, "4").union(listed(2, "4", "3")), "late cars")
+    february, third = [(2, "3", 1, 1, None), (2, "4", 3, 0, 0)], [(3, "2", 2, 1, None), (3, "3", 1, 2, 1)]
+    assert stored() == [(1, "4", 2, 0, None), *february, *third, (3, "4", 3, 0, 0)]
+
 
 def test_a_restarted_search_runs_only_the_missing_fits(spark, folder, models):
     cars, grid = frame(spark, "cars", learnable_cars(150)), penalty_grid([1], [5, 0.01, 1])
@@ -270,8 +294,45 @@ def test_a_merged_table_keeps_its_totals_through_compaction_and_replays(spark, f
     assert table.merged().collect() == [(1111,)]
 
 
+def test_a_batch_neither_reads_nor_rewrites_the_buckets_that_it_does_not_touch(spark, folder):
+    table = MergedTable(spark, folder, PACKED_SCHEMA, unite_ids, BUCKET_OF_WORD, merge_after=2)
+    ancient, old, recent = 7, 1 << 22, 2 << 22
+
+    def arrive(*ids):
+        arrived = IdSet.of(frame(spark, "price_requests", list(map(request, ids))))
+        repeated = sorted_rows(unpack_ids(arrived.intersect(table.read(buckets=arrived.buckets))))
+        table.add(arrived.words)
+        return repeated
+
+    arrive(ancient, old, recent)
+    # Corrupted on purpose, so that reading or rewriting it would fail.
+    [untouched] = Path(folder).glob("*/bucket=1/*.parquet")
+    contents = untouched.read_bytes()
+    untouched.write_bytes(b"broken")
+    assert arrive(recent + 1) == arrive(recent + 2) == []
+    assert arrive(recent + 3, ancient) == [(ancient,)]
+    untouched.write_bytes(contents)
+
+    replaced = table.replaced_folders()
+    assert [Path(part).name for part in replaced] == ["bucket=2"] * 2
+    for part in replaced:
+        shutil.rmtree(part)
+    stored = {row.request_id for row in unpack_ids(table.merged()).collect()}
+    assert stored == {ancient, old, *range(recent, recent + 4)}
+
+
+def test_the_model_in_service_is_found_among_thousands(spark, models):
+    start = datetime(2025, 1, 1)
+    history = [saved(i, start + timedelta(minutes=7 * (i // 2)), ECHO_MODEL) for i in range(3000)]
+    write_rows(f"{models.path}/old.parquet", "saved_models", history)
+    minutes = [-1, 0, 6, 7, 60, 63, 5000, 10_492, 10_493, 10**6]
+    requests = frame(spark, "price_requests", [request(at, start + timedelta(minutes=at)) for at in minutes])
+    found = dict(models.with_id_in_service(requests, "received_at").select("request_id", "model_id").collect())
+    assert found == {at: min(at // 7 * 2 + 1, 2999) if at >= 0 else None for at in minutes}
+
+
 def test_a_temporary_folder_lies_in_the_shared_folder_and_takes_only_itself_away(spark):
     with temporary_folder(spark, "test") as outer:
         with temporary_folder(spark, "test") as inner:
-            assert inner.startswith(spark.conf.get("spark.checkpoint.dir"))
+            assert inner.startswith(spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir()))
         assert Path(outer).exists() and not Path(inner).exists()
