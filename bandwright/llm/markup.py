@@ -57,6 +57,7 @@ class Page:
     def __init__(self, html: str) -> None:
         self.blocks: list[str] = []
         self._n_linked: list[int] = []
+        self._headlines: list[str] = []
         self._root = ("", "", [])
         self._open = [self._root]
         self._run, self._run_linked, self._in_link, self._muted_by = [], 0, False, None
@@ -72,7 +73,9 @@ class Page:
 
     def expression(self, with_blocks: bool) -> Term:
         """The page's own expression. Elements without text are left out."""
-        story_hash = xxhash.xxh32_intdigest(max(self.blocks, key=len, default="").encode())
+        # Pages with the same headlines and the same longest block count as copies of one story.
+        story = "\n".join([*self._headlines, max(self.blocks, key=len, default="")])
+        story_hash = xxhash.xxh32_intdigest(story.encode())
 
         def slot(block: int) -> Term:
             text, numbers = self.blocks[block], (block,) if with_blocks else ()
@@ -86,7 +89,8 @@ class Page:
             if children and not name and tag in _GENERIC:
                 # Unnamed containers are told apart by how they begin.
                 name = f"[{'a' if 2 * children[0].n_linked > children[0].n_chars else children[0].key[:40]}]"
-            return Term(f"{tag[:40]} {name} {role}".rstrip(), tag, role, children, sum(t.n_chars for t in children))
+            key = " ".join(filter(None, (tag[:40], name, role)))
+            return Term(key, tag[:40], role, children, sum(child.n_chars for child in children))
 
         return element(*self._root)
 
@@ -121,6 +125,8 @@ class Page:
             self.blocks.append(text)
             self._n_linked.append(self._run_linked)
             self._in_link = False
+            if self._open[-1][0] == "h1":
+                self._headlines.append(text)
         self._run, self._run_linked, self._muted_by = [], 0, None
 
 
