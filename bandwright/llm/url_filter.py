@@ -91,10 +91,10 @@ def judge_urls(
         columns = [winners, pa.array(block_rule.contains(winners))]
         return pa.StructArray.from_arrays([column.take(winner_of_row) for column in columns], ["rule", "blocks"])
 
-    # Marked so that the optimiser calls it once rather than once per field.
-    judged, found = located.withColumn("rule", first_listed.asNondeterministic()(candidates)), F.col("rule")
+    # Spark cannot call Python on an argument with nested lambdas, so a generator of one row computes it first.
+    with_keys, found = located.withColumn("rule", F.explode(F.array(candidates))), first_listed("rule")
     verdict = F.when(found["blocks"], BLOCK).when(~found["blocks"], ALLOW).otherwise(default)
-    return judged.withColumns({"rule": found["rule"], "verdict": verdict})
+    return with_keys.withColumns({"rule": found["rule"], "verdict": verdict})
 
 
 def _ascii_lower(text: Column) -> Column:
