@@ -105,9 +105,10 @@ def _with_neighbours(forms: DataFrame, masks: list[int], max_distance: int, tile
         marked = crowded.look_up(blocks.withColumn("bucket", bucket_of()), "bucket")
         found = found.union(marked.where("count IS NOT NULL").select("fingerprint"))
         blocks = marked.where("count IS NULL").select("fingerprint", "mask")
-    is_near = hamming_distance("fingerprint", "other").between(1, max_distance)
-    same_bucket = bucket_of() == bucket_of("other", "other_mask")
-    near = blocks.join(blocks.toDF("other", "other_mask"), same_bucket & is_near, "left_semi")
+    # With aliases rather than renamed columns, both sides read one shuffle.
+    is_near = hamming_distance("own.fingerprint", "other.fingerprint").between(1, max_distance)
+    same_bucket = bucket_of("own.fingerprint", "own.mask") == bucket_of("other.fingerprint", "other.mask")
+    near = blocks.alias("own").join(blocks.alias("other"), same_bucket & is_near, "left_semi")
     wanted = found.union(near.select("fingerprint")).distinct().withColumn("is_wanted", F.lit(True))
     return lookup(forms, wanted, "fingerprint").where("is_wanted").drop("is_wanted")
 
