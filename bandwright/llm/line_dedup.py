@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from bandwright.llm.components import Components
 from bandwright.llm.documents import keyed_once
+from bandwright.llm.expressions import within_edits
 from bandwright.llm.pigeonhole import block_masks, bucket_of, each_mask, hamming_distance
 from bandwright.operators.lookups import MeasuredTable, lookup
 from bandwright.sources.folders import materialize
@@ -22,9 +23,6 @@ _BUCKET_SIZE = 8
 # A bucket counts as crowded once this many of its fingerprints are among those drawn to estimate its size.
 _CROWD_WITNESSES = 8
 
-# Lines beyond this many characters are first compared in pieces of this size.
-_PIECE_CHARS = 1024
-
 
 def deduplicate_lines(
     docs: DataFrame,
@@ -184,28 +182,7 @@ class _Linker:
         spread = candidates.distinct().repartition(n_tasks, "a", "b")
         with_left = self._texts.look_up(spread, "a", a="form", left="text")
         with_both = self._texts.look_up(with_left, "b", b="form", right="text")
-        return with_both.where(_within_edits(F.col("left"), F.col("right"), F.col("allowed"))).select("a", "b")
-
-
-def _within_edits(left: Column, right: Column, allowed: Column) -> Column:
-    """Whether the edit distance is at most `allowed`.
-
-    Its cost is quadratic in the length. The distances of corresponding pieces add up to an upper bound in linear
-    time, which settles most long near copies.
-    """
-    n_pieces = F.ceil(F.length(left) / _PIECE_CHARS)
-
-    def piece(text: Column, number: Column) -> Column:
-        begin, end = (F.floor(F.length(text) * cut / n_pieces).cast("int") for cut in (number - 1, number))
-        return F.substring(text, begin + 1, end - begin)
-
-    bound = F.aggregate(
-        F.sequence(F.lit(1), n_pieces),
-        F.lit(0),
-        lambda edits, number: edits + F.levenshtein(piece(left, number), piece(right, number)),
-    )
-    exact = F.call_function("levenshtein", left, right, allowed) >= 0
-    return F.when((n_pieces > 2) & (bound <= allowed), True).otherwise(exact)
+        return with_both.where(within_edits(F.col("left"), F.col("right"), F.col("allowed"))).select("a", "b")
 
 
 def _without_lines(documents: DataFrame, text_col: str) -> DataFrame:

@@ -8,12 +8,13 @@ A text too short to have a hash below the threshold keeps its smallest one, so t
 look alike. Containment leaves that hash out.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bandwright.llm.expressions import once
+
 _LARGEST_HASH = (1 << 63) - 1
 
 
@@ -34,15 +35,15 @@ class ScaledSketch:
         Fewer words than a shingle has are one shingle. A null text, or one without words, has the empty sketch.
         """
         words = F.array_remove(F.split(F.lower(F.ifnull(text, F.lit(""))), r"\s+"), "")
-        return _once(_once(F.transform(words, lambda word: F.xxhash64(word)), self._shingle_hashes), self._retained)
+        return once(once(F.transform(words, lambda word: F.xxhash64(word)), self._shingle_hashes), self._retained)
 
     def merge(self, *sketches: Column | str) -> Column:
         """The sketch of all the shingles of the given sketches' texts."""
-        return _once(F.concat(*sketches), self._retained)
+        return once(F.concat(*sketches), self._retained)
 
     def containment(self, part: Column | str, whole: Column | str) -> Column:
         """The estimated share of the shingles of `part` that `whole` has; null if `part` is too short to tell."""
-        return _once(self._below(part), lambda kept: F.try_divide(F.size(F.array_intersect(kept, whole)), F.size(kept)))
+        return once(self._below(part), lambda kept: F.try_divide(F.size(F.array_intersect(kept, whole)), F.size(kept)))
 
     def resemblance(self, left: Column | str, right: Column | str) -> Column:
         """The estimated Jaccard similarity; 1 for equal sketches, empty ones included."""
@@ -75,8 +76,3 @@ def fingerprint_documents(docs: DataFrame, text_col: str = "text", sketch: Scale
 def sketch_as_text(sketch: Column | str) -> Column:
     """Sixteen lower-case hexadecimal digits per hash."""
     return F.lower(F.array_join(F.transform(sketch, lambda value: F.lpad(F.hex(value), 16, "0")), ""))
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with `value` computed once per row rather than for each array element that refers to it."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
