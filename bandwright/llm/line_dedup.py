@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from bandwright.llm.components import Components
 from bandwright.llm.documents import keyed_once
-from bandwright.llm.expressions import within_edits
+from bandwright.llm.expressions import once, within_edits
 from bandwright.llm.pigeonhole import block_masks, bucket_of, each_mask, hamming_distance
 from bandwright.operators.lookups import MeasuredTable, lookup
 from bandwright.sources.folders import materialize
@@ -23,6 +23,9 @@ _BUCKET_SIZE = 8
 # A bucket counts as crowded once this many of its fingerprints are among those drawn to estimate its size.
 _CROWD_WITNESSES = 8
 
+# A long counts the votes for four bits at once, in lanes of 16 bits, for lines with up to this many words.
+_LANES, _LANE_WORDS = 0x0001_0001_0001_0001, (1 << 14) - 1
+
 
 def deduplicate_lines(
     docs: DataFrame,
@@ -69,25 +72,38 @@ def _words(line: Column | str) -> Column:
 def _fingerprint_lines(lines: DataFrame) -> DataFrame:
     """Per line with words: its `place`, and the SimHash `fingerprint` and hash `digest` that identify its form."""
     split = lines.select("key.*", F.posexplode_outer("lines").alias("line", "text")).withColumn("words", _words("text"))
-    line = ["id", "text_hash", "line", "digest"]
+    line = ["id", "text_hash", "line", "digest", "counted"]
+    # A line that would overflow the lanes has its bits counted one by one, with the same result.
+    is_huge = F.size("words") > _LANE_WORDS
+    voters = F.array_distinct(F.when(F.isnull("counted"), F.col("words")).otherwise(F.slice("words", 1, 1)))
     hashed = (
-        split.withColumn("digest", F.xxhash64("words"))
-        .select(*line, F.explode(F.array_distinct("words")).alias("word"))
+        split.withColumns({"digest": F.xxhash64("words"), "counted": F.when(is_huge, _simhash_by_bit("words"))})
+        .select(*line, F.explode(voters).alias("word"))
         .select(*line, F.xxhash64("word").alias("hash"))
     )
-    # Each sum counts two bits at once, one in either half of a long.
-    sums = [F.expr(f"sum(shiftright(hash, {bit}) & {1 << 32 | 1}) AS votes_{bit}") for bit in range(32)]
-    majorities = [
-        f"shiftleft(bigint((shiftright(votes_{bit}, {half}) & {(1 << 32) - 1}) * 2 > n_words), {bit + half})"
-        for bit in range(32)
-        for half in (0, 32)
-    ]
-    votes = hashed.groupBy(*line).agg(F.count("*").alias("n_words"), *sums)
+    sums = [F.expr(f"sum(shiftright(hash, {bit}) & {_LANES})") for bit in range(16)]
+    # Adding this carries into bit 14 of exactly those lanes that hold a majority.
+    bias = (_LANE_WORDS - F.shiftright(F.count("*"), 1)) * _LANES
+    votes = hashed.groupBy(*line).agg(bias.alias("bias"), F.array(*sums).alias("votes"))
+    majorities = (f"shiftleft(shiftright(votes[{bit}] + bias, 14) & {_LANES}, {bit})" for bit in range(16))
     return votes.selectExpr(
-        "struct(struct(id, text_hash) AS key, line) AS place", "digest", f"{' | '.join(majorities)} AS fingerprint"
+        "struct(struct(id, text_hash) AS key, line) AS place",
+        "digest",
+        f"ifnull(counted, {' | '.join(majorities)}) AS fingerprint",
     )
 
 
+def _simhash_by_bit(words: str) -> Column:
+    def majorities(hashes: Column) -> Column:
+        def append(fingerprint: Column, bit: Column) -> Column:
+            n_set = F.size(F.filter(hashes, lambda value: F.getbit(value, bit) == 1))
+            return F.shiftleft(fingerprint, 1).bitwiseOR((n_set > F.size(hashes) / 2).cast("long"))
+
+        return F.aggregate(F.sequence(F.lit(63), F.lit(0)), F.lit(0).cast("long"), append)
+
+    return once(F.transform(F.array_distinct(words), lambda word: F.xxhash64(word)), majorities)
+
+
 def _with_neighbours(forms: DataFrame, masks: list[int], max_distance: int, tile_size: int) -> DataFrame:
     """At least all forms that have another within `max_distance`.
 
