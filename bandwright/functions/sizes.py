@@ -2,21 +2,27 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 _FIELD_BYTES = 8
 
 
 def row_bytes(rows: DataFrame) -> Column:
     """The size of a row: a fixed amount for each field, plus the contents of texts and nested values."""
-    parts = [f"{_FIELD_BYTES * len(rows.columns)}L"]
-    for name, kind in rows.dtypes:
-        if kind in ("string", "binary"):
-            parts.append(f"coalesce(octet_length(`{name}`), 0)")
-        elif kind.startswith(("array", "map", "struct")):
-            parts.append(f"coalesce(octet_length(to_json(`{name}`)), 0)")
-    return F.expr(" + ".join(parts))
+    return F.expr(" + ".join(_bytes(f"`{field.name}`", field.dataType) for field in rows.schema))
 
 
 def total_bytes(rows: DataFrame) -> Column:
     """The aggregate size of the rows, 0 if there are none."""
     return F.zeroifnull(F.sum(row_bytes(rows)))
+
+
+def _bytes(value: str, kind: DataType) -> str:
+    parts = [f"{_FIELD_BYTES}L"]
+    if isinstance(kind, StructType):
+        parts += [_bytes(f"{value}.`{field.name}`", field.dataType) for field in kind]
+    elif isinstance(kind, StringType | BinaryType):
+        parts.append(f"coalesce(octet_length({value}), 0)")
+    elif isinstance(kind, ArrayType | MapType):
+        parts.append(f"coalesce(octet_length(to_json({value})), 0)")
+    return " + ".join(parts)
