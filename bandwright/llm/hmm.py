@@ -62,9 +62,10 @@ class Lattice:
             alpha *= beta
 
         seen = np.concatenate([symbols for symbols, _, _ in steps])
-        posteriors = np.hstack([posterior for _, posterior, _ in steps])
-        first = posteriors[:, np.flatnonzero(self._index[self._by_size] == 0)].sum(1, dtype=float)
-        emitted = np.stack([np.bincount(seen, of_state, emission.shape[1]) for of_state in posteriors])
+        posteriors = [posterior for _, posterior, _ in steps]
+        first = posteriors[0][:, self._index[self._by_size] == 0].sum(1, dtype=float)
+        by_state = (np.concatenate(rows, dtype=float) for rows in zip(*posteriors))
+        emitted = np.stack([np.bincount(seen, weights, emission.shape[1]) for weights in by_state])
         return Hmm(first, pairs * transition, emitted)
 
     def _steps(self, segments: np.ndarray) -> Iterator[np.ndarray]:

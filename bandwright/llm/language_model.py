@@ -5,7 +5,7 @@ frequent word is a symbol, and all others share symbols by their first and last
 receive have a fixed size, while the vocabulary is exact, grows with the corpus and stays a distributed table.
 
 The corpus is tokenized once into blocks, each with a dictionary of its own. An iteration is one scan of the blocks
-and one sum of expected counts. Word counts reach a block by a join on its dictionary rather than on its tokens.
+and one sum of expected counts. Word counts reach a block through its dictionary rather than token by token.
 """
 
 from collections.abc import Callable, Iterator
@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 
 from bandwright.llm.documents import type_of
 from bandwright.llm.hmm import Hmm, Lattice, normalised
+from bandwright.llm.word_counts import WordCounts, pack_words, single_rows, unpack_words, uses_of
 from bandwright.llm.words import WHITE_SPACE, offsets_of, scramble, slices, split_words
 from bandwright.operators.lookups import MeasuredTable
-from bandwright.sources.folders import materialize
 
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES = 6 << 20
 
 # What is added to the count of every word, and to that of the one unknown word.
 _PSEUDO_COUNT = 0.5
@@ -70,39 +70,32 @@ class Alphabet(NamedTuple):
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`vocabulary` has each training `word` and its `n_uses`. `unigram` is each symbol's share of those, smoothed."""
+    """`counts` are those of the training tokens, and `unigram` is each symbol's share of them, smoothed."""
 
-    vocabulary: DataFrame
-    n_tokens: int
-    n_words: int
+    counts: WordCounts
     alphabet: Alphabet
     unigram: np.ndarray
     hmm: Hmm
 
-    def score(self, blocks: DataFrame) -> DataFrame:
+    def score(self, blocks: MeasuredTable) -> DataFrame:
         """Per row of a `tokenize_corpus`: `id`, `is_training`, `n_tokens`, `n_known`, `base_score` and `score`.
 
         Both scores are log10 probabilities of the whole text: by smoothed word counts alone, and by the model,
         summed over all paths of states. Both give an unknown word the same small probability.
         """
-        entries = blocks.select("block", F.posexplode("words").alias("code", "word"))
-        # A word occurs once per block, so no key of this join is hot, and a block bounds each list.
-        known = entries.join(self.vocabulary, "word").repartition("block").groupBy("block")
-        counts = known.agg(F.collect_list(F.struct("code", "n_uses")).alias("known"))
-        total = self.n_tokens + _PSEUDO_COUNT * (self.n_words + 1)
-        shared = _share(blocks, self.alphabet, self.hmm, self.unigram, np.float64)
+        total = self.counts.n_tokens + _PSEUDO_COUNT * (self.counts.n_words + 1)
+        shared = _share(blocks.rows, self.alphabet, self.hmm, self.unigram, np.float64)
         schema = (
-            f"id {type_of(blocks.select(F.explode('ids')), 'col')}, is_training boolean, "
+            f"id {type_of(blocks.rows.select(F.explode('ids')), 'col')}, is_training boolean, "
             "n_tokens long, n_known long, base_score double, score double"
         )
-        # Blocks are few but large, which a planner that goes by rows must not take for a small table.
-        joined = blocks.drop("n_uses").join(counts.hint("merge"), "block", "left")
-        return joined.mapInArrow(partial(_score, shared=shared, total=total), schema)
+        joined = blocks.rows.drop("n_uses").join(self.counts.look_up(blocks).hint("merge"), "block")
+        return joined.mapInArrow(partial(_score, shared=shared, total=total, n_shards=self.counts.n_shards), schema)
 
 
 def tokenize_corpus(
     docs: DataFrame, is_training: Column | bool = True, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
+) -> MeasuredTable:
     """The checkpointed blocks that fitting and scoring read. Only rows where `is_training` is true are learned from.
 
     Tokens are the words between ASCII white space, with A-Z in lower case, and then one end token. So a null or
@@ -111,22 +104,20 @@ def tokenize_corpus(
     rows = docs.select(id_col, F.lit(is_training).eqNullSafe(True), text_col).toDF("id", "is_training", "text")
     schema = (
         f"ids array<{type_of(rows, 'id')}>, is_training array<boolean>, lengths array<long>, "
-        "words array<binary>, n_uses array<long>, codes binary"
+        "n_entries long, words binary, n_uses binary, codes binary"
     )
-    return materialize(rows.mapInArrow(_encode, schema).withColumn("block", F.monotonically_increasing_id()))
+    blocks = rows.mapInArrow(_encode, schema).withColumn("block", F.monotonically_increasing_id())
+    return MeasuredTable(blocks, n_entries=F.zeroifnull(F.sum("n_entries")))
 
 
-def fit_language_model(blocks: DataFrame, settings: HmmSettings = HmmSettings()) -> LanguageModel:
+def fit_language_model(blocks: MeasuredTable, settings: HmmSettings = HmmSettings()) -> LanguageModel:
     """Run Baum-Welch over all training rows of a `tokenize_corpus`. Without any, every token is the unknown word."""
-    uses = blocks.select(F.inline(F.arrays_zip("words", "n_uses"))).toDF("word", "n_uses").where("n_uses > 0")
-    vocabulary = MeasuredTable(
-        uses.groupBy("word").agg(F.sum("n_uses").alias("n_uses")), n_tokens=F.zeroifnull(F.sum("n_uses"))
-    )
-    eligible = vocabulary.rows.where(f"n_uses >= {_MIN_SYMBOL_USES} AND length(word) <= {_MAX_SYMBOL_BYTES}")
+    counts = WordCounts(blocks)
+    eligible = counts.table().where(f"n_uses >= {_MIN_SYMBOL_USES} AND length(word) <= {_MAX_SYMBOL_BYTES}")
     frequent = eligible.orderBy(F.desc("n_uses"), "word").limit(settings.n_word_symbols).toArrow()["word"]
     alphabet = Alphabet(frequent.combine_chunks().cast(pa.binary()), settings.n_shared_symbols)
 
-    masses = _sum_vectors(vocabulary.rows, partial(_symbol_masses, alphabet=alphabet), alphabet.unknown + 1)
+    masses = _sum_vectors(counts.table(), partial(_symbol_masses, alphabet=alphabet), alphabet.unknown + 1)
     masses[alphabet.unknown] = _PSEUDO_COUNT
     unigram, n_states = normalised(masses), settings.n_states
 
@@ -134,12 +125,13 @@ def fit_language_model(blocks: DataFrame, settings: HmmSettings = HmmSettings())
     stay = _PERSISTENCE * np.eye(n_states) + (1 - _PERSISTENCE) / n_states
     hmm = Hmm(normalised(np.ones(n_states)), stay, _emissions(noise * masses, unigram))
     for _ in range(settings.n_iterations):
-        shared = _share(blocks, alphabet, hmm, unigram, np.float32)
-        sums = _sum_vectors(blocks, partial(_expected_counts, shared=shared), sum(table.size for table in hmm))
+        shared = _share(blocks.rows, alphabet, hmm, unigram, np.float32)
+        size = sum(table.size for table in hmm)
+        sums = _sum_vectors(blocks.rows.drop("ids", "n_uses"), partial(_expected_counts, shared=shared), size)
         shared.destroy()
         start, transition, emission = np.hsplit(sums.reshape(n_states, -1), [1, 1 + n_states])
         hmm = Hmm(normalised(start.ravel() + 1), normalised(transition + 1), _emissions(emission, unigram))
-    return LanguageModel(vocabulary.rows, vocabulary.measures["n_tokens"], vocabulary.n_rows, alphabet, unigram, hmm)
+    return LanguageModel(counts, alphabet, unigram, hmm)
 
 
 def _emissions(counts: np.ndarray, unigram: np.ndarray) -> np.ndarray:
@@ -176,28 +168,27 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # The end token is the empty word, which no text can hold.
             codes, lengths = np.insert(codes, words.bounds[1:], len(distinct)), words.lengths + 1
             is_learned = np.repeat(rows["is_training"].to_numpy(zero_copy_only=False), lengths)
-            lists = {
-                "ids": rows["id"],
-                "is_training": rows["is_training"],
-                "lengths": lengths,
-                "words": pa.concat_arrays([distinct, pa.array([b""])]),
-                "n_uses": np.bincount(codes[is_learned], minlength=len(distinct) + 1),
-            }
+            lists = {"ids": rows["id"], "is_training": rows["is_training"], "lengths": lengths}
             # Codes compress far better with their high bytes, which are mostly zero, kept together.
-            packed = pa.compress(codes.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
-            columns = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in lists.items()}
-            yield pa.record_batch(columns | {"codes": [packed]})
-
-
-def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict[str, pa.Array], np.ndarray, np.ndarray]]:
-    """For each block: its lists by name, the codes of its tokens, and the lengths of its texts."""
-    for batch in batches:
-        names = [field.name for field in batch.schema if pa.types.is_list(field.type)]
-        for row in range(len(batch)):
-            lists = {name: batch[name][row : row + 1].flatten() for name in names}
-            lengths = lists["lengths"].to_numpy()
-            planes = np.frombuffer(pa.decompress(batch["codes"][row].as_buffer(), 4 * lengths.sum(), "zstd"), np.uint8)
-            yield lists, np.column_stack(tuple(planes.reshape(4, -1))).view("<i4").ravel(), lengths
+            planes = codes.astype("<i4").view(np.uint8).reshape(-1, 4).T
+            yield pa.record_batch(
+                {
+                    **{name: pa.ListArray.from_arrays([0, len(rows)], values) for name, values in lists.items()},
+                    "n_entries": [len(distinct) + 1],
+                    "words": [pack_words(pa.concat_arrays([distinct, pa.array([b""])]))],
+                    "n_uses": [np.bincount(codes[is_learned], minlength=len(distinct) + 1).tobytes()],
+                    "codes": [pa.compress(planes.tobytes(), "zstd", asbytes=True)],
+                }
+            )
+
+
+def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array, np.ndarray, np.ndarray]]:
+    """For each block: its row, its dictionary, the codes of its tokens, and the lengths of its texts."""
+    for block in single_rows(batches):
+        lengths = block["lengths"].flatten().to_numpy()
+        planes = np.frombuffer(pa.decompress(block["codes"][0].as_buffer(), 4 * lengths.sum(), "zstd"), np.uint8)
+        codes = np.column_stack(tuple(planes.reshape(4, -1))).view("<i4").ravel()
+        yield block, unpack_words(block["words"]), codes, lengths
 
 
 def _symbol_masses(batches: Iterator[pa.RecordBatch], alphabet: Alphabet) -> Iterator[np.ndarray]:
@@ -208,23 +199,24 @@ def _symbol_masses(batches: Iterator[pa.RecordBatch], alphabet: Alphabet) -> Ite
 
 def _expected_counts(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[np.ndarray]:
     alphabet, hmm = Alphabet(*shared.value[0]), Hmm(*shared.value[1])
-    for lists, codes, lengths in _decode(batches):
-        if (is_training := lists["is_training"].to_numpy(zero_copy_only=False)).any():
-            symbols = alphabet.symbols(lists["words"])[codes[np.repeat(is_training, lengths)]]
+    for block, words, codes, lengths in _decode(batches):
+        if (is_training := block["is_training"].flatten().to_numpy(zero_copy_only=False)).any():
+            symbols = alphabet.symbols(words)[codes[np.repeat(is_training, lengths)]]
             yield np.column_stack(Lattice(hmm, symbols, lengths[is_training]).expected_counts()).ravel()
 
 
-def _score(batches: Iterator[pa.RecordBatch], shared: Broadcast, total: float) -> Iterator[pa.RecordBatch]:
+def _score(
+    batches: Iterator[pa.RecordBatch], shared: Broadcast, total: float, n_shards: int
+) -> Iterator[pa.RecordBatch]:
     alphabet, hmm = Alphabet(*shared.value[0]), Hmm(*shared.value[1])
-    for lists, codes, lengths in _decode(batches):
-        n_uses, begins = np.zeros(len(lists["words"])), offsets_of(lengths)[:-1]
-        n_uses[lists["known"].field("code").to_numpy()] = lists["known"].field("n_uses").to_numpy()
-        symbols = np.where(n_uses > 0, alphabet.symbols(lists["words"]), alphabet.unknown)
+    for block, words, codes, lengths in _decode(batches):
+        n_uses, begins = uses_of(words, block["replies"].flatten(), n_shards), offsets_of(lengths)[:-1]
+        symbols = np.where(n_uses > 0, alphabet.symbols(words), alphabet.unknown)
         base = np.add.reduceat(np.log10((n_uses + _PSEUDO_COUNT) / total)[codes], begins)
         yield pa.record_batch(
             {
-                "id": lists["ids"],
-                "is_training": lists["is_training"],
+                "id": block["ids"].flatten(),
+                "is_training": block["is_training"].flatten(),
                 "n_tokens": lengths,
                 "n_known": np.add.reduceat((n_uses > 0)[codes], begins, dtype=np.int64),
                 "base_score": base,

@@ -116,7 +116,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "NOT is_training AS held_out",
         "n_tokens",
         "n_known",
-        f"{model.n_tokens}L AS train_tokens",
+        f"{model.counts.n_tokens}L AS train_tokens",
         "base_score",
         "score",
     )
