@@ -35,9 +35,8 @@ def scored(rows_and_models: str) -> str:
     value = "CASE f.name " + " ".join(f"WHEN '{name}' THEN {name}" for name in FEATURES) + " END"
     return f"""(
         WITH encoded AS (
-            SELECT *, list_transform(features, lambda f:
-                (list_position(f.levels, {value}) - 1) / if(f.deviation = 0, 'inf'::DOUBLE, f.deviation)
-            ) AS scaled
+            SELECT *, list_transform(features, lambda f: list_position(f.levels, {value}) - 1) AS codes,
+                list_transform(features, lambda f, i: codes[i] / if(f.deviation = 0, 'inf'::DOUBLE, f.deviation)) scaled
             FROM {rows_and_models}
         ), checked AS (
             SELECT *, CASE WHEN NOT {IS_COMPLETE} THEN 'missing'

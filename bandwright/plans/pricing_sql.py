@@ -95,15 +95,15 @@ FROM {PRICED_ANSWERS} GROUP BY ALL
 """
 
 ESTIMATE_REJECTED_REQUESTS = f"""
-WITH rejected AS (SELECT request_id, scaled AS asked FROM {ANSWERS} WHERE status <> 'ok'),
+WITH rejected AS (SELECT request_id, codes AS asked FROM {ANSWERS} WHERE status <> 'ok'),
 peers AS (
-    SELECT scaled, labels, probabilities, count(*) AS n FROM {scored(f"cars, {LATEST_MODEL}")}
+    SELECT codes, labels, probabilities, count(*) AS n FROM {scored(f"cars, {LATEST_MODEL}")}
     WHERE status = 'ok' GROUP BY ALL
 ),
 means AS (
     SELECT asked, k, labels[k] AS band, sum(n)::BIGINT AS n_peers, sum(n * probabilities[k]) / sum(n) AS confidence
     FROM (SELECT DISTINCT asked FROM rejected), peers, range(1, 5) AS positions(k)
-    WHERE NOT list_contains(list_transform(asked, lambda own, i: coalesce(own = scaled[i], true)), false)
+    WHERE NOT list_contains(list_transform(asked, lambda own, i: coalesce(own = codes[i], true)), false)
     GROUP BY ALL
 ),
 best AS (FROM means QUALIFY row_number() OVER (PARTITION BY asked ORDER BY round(confidence, 9) DESC, k) = 1)
