@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bandwright.llm.storing import stored
 from bandwright.operators.lookups import MeasuredTable
 
 
@@ -11,17 +12,19 @@ class Components:
 
     Each pass hooks every node to its smallest neighbour, flattens the trees that this gives and contracts them.
     Two passes at least halve the nodes that still have an edge. Every step is checkpointed, and a node with very
-    many links is a hot key of a lookup, which never gathers it in one task.
+    many links is a hot key of a lookup, which never gathers it in one task. `max_links` only sizes the files.
     """
 
-    def __init__(self, links: DataFrame) -> None:
-        edges = _distinct_edges(links)
-        self._roots = roots = _tree_roots(edges.rows)
+    def __init__(self, links: DataFrame, max_links: int) -> None:
+        edges = stored(_distinct_edges(links), max_links)
+        self._roots = roots = _tree_roots(edges)
         while edges.n_rows:
-            edges = _distinct_edges(_replace(_replace(edges.rows, "a", roots), "b", roots))
+            contracted = _replace(_replace(edges.rows, "a", roots), "b", roots)
+            edges = stored(_distinct_edges(contracted), edges.n_rows)
             if edges.n_rows:
-                roots = _tree_roots(edges.rows)
-                self._roots = MeasuredTable(_replace(self._roots.rows, "root", roots).unionByName(roots.rows))
+                roots = _tree_roots(edges)
+                both = _replace(self._roots.rows, "root", roots).unionByName(roots.rows)
+                self._roots = stored(both, self._roots.n_rows + roots.n_rows)
 
     @property
     def links(self) -> DataFrame:
@@ -33,21 +36,25 @@ class Components:
         return _replace(rows.withColumn(name, F.col(node)), name, self._roots)
 
 
-def _distinct_edges(links: DataFrame) -> MeasuredTable:
-    return MeasuredTable(links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+def _distinct_edges(links: DataFrame) -> DataFrame:
+    return links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _tree_roots(edges: DataFrame) -> MeasuredTable:
+def _tree_roots(edges: MeasuredTable) -> MeasuredTable:
     """For each `node` with a smaller neighbour, the `root` at which following smallest neighbours ends."""
-    hooks = edges.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("root"), F.lit(True).alias("moved"))
-    while (pointers := MeasuredTable(hooks, n_moved=F.count_if("moved"))).measures["n_moved"]:
-        jumped = _replace(pointers.rows.withColumn("before", F.col("root")), "root", pointers)
+    hooks = edges.rows.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("root"), F.lit(True).alias("moved"))
+    pointers = stored(hooks, edges.n_rows, n_moved=F.count_if("moved"))
+    while pointers.measures["n_moved"]:
+        jumped = pointers.rows
+        # Further hops through a table that is broadcast anyway cost less than further passes.
+        for _ in range(3 if pointers.is_small else 1):
+            jumped = _replace(jumped.withColumn("before", F.col("root")), "root", pointers)
         hooks = jumped.selectExpr("node", "root", "root != before AS moved")
+        pointers = MeasuredTable(hooks, n_moved=F.count_if("moved"))
     return pointers
 
 
 def _replace(rows: DataFrame, column: str, roots: MeasuredTable) -> DataFrame:
     """Put in place of each node in `column` its root, where it has one."""
-    wrapped = rows.select(F.col(column).alias("node"), F.struct("*").alias("row"))
-    found = roots.look_up(wrapped, "node")
-    return found.select(F.col("row").withField(column, F.coalesce("root", "node")).alias("row")).select("row.*")
+    found = roots.look_up(rows, column, **{column: "node", "its_root": "root", "it_moved": "moved"})
+    return found.withColumn(column, F.coalesce("its_root", column)).select(*rows.columns)

@@ -14,7 +14,8 @@ from bandwright.llm.components import Components
 from bandwright.llm.documents import keyed_once
 from bandwright.llm.expressions import once, within_edits
 from bandwright.llm.pigeonhole import block_masks, bucket_of, each_mask, hamming_distance
-from bandwright.operators.lookups import MeasuredTable, lookup
+from bandwright.llm.storing import stored
+from bandwright.operators.lookups import MeasuredTable
 from bandwright.sources.folders import materialize
 
 # The number of unrelated fingerprints that a bucket should hold at most.
@@ -54,15 +55,15 @@ def deduplicate_lines(
     )
     # Common words make the bits of short lines lean one way, so one block alone would give crowded buckets.
     masks = block_masks(max_distance, forms.n_rows, _BUCKET_SIZE, min_blocks=2)
-    suspects = _with_text(_with_neighbours(forms.rows, masks, max_distance, tile_size), lines)
+    suspects = _with_text(forms.rows, _with_neighbours(forms, masks, max_distance, tile_size), lines)
     groups = _Linker(suspects, masks, max_distance, min_similarity, tile_size).groups()
 
-    grouped = groups.label(suspects.select("form", "place"), "form", "group")
-    firsts = grouped.groupBy("group").agg(F.min("place").alias("first"))
-    outranked = lookup(grouped, firsts, "group").where("place != first").select("place")
+    grouped = groups.label(suspects.rows.select("form", "place"), "form", "group")
+    firsts = stored(grouped.groupBy("group").agg(F.min("place").alias("first")), suspects.n_rows)
+    outranked = firsts.look_up(grouped, "group").where("place != first").select("place")
     repeats = occurrences.select("place").join(forms.rows.select("place"), "place", "left_anti")
     removals = repeats.union(outranked).groupBy("place.key").agg(F.collect_list("place.line").alias("removed"))
-    return _without_lines(documents.join(MeasuredTable(removals).join_side(), "key", "left"), text_col)
+    return _without_lines(documents.join(stored(removals, forms.n_rows).join_side(), "key", "left"), text_col)
 
 
 def _words(line: Column | str) -> Column:
@@ -104,15 +105,16 @@ def _simhash_by_bit(words: str) -> Column:
     return once(F.transform(F.array_distinct(words), lambda word: F.xxhash64(word)), majorities)
 
 
-def _with_neighbours(forms: DataFrame, masks: list[int], max_distance: int, tile_size: int) -> DataFrame:
-    """At least all forms that have another within `max_distance`.
+def _with_neighbours(forms: MeasuredTable, masks: list[int], max_distance: int, tile_size: int) -> MeasuredTable:
+    """The fingerprints of at least all forms that have another within `max_distance`.
 
     The members of crowded buckets skip the join and are all kept. So estimating bucket sizes can lose nothing.
     """
-    prints = forms.groupBy("fingerprint").count()
+    prints = forms.rows.groupBy("fingerprint").count()
     blocks = prints.select("fingerprint", each_mask(masks))
     drawn = blocks.where(F.xxhash64("fingerprint") % max(1, tile_size // _CROWD_WITNESSES) == 0)
-    crowded = MeasuredTable(drawn.groupBy(bucket_of().alias("bucket")).count().where(f"count >= {_CROWD_WITNESSES}"))
+    sizes = drawn.groupBy(bucket_of().alias("bucket")).count()
+    crowded = stored(sizes.where(f"count >= {_CROWD_WITNESSES}"), forms.n_rows * len(masks) // tile_size)
 
     found = prints.where("count > 1").select("fingerprint")
     if crowded.n_rows:
@@ -123,17 +125,17 @@ def _with_neighbours(forms: DataFrame, masks: list[int], max_distance: int, tile
     is_near = hamming_distance("own.fingerprint", "other.fingerprint").between(1, max_distance)
     same_bucket = bucket_of("own.fingerprint", "own.mask") == bucket_of("other.fingerprint", "other.mask")
     near = blocks.alias("own").join(blocks.alias("other"), same_bucket & is_near, "left_semi")
-    wanted = found.union(near.select("fingerprint")).distinct().withColumn("is_wanted", F.lit(True))
-    return lookup(forms, wanted, "fingerprint").where("is_wanted").drop("is_wanted")
+    return stored(found.union(near.select("fingerprint")).distinct().withColumn("is_wanted", F.lit(True)), forms.n_rows)
 
 
-def _with_text(forms: DataFrame, lines: DataFrame) -> DataFrame:
-    """Give each form a number, `form`, and its normalised `text`, read from its first place."""
-    wanted = MeasuredTable(forms.groupBy("place.key").agg(F.collect_list(F.struct(*forms.columns)).alias("forms")))
+def _with_text(forms: DataFrame, prints: MeasuredTable, lines: DataFrame) -> MeasuredTable:
+    """The forms with one of the `prints`, each with a number, `form`, and its `text`, read from its first place."""
+    by_document = prints.look_up(forms, "fingerprint").where("is_wanted").groupBy("place.key")
+    wanted = stored(by_document.agg(F.collect_list(F.struct(*forms.columns)).alias("forms")), prints.n_rows)
     picked = F.transform("forms", lambda form: form.withField("text", F.col("lines")[form["place"]["line"]]))
     fetched = lines.join(wanted.join_side(), "key").select(F.inline(picked))
     normal = {"text": F.array_join(_words("text"), " "), "form": F.monotonically_increasing_id()}
-    return materialize(fetched.withColumns(normal))
+    return MeasuredTable(fetched.withColumns(normal))
 
 
 class _Linker:
@@ -144,19 +146,21 @@ class _Linker:
     """
 
     def __init__(
-        self, forms: DataFrame, masks: list[int], max_distance: int, min_similarity: float, tile_size: int
+        self, forms: MeasuredTable, masks: list[int], max_distance: int, min_similarity: float, tile_size: int
     ) -> None:
         self._max_distance, self._min_similarity, self._tile_size = max_distance, min_similarity, tile_size
-        self._texts = MeasuredTable(forms.select("form", "text"))
+        self._texts = MeasuredTable(forms.rows.select("form", "text"))
+        self._n_members = forms.n_rows * len(masks)
         traits = F.struct("n_uses", "digest", "form", "fingerprint", F.length("text").alias("length")).alias("own")
-        masked = forms.select("form", "fingerprint", traits).select("*", each_mask(masks))
+        masked = forms.rows.select("form", "fingerprint", traits).select("*", each_mask(masks))
         self._members = masked.select(bucket_of().alias("bucket"), "form", "own")
 
     def groups(self) -> Components:
         pivots = self._members.groupBy("bucket").agg(F.max("own").alias("other"), F.count("*").alias("size"))
-        stars = Components(self._verified(lookup(self._members, pivots.where("size > 1"), "bucket")))
-        bridges = MeasuredTable(self._verified(self._pairs_across(stars)))
-        return Components(stars.links.union(bridges.rows)) if bridges.n_rows else stars
+        with_pivot = stored(pivots.where("size > 1"), self._n_members).look_up(self._members, "bucket")
+        stars = Components(self._verified(with_pivot), self._texts.n_rows)
+        bridges = stored(self._verified(self._pairs_across(stars)), self._texts.n_rows)
+        return Components(stars.links.union(bridges.rows), self._texts.n_rows) if bridges.n_rows else stars
 
     def _pairs_across(self, groups: Components) -> DataFrame:
         """Within each bucket, pair the forms outside its largest group with those of every other group."""
@@ -167,7 +171,7 @@ class _Linker:
             F.ceil((F.sum("count") - F.max("count")) / self._tile_size).alias("n_rows"),
             F.ceil(F.sum("count") / self._tile_size).alias("n_columns"),
         )
-        members = lookup(members, mixed.where("n_rows > 0"), "bucket").where("largest IS NOT NULL")
+        members = stored(mixed.where("n_rows > 0"), self._n_members).look_up(members, "bucket").where("n_rows > 0")
         outsiders = members.where("group != largest").selectExpr(
             "bucket",
             "pmod(xxhash64(form), n_rows) AS row",

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from bandwright.llm.components import Components
 from bandwright.llm.documents import document_key, keyed_once, without_keys
 from bandwright.llm.pigeonhole import block_masks, bucket_of, each_mask
+from bandwright.llm.storing import stored
 from bandwright.llm.trie import Tries
 from bandwright.llm.words import WHITE_SPACE, Words, ranges, slices, split_words
-from bandwright.operators.lookups import MeasuredTable, lookup
+from bandwright.operators.lookups import MeasuredTable
 from bandwright.sources.folders import materialize
 
 _SEED = 42
@@ -72,10 +73,11 @@ def hamming_links(fingerprints: MeasuredTable, max_distance: int, tile_size: int
     """
     masks = block_masks(max_distance, fingerprints.n_rows, _ROOT_SIZE)
     rooted = fingerprints.rows.select("fingerprint", each_mask(masks)).select("fingerprint", bucket_of().alias("root"))
-    crowded = rooted.groupBy("root").agg(F.ceil(F.count("*") / tile_size).alias("n_tiles")).where("n_tiles > 2")
+    sizes = rooted.groupBy("root").agg(F.ceil(F.count("*") / tile_size).alias("n_tiles"))
+    crowded = stored(sizes.where("n_tiles > 2"), fingerprints.n_rows * len(masks) // tile_size)
 
     n_tiles = F.ifnull("n_tiles", F.lit(2))
-    tiled = lookup(rooted, crowded, "root").select(
+    tiled = crowded.look_up(rooted, "root").select(
         "root",
         "fingerprint",
         F.pmod(F.xxhash64("fingerprint"), n_tiles).alias("tile"),
@@ -93,10 +95,11 @@ def _groups(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max
         docs.select(document_key(id_col, text_col).alias("key"), simhash(text_col, shingle_words).alias("fingerprint"))
     )
     classes = MeasuredTable(printed.groupBy("fingerprint").agg(F.min("key").alias("key"), F.count("*").alias("size")))
-    labelled = Components(hamming_links(classes, max_distance)).label(classes.rows, "fingerprint", "component")
+    components = Components(hamming_links(classes, max_distance), classes.n_rows)
+    labelled = components.label(classes.rows, "fingerprint", "component")
     keepers = labelled.groupBy("component").agg(F.min("key").alias("keeper"), F.sum("size").alias("n_members"))
-    shared = lookup(labelled, keepers.where("n_members > 1"), "component").where("keeper IS NOT NULL")
-    found = lookup(printed, shared.select("fingerprint", "keeper"), "fingerprint")
+    shared = stored(keepers.where("n_members > 1"), classes.n_rows)
+    found = shared.look_up(components.label(printed, "fingerprint", "component"), "component")
     return found.withColumn("keeper", F.coalesce("keeper", "key"))
 
 
