@@ -68,12 +68,14 @@ def drop_near_duplicates(
 def hamming_links(fingerprints: MeasuredTable, max_distance: int, tile_size: int = 512) -> DataFrame:
     """Pairs `a`, `b` of the distinct values of `fingerprint`, with the components of all pairs within the distance.
 
-    A crowded root is cut into tiles of about `tile_size`, and every two tiles make a trie of their own. So a
+    A crowded root is cut into tiles of `tile_size` or more, and every two tiles make a trie of their own. So a
     family of near copies of any size is spread over the cluster, and no link is lost.
     """
     masks = block_masks(max_distance, fingerprints.n_rows, _ROOT_SIZE)
     rooted = fingerprints.rows.select("fingerprint", each_mask(masks)).select("fingerprint", bucket_of().alias("root"))
-    sizes = rooted.groupBy("root").agg(F.ceil(F.count("*") / tile_size).alias("n_tiles"))
+    # A fingerprint is copied once per tile, so the tiles of a larger root are larger too, up to a bound.
+    grown = F.least(F.greatest(F.sqrt(F.count("*") * tile_size) / 2, F.lit(tile_size)), F.lit(64 * tile_size))
+    sizes = rooted.groupBy("root").agg(F.ceil(F.count("*") / grown).alias("n_tiles"))
     crowded = stored(sizes.where("n_tiles > 2"), fingerprints.n_rows * len(masks) // tile_size)
 
     n_tiles = F.ifnull("n_tiles", F.lit(2))
