@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from bandwright.limits import BROADCAST_BYTES
 from bandwright.llm.bloom import build_bloom_filter
 from bandwright.llm.documents import document_key, keyed, type_of, without_keys
+from bandwright.llm.expressions import once
 from bandwright.llm.words import NON_ALPHANUMERIC, RangeHashes, Words, offsets_of, ranges, slices, split_words
 from bandwright.operators.lookups import MeasuredTable
 from bandwright.sources.folders import materialize
@@ -81,7 +82,7 @@ def _report(docs: DataFrame, items: DataFrame, id_col: str, text_col: str, overl
     probed = materialize(scanned.withColumn("row", F.monotonically_increasing_id()))
 
     hits = _occurrences(probed, prefixes).groupBy("row").agg(
-        _merged(F.sort_array(F.collect_set("span"))).alias("spans"),
+        _merged(F.collect_set("span")).alias("spans"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
     )
     suspects = probed.where("size(probes) > 0").drop("probes").join(hits, "row", "left")
@@ -136,15 +137,15 @@ def _occurrences(probed: DataFrame, prefixes: MeasuredTable) -> DataFrame:
 
 
 def _merged(spans: Column) -> Column:
-    """Sorted spans, with those that touch or overlap joined."""
+    """The spans in order, with those that touch or overlap joined."""
 
-    def add(merged: Column, span: Column) -> Column:
-        last = F.try_element_at(merged, F.lit(-1))
-        longer = last.withField("end", F.greatest(last["end"], span["end"]))
-        extended = F.array_append(F.slice(merged, 1, F.size(merged) - 1), longer)
-        return F.when(span["begin"] <= last["end"], extended).otherwise(F.array_append(merged, span))
+    def runs(words: Column) -> Column:
+        begins = F.filter(words, lambda word, at: ~F.get(words, at - 1).eqNullSafe(word - 1))
+        lasts = F.filter(words, lambda word, at: ~F.get(words, at + 1).eqNullSafe(word + 1))
+        return F.zip_with(begins, lasts, lambda begin, last: F.struct(begin.alias("begin"), (last + 1).alias("end")))
 
-    return F.aggregate(spans, F.array().cast("array<struct<begin: long, end: long>>"), add)
+    covered = F.flatten(F.transform(spans, lambda span: F.sequence(span["begin"], span["end"] - 1)))
+    return once(F.sort_array(F.array_distinct(covered)), runs)
 
 
 def _sieve(tokens: DataFrame, n_tokens: int) -> Broadcast:
