@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from bandwright.llm.components import Components
 from bandwright.llm.documents import keyed_once
-from bandwright.llm.expressions import once, within_edits
+from bandwright.llm.expressions import within_edits
 from bandwright.llm.pigeonhole import block_masks, bucket_of, each_mask, hamming_distance
 from bandwright.llm.storing import stored
 from bandwright.operators.lookups import MeasuredTable
-from bandwright.sources.folders import materialize
+from bandwright.sources.folders import materialize_and_measure
 
 # The number of unrelated fingerprints that a bucket should hold at most.
 _BUCKET_SIZE = 8
@@ -24,7 +24,7 @@ _BUCKET_SIZE = 8
 # A bucket counts as crowded once this many of its fingerprints are among those drawn to estimate its size.
 _CROWD_WITNESSES = 8
 
-# A long counts the votes for four bits at once, in lanes of 16 bits, for lines with up to this many words.
+# A long counts the votes for four bits at once, in lanes of 16 bits, for up to this many words of a line.
 _LANES, _LANE_WORDS = 0x0001_0001_0001_0001, (1 << 14) - 1
 
 
@@ -49,7 +49,7 @@ def deduplicate_lines(
     documents = keyed_once(docs, id_col, text_col)
     lines = documents.select("key", F.split(text, "\n").alias("lines"))
 
-    occurrences = materialize(_fingerprint_lines(lines))
+    occurrences = _fingerprint_lines(lines)
     forms = MeasuredTable(
         occurrences.groupBy("fingerprint", "digest").agg(F.min("place").alias("place"), F.count("*").alias("n_uses"))
     )
@@ -73,36 +73,34 @@ def _words(line: Column | str) -> Column:
 def _fingerprint_lines(lines: DataFrame) -> DataFrame:
     """Per line with words: its `place`, and the SimHash `fingerprint` and hash `digest` that identify its form."""
     split = lines.select("key.*", F.posexplode_outer("lines").alias("line", "text")).withColumn("words", _words("text"))
-    line = ["id", "text_hash", "line", "digest", "counted"]
-    # A line that would overflow the lanes has its bits counted one by one, with the same result.
-    is_huge = F.size("words") > _LANE_WORDS
-    voters = F.array_distinct(F.when(F.isnull("counted"), F.col("words")).otherwise(F.slice("words", 1, 1)))
+    line = ["id", "text_hash", "line", "digest", "is_cut"]
     hashed = (
-        split.withColumns({"digest": F.xxhash64("words"), "counted": F.when(is_huge, _simhash_by_bit("words"))})
-        .select(*line, F.explode(voters).alias("word"))
-        .select(*line, F.xxhash64("word").alias("hash"))
+        split.withColumns({"digest": F.xxhash64("words"), "is_cut": F.size("words") > _LANE_WORDS})
+        .select(*line, F.posexplode(F.array_distinct("words")).alias("position", "word"))
+        .selectExpr(*line, f"position DIV {_LANE_WORDS} AS part", "xxhash64(word) AS hash")
     )
     sums = [F.expr(f"sum(shiftright(hash, {bit}) & {_LANES})") for bit in range(16)]
+    votes = hashed.groupBy(*line, "part").agg(F.count("*").alias("n_voters"), F.array(*sums).alias("votes"))
     # Adding this carries into bit 14 of exactly those lanes that hold a majority.
-    bias = (_LANE_WORDS - F.shiftright(F.count("*"), 1)) * _LANES
-    votes = hashed.groupBy(*line).agg(bias.alias("bias"), F.array(*sums).alias("votes"))
+    bias = f"({_LANE_WORDS} - n_voters DIV 2) * {_LANES} AS bias"
     majorities = (f"shiftleft(shiftright(votes[{bit}] + bias, 14) & {_LANES}, {bit})" for bit in range(16))
-    return votes.selectExpr(
+    parts = votes.selectExpr("*", bias).selectExpr(
         "struct(struct(id, text_hash) AS key, line) AS place",
         "digest",
-        f"ifnull(counted, {' | '.join(majorities)}) AS fingerprint",
+        f"{' | '.join(majorities)} AS fingerprint",
+        "if(is_cut, struct(n_voters, votes), NULL) AS tally",
     )
+    parts, measured = materialize_and_measure(parts, n_cut=F.count("tally"))
+    whole = parts.where("tally IS NULL").drop("tally")
+    return whole.union(_recount(parts.where("tally IS NOT NULL"))) if measured["n_cut"] else whole
 
 
-def _simhash_by_bit(words: str) -> Column:
-    def majorities(hashes: Column) -> Column:
-        def append(fingerprint: Column, bit: Column) -> Column:
-            n_set = F.size(F.filter(hashes, lambda value: F.getbit(value, bit) == 1))
-            return F.shiftleft(fingerprint, 1).bitwiseOR((n_set > F.size(hashes) / 2).cast("long"))
-
-        return F.aggregate(F.sequence(F.lit(63), F.lit(0)), F.lit(0).cast("long"), append)
-
-    return once(F.transform(F.array_distinct(words), lambda word: F.xxhash64(word)), majorities)
+def _recount(parts: DataFrame) -> DataFrame:
+    """The fingerprints of the lines whose votes were counted in several parts."""
+    n_set = "shiftright(tally.votes[bit % 16], bit - bit % 16) & 65535"
+    by_bit = parts.selectExpr("*", "explode(sequence(0, 63)) AS bit").groupBy("place", "digest", "bit")
+    bits = by_bit.agg(F.expr(f"bigint(2 * sum({n_set}) > sum(tally.n_voters)) AS is_set"))
+    return bits.groupBy("place", "digest").agg(F.expr("bit_or(shiftleft(is_set, bit))"))
 
 
 def _with_neighbours(forms: MeasuredTable, masks: list[int], max_distance: int, tile_size: int) -> MeasuredTable:
