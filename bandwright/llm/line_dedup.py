@@ -50,20 +50,24 @@ def deduplicate_lines(
     lines = documents.select("key", F.split(text, "\n").alias("lines"))
 
     occurrences = _fingerprint_lines(lines)
-    forms = MeasuredTable(
-        occurrences.groupBy("fingerprint", "digest").agg(F.min("place").alias("place"), F.count("*").alias("n_uses"))
-    )
+    counted = occurrences.groupBy("fingerprint", "digest").agg(F.expr("min(place) place"), F.expr("count(*) n_uses"))
+    forms = MeasuredTable(counted, n_lines=F.zeroifnull(F.sum("n_uses")))
     # Common words make the bits of short lines lean one way, so one block alone would give crowded buckets.
     masks = block_masks(max_distance, forms.n_rows, _BUCKET_SIZE, min_blocks=2)
-    suspects = _with_text(forms.rows, _with_neighbours(forms, masks, max_distance, tile_size), lines)
+    suspects = _with_text(forms, _with_neighbours(forms, masks, max_distance, tile_size), lines)
     groups = _Linker(suspects, masks, max_distance, min_similarity, tile_size).groups()
 
     grouped = groups.label(suspects.rows.select("form", "place"), "form", "group")
     firsts = stored(grouped.groupBy("group").agg(F.min("place").alias("first")), suspects.n_rows)
-    outranked = firsts.look_up(grouped, "group").where("place != first").select("place")
-    repeats = occurrences.select("place").join(forms.rows.select("place"), "place", "left_anti")
-    removals = repeats.union(outranked).groupBy("place.key").agg(F.collect_list("place.line").alias("removed"))
-    return _without_lines(documents.join(stored(removals, forms.n_rows).join_side(), "key", "left"), text_col)
+    of_groups = firsts.look_up(grouped, "group").select("place", "first")
+    identity = F.struct("fingerprint", "digest").alias("identity")
+    repeated = MeasuredTable(forms.rows.where("n_uses > 1").select(identity, F.col("place").alias("first")))
+    of_forms = repeated.look_up(occurrences.select(identity, "place"), "identity").select("place", "first")
+
+    later = of_forms.union(of_groups).where("place != first")
+    by_document = later.groupBy("place.key").agg(F.collect_list("place.line").alias("removed"))
+    removals = stored(by_document, forms.measures["n_lines"])
+    return _without_lines(documents.join(removals.join_side(), "key", "left"), text_col)
 
 
 def _words(line: Column | str) -> Column:
@@ -126,10 +130,10 @@ def _with_neighbours(forms: MeasuredTable, masks: list[int], max_distance: int,
     return stored(found.union(near.select("fingerprint")).distinct().withColumn("is_wanted", F.lit(True)), forms.n_rows)
 
 
-def _with_text(forms: DataFrame, prints: MeasuredTable, lines: DataFrame) -> MeasuredTable:
+def _with_text(forms: MeasuredTable, prints: MeasuredTable, lines: DataFrame) -> MeasuredTable:
     """The forms with one of the `prints`, each with a number, `form`, and its `text`, read from its first place."""
-    by_document = prints.look_up(forms, "fingerprint").where("is_wanted").groupBy("place.key")
-    wanted = stored(by_document.agg(F.collect_list(F.struct(*forms.columns)).alias("forms")), prints.n_rows)
+    by_document = prints.look_up(forms.rows, "fingerprint").where("is_wanted").groupBy("place.key")
+    wanted = stored(by_document.agg(F.collect_list(F.struct(*forms.rows.columns)).alias("forms")), forms.n_rows)
     picked = F.transform("forms", lambda form: form.withField("text", F.col("lines")[form["place"]["line"]]))
     fetched = lines.join(wanted.join_side(), "key").select(F.inline(picked))
     normal = {"text": F.array_join(_words("text"), " "), "form": F.monotonically_increasing_id()}
