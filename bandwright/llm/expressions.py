@@ -48,11 +48,16 @@ def _edits_by_words(left: Column, right: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.size(short) - 1), start, step)["best"]
 
     in_order = F.when(F.size(left) <= F.size(right), F.array(left, right)).otherwise(F.array(right, left))
-    return once(in_order, lambda both: edits(both[0], both[1]))
+    # With equally many words there is no turning point to look for.
+    replaced = _total(F.zip_with(left, right, cost))
+    return F.when(F.size(left) == F.size(right), replaced).otherwise(once(in_order, lambda two: edits(two[0], two[1])))
 
 
 def _edits_by_pieces(left: Column, right: Column) -> Column:
     """Cut both texts after the same numbers of characters, and add up the pieces' distances."""
     pieces = (F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PIECE_CHARS}}}"), 0) for text in (left, right))
-    distances = F.zip_with(*pieces, lambda a, b: F.levenshtein(F.ifnull(a, F.lit("")), F.ifnull(b, F.lit(""))))
-    return F.aggregate(distances, F.lit(0), lambda total, distance: total + distance)
+    return _total(F.zip_with(*pieces, lambda a, b: F.levenshtein(F.ifnull(a, F.lit("")), F.ifnull(b, F.lit("")))))
+
+
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0), lambda total, number: total + number)
