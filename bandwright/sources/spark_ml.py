@@ -35,7 +35,8 @@ def save_pipeline(spark: SparkSession, model: Model, path: str) -> None:
     deviations = Vectors.dense([feature.deviation for feature in model.features])
     weights = Matrices.dense(len(model.labels), len(names), [w for feature in model.features for w in feature.weights])
     stages = [
-        StringIndexerModel.from_arrays_of_labels(levels, names, codes, "skip"),
+        # One indexer per feature, because PySpark would pad several vocabularies to one length with nulls.
+        *(StringIndexerModel.from_labels(*feature, "skip") for feature in zip(levels, names, codes)),
         VectorAssembler(inputCols=codes, outputCol="vec_features"),
         _fitted(StandardScalerModel, deviations, deviations * 0, inputCol="vec_features", outputCol="features"),
         _fitted(
@@ -56,15 +57,15 @@ def save_pipeline(spark: SparkSession, model: Model, path: str) -> None:
 
 def load_pipeline(path: str) -> Model:
     """The model in a folder that `save_pipeline` wrote."""
-    indexer, _, scaler, regression, decoder = PipelineModel.load(path).stages
+    *indexers, _, scaler, regression, decoder = PipelineModel.load(path).stages
     weights = map(tuple, regression.coefficientMatrix.toArray().T.tolist())
-    levels, deviations = map(tuple, indexer.labelsArray), scaler.std.toArray().tolist()
+    names, levels = zip(*((indexer.getInputCol(), tuple(indexer.labels)) for indexer in indexers))
     return Model(
         regression.getElasticNetParam(),
         regression.getRegParam(),
         tuple(decoder.getLabels()),
         tuple(regression.interceptVector.toArray().tolist()),
-        tuple(map(Feature, indexer.getInputCols(), levels, deviations, weights)),
+        tuple(map(Feature, names, levels, scaler.std.toArray().tolist(), weights)),
     )
 
 

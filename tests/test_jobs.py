@@ -55,7 +55,7 @@ def test_publishing_twice_leaves_only_the_second_model_and_spark_ml_scores_with_
     for features in (("safety",), ("doors", "maintenance")):
         settings = TrainingSettings(features, grid=(STANDARD_PENALTY,))
         model = train_from_csv(spark, f"{tmp_path}/csv", settings, models.path, published).model
-    assert load_pipeline(published) == model and len(list(Path(published, "stages").iterdir())) == 5
+    assert load_pipeline(published) == model and len(list(Path(published, "stages").iterdir())) == 6
     assert [load_pipeline(str(kept)).feature_names for kept in tmp_path.glob("published.*")] == [("safety",)]
 
     expected = dict(score(cars, model).select("car_id", "predicted_label").collect())

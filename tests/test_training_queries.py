@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 from statistics import fmean
 
+import numpy as np
 from pytest import approx
 
 from bandwright.cars import FEATURES, STANDARD_GRID
@@ -77,6 +78,21 @@ def test_a_reloaded_model_prices_every_request(spark, data_dir):
     assert_answers(by_key(training.train_then_predict(spark, data_dir), "request_id"), data_dir, lambda _: plain)
 
 
+def test_the_published_winner_is_optimal_and_its_answers_are_counted(spark, training_dir):
+    bands = by_key(training.publish_tuned_model(spark, training_dir), "band")
+    rows = usable(parse_csv(read_rows(training_dir, "car_lines")))
+    [(n_usable, *penalty)] = {row[1:4] for row in bands.values()}
+    plain = PlainFit(rows, penalty)
+    intercepts, weights = (np.array([bands[band][name] for band in plain.labels]) for name in ("intercept", "weights"))
+    assert n_usable == len(rows) and tuple(penalty) in STANDARD_GRID
+    assert plain.objective_at(intercepts, weights) < plain.objective + 0.002 + 40 / len(rows)
+
+    known = filter(plain.knows, distinct_requests(training_dir).values())
+    scores = (intercepts + weights @ [plain.scaled[name][request[name]] for name in FEATURES] for request in known)
+    expected = Counter(plain.labels[own.argmax()] for own in scores)
+    assert Counter({band: row.n_requests for band, row in bands.items()}) == expected
+
+
 def test_a_reloaded_spark_ml_model_answers_the_requests_it_knows(spark, training_dir):
     plain = PlainFit(usable(read_rows(training_dir, "cars")))
     known = {key: request for key, request in distinct_requests(training_dir).items() if plain.knows(request)}
