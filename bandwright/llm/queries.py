@@ -14,6 +14,7 @@ from bandwright.llm.sharding import assign_shards, shard_of
 from bandwright.llm.simhash import near_duplicate_groups
 from bandwright.llm.toxicity import ToxicityModel, fit_toxicity
 from bandwright.llm.url_filter import judge_urls
+from bandwright.llm.words import BATCH_BYTES
 from bandwright.sources.tables import local_table, table_path
 
 # Verdict, host and path of the rules for the crawl.
@@ -27,8 +28,21 @@ URL_RULES = (
 TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 1
 N_SHARDS = 24
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have texts reach Python in small batches, unless the session has chosen a size.
+
+    A batch exists several times over outside the JVM's heap, so Spark's default costs hundreds of megabytes a core.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Open one of the tables, in a session that is set up for long texts."""
+    limit_arrow_batches(spark)
     return spark.read.parquet(table_path(data_dir, table))
 
 

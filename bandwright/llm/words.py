@@ -14,6 +14,9 @@ NON_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 # Working arrays take a multiple of the text's size, so a batch is worked off in slices of about this size.
 SLICE_BYTES = 2 << 20
 
+# No operator needs more text than this at once.
+BATCH_BYTES = 6 << 20
+
 _SPACE = ord(" ")
 _HASH_BASE = 0x9E3779B97F4A7C15
 
