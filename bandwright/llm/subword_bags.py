@@ -5,7 +5,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from bandwright.llm.words import RangeHashes, offsets_of, ranges, scramble, split_words
+from bandwright.llm.words import RangeHashes, offsets_of, ranges, scramble, slices, split_words
 
 # Digits and signs such as $, @ and * stay inside words, where they stand in for letters.
 _SEPARATORS = b" \t\n\x0b\x0c\r.,;:!?\"()[]{}<>|/"
@@ -13,6 +13,9 @@ _SEPARATORS = b" \t\n\x0b\x0c\r.,;:!?\"()[]{}<>|/"
 # Every bag also holds this many zero vectors, so that one word does not weigh without bound in a tiny text.
 _PADDING = 200
 
+# Words are expanded into their subwords this many at a time, which keeps the working arrays small.
+_PART_WORDS = 1 << 14
+
 _STEP, _SOFTMAX_STEP, _MOMENTUM, _DECAY = 10.0, 0.1, 0.8, 0.95
 
 # The penalty follows the training error down to this level, below which it would let the sample be memorised.
@@ -23,21 +26,30 @@ class Bags:
     """The sparse matrix that averages subword buckets into texts, as texts x words times words x buckets."""
 
     def __init__(self, texts: pa.Array, gram_sizes: tuple[int, ...], n_buckets: int) -> None:
-        words = split_words(texts, _SEPARATORS)
-        vocabulary, codes = words.dictionary()
-        self._buckets, self._n_subwords = _subwords(vocabulary, gram_sizes, n_buckets)
-        self._codes, self._n_words, self._n_buckets = codes.astype(np.intp), words.lengths, n_buckets
-        self.sizes = _run_sums(self._n_subwords[self._codes], self._n_words) + _PADDING
+        pieces, lengths = [], []
+        for words in (split_words(texts[part], _SEPARATORS) for part in slices(texts)):
+            pieces.append(pa.DictionaryArray.from_arrays(*reversed(words.dictionary())))
+            lengths.append(words.lengths)
+        encoded = pa.chunked_array(pieces).unify_dictionaries().combine_chunks()
+        vocabulary = encoded.dictionary
+        self._parts = [slice(first, first + _PART_WORDS) for first in range(0, max(len(vocabulary), 1), _PART_WORDS)]
+        self._subwords = [_subwords(vocabulary[part], gram_sizes, n_buckets) for part in self._parts]
+        self._codes, self._n_words, self._n_buckets = encoded.indices.to_numpy(), np.concatenate(lengths), n_buckets
+        n_subwords = np.concatenate([counts for _, counts in self._subwords])
+        self.sizes = _run_sums(n_subwords[self._codes], self._n_words) + _PADDING
 
     def mean(self, per_bucket: np.ndarray) -> np.ndarray:
         """For each text, the mean value of its subwords; 0 if it has none."""
-        per_word = _run_sums(per_bucket.take(self._buckets), self._n_subwords)
+        per_word = np.concatenate([_run_sums(per_bucket.take(buckets), counts) for buckets, counts in self._subwords])
         return _run_sums(per_word.take(self._codes), self._n_words) / self.sizes
 
     def spread(self, per_text: np.ndarray) -> np.ndarray:
         """The transpose of `mean`: for each bucket, the texts' values weighted by its share of their subwords."""
         per_word = np.bincount(self._codes, np.repeat(per_text / self.sizes, self._n_words))
-        return np.bincount(self._buckets, np.repeat(per_word, self._n_subwords), self._n_buckets)
+        return sum(
+            np.bincount(buckets, np.repeat(per_word[part], counts), self._n_buckets)
+            for part, (buckets, counts) in zip(self._parts, self._subwords)
+        )
 
 
 class Softmax(NamedTuple):
@@ -68,23 +80,25 @@ def train(
     """
     frequency, chance = bags.spread(shares), np.sqrt(bags.spread(shares * shares / bags.sizes))
     weights = np.random.default_rng(0).normal(scale=0.7, size=(dimensions, 2)).astype(np.float32)
-    model = Softmax(np.zeros((len(frequency), dimensions), np.float32), weights, np.zeros(2))
-    velocity, energy, offset = np.zeros_like(model.embeddings), np.zeros(len(frequency)), 0.0
+    embeddings = np.zeros((len(frequency), dimensions), np.float32)
+    model = Softmax(embeddings, weights, np.zeros(2))
+    velocity, energy, offset = np.zeros_like(embeddings), np.zeros(len(frequency)), 0.0
 
     for step in range(1, n_steps + 1):
         predicted = probabilities(bags, *model.margins())
         errors = (predicted - labels) * shares
         # Margins are taken relative to the average text's, so that common n-grams do not stand in for the bias.
         gradient = (bags.spread(errors) - frequency * errors.sum()).astype(np.float32)
-        direction, pull = _unit(weights[:, 1] - weights[:, 0]), _unit(gradient @ model.embeddings)
+        direction, pull = _unit(weights[:, 1] - weights[:, 0]), _unit(gradient @ embeddings)
 
         energy = _DECAY * energy + (1 - _DECAY) * np.square(gradient, dtype=float)
         rates = _STEP / (np.sqrt(energy / (1 - _DECAY**step)) + chance + 1e-12)
-        velocity = _MOMENTUM * velocity + np.outer((1 - _MOMENTUM) * gradient, direction)
-        moved = model.embeddings - rates.astype(np.float32)[:, None] * velocity
+        velocity *= _MOMENTUM
+        velocity += np.outer((1 - _MOMENTUM) * gradient, direction)
+        embeddings -= rates.astype(np.float32)[:, None] * velocity
         penalty = rates * sparsity * chance * max(_LEAST_ERROR, np.sqrt(errors @ (predicted - labels)))
-        norms = np.sqrt(np.einsum("ij,ij->i", moved, moved)) + 1e-12
-        model.embeddings[:] = moved * np.maximum(1 - penalty / norms, 0).astype(np.float32)[:, None]
+        norms = np.sqrt(np.einsum("ij,ij->i", embeddings, embeddings)) + 1e-12
+        embeddings *= np.maximum(1 - penalty / norms, 0).astype(np.float32)[:, None]
 
         weights += _SOFTMAX_STEP / 2 * np.column_stack([pull, -pull])
         offset -= np.clip(errors.sum() / (shares @ (predicted * (1 - predicted)) + 1e-9), -1, 1)
@@ -111,7 +125,7 @@ def _subwords(words: pa.Array, gram_sizes: tuple[int, ...], n_buckets: int) -> t
         at = ranges(begin, count)
         subwords[ranges(free, count)] = hashes.of(at, at + size)
         free += count
-    return ((scramble(subwords) >> 32) * n_buckets >> 32).view(np.int64), n_subwords
+    return ((scramble(subwords) >> 32) * n_buckets >> 32).astype(np.int32), n_subwords
 
 
 def _run_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:

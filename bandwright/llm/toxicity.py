@@ -7,7 +7,9 @@ right spelling, and so most of its vector.
 Training reads a sample of bounded size. Scoring reads every whole text where it lies, without a shuffle.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from math import log
 
 import numpy as np
@@ -91,12 +93,27 @@ def fit_toxicity(
         return ToxicityModel(constant, settings.gram_sizes)
 
     chosen = F.broadcast(local_table(docs.sparkSession, clean + toxic, "draw long, label int"))
-    sample = docs.select(draw, text).join(chosen, "draw").dropDuplicates(["draw"]).toArrow().sort_by("draw")
+    sample = docs.select(draw, text).join(chosen, "draw").dropDuplicates(["draw"]).repartition(1)
+    schema = "buckets array<long>, embeddings array<float>, weights array<float>, biases array<double>"
+    learned = sample.mapInArrow(partial(_learn, prior=prior, settings=settings), schema).toArrow()
+    buckets, vectors, weights, biases = (column[0].values.to_numpy() for column in learned.columns)
+    embeddings = np.zeros((settings.n_buckets, settings.dimensions), np.float32)
+    embeddings[buckets] = vectors.reshape(-1, settings.dimensions)
+    return ToxicityModel(Softmax(embeddings, weights.reshape(-1, 2), biases), settings.gram_sizes)
+
+
+def _learn(batches: Iterator[pa.RecordBatch], prior: float, settings: ToxicitySettings) -> Iterator[pa.RecordBatch]:
+    """Train on the bounded sample within one task. Most embeddings stay zero, and only the others are returned."""
+    sample = pa.Table.from_batches(batches).sort_by("draw")
     is_toxic = sample["label"].to_numpy()
-    shares = np.where(is_toxic, prior / len(toxic), (1 - prior) / len(clean))
+    shares = np.where(is_toxic, prior / is_toxic.sum(), (1 - prior) / (1 - is_toxic).sum())
     bags = Bags(sample["text"].combine_chunks(), settings.gram_sizes, settings.n_buckets)
+    del sample
+    pa.default_memory_pool().release_unused()
     softmax = train(bags, is_toxic, shares, settings.dimensions, settings.n_steps, settings.sparsity)
-    return ToxicityModel(softmax, settings.gram_sizes)
+    buckets = np.flatnonzero(softmax.embeddings.any(axis=1))
+    arrays = {"buckets": buckets, **softmax._asdict(), "embeddings": softmax.embeddings[buckets]}
+    yield pa.record_batch({name: [values.ravel()] for name, values in arrays.items()})
 
 
 def _draw(examples: DataFrame, settings: ToxicitySettings) -> list[dict]:

@@ -51,12 +51,18 @@ def test_the_end_of_a_long_text_counts(spark, model):
     assert bag(model.score(table(spark, rows)).select("doc_id", "predicted")) == [(1, 0), (2, 1)]
 
 
-def test_the_sample_keeps_its_bounds_and_ignores_the_partitioning(spark, monkeypatch):
-    samples = []
-    monkeypatch.setattr(toxicity, "Bags", lambda texts, *rest: samples.append(texts.to_pylist()) or Bags(texts, *rest))
+def test_the_sample_keeps_its_bounds_and_ignores_the_partitioning(spark, monkeypatch, tmp_path):
+    record, samples = tmp_path / "sample.txt", []
+
+    def recording_bags(texts, *rest):
+        record.write_text("\n".join(texts.to_pylist()))
+        return Bags(texts, *rest)
+
+    monkeypatch.setattr(toxicity, "Bags", recording_bags)
     for n_partitions, max_examples in ((1, 1000), (7, 1000), (7, 10)):
         settings = ToxicitySettings(max_examples, max_text_bytes=20_000, n_buckets=64, n_steps=1)
         fit_toxicity(table(spark, ROWS, partitions=n_partitions), table(spark, MARKS, LABELS), settings=settings)
+        samples.append(record.read_text().splitlines())
     assert samples[0] == samples[1] and 19_000 < len("".join(samples[0]).encode()) <= 20_000
     assert len(samples[2]) == 10
 
