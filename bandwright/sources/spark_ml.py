@@ -1,7 +1,7 @@
 """Models in Spark ML's own saved-pipeline format, which loads and scores without this library.
 
 The stages lead from the text columns to `predicted_label`. Scoring needs no label, and drops rows with unseen values.
-That format holds its vocabularies in memory, so they pass through the driver here, as they do wherever it is loaded.
+That format holds its vocabularies in memory, so they are collected here, as they are wherever it is loaded.
 """
 
 from pyspark.ml import PipelineModel
