@@ -52,8 +52,8 @@ def deduplicate_lines(
     occurrences = _fingerprint_lines(lines)
     counted = occurrences.groupBy("fingerprint", "digest").agg(F.expr("min(place) place"), F.expr("count(*) n_uses"))
     forms = MeasuredTable(counted, n_lines=F.zeroifnull(F.sum("n_uses")))
-    # Common words make the bits of short lines lean one way, so one block alone would give crowded buckets.
-    masks = block_masks(max_distance, forms.n_rows, _BUCKET_SIZE, min_blocks=2)
+    # Common words make the bits of short lines lean one way, so narrow keys would give crowded buckets.
+    masks = block_masks(max_distance, forms.n_rows, _BUCKET_SIZE, min_bits=20)
     suspects = _with_text(forms, _with_neighbours(forms, masks, max_distance, tile_size), lines)
     groups = _Linker(suspects, masks, max_distance, min_similarity, tile_size).groups()
 

@@ -1,6 +1,7 @@
-"""Equality keys that 64-bit fingerprints within a Hamming distance are sure to share (Manku et al., 2007)."""
+"""Equality keys that 64-bit fingerprints within a Hamming distance are sure to share (Arasu et al., 2006)."""
 
-from itertools import combinations
+from itertools import batched, combinations, pairwise, product
+from math import comb, log2
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,21 +9,30 @@ from pyspark.sql import functions as F
 BITS = 64
 
 
-def block_masks(max_distance: int, n_fingerprints: int, bucket_size: int, min_blocks: int = 1) -> list[int]:
+def block_masks(max_distance: int, n_fingerprints: int, bucket_size: int, min_bits: int = 0) -> list[int]:
     """Signed bit masks, under at least one of which any two fingerprints within `max_distance` are equal.
 
-    Of ``max_distance + m`` blocks of bits, m are free of differences, so there is a mask for each choice of m
-    blocks. m rises from `min_blocks` until random fingerprints leave at most `bucket_size` under one key. That
-    keeps the comparisons per fingerprint flat as a corpus grows, and has no effect on which pairs are found.
+    Of g equal stretches of bits, one has at most ``e = max_distance // g`` differences. Of that stretch's e + m
+    blocks, m are then free of them, so there is a mask for each stretch and each choice of m blocks.
+
+    g and m give the fewest masks that have `min_bits` and leave at most `bucket_size` random fingerprints under one
+    key. That keeps the comparisons per fingerprint flat as a corpus grows, and has no effect on which pairs are found.
     """
     if not 0 <= max_distance <= BITS // 4:
         raise ValueError(f"max_distance must lie between 0 and {BITS // 4}, not {max_distance}")
-    n_equal = min_blocks
-    while n_fingerprints > bucket_size * 2 ** (BITS * n_equal / (n_equal + max_distance)):
-        n_equal += 1
-    n_blocks = n_equal + max_distance
-    blocks = [(1 << BITS * (block + 1) // n_blocks) - (1 << BITS * block // n_blocks) for block in range(n_blocks)]
-    return [int.from_bytes(sum(chosen).to_bytes(8), signed=True) for chosen in combinations(blocks, n_equal)]
+    n_bits = max(min_bits, log2(max(n_fingerprints, 1) / bucket_size))
+
+    def cost(design: tuple[int, int]) -> tuple[float, int, float]:
+        n_blocks = design[1] + max_distance // design[0]
+        width = BITS / design[0] * design[1] / n_blocks
+        return max(n_bits - width, 0), design[0] * comb(n_blocks, design[1]), -width
+
+    n_stretches, n_equal = min(product(range(1, max_distance + 2), range(1, 9)), key=cost)
+    per_stretch = n_equal + max_distance // n_stretches
+    cuts = [1 << BITS * block // (n_stretches * per_stretch) for block in range(n_stretches * per_stretch + 1)]
+    stretches = batched((high - low for low, high in pairwise(cuts)), per_stretch)
+    masks = (sum(chosen) for blocks in stretches for chosen in combinations(blocks, n_equal))
+    return [int.from_bytes(mask.to_bytes(8), signed=True) for mask in masks]
 
 
 def each_mask(masks: list[int]) -> Column:
