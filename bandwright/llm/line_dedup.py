@@ -14,7 +14,7 @@ from bandwright.llm.components import Components
 from bandwright.llm.documents import keyed_once
 from bandwright.llm.expressions import within_edits
 from bandwright.llm.pigeonhole import block_masks, bucket_of, each_mask, hamming_distance
-from bandwright.llm.storing import stored
+from bandwright.llm.storing import in_few_files, stored
 from bandwright.operators.lookups import MeasuredTable
 from bandwright.sources.folders import materialize_and_measure
 
@@ -113,7 +113,8 @@ def _with_neighbours(forms: MeasuredTable, masks: list[int], max_distance: int,
     The members of crowded buckets skip the join and are all kept. So estimating bucket sizes can lose nothing.
     """
     prints = forms.rows.groupBy("fingerprint").count()
-    blocks = prints.select("fingerprint", each_mask(masks))
+    # A filter on the count keeps it in the plan, so that all uses of `prints` read one shuffle.
+    blocks = prints.where("count > 0").select("fingerprint", each_mask(masks))
     drawn = blocks.where(F.xxhash64("fingerprint") % max(1, tile_size // _CROWD_WITNESSES) == 0)
     sizes = drawn.groupBy(bucket_of().alias("bucket")).count()
     crowded = stored(sizes.where(f"count >= {_CROWD_WITNESSES}"), forms.n_rows * len(masks) // tile_size)
@@ -133,11 +134,12 @@ def _with_neighbours(forms: MeasuredTable, masks: list[int], max_distance: int,
 def _with_text(forms: MeasuredTable, prints: MeasuredTable, lines: DataFrame) -> MeasuredTable:
     """The forms with one of the `prints`, each with a number, `form`, and its `text`, read from its first place."""
     by_document = prints.look_up(forms.rows, "fingerprint").where("is_wanted").groupBy("place.key")
-    wanted = stored(by_document.agg(F.collect_list(F.struct(*forms.rows.columns)).alias("forms")), forms.n_rows)
+    listed = by_document.agg(F.collect_list(F.struct(*forms.rows.columns)).alias("forms"))
+    wanted = stored(listed, forms.n_rows, n_forms=F.zeroifnull(F.sum(F.size("forms"))))
     picked = F.transform("forms", lambda form: form.withField("text", F.col("lines")[form["place"]["line"]]))
     fetched = lines.join(wanted.join_side(), "key").select(F.inline(picked))
-    normal = {"text": F.array_join(_words("text"), " "), "form": F.monotonically_increasing_id()}
-    return MeasuredTable(fetched.withColumns(normal))
+    gathered = in_few_files(fetched.withColumn("text", F.array_join(_words("text"), " ")), wanted.measures["n_forms"])
+    return MeasuredTable(gathered.withColumn("form", F.monotonically_increasing_id()))
 
 
 class _Linker:

@@ -7,9 +7,13 @@ from bandwright.operators.lookups import MeasuredTable
 _FILE_ROWS = 250_000
 
 
-def stored(rows: DataFrame, max_rows: int, **measures: Column) -> MeasuredTable:
-    """Compute `rows` with all the tasks of their plan, but write only as many files as `max_rows` would need.
+def in_few_files(rows: DataFrame, max_rows: int) -> DataFrame:
+    """Compute `rows` with all the tasks of their plan, but end in only as many partitions as `max_rows` would need.
 
     Otherwise a handful of links would cost one file per shuffle partition, in every step that follows from them.
     """
-    return MeasuredTable(rows.repartition(1 + max_rows // _FILE_ROWS), **measures)
+    return rows.repartition(1 + max_rows // _FILE_ROWS)
+
+
+def stored(rows: DataFrame, max_rows: int, **measures: Column) -> MeasuredTable:
+    return MeasuredTable(in_few_files(rows, max_rows), **measures)
