@@ -23,11 +23,9 @@ from pyspark.sql import functions as F
 from bandwright.llm.documents import type_of
 from bandwright.llm.hmm import Hmm, Lattice, normalised
 from bandwright.llm.word_counts import WordCounts, pack_words, single_rows, unpack_words, uses_of
-from bandwright.llm.words import WHITE_SPACE, offsets_of, scramble, slices, split_words
+from bandwright.llm.words import BATCH_BYTES, WHITE_SPACE, offsets_of, scramble, slices, split_words
 from bandwright.operators.lookups import MeasuredTable
 
-_BLOCK_BYTES = 6 << 20
-
 # What is added to the count of every word, and to that of the one unknown word.
 _PSEUDO_COUNT = 0.5
 
@@ -58,11 +56,10 @@ class Alphabet(NamedTuple):
         return len(self.frequent) + self.n_shared
 
     def symbols(self, words: pa.Array) -> np.ndarray:
-        offsets = offsets_of(pc.binary_length(words).to_numpy())
-        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), b"")[0].as_py()
-        first, last = offsets[:-1], np.maximum(offsets[1:] - 1, offsets[:-1])
+        offsets = offsets_of(pc.binary_length(words).to_numpy() + 1)
+        first, last = offsets[:-1], np.maximum(offsets[1:] - 2, offsets[:-1])
         edges = np.column_stack([first, np.minimum(first + 1, last), np.maximum(last - 1, first), last])
-        spelling = np.frombuffer(joined + b" ", np.uint8)[edges].view("<u4").ravel() * (np.diff(offsets) > 0)
+        spelling = np.frombuffer(pack_words(words) + b" ", np.uint8)[edges].view("<u4").ravel()
         shared = len(self.frequent) + (scramble(spelling.astype(np.uint64)) % self.n_shared).astype(np.intp)
         own = pc.index_in(words, self.frequent).fill_null(-1).to_numpy()
         return np.where(own >= 0, own, shared)
@@ -117,7 +114,7 @@ def fit_language_model(blocks: MeasuredTable, settings: HmmSettings = HmmSetting
     frequent = eligible.orderBy(F.desc("n_uses"), "word").limit(settings.n_word_symbols).toArrow()["word"]
     alphabet = Alphabet(frequent.combine_chunks().cast(pa.binary()), settings.n_shared_symbols)
 
-    masses = _sum_vectors(counts.table(), partial(_symbol_masses, alphabet=alphabet), alphabet.unknown + 1)
+    [masses] = _sum_tables(counts.table(), partial(_symbol_masses, alphabet=alphabet), (1, alphabet.unknown + 1))
     masses[alphabet.unknown] = _PSEUDO_COUNT
     unigram, n_states = normalised(masses), settings.n_states
 
@@ -126,10 +123,10 @@ def fit_language_model(blocks: MeasuredTable, settings: HmmSettings = HmmSetting
     hmm = Hmm(normalised(np.ones(n_states)), stay, _emissions(noise * masses, unigram))
     for _ in range(settings.n_iterations):
         shared = _share(blocks.rows, alphabet, hmm, unigram, np.float32)
-        size = sum(table.size for table in hmm)
-        sums = _sum_vectors(blocks.rows.drop("ids", "n_uses"), partial(_expected_counts, shared=shared), size)
+        shape = np.column_stack(hmm).shape
+        sums = _sum_tables(blocks.rows.drop("ids", "n_uses"), partial(_expected_counts, shared=shared), shape)
         shared.destroy()
-        start, transition, emission = np.hsplit(sums.reshape(n_states, -1), [1, 1 + n_states])
+        start, transition, emission = np.hsplit(sums, [1, 1 + n_states])
         hmm = Hmm(normalised(start.ravel() + 1), normalised(transition + 1), _emissions(emission, unigram))
     return LanguageModel(counts, alphabet, unigram, hmm)
 
@@ -148,20 +145,25 @@ def _share(blocks: DataFrame, alphabet: Alphabet, hmm: Hmm, unigram: np.ndarray,
     return blocks.sparkSession.sparkContext.broadcast((tuple(alphabet), tuple(relative)))
 
 
-def _sum_vectors(rows: DataFrame, vectors_of: Callable, size: int) -> np.ndarray:
-    """The sum of all vectors that `vectors_of` yields for the batches of each partition."""
+def _sum_tables(rows: DataFrame, tables_of: Callable, shape: tuple[int, int]) -> np.ndarray:
+    """The sum of all tables that `tables_of` yields for the batches of each partition. A column travels as one row."""
+    names = [f"value_{row}" for row in range(shape[0])]
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(vectors_of(batches), np.zeros(size))
-        yield pa.record_batch({"position": np.flatnonzero(total), "value": total[total != 0]})
+        total = sum(tables_of(batches), np.zeros(shape))
+        used = np.flatnonzero(total.any(axis=0))
+        yield pa.record_batch([used, *total[:, used]], ["position", *names])
 
-    sums = rows.mapInArrow(partial_sums, "position long, value double").groupBy("position").sum("value").toArrow()
-    return np.bincount(sums[0].to_numpy(), sums[1].to_numpy(), size).astype(float)
+    parts = rows.mapInArrow(partial_sums, ", ".join(["position long", *(f"{name} double" for name in names)]))
+    positions, *values = (column.to_numpy() for column in parts.groupBy("position").sum(*names).toArrow().columns)
+    sums = np.zeros(shape)
+    sums[:, positions] = values
+    return sums
 
 
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch["text"], _BLOCK_BYTES):
+        for part in slices(batch["text"], BATCH_BYTES):
             rows = batch[part]
             words = split_words(rows["text"], WHITE_SPACE)
             distinct, codes = words.dictionary()
@@ -202,7 +204,7 @@ def _expected_counts(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> It
     for block, words, codes, lengths in _decode(batches):
         if (is_training := block["is_training"].flatten().to_numpy(zero_copy_only=False)).any():
             symbols = alphabet.symbols(words)[codes[np.repeat(is_training, lengths)]]
-            yield np.column_stack(Lattice(hmm, symbols, lengths[is_training]).expected_counts()).ravel()
+            yield np.column_stack(Lattice(hmm, symbols, lengths[is_training]).expected_counts())
 
 
 def _score(
