@@ -23,7 +23,7 @@ class Lattice:
     side. Each segment's transfer matrix carries the exact distribution across the cuts; nothing is approximated.
     """
 
-    def __init__(self, model: Hmm, symbols: np.ndarray, lengths: np.ndarray, segment_tokens: int = 1024) -> None:
+    def __init__(self, model: Hmm, symbols: np.ndarray, lengths: np.ndarray, segment_tokens: int = 512) -> None:
         self._model, self._symbols = model, symbols
         n_segments = -(-lengths // segment_tokens)
         self._text, self._index = np.repeat(np.arange(len(lengths)), n_segments), ranges(0, n_segments)
@@ -32,7 +32,8 @@ class Lattice:
         self._by_size = np.argsort(-self._sizes, stable=True)
         # For j = 1, 2, ...: the segments that are the j-th continuation of their text.
         self._continuations = [np.flatnonzero(self._index == j) for j in range(1, n_segments.max())]
-        self._transfers = self._transfer_matrices(self._by_size[n_segments[self._text[self._by_size]] > 1])
+        self._goes_on = np.append(self._index[1:] > 0, False)
+        self._transfers = self._transfer_matrices()
 
     def log10_likelihoods(self) -> np.ndarray:
         """Each text's likelihood is the product of the factors by which its forward variables were scaled."""
@@ -52,7 +53,7 @@ class Lattice:
         # A message is the next token's emission times its backward variable, scaled like the forward variables.
         messages = self._exit_messages()[self._by_size].T.copy()
         messages /= (finals * (transition @ messages)).sum(0)
-        goes_on = np.append(self._index[1:] > 0, False)[self._by_size]
+        goes_on = self._goes_on[self._by_size]
         pairs, n_next = (finals[:, goes_on] @ messages[:, goes_on].T).astype(float), 0
         for symbols, alpha, scale in reversed(steps):
             pairs += alpha[:, :n_next] @ messages[:, :n_next].T
@@ -89,21 +90,35 @@ class Lattice:
             yield symbols, alpha, scale
 
     def _exit_messages(self) -> np.ndarray:
+        _, transition, emission = self._model
         exits = np.ones(self._transfers.shape[:2], self._transfers.dtype)
+        last = self._by_size[((self._index > 0) & ~self._goes_on)[self._by_size]]
+        messages = exits[last].T.copy()
+        for symbols in reversed(list(self._steps(last))):
+            weighted = emission.take(symbols, axis=1) * (transition @ messages[:, : len(symbols)])
+            messages[:, : len(symbols)] = weighted / weighted.sum(0)
+        exits[last - 1] = messages.T
         for later in reversed(self._continuations):
-            exits[later - 1] = normalised(np.einsum("sij,sj->si", self._transfers[later], exits[later]))
+            inner = later[self._goes_on[later]]
+            exits[inner - 1] = normalised(np.einsum("sij,sj->si", self._transfers[inner], exits[inner]))
         return exits
 
-    def _transfer_matrices(self, segments: np.ndarray) -> np.ndarray:
-        """Up to a factor: the chance of a segment's symbols and of state j after it, given that it begins in i."""
-        _, transition, emission = self._model
-        n_states = len(transition)
-        products = np.repeat(np.eye(n_states, dtype=emission.dtype)[:, :, None], len(segments), axis=2)
-        for symbols in self._steps(segments):
-            active = products[:, :, : len(symbols)]
-            active[:] = transition.T @ (active * (emission.take(symbols, axis=1) / active[:, 0].sum(0)))
-        transfers = np.zeros((len(self._sizes), n_states, n_states), emission.dtype)
-        transfers[segments] = products.transpose(2, 0, 1)
+    def _transfer_matrices(self) -> np.ndarray:
+        """Up to a factor: the chance of a segment's symbols and of state j after it, given that it begins in i.
+
+        Only inner segments need the whole matrix. A text's first one begins as the model does, so all its rows are
+        set to that one outcome. Nothing follows the last one, so `_exit_messages` needs only its row sums.
+        """
+        start, transition, emission = self._model
+        transfers = np.ones((len(self._sizes), *transition.shape), emission.dtype)
+        for kind, beginnings in ((self._index == 0, start[None]), (self._index > 0, np.eye(len(start)))):
+            # A segment that another follows has the full size.
+            segments = np.flatnonzero(kind & self._goes_on)
+            products = np.repeat(beginnings.astype(emission.dtype)[:, :, None], len(segments), axis=2)
+            for symbols in self._steps(segments):
+                products *= emission.take(symbols, axis=1) / products[:, 0].sum(0)
+                products = transition.T @ products
+            transfers[segments] = products.transpose(2, 0, 1)
         return transfers
 
 
