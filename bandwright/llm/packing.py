@@ -28,9 +28,6 @@ from bandwright.sources.tables import local_table
 
 _ID_BYTES = 4
 
-# Larger slices than usual, because the work per slice goes by its distinct words.
-_SLICE_BYTES = 6 << 20
-
 
 class Pattern(NamedTuple):
     """`n_packs` sequences that each hold `n_tokens`, as `runs` of (length, number of pieces)."""
@@ -81,10 +78,10 @@ def cut_pieces(
     Per piece: the id, `start`, `length`, `doc_tokens`, and `ids` as little-endian unsigned 32-bit numbers. A null or
     empty text is the one id `end_id`, and repeated rows are each cut. Only this process needs to see the path.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text(encoding="utf-8")})
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = f"id {type_of(texts, 'id')}, start long, length long, doc_tokens long, ids binary"
-    pieces = texts.mapInArrow(partial(_cut, definition=definition, end_id=end_id, max_tokens=max_tokens), schema)
+    pieces = texts.mapInArrow(partial(_cut, shared=shared, end_id=end_id, max_tokens=max_tokens), schema)
     return pieces.withColumnRenamed("id", id_col)
 
 
@@ -147,13 +144,15 @@ def _places(patterns: list[Pattern]) -> Iterator[dict]:
 
 
 def _cut(
-    batches: Iterator[pa.RecordBatch], definition: Broadcast, end_id: int, max_tokens: int
+    batches: Iterator[pa.RecordBatch], shared: Broadcast, end_id: int, max_tokens: int
 ) -> Iterator[pa.RecordBatch]:
-    encoder = None
+    # A worker keeps its copy of a broadcast value, so an encoder stored there remembers words from task to task.
+    encoder = shared.value["encoder"] = shared.value.get("encoder") or TextEncoder(shared.value["definition"])
     for batch in batches:
-        encoder = encoder or TextEncoder(definition.value)
-        for part in slices(batch["text"], _SLICE_BYTES):
+        for part in slices(batch["text"]):
             encoded = encoder.encode(batch["text"][part])
+            # The encoder's growing arrays leave freed blocks behind, which Arrow would keep for the worker's life.
+            pa.default_memory_pool().release_unused()
             ids = np.insert(encoded.flatten().to_numpy(), encoded.offsets.to_numpy()[1:], end_id).astype("<u4")
             doc_tokens = encoded.value_lengths().to_numpy() + 1
             n_pieces = -(-doc_tokens // max_tokens)

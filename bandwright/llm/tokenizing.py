@@ -2,6 +2,7 @@
 
 import json
 import re
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ _WORDWISE_PRETOKENIZERS = [
 
 _LATIN_LETTERS = "".join(chr(code) for code in (*range(0x41, 0x7B), *range(0xC0, 0x100)) if chr(code).isalpha())
 _IDS = pa.large_list(pa.uint32())
-_MAX_KNOWN_WORDS = 1 << 20
+_MAX_KNOWN_WORDS = 1 << 19
 _WORDS_PER_CALL = 1000
 
 
@@ -45,6 +46,9 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._model_alone = Tokenizer(self._tokenizer.model)
         self._is_wordwise = _is_wordwise(json.loads(definition))
+        if self._is_wordwise:
+            split = self._tokenizer.pre_tokenizer.pre_tokenize_str
+            self._spelling = {ord(letter): split(letter)[0][0] for letter in _LATIN_LETTERS}
         self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -66,16 +70,26 @@ class TextEncoder:
         return _joined(self._recall(pa.concat_arrays([heads, tails]).take(in_turn)), 2 * np.arange(len(words) + 1))
 
     def _recall(self, words: pa.Array) -> pa.Array:
-        n_known = min(len(self._words), _MAX_KNOWN_WORDS)
-        encoded = pa.concat_arrays([self._words[:n_known], words]).dictionary_encode()
-        self._words, new = encoded.dictionary, encoded.dictionary[n_known:]
-        # Normalising and splitting leave a word of a-z as it is, so the model alone gives its ids.
-        is_final = pc.match_substring_regex(new, "^[a-z]+$").to_numpy(zero_copy_only=False)
-        parts = _encode_each(self._tokenizer, new.filter(~is_final))
-        parts += _encode_each(self._model_alone, new.filter(is_final))
-        new_ids = pa.chunked_array(parts, _IDS).combine_chunks().take(np.argsort(np.argsort(is_final, stable=True)))
-        self._ids = pa.concat_arrays([self._ids[:n_known], new_ids])
-        return self._ids.take(encoded.indices[n_known:])
+        encoded = words.dictionary_encode()
+        # Probing the few words at hand with the many known ones is cheaper than the other way round.
+        wanted_as = pc.index_in(self._words, encoded.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(encoded.dictionary), -1)
+        places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
+
+        missing = np.flatnonzero(places < 0)
+        is_stem = pc.match_substring_regex(encoded.dictionary.take(missing), f"^[{_LATIN_LETTERS.lower()}]+$")
+        is_stem = is_stem.to_numpy(zero_copy_only=False)
+        stems, others = encoded.dictionary.take(missing[is_stem]), encoded.dictionary.take(missing[~is_stem])
+        places[np.append(missing[is_stem], missing[~is_stem])] = len(self._words) + np.arange(len(missing))
+
+        # Normalising and splitting only respell a lower-case stem, so the model alone gives its ids.
+        plain = stems.to_numpy(zero_copy_only=False)
+        respelt = [stem if stem.isascii() else stem.translate(self._spelling) for stem in plain]
+        as_written = [word.decode(errors="replace") for word in others.cast(pa.binary()).to_pylist()]
+        new_ids = _encode_each(self._model_alone, respelt) + _encode_each(self._tokenizer, as_written)
+        known, ids = pa.concat_arrays([self._words, stems, others]), pa.concat_arrays([self._ids, *new_ids])
+        self._words, self._ids = known[:_MAX_KNOWN_WORDS], ids[:_MAX_KNOWN_WORDS]
+        return ids.take(places[encoded.indices.to_numpy()])
 
 
 def _is_wordwise(definition: dict) -> bool:
@@ -87,11 +101,9 @@ def _is_wordwise(definition: dict) -> bool:
     )
 
 
-def _encode_each(tokenizer: Tokenizer, words: pa.Array) -> list[pa.Array]:
+def _encode_each(tokenizer: Tokenizer, words: list[str]) -> list[pa.Array]:
     parts = []
-    for first in range(0, len(words), _WORDS_PER_CALL):
-        raw = words.slice(first, _WORDS_PER_CALL).cast(pa.binary()).to_pylist()
-        some = [word.decode(errors="replace") for word in raw]
+    for some in batched(words, _WORDS_PER_CALL):
         encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
         bounds = np.searchsorted(np.array(encoding.word_ids, np.int64), np.arange(len(some) + 1))
         parts.append(pa.LargeListArray.from_arrays(bounds, np.array(encoding.ids, np.uint32)))
