@@ -1,44 +1,40 @@
 """Removing lines that repeat across a corpus, exactly or nearly, in Spark's built-in functions alone.
 
-A line's normal form is its lower-cased runs of letters and digits, joined by spaces. Two forms link if the SimHashes
-of their word sets differ in few bits and their edit similarity is high. Of each connected group of forms, only the
-first occurrence stays.
+A line's normal form is its lower-cased runs of letters and digits, joined by spaces. Two forms link if they share a
+bucket, which is one of their `edit_keys`, and their edit similarity is high. Of each connected group of forms, only
+the first occurrence stays.
 
 The search runs on hashes, and equal forms count once. Text is fetched only for forms that have a neighbour.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bandwright.llm.components import Components
 from bandwright.llm.documents import keyed_once
+from bandwright.llm.edit_keys import allowed_edits, edit_keys
 from bandwright.llm.expressions import within_edits
-from bandwright.llm.pigeonhole import block_masks, bucket_of, each_mask, hamming_distance
-from bandwright.llm.storing import in_few_files, stored
+from bandwright.llm.storing import stored
 from bandwright.operators.lookups import MeasuredTable
-from bandwright.sources.folders import materialize_and_measure
+from bandwright.sources.folders import materialize
 
-# The number of unrelated fingerprints that a bucket should hold at most.
-_BUCKET_SIZE = 8
+_WORD = r"[\p{L}\p{M}\p{N}]+"
 
-# A bucket counts as crowded once this many of its fingerprints are among those drawn to estimate its size.
+# A bucket counts as crowded once this many of its forms are among those drawn to estimate its size.
 _CROWD_WITNESSES = 8
 
-# A long counts the votes for four bits at once, in lanes of 16 bits, for up to this many words of a line.
-_LANES, _LANE_WORDS = 0x0001_0001_0001_0001, (1 << 14) - 1
-
 
 def deduplicate_lines(
     docs: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
-    max_distance: int = 3,
+    *,
     min_similarity: float = 0.8,
     tile_size: int = 256,
 ) -> DataFrame:
     """The documents without their repeated lines, with `n_lines` before, and the numbers from 0 of `removed_lines`.
 
-    Forms link at `max_distance` or fewer differing bits if ``1 - edits / longer length >= min_similarity``. The
+    Forms link if ``1 - edits / longer length >= min_similarity``; `edit_keys` says which such pairs can be missed. The
     first occurrence is that of the smallest id, then the earliest line, so repeats within a document go as well.
     Crowded buckets are compared in tiles of about `tile_size` forms, which has no effect on the result.
 
@@ -49,115 +45,94 @@ def deduplicate_lines(
     documents = keyed_once(docs, id_col, text_col)
     lines = documents.select("key", F.split(text, "\n").alias("lines"))
 
-    occurrences = _fingerprint_lines(lines)
-    counted = occurrences.groupBy("fingerprint", "digest").agg(F.expr("min(place) place"), F.expr("count(*) n_uses"))
+    identity = F.struct("outline", F.xxhash64("text").alias("digest")).alias("identity")
+    occurrences = materialize(_normal_forms(lines, F.lit(True)).select(identity, "place"))
+    counted = occurrences.groupBy("identity").agg(F.expr("min(place) place"), F.expr("count(*) n_uses"))
     forms = MeasuredTable(counted, n_lines=F.zeroifnull(F.sum("n_uses")))
-    # Common words make the bits of short lines lean one way, so narrow keys would give crowded buckets.
-    masks = block_masks(max_distance, forms.n_rows, _BUCKET_SIZE, min_bits=20)
-    suspects = _with_text(forms, _with_neighbours(forms, masks, max_distance, tile_size), lines)
-    groups = _Linker(suspects, masks, max_distance, min_similarity, tile_size).groups()
+    n_lines = forms.measures["n_lines"]
+    repeated = MeasuredTable(forms.rows.where("n_uses > 1").select("identity", F.col("place").alias("first")))
+    copies = repeated.look_up(occurrences, "identity").where("place != first").select("place")
+
+    is_first = F.expr("numbers IS NULL OR NOT array_contains(numbers, line)")
+    distinct = _normal_forms(_with_numbers(lines, copies, n_lines - forms.n_rows), is_first)
+    neighbours = _with_neighbours(distinct, forms.n_rows, min_similarity, tile_size)
+    suspects = _with_text(forms, neighbours, lines)
+    groups = _Linker(suspects, neighbours, min_similarity, tile_size).groups()
 
     grouped = groups.label(suspects.rows.select("form", "place"), "form", "group")
     firsts = stored(grouped.groupBy("group").agg(F.min("place").alias("first")), suspects.n_rows)
-    of_groups = firsts.look_up(grouped, "group").select("place", "first")
-    identity = F.struct("fingerprint", "digest").alias("identity")
-    repeated = MeasuredTable(forms.rows.where("n_uses > 1").select(identity, F.col("place").alias("first")))
-    of_forms = repeated.look_up(occurrences.select(identity, "place"), "identity").select("place", "first")
+    near_copies = firsts.look_up(grouped, "group").where("place != first").select("place")
+    marked = _with_numbers(documents, copies.union(near_copies), n_lines)
+    return _without_lines(marked.withColumnRenamed("numbers", "removed"), text_col)
 
-    later = of_forms.union(of_groups).where("place != first")
-    by_document = later.groupBy("place.key").agg(F.collect_list("place.line").alias("removed"))
-    removals = stored(by_document, forms.measures["n_lines"])
-    return _without_lines(documents.join(removals.join_side(), "key", "left"), text_col)
 
+def _normal_forms(lines: DataFrame, is_wanted: Column) -> DataFrame:
+    """Per wanted line with words: its `place`, its form's `text`, and an `outline` of that: length, then checksum."""
+    split = lines.select("*", F.posexplode_outer("lines").alias("line", "text"))
+    form = F.array_join(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0), " ")
+    wanted = split.where(is_wanted & F.col("text").rlike(_WORD))
+    forms = wanted.select(F.struct("key", "line").alias("place"), form.alias("text"))
+    return forms.withColumn("outline", F.expr("shiftleft(bigint(length(text)), 32) | crc32(text)"))
 
-def _words(line: Column | str) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
+def _length(outline: Column | str) -> Column:
+    return F.shiftright(outline, 32)
 
-def _fingerprint_lines(lines: DataFrame) -> DataFrame:
-    """Per line with words: its `place`, and the SimHash `fingerprint` and hash `digest` that identify its form."""
-    split = lines.select("key.*", F.posexplode_outer("lines").alias("line", "text")).withColumn("words", _words("text"))
-    line = ["id", "text_hash", "line", "digest", "is_cut"]
-    hashed = (
-        split.withColumns({"digest": F.xxhash64("words"), "is_cut": F.size("words") > _LANE_WORDS})
-        .select(*line, F.posexplode(F.array_distinct("words")).alias("position", "word"))
-        .selectExpr(*line, f"position DIV {_LANE_WORDS} AS part", "xxhash64(word) AS hash")
-    )
-    sums = [F.expr(f"sum(shiftright(hash, {bit}) & {_LANES})") for bit in range(16)]
-    votes = hashed.groupBy(*line, "part").agg(F.count("*").alias("n_voters"), F.array(*sums).alias("votes"))
-    # Adding this carries into bit 14 of exactly those lanes that hold a majority.
-    bias = f"({_LANE_WORDS} - n_voters DIV 2) * {_LANES} AS bias"
-    majorities = (f"shiftleft(shiftright(votes[{bit}] + bias, 14) & {_LANES}, {bit})" for bit in range(16))
-    parts = votes.selectExpr("*", bias).selectExpr(
-        "struct(struct(id, text_hash) AS key, line) AS place",
-        "digest",
-        f"{' | '.join(majorities)} AS fingerprint",
-        "if(is_cut, struct(n_voters, votes), NULL) AS tally",
-    )
-    parts, measured = materialize_and_measure(parts, n_cut=F.count("tally"))
-    whole = parts.where("tally IS NULL").drop("tally")
-    return whole.union(_recount(parts.where("tally IS NOT NULL"))) if measured["n_cut"] else whole
 
+def _lengths_fit(a: Column, b: Column, min_similarity: float) -> Column:
+    return F.abs(a - b) <= allowed_edits(F.greatest(a, b), min_similarity)
 
-def _recount(parts: DataFrame) -> DataFrame:
-    """The fingerprints of the lines whose votes were counted in several parts."""
-    n_set = "shiftright(tally.votes[bit % 16], bit - bit % 16) & 65535"
-    by_bit = parts.selectExpr("*", "explode(sequence(0, 63)) AS bit").groupBy("place", "digest", "bit")
-    bits = by_bit.agg(F.expr(f"bigint(2 * sum({n_set}) > sum(tally.n_voters)) AS is_set"))
-    return bits.groupBy("place", "digest").agg(F.expr("bit_or(shiftleft(is_set, bit))"))
 
+def _with_numbers(documents: DataFrame, places: DataFrame, max_places: int) -> DataFrame:
+    """Add the `numbers` of each document's lines that are among the `places`, null if there are none."""
+    by_document = places.groupBy("place.key").agg(F.collect_list("place.line").alias("numbers"))
+    return documents.join(stored(by_document, max_places).join_side(), "key", "left")
 
-def _with_neighbours(forms: MeasuredTable, masks: list[int], max_distance: int, tile_size: int) -> MeasuredTable:
-    """The fingerprints of at least all forms that have another within `max_distance`.
 
-    The members of crowded buckets skip the join and are all kept. So estimating bucket sizes can lose nothing.
+def _with_neighbours(forms: DataFrame, n_forms: int, min_similarity: float, tile_size: int) -> MeasuredTable:
+    """The `bucket` and `outline` of at least all forms that share that bucket with another of a fitting length.
+
+    The members of crowded buckets are not gathered and are all kept. So estimating bucket sizes can lose nothing.
     """
-    prints = forms.rows.groupBy("fingerprint").count()
-    # A filter on the count keeps it in the plan, so that all uses of `prints` read one shuffle.
-    blocks = prints.where("count > 0").select("fingerprint", each_mask(masks))
-    drawn = blocks.where(F.xxhash64("fingerprint") % max(1, tile_size // _CROWD_WITNESSES) == 0)
-    sizes = drawn.groupBy(bucket_of().alias("bucket")).count()
-    crowded = stored(sizes.where(f"count >= {_CROWD_WITNESSES}"), forms.n_rows * len(masks) // tile_size)
-
-    found = prints.where("count > 1").select("fingerprint")
-    if crowded.n_rows:
-        marked = crowded.look_up(blocks.withColumn("bucket", bucket_of()), "bucket")
-        found = found.union(marked.where("count IS NOT NULL").select("fingerprint"))
-        blocks = marked.where("count IS NULL").select("fingerprint", "mask")
-    # With aliases rather than renamed columns, both sides read one shuffle.
-    is_near = hamming_distance("own.fingerprint", "other.fingerprint").between(1, max_distance)
-    same_bucket = bucket_of("own.fingerprint", "own.mask") == bucket_of("other.fingerprint", "other.mask")
-    near = blocks.alias("own").join(blocks.alias("other"), same_bucket & is_near, "left_semi")
-    return stored(found.union(near.select("fingerprint")).distinct().withColumn("is_wanted", F.lit(True)), forms.n_rows)
-
-
-def _with_text(forms: MeasuredTable, prints: MeasuredTable, lines: DataFrame) -> MeasuredTable:
-    """The forms with one of the `prints`, each with a number, `form`, and its `text`, read from its first place."""
-    by_document = prints.look_up(forms.rows, "fingerprint").where("is_wanted").groupBy("place.key")
-    listed = by_document.agg(F.collect_list(F.struct(*forms.rows.columns)).alias("forms"))
-    wanted = stored(listed, forms.n_rows, n_forms=F.zeroifnull(F.sum(F.size("forms"))))
-    picked = F.transform("forms", lambda form: form.withField("text", F.col("lines")[form["place"]["line"]]))
-    fetched = lines.join(wanted.join_side(), "key").select(F.inline(picked))
-    gathered = in_few_files(fetched.withColumn("text", F.array_join(_words("text"), " ")), wanted.measures["n_forms"])
-    return MeasuredTable(gathered.withColumn("form", F.monotonically_increasing_id()))
+    # As a column of their own the keys are compiled, and the outer generator adds no filter that would repeat them.
+    keyed = forms.withColumn("keys", edit_keys(F.col("text"), min_similarity))
+    dealt = keyed.select("place", "outline", F.explode_outer("keys").alias("bucket"))
+    drawn = dealt.where(F.xxhash64("place") % max(1, tile_size // _CROWD_WITNESSES) == 0)
+    crowded = stored(drawn.groupBy("bucket").count().where(f"count >= {_CROWD_WITNESSES}"), n_forms)
+    marked = crowded.look_up(dealt.drop("place"), "bucket")
+    members = marked.selectExpr("bucket", "outline", "if(count IS NULL, NULL, outline) AS seat")
+
+    by_length = Window.partitionBy("bucket", "seat").orderBy("outline")
+    below, above = (
+        _lengths_fit(_length("outline"), _length(beside("outline").over(by_length)), min_similarity)
+        for beside in (F.lag, F.lead)
+    )
+    kept = members.withColumn("is_kept", F.isnotnull("seat") | below | above).where("is_kept")
+    return stored(kept.select("bucket", "outline"), n_forms)
+
+
+def _with_text(forms: MeasuredTable, neighbours: MeasuredTable, lines: DataFrame) -> MeasuredTable:
+    """The forms among the `neighbours`, each with a number, `form`, and its `text`, read from its first place."""
+    outlines = neighbours.rows.select("outline").distinct()
+    places = forms.rows.select("identity.outline", "place").join(outlines, "outline", "left_semi")
+    max_forms = min(forms.n_rows, neighbours.n_rows)
+    fetched = _normal_forms(_with_numbers(lines, places, max_forms), F.expr("array_contains(numbers, line)"))
+    return MeasuredTable(fetched.withColumn("form", F.monotonically_increasing_id()))
 
 
 class _Linker:
     """Finds the components of all links among `forms` without listing the pairs within a group.
 
-    Every form is first compared with the most used form of each of its buckets. That joins most of a family of
-    near copies in linear work. After that, only forms of different groups still need comparing.
+    Every form is first compared with one form of each of its buckets. That joins most of a family of near copies
+    in linear work. After that, only forms of different groups still need comparing.
     """
 
-    def __init__(
-        self, forms: MeasuredTable, masks: list[int], max_distance: int, min_similarity: float, tile_size: int
-    ) -> None:
-        self._max_distance, self._min_similarity, self._tile_size = max_distance, min_similarity, tile_size
-        self._texts = MeasuredTable(forms.rows.select("form", "text"))
-        self._n_members = forms.n_rows * len(masks)
-        traits = F.struct("n_uses", "digest", "form", "fingerprint", F.length("text").alias("length")).alias("own")
-        masked = forms.rows.select("form", "fingerprint", traits).select("*", each_mask(masks))
-        self._members = masked.select(bucket_of().alias("bucket"), "form", "own")
+    def __init__(self, forms: MeasuredTable, neighbours: MeasuredTable, min_similarity: float, tile_size: int) -> None:
+        self._min_similarity, self._tile_size = min_similarity, tile_size
+        self._texts = forms
+        own = F.struct("form", _length("outline").alias("length")).alias("own")
+        members = MeasuredTable(neighbours.rows.join(forms.rows, "outline").select("bucket", "form", own))
+        self._members, self._n_members = members.rows, members.n_rows
 
     def groups(self) -> Components:
         pivots = self._members.groupBy("bucket").agg(F.max("own").alias("other"), F.count("*").alias("size"))
@@ -194,19 +169,19 @@ class _Linker:
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The forms `a` and `b` of those pairs of `own` and `other` that link."""
-        longer = F.greatest("own.length", "other.length")
-        allowed = F.floor(longer * (1 - self._min_similarity) + 1e-9).cast("int")
+        allowed = allowed_edits(F.greatest("own.length", "other.length"), self._min_similarity)
         candidates = pairs.where(
             (F.col("own.form") != F.col("other.form"))
-            & (hamming_distance("own.fingerprint", "other.fingerprint") <= self._max_distance)
-            & (F.abs(F.col("own.length") - F.col("other.length")) <= allowed)
+            & _lengths_fit(F.col("own.length"), F.col("other.length"), self._min_similarity)
         ).select(F.col("own.form").alias("a"), F.col("other.form").alias("b"), allowed.alias("allowed"))
         # Pairs are few bytes but much work, so adaptive execution must not merge their partitions.
         n_tasks = pairs.sparkSession.sparkContext.defaultParallelism
         spread = candidates.distinct().repartition(n_tasks, "a", "b")
-        with_left = self._texts.look_up(spread, "a", a="form", left="text")
-        with_both = self._texts.look_up(with_left, "b", b="form", right="text")
-        return with_both.where(within_edits(F.col("left"), F.col("right"), F.col("allowed"))).select("a", "b")
+        # With aliases, both joins read one shuffle of the texts. Pivots are `b`, so ending on `a` spreads their work.
+        texts = self._texts.join_side().select("form", "text")
+        with_other = spread.join(texts.alias("other"), F.col("b") == F.col("other.form"))
+        with_both = with_other.join(texts.alias("own"), F.col("a") == F.col("own.form"))
+        return with_both.where(within_edits(F.col("own.text"), F.col("other.text"), F.col("allowed"))).select("a", "b")
 
 
 def _without_lines(documents: DataFrame, text_col: str) -> DataFrame:

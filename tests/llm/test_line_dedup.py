@@ -1,9 +1,9 @@
 import random
 import re
+from functools import cache
 
 import pytest
 import regex
-import xxhash
 
 from bandwright.llm.expressions import within_edits
 from bandwright.llm.line_dedup import deduplicate_lines
@@ -27,11 +27,6 @@ DOCS = [
 ]
 
 
-def fingerprint(form):
-    hashes = [xxhash.xxh64_intdigest(word.encode(), 42) for word in set(form.split(" "))]
-    return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
-
-
 def edit_distance(a, b):
     row = range(len(b) + 1)
     for i, left in enumerate(a, 1):
@@ -41,17 +36,30 @@ def edit_distance(a, b):
     return row[-1]
 
 
+@cache
+def positions(text):
+    return {char: sum(1 << at for at, own in enumerate(text) if own == char) for char in set(text)}
+
+
+def is_similar(a, b):
+    """Edit similarity of 0.8 or more. Each character outside the longest common subsequence costs an edit at least."""
+    allowed, masks, unmatched = max(len(a), len(b)) // 5, positions(a), (1 << len(a)) - 1
+    if abs(len(a) - len(b)) > allowed:
+        return False
+    for char in b:
+        matches = unmatched & masks.get(char, 0)
+        unmatched = (unmatched + matches) | (unmatched - matches)
+    return (unmatched % (1 << len(a))).bit_count() <= allowed and edit_distance(a, b) <= allowed
+
+
 @pytest.fixture(scope="module")
 def expected():
     def form_of(line):
         return " ".join(regex.findall(r"[\p{L}\p{M}\p{N}]+", line.lower()))
 
-    def is_linked(a, b):
-        return (prints[a] ^ prints[b]).bit_count() <= 3 and 5 * edit_distance(a, b) <= max(len(a), len(b))
-
     docs = sorted(set(DOCS), key=lambda doc: corpora.null_first(doc[0]))
-    prints = {form: fingerprint(form) for _, text in docs for form in map(form_of, (text or "").split("\n")) if form}
-    groups, seen, rows = components(list(prints), is_linked), set(), []
+    forms = {form for _, text in docs for form in map(form_of, (text or "").split("\n")) if form}
+    groups, seen, rows = components(sorted(forms), is_similar), set(), []
     assert max(map(len, groups.values())) > 2
     for doc_id, text in docs:
         lines, removed = text.split("\n") if text else [], []
@@ -73,6 +81,32 @@ def test_removals_equal_those_of_comparing_all_pairs(spark, configured, executed
     assert not re.search("Python|Pandas|InArrow|Cartesian|NestedLoop", executed_plans())
 
 
+def reworded(line, seed):
+    """The line with as many words replaced as leave it similar."""
+    changed = line.split()
+    for at in random.Random(seed).sample(range(len(changed)), len(changed) // 3):
+        trial = [*changed[:at], *words(1, f"{seed} {at}"), *changed[at + 1 :]]
+        changed = trial if is_similar(line, " ".join(trial)) else changed
+    return " ".join(changed)
+
+
+def mistyped(line, n_slips, seed):
+    """The line with typing slips, made up for the test."""
+    chars, draw = list(line), random.Random(seed)
+    for at in draw.sample([at for at, char in enumerate(line) if char != " "], n_slips):
+        chars[at] = draw.choice(("", "x", f"x{chars[at]}"))
+    return "".join(chars)
+
+
+def test_repeats_are_found_by_their_edit_similarity_alone(spark):
+    pairs = [(line := prose(n, 3000 + n), reworded(line, n)) for n in range(5, 65)]
+    pairs += [(line := prose(n, 4000 + n), mistyped(line, len(line) // 20, n)) for n in range(5, 65)]
+    pairs += [(line := "".join(words(5, 5000 + n))[:n], mistyped(line, n // 5, n)) for n in range(5, 17)]
+    assert all(is_similar(*pair) for pair in pairs)
+    cleaned = deduplicate_lines(table(spark, [(at, "\n".join(pair)) for at, pair in enumerate(pairs)]))
+    assert bag(cleaned.select("doc_id", "removed_lines")) == bag((at, [1]) for at in range(len(pairs)))
+
+
 def test_very_long_lines_are_verified_to_their_end(spark):
     line = words(1200, 5)
     rows = [(1, " ".join(line)), (2, " ".join(line[:600] + line[:1] + line[600:]))]
@@ -80,7 +114,7 @@ def test_very_long_lines_are_verified_to_their_end(spark):
     assert bag(deduplicate_lines(table(spark, rows)).select("doc_id", "removed_lines")) == [(1, []), (2, [0]), (3, [])]
 
 
-def test_lines_beyond_the_vote_counters_link_with_shorter_ones(spark):
+def test_lines_of_many_thousand_words_link_with_shorter_ones(spark):
     line = words(16_400, 6)
     rows = [(1, " ".join(line[:16_380])), (2, " ".join(line)), (3, prose(70_000, 7))]
     assert bag(deduplicate_lines(table(spark, rows)).select("doc_id", "removed_lines")) == [(1, []), (2, [0]), (3, [])]
