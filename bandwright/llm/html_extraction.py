@@ -35,8 +35,9 @@ _DOMINANT_SHARE = 0.6
 def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html", max_terms: int = 1000) -> DataFrame:
     """Per `host` its `wrapper` as JSON, learned from all its pages. Pages without a host share the empty one.
 
-    Shapes are merged in the order of their hashes, so a wrapper does not depend on the partitioning. It keeps the
-    `max_terms` most common terms; a page brings its rarer ones along when it is extracted, so no text is lost.
+    Shapes are merged in the order of their hashes, so a wrapper does not depend on the partitioning. Beyond
+    `max_terms` it sheds its rarest terms, but never one that is on a quarter of the pages merged so far. A page
+    brings the terms that its wrapper lacks along when it is extracted.
     """
     texts = pages.select(_host(url_col), F.col(html_col).cast("binary"))
     parts = texts.mapInArrow(_align_equal_shapes, _PARTS)
@@ -67,7 +68,7 @@ def extract_main_text(
             page = _read(html)
             own = page.expression(with_blocks=True)
             matched = align(restore(wrapper.as_py()), own) if wrapper.is_valid else own
-            texts.append("\n".join(page.blocks[block] for block in _article_blocks(matched)))
+            texts.append("\n".join(page.blocks[block] for block in _article_blocks(matched, page)))
         return pa.array(texts, pa.string())
 
     wrapped = lookup(pages.select(_host(url_col), F.struct("*").alias("row")), wrappers, "host")
@@ -110,9 +111,21 @@ def _as_batches(wrappers: Iterable[tuple[tuple[str, int], Term]]) -> Iterator[pa
         yield pa.record_batch([pa.array(column) for column in zip(*rows)], ["host", "part", "wrapper"])
 
 
-def _article_blocks(root: Term) -> list[int]:
+def _article_blocks(root: Term, page: Page) -> list[int]:
+    """The page's blocks where its host has articles or, if it has none there, where its own content gathers."""
+    content = _content(root, root, page, in_article=False)
+    return _region_blocks(content) or _region_blocks(_on_page(content))
+
+
+def _on_page(term: Term) -> Term:
+    """`term` with only the slots that the page at hand fills."""
+    kept = [child for child in map(_on_page, term.children) if child.blocks or child.children]
+    return term._replace(children=kept)
+
+
+def _region_blocks(content: Term) -> list[int]:
     """Descend to the element that holds the content, picking up a title that stands beside it."""
-    region, titles = _content(root, root, in_article=False), []
+    region, titles = content, []
     while region.children and region.role != ARTICLE:
         weights = [_weight(child) for child in region.children]
         best = region.children[weights.index(max(weights))]
@@ -126,7 +139,7 @@ def _article_blocks(root: Term) -> list[int]:
     return sorted({block for part in parts for term in walk(part) for block in term.blocks})
 
 
-def _content(term: Term, root: Term, in_article: bool) -> Term:
+def _content(term: Term, root: Term, page: Page, in_article: bool) -> Term:
     """`term` without furniture, menus and template text."""
     kept = []
     for child in term.children:
@@ -135,16 +148,20 @@ def _content(term: Term, root: Term, in_article: bool) -> Term:
             is_menu = child.n_linked >= _MENU_SHARE * child.n_chars
             if in_article and term.tag == "h1" or not (is_template or is_menu):
                 kept.append(child)
-        elif not _is_furniture(child, root, in_article):
-            kept.append(_content(child, root, in_article or child.role == ARTICLE or child.tag == "main"))
+        elif not _is_furniture(child, root, page, in_article):
+            kept.append(_content(child, root, page, in_article or child.role == ARTICLE or child.tag == "main"))
     return term._replace(children=[child for child in kept if child.n_chars], n_chars=sum(t.n_chars for t in kept))
 
 
-def _is_furniture(term: Term, root: Term, in_article: bool) -> bool:
+def _is_furniture(term: Term, root: Term, page: Page, in_article: bool) -> bool:
     if term.role != FURNITURE and (term.role != HEADER or in_article):
         return False
     # A form around the whole page, or a layout named "with-sidebar", is not what its name says.
-    return not (2 * term.n_chars > root.n_chars and any(inner.tag in ("main", "h1") for inner in walk(term)))
+    if not any(inner.tag in ("main", "h1") for inner in walk(term)):
+        return True
+    # The host's sizes miss a container that few pages have, and the page's own miss one around a very short article.
+    n_own = sum(len(page.blocks[block]) for inner in walk(term) for block in inner.blocks)
+    return not (2 * n_own > sum(map(len, page.blocks)) or 2 * term.n_chars > root.n_chars)
 
 
 def _weight(term: Term) -> float:

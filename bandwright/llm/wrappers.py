@@ -12,6 +12,9 @@ TEXT = "#text"
 # Running text alternates freely between these, so two of them suffice as evidence of a repeated group.
 PROSE = frozenset({TEXT, *"p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd pre blockquote figure".split()})
 
+# A term on this share of the pages is common. There are at most as many of them as four average pages have terms.
+_COMMON_SHARE = 0.25
+
 
 class Term(NamedTuple):
     """An element with the expression for its contents, or a text slot. Terms align only if their `key` is equal."""
@@ -100,13 +103,24 @@ def walk(term: Term) -> Iterator[Term]:
 
 
 def without_rare_terms(root: Term, max_terms: int) -> Term:
-    """`root` with at most `max_terms` terms below it, those that were seen most often."""
-    counts = sorted((term.n_seen for term in walk(root)), reverse=True)
-
-    def pruned(term: Term) -> Term:
-        return term._replace(children=[pruned(child) for child in term.children if child.n_seen > counts[max_terms]])
-
-    return pruned(root) if len(counts) > max_terms else root
+    """`root` with all its common terms, and with as many rare ones as fit in `max_terms` beside those.
+
+    No term counts as more frequent than its parent. Of equally frequent ones the deepest go first, and of those the
+    last, so a term that stays keeps its ancestors.
+    """
+    ranked = [(-root.n_seen, 0, (), root)]
+    for rank, depth, path, term in ranked:
+        ranked += [(max(rank, -child.n_seen), depth + 1, (*path, at), child) for at, child in enumerate(term.children)]
+    if len(ranked) <= max_terms + 1:
+        return root
+    n_common = sum(-rank >= _COMMON_SHARE * root.n_seen for rank, *_ in ranked)
+    kept = {path for _, _, path, _ in sorted(ranked)[: max(max_terms + 1, n_common)]}
+
+    def pruned(term: Term, path: tuple[int, ...]) -> Term:
+        children = [pruned(child, (*path, at)) for at, child in enumerate(term.children) if (*path, at) in kept]
+        return term._replace(children=children)
+
+    return pruned(root, ())
 
 
 def expression(term: Term) -> str:

@@ -1,5 +1,6 @@
 import re
 from functools import reduce
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -7,7 +8,7 @@ from hypothesis import strategies as st
 
 from bandwright.llm.html_extraction import extract_main_text, infer_wrappers
 from bandwright.llm.markup import Page
-from bandwright.llm.wrappers import align, expression, from_json, walk
+from bandwright.llm.wrappers import align, expression, from_json, walk, without_rare_terms
 from tests.llm.corpora import WITHOUT_BROADCASTS, bag, prose, table, with_clashing_columns, words
 
 PAGE = "wanted string, url string, html string"
@@ -81,6 +82,35 @@ def test_a_wrapper_stays_bounded_without_losing_text(spark):
     assert_extracted(extract_main_text(table(spark, rows, PAGE), wrappers), len(rows))
 
 
+def boxes(n, seed):
+    """The texts and the markup of `n` elements that all have another name, and so never fold."""
+    names, texts = map("".join, product("bdgklmnprst", repeat=3)), [prose(3, f"{seed} {at}") for at in range(n)]
+    return texts, "".join(f"<div class={name}>{text}</div>" for name, text in zip(names, texts))
+
+
+@pytest.mark.parametrize("container", ["form", "div class=with-sidebar", "div class=page"])
+def test_pages_beyond_the_bound_keep_their_article_and_lose_their_template(spark, container):
+    rows = []
+    for number in range(4):
+        title, (texts, body) = prose(4, number), boxes(600, number)
+        html = f"<{container}><h1>{title}</h1>{body}<div class=k>Sign up for our letter.</div>"
+        rows.append(("\n".join([title, *texts]), f"http://example.org/{number}", html))
+    assert_extracted(extract_main_text(table(spark, rows, PAGE)), len(rows))
+
+
+def test_a_form_around_the_page_is_recognised_where_the_wrapper_lacks_it(spark):
+    wrappers = infer_wrappers(table(spark, PAGES, PAGE))
+    row = (f"Title\n{prose(40, 1)}", "https://site0.example.org/form", f"<form><h1>Title</h1><p>{prose(40, 1)}</form>")
+    assert_extracted(extract_main_text(table(spark, [row], PAGE), wrappers), 1)
+
+
+def test_equally_rare_terms_go_leaves_first():
+    pages = [boxes(15, 0)[1], *["<p>text"] * 20]
+    wrapper = reduce(align, (Page(html).expression(with_blocks=False) for html in pages))
+    pruned = without_rare_terms(wrapper, 20)
+    assert [len(child.children) for child in pruned.children] == [1] * 3 + [0] * 12 + [1]
+
+
 def wrapper_of(*pages):
     return expression(reduce(align, (Page(html).expression(with_blocks=False) for html in pages)))
 
