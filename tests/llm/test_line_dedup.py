@@ -5,6 +5,7 @@ from functools import cache
 import pytest
 import regex
 
+from bandwright.llm import expressions
 from bandwright.llm.expressions import within_edits
 from bandwright.llm.line_dedup import deduplicate_lines
 from tests.llm import corpora
@@ -129,5 +130,41 @@ def test_the_shortcuts_never_change_whether_lines_are_within_their_edits(spark):
     assert bag(close) == bag(row for row in rows if edit_distance(*row[:2]) <= row[2])
 
 
+def proven_apart(spark, rows):
+    pairs = table(spark, rows, "a string, b string, allowed int")
+    codes = map(expressions.character_codes, (pairs.a, pairs.b))
+    return pairs.where(expressions.exceeds_edits(*codes, pairs.allowed)).count()
+
+
+def test_lines_that_share_only_a_passage_are_told_apart_without_their_edit_distance(spark):
+    passage = prose(5, 6000)
+    pairs = [(f"{prose(n, 6001)} {passage}", f"{prose(n, 6002)} {passage}") for n in (40, 100, 400, 1500)]
+    assert proven_apart(spark, [(a, b, max(len(a), len(b)) // 5) for a, b in pairs]) == len(pairs)
+
+
+def test_lines_within_their_edits_are_never_told_apart(spark):
+    # Random characters of one to four bytes, made up for the test. Nearly every edit to them is counted.
+    draw, rows = random.Random(1), []
+    alphabet = [chr(first + at) for first in (0x30, 0x430, 0x4E20, 0x10410) for at in range(40)]
+    for length in (*range(1, 400, 3), 2500, 6000, 12_000):
+        line, n_edits = "".join(draw.choices(alphabet, k=length)), length // 5
+        for n_moved in (0, n_edits // 4, n_edits // 2):
+            chars = list(line[n_moved:] + line[:n_moved])
+            for at in draw.sample(range(0, length, 4), n_edits - 2 * n_moved):
+                chars[at] = draw.choice(("", "x", f"x{chars[at]}"))
+            rows.append((line, "".join(chars), n_edits))
+        rows += [(line, line[n_edits:], n_edits), (line, line[: length - n_edits], n_edits)]
+    assert proven_apart(spark, [*rows, *((b, a, allowed) for a, b, allowed in rows)]) == 0
+
+
+def test_slips_in_lines_with_a_common_passage_are_found_in_any_tiles(spark):
+    passage, ends = prose(12, 7000), [prose(12, 7001 + at) for at in range(30)]
+    # Typing slips, made up for the test, that leave nothing but the passage for a pair to be found by.
+    slipped = [re.sub(r"(.{5})\w", r"\1x", end) for end in ends]
+    docs = table(spark, list(enumerate(f"{passage} {end}" for end in ends + slipped)))
+    cleaned = deduplicate_lines(docs, tile_size=7)
+    assert bag(cleaned.select("doc_id", "removed_lines")) == bag((at, [0] * (at >= 30)) for at in range(60))
+
+
 def test_an_empty_table(spark):
     assert deduplicate_lines(table(spark, [])).collect() == []
