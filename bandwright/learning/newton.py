@@ -34,6 +34,9 @@ EACH_BLOCK = "explode(sequence(0, n_blocks - 1)) AS block"
 # The loss ignores a shift common to all classes, which makes its Hessian singular without this ridge.
 _RIDGE = 1e-9
 
+# Each row stands for a Hessian, of which a step holds a dozen copies. So tasks work on this many rows at a time.
+_SLICE_ROWS = 256
+
 
 def minimise(fits: DataFrame, blocks: DataFrame, n_sum_bytes: int) -> tuple[DataFrame, int]:
     """Advance all `fits` to their end. Returns them, and how many did not converge.
@@ -78,9 +81,15 @@ def minimise(fits: DataFrame, blocks: DataFrame, n_sum_bytes: int) -> tuple[Data
     return state.rows, state.measures["n_pending"]
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), _SLICE_ROWS):
+            yield batch.slice(start, _SLICE_ROWS)
+
+
 def _sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each row's `cells` by their `sums`, at the end of the step that its fit is trying."""
-    for batch in batches:
+    for batch in _slices(batches):
         scales, trials = _matrix(batch["scales"]), _matrix(batch["coefficients"]) + _matrix(batch["step"])
         sums = [
             _block_sums(_matrix(cells.values), scale, trial).tobytes()
@@ -111,7 +120,7 @@ def _block_sums(cells: np.ndarray, scales: np.ndarray, coefficients: np.ndarray)
 def _advance_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """`_advance` for sorted sums. The last fit of a batch may go on in the next, so its total is carried over."""
     carried = []
-    for batch in batches:
+    for batch in _slices(batches):
         totals = _totals(pa.concat_tables([*carried, pa.table(batch)]))
         carried = [totals[-1:]]
         if len(totals) > 1:

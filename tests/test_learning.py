@@ -3,6 +3,7 @@
 import logging
 import subprocess
 import sys
+import tracemalloc
 from datetime import datetime
 
 import numpy as np
@@ -134,6 +135,25 @@ def test_no_task_holds_a_whole_training_set(spark):
     assert len(per_task) >= min(4, spark.sparkContext.defaultParallelism)
 
 
+def test_a_step_needs_no_more_memory_for_a_larger_batch_of_fits():
+    fit = {"candidate": 0, "n_train": 4, "elastic_net": 0.5, "reg": 0.1, "scales": np.ones(5), "promised": 0.0}
+    fit |= {"coefficients": np.zeros(24), "step": np.zeros(24), "objectives": [np.inf], "is_converged": False}
+    block = {"block": 0, "cells": [[k, 1, 0, k, k % 2, 0, 1, k // 2] for k in range(4)]}
+
+    def peak_bytes(n_fits):
+        batch = pa.RecordBatch.from_pylist([{"set": number} | fit | block for number in range(n_fits)])
+        sums = pa.Table.from_batches(newton._sum_blocks([batch])).combine_chunks()
+        tracemalloc.start()
+        try:
+            assert sum(map(len, newton._sum_blocks([batch]))) == n_fits
+            assert sum(map(len, newton._advance_batches(sums.to_batches()))) == n_fits
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak_bytes(2400) < 1.5 * peak_bytes(600)
+
+
 def test_every_fit_that_reaches_the_iteration_limit_is_reported(spark, monkeypatch, caplog):
     monkeypatch.setattr(newton, "MAX_ITERATIONS", 2)
     sets = TrainingSets(frame(spark, "cars", learnable_cars(100)), PRICE_TASK)
