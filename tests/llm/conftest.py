@@ -20,3 +20,22 @@ def executed_plans(spark):
         return "\n".join(execution.physicalPlanDescription() for execution in newer)
 
     return plans
+
+
+@pytest.fixture
+def largest_shuffle(spark):
+    """A function that gives the most rows that any stage of the test has shuffled so far."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+
+    def jobs():
+        context.listenerBus().waitUntilEmpty()
+        return set(tracker.getJobIdsForGroup(spark.sparkContext.getLocalProperty("spark.jobGroup.id")))
+
+    before = jobs()
+
+    def n_rows():
+        last_stages = (max(tracker.getJobInfo(job).stageIds, default=None) for job in jobs() - before)
+        stages = [context.statusStore().lastStageAttempt(stage) for stage in last_stages if stage is not None]
+        return max(stage.shuffleWriteRecords() for stage in stages)
+
+    return n_rows
