@@ -24,7 +24,7 @@ def executed_plans(spark):
 
 @pytest.fixture
 def largest_shuffle(spark):
-    """A function that gives the most rows that any stage of the test has shuffled so far."""
+    """A function that gives the most rows, or bytes, that any stage of the test has shuffled so far."""
     context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
 
     def jobs():
@@ -33,9 +33,9 @@ def largest_shuffle(spark):
 
     before = jobs()
 
-    def n_rows():
+    def size(in_bytes=False):
         last_stages = (max(tracker.getJobInfo(job).stageIds, default=None) for job in jobs() - before)
         stages = [context.statusStore().lastStageAttempt(stage) for stage in last_stages if stage is not None]
-        return max(stage.shuffleWriteRecords() for stage in stages)
+        return max(stage.shuffleWriteBytes() if in_bytes else stage.shuffleWriteRecords() for stage in stages)
 
-    return n_rows
+    return size

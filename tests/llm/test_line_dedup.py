@@ -4,8 +4,9 @@ from functools import cache
 
 import pytest
 import regex
+from pyspark.sql import functions as F
 
-from bandwright.llm import expressions
+from bandwright.llm import expressions, line_dedup
 from bandwright.llm.expressions import within_edits
 from bandwright.llm.line_dedup import deduplicate_lines
 from tests.llm import corpora
@@ -166,5 +167,20 @@ def test_slips_in_lines_with_a_common_passage_are_found_in_any_tiles(spark):
     assert bag(cleaned.select("doc_id", "removed_lines")) == bag((at, [0] * (at >= 30)) for at in range(60))
 
 
+def test_lines_that_share_only_a_passage_never_have_their_texts_compared(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "within_edits", lambda text, *_: F.raise_error(text).cast("boolean"))
+    docs = table(spark, [(at, f"{prose(50, 8001 + at)} {prose(8, 8000)}") for at in range(12)])
+    assert bag(deduplicate_lines(docs).select("doc_id", "removed_lines")) == bag((at, []) for at in range(12))
+
+
+def test_a_crowded_bucket_never_shuffles_more_than_the_corpus_at_once(spark, monkeypatch, largest_shuffle):
+    monkeypatch.setattr(line_dedup, "_MIN_WAVE_CHARS", 1)
+    lines = [f"{prose(100, 9000)} {prose(900, 9001 + at)}" for at in range(20)]
+    lines += [f"{line} and more" for line in lines[:6]]
+    cleaned = deduplicate_lines(table(spark, list(enumerate(lines))), tile_size=8)
+    assert bag(cleaned.select("doc_id", "removed_lines")) == bag((at, [0] * (at >= 20)) for at in range(26))
+    assert largest_shuffle(in_bytes=True) < sum(map(len, lines))
+
+
 def test_an_empty_table(spark):
     assert deduplicate_lines(table(spark, [])).collect() == []
