@@ -1,5 +1,6 @@
 import random
 import re
+from string import ascii_lowercase
 
 from pyspark.sql import functions as F
 
@@ -43,6 +44,29 @@ def test_pairs_that_share_only_a_passage_are_sifted_out_at_any_length(spark):
     assert sifted(spark, [(a, b, max(len(a), len(b)) // 5) for a, b in pairs]).count() == 0
 
 
+def test_passages_that_moved_too_far_near_the_ends_do_not_keep_a_pair(spark):
+    # Random letters, made up for the test. Passages trade places at both ends, and the middle is replaced.
+    line, other = ("".join(random.Random(seed).choices(ascii_lowercase, k=490)) for seed in (3, 4))
+    head, tail = (line[at + 49 : at + 98] + line[at : at + 49] for at in (0, 392))
+    assert sifted(spark, [(line, head + other[:294] + tail, 98)]).count() == 0
+
+
+def test_pairs_remain_wherever_their_insertions_and_deletions_gather(spark):
+    # Random letters, made up for the test. Slips outside the gaps leave the bound little room.
+    draw, rows = random.Random(5), []
+    for length in range(20, 1200):
+        line = draw.choices(ascii_lowercase, k=length)
+        chars = [" " if at % 7 in (1, 5) else char for at, char in enumerate(line)]
+        for _ in range(draw.randint(1, 3)):
+            at, size = draw.choice((0, draw.randrange(length), len(chars))), draw.randint(1, length // 6)
+            if draw.random() < 0.5:
+                chars[at:at] = draw.choices(ascii_lowercase, k=size)
+            else:
+                del chars[max(at - size, 0) : max(at, size)]
+        rows.append(("".join(line), "".join(chars), None))
+    assert sifted(spark, rows).count() == len(rows)
+
+
 def test_the_generated_code_is_short_enough_for_the_jvm_to_compile(spark, configured, capsys):
     with configured({"spark.sql.adaptive.enabled": "false"}):
         sifted(spark, [("one", "two", 1)]).explain("codegen")
