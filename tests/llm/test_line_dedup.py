@@ -182,5 +182,13 @@ def test_a_crowded_bucket_never_shuffles_more_than_the_corpus_at_once(spark, mon
     assert largest_shuffle(in_bytes=True) < sum(map(len, lines))
 
 
+def test_a_common_passage_fills_the_tiles_of_only_one_of_its_buckets(spark, largest_shuffle):
+    lines = [f"{prose(20, 9500)} {prose(25, 9501 + at)}" for at in range(150)]
+    lines += [f"{line} and more" for line in lines[:10]]
+    cleaned = deduplicate_lines(table(spark, list(enumerate(lines))), tile_size=4)
+    assert bag(cleaned.select("doc_id", "removed_lines")) == bag((at, [0] * (at >= 150)) for at in range(160))
+    assert largest_shuffle() < 2 * len(lines) ** 2 // 4
+
+
 def test_an_empty_table(spark):
     assert deduplicate_lines(table(spark, [])).collect() == []
