@@ -1,14 +1,17 @@
 import random
 import re
 from functools import cache
+from string import ascii_lowercase
 
 import pytest
 import regex
 from pyspark.sql import functions as F
 
 from bandwright.llm import expressions, line_dedup
+from bandwright.llm.components import Components
 from bandwright.llm.expressions import within_edits
 from bandwright.llm.line_dedup import deduplicate_lines
+from bandwright.sources.folders import materialize
 from tests.llm import corpora
 from tests.llm.corpora import bag, components, odd_documents, prose, table, with_clashing_columns, words
 
@@ -190,5 +193,29 @@ def test_a_common_passage_fills_the_tiles_of_only_one_of_its_buckets(spark, larg
     assert largest_shuffle() < 2 * len(lines) ** 2 // 4
 
 
+def test_a_family_of_many_lengths_is_joined_by_few_links(spark, monkeypatch):
+    n_links = []
+
+    def counted(links, max_links):
+        links = materialize(links)
+        n_links.append(links.count())
+        return Components(links, max_links)
+
+    monkeypatch.setattr(line_dedup, "Components", counted)
+    cleaned = deduplicate_lines(table(spark, [(at, prose(40 + at, 9700)) for at in range(150)]))
+    assert bag(cleaned.select("doc_id", "removed_lines")) == bag((at, [0] * (at > 0)) for at in range(150))
+    assert max(n_links) < 4 * 150
+
+
+def test_a_crowded_bucket_seats_a_line_only_with_all_lengths_that_fit(spark, largest_shuffle):
+    # Random letters, made up for the test. Each line's partner is as much longer as the allowed edits permit.
+    passage, lengths = prose(60, 9800), [4 * int(200 * 1.012**at) for at in range(100)]
+    ends = ["".join(random.Random(n).choices(ascii_lowercase, k=2 * n)) for n in lengths]
+    lines = [f"{passage} {end}"[: n + extra * n // 4] for extra in (0, 1) for n, end in zip(lengths, ends)]
+    cleaned = deduplicate_lines(table(spark, list(enumerate(lines))), tile_size=2)
+    assert bag(cleaned.select("doc_id", "removed_lines")) == bag((at, [0] * (at >= 100)) for at in range(200))
+    assert largest_shuffle() < len(lines) ** 2 // 3
+
+
 def test_an_empty_table(spark):
     assert deduplicate_lines(table(spark, [])).collect() == []
