@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from bandwright.cars import FEATURES
 from bandwright.functions.text import NOT_FOUND, all_present, position_in, text_at
 from bandwright.model import Model
+from bandwright.operators.copies import collapse_floods, partition_by_request
 from bandwright.operators.counting import count_profiles
 from bandwright.operators.lookups import MeasuredTable, lookup
 from bandwright.operators.outcomes import latest_outcomes
@@ -55,9 +56,12 @@ def band_sets(
     at most one request in `miss_one_in`, so the sets miss no more often than that. Without enough reports it is 0.
     """
     codes = code_columns(model)
-    coded = materialize(distinct_requests(scorable_rows(requests, model, FEATURES).select("request_id", *codes)))
+    deliveries = collapse_floods(scorable_rows(requests, model, FEATURES).select("request_id", *codes), requests)
+    once = distinct_requests(partition_by_request(deliveries, codes), partitioned_by="request_id")
     truth = latest_outcomes(outcomes).select("request_id", position_in(model.labels, "buying").alias("truth"))
-    confirmed = count_profiles(coded.join(truth.where(f"truth != {NOT_FOUND}"), "request_id"), *codes, "truth")
+    # A checkpoint forgets its partitioning. Joining before it lets one shuffle serve the copies and the outcomes.
+    coded = materialize(once.join(truth.where(f"truth != {NOT_FOUND}"), "request_id", "left"))
+    confirmed = count_profiles(coded.where("truth IS NOT NULL"), *codes, "truth")
     of_truth = predict(confirmed, model).selectExpr("probabilities[truth] AS probability", "n_rows")
     calibration = MeasuredTable(of_truth, n_confirmed=F.zeroifnull(F.sum("n_rows")))
     rank = (calibration.measures["n_confirmed"] + 1) // miss_one_in

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bandwright.cars import BANDS, FEATURES, PRICE_TASK
 from bandwright.functions.text import all_present, missing_names, position_in, text_at
 from bandwright.model import Model
+from bandwright.operators.copies import first_of_each
 from bandwright.operators.id_sets import pack_ids, unpack_ids
 from bandwright.operators.scoring import code_columns, predict, scorable_rows, score, score_by_key
 from bandwright.sources.models import ModelFolder
@@ -17,12 +18,15 @@ UNSEEN, MISSING, NO_MODEL = -1, -2, -3
 _REJECTIONS = {UNSEEN: "unseen", MISSING: "missing", NO_MODEL: "no_model"}
 
 
-def distinct_requests(rows: DataFrame) -> DataFrame:
+def distinct_requests(rows: DataFrame, *, partitioned_by: str | None = None) -> DataFrame:
     """One row per `request_id`. Rows with one id are copies, so any will do.
 
     Copies collapse before the shuffle, so a request that is redelivered without end burdens no task. Callers
     first narrow the rows to what they need; where that has few distinct values, `pack_ids` is cheaper still.
+    Rows that are already `partitioned_by` one of their columns lie with their copies, and are not shuffled again.
     """
+    if partitioned_by:
+        return first_of_each(rows, list(dict.fromkeys([partitioned_by, "request_id"])))
     return rows.dropDuplicates(["request_id"])
 
 
