Cut to ten per dealer before shuffling in least_certain_per_dealer

Symptom: least_certain_per_dealer wrote and read 80 MB of shuffle for 58 MB of input.
Evidence: All 3.1 million scored requests were shuffled by id (55 MB) only to drop redeliveries, and 1.4 million again by dealer (24 MB), to return 0.3 million.
Fix: Copies now share a dense rank, so each task applies the limit first and copies are dropped after the one shuffle by dealer. Floods of copies and rows without an id still collapse beforehand.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 303 -> 226 s, shuffle 0.79 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.30 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 604 -> 235 MB; at 6 GB of input CPU 1050 -> 875 s, shuffle 5.46 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.80 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 738 -> 470 MB; with hot keys, at 1 GB of input CPU 253 -> 221 s, shuffle 0.63 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.30 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 470 -> 235 MB.

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # Ids are counted in one hash slot per shuffle partition, but in no fewer than this.
 _MIN_SLOTS = 1024
 
+# The slot of the rows without an id.
+_NO_ID = -1
+
 # So few rows burden no task, whatever their share of the input.
 _HARMLESS_ROWS = 1000
 
@@ -16,13 +19,14 @@ def collapse_floods(rows: DataFrame, requests: DataFrame, key: Sequence[str] = (
     """Keep one row per `key` of the requests that were redelivered often enough to burden a task.
 
     `rows` derive from `requests`, whose ids alone are read once more and counted by hash slot. The rows of a slot
-    with over twice its share go through an aggregate, where copies collapse before the shuffle. Others keep theirs.
+    with over twice its share go through an aggregate, where copies collapse before the shuffle. So do rows without
+    an id, which may differ in their other columns. All other requests keep their copies.
     """
     n_slots = max(_MIN_SLOTS, _shuffle_partitions(rows.sparkSession))
-    slot = F.expr(f"pmod(hash(request_id), {n_slots})")
+    slot = F.expr(f"if(request_id IS NULL, {_NO_ID}, pmod(hash(request_id), {n_slots}))")
     counts = dict(requests.groupBy(slot).count().collect())
     limit = max(_HARMLESS_ROWS, 2 * sum(counts.values()) / n_slots)
-    flooded = [number for number, count in counts.items() if count > limit]
+    flooded = [number for number, count in counts.items() if count > limit or number == _NO_ID]
     if not flooded:
         return rows
     return rows.where(~slot.isin(flooded)).unionByName(rows.where(slot.isin(flooded)).dropDuplicates(list(key)))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from bandwright.cars import FEATURES
 from bandwright.model import Model
+from bandwright.operators.copies import collapse_floods
 from bandwright.operators.id_sets import count_ids, pack_ids
-from bandwright.operators.requests import predicted_bands, with_price_range
+from bandwright.operators.requests import distinct_requests, predicted_bands, with_price_range
 from bandwright.operators.scoring import code_columns, decode, levels_of, predict, scorable_rows
 
 # Confidences that agree to this many decimals are tied.
@@ -40,12 +41,13 @@ def least_certain(requests: DataFrame, model: Model, per_dealer: int) -> DataFra
     """Each dealer's answers with the lowest confidence, ranked from 1; the lower request id wins a tie.
 
     Spark applies the limit within each partition before it shuffles by dealer, so even the largest dealer
-    sends only `per_dealer` rows from each.
+    sends only `per_dealer` requests from each. Copies tie and share a dense rank, so they take no other
+    request's place and can be dropped after that shuffle.
     """
-    answers = predicted_bands(requests.where("dealer_id IS NOT NULL"), model, "dealer_id")
+    answers = predicted_bands(requests.where("dealer_id IS NOT NULL"), model, "dealer_id", with_copies=True)
     by_doubt = Window.partitionBy("dealer_id").orderBy(F.round("confidence", _CONFIDENCE_DECIMALS), "request_id")
-    ranked = answers.withColumn("review_rank", F.row_number().over(by_doubt))
-    kept = ranked.where(F.col("review_rank") <= per_dealer)
+    ranked = collapse_floods(answers, requests).withColumn("review_rank", F.dense_rank().over(by_doubt))
+    kept = distinct_requests(ranked.where(F.col("review_rank") <= per_dealer), partitioned_by="dealer_id")
     return kept.select("dealer_id", "review_rank", "request_id", "predicted_band", "confidence")
 
 

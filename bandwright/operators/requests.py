@@ -101,8 +101,13 @@ def scored_requests(requests: DataFrame, model: Model) -> DataFrame:
     return predict(distinct_requests(encoded), model)
 
 
-def predicted_bands(requests: DataFrame, model: Model, *keep: str) -> DataFrame:
-    """Each request that the model can answer, once, with `keep`, its `confidence` and its `predicted_band`."""
+def predicted_bands(requests: DataFrame, model: Model, *keep: str, with_copies: bool = False) -> DataFrame:
+    """Each request that the model can answer, once, with `keep`, its `confidence` and its `predicted_band`.
+
+    `with_copies` leaves the redeliveries in, for a caller that can drop them more cheaply later.
+    """
     scored = predict(scorable_rows(requests, model, FEATURES), model)
-    once = distinct_requests(scored.select("request_id", *keep, "confidence", "prediction"))
-    return once.withColumn("predicted_band", text_at(model.labels, "prediction")).drop("prediction")
+    answers = scored.select("request_id", *keep, "confidence", "prediction")
+    if not with_copies:
+        answers = distinct_requests(answers)
+    return answers.withColumn("predicted_band", text_at(model.labels, "prediction")).drop("prediction")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bandwright.cars import FEATURES
 from bandwright.operators.copies import collapse_floods, partition_by_request
+from bandwright.operators.demand import least_certain
 from bandwright.operators.estimates import band_sets
 from bandwright.plans import pricing
 from tests.samples import ECHO_MODEL, PRICE_RANGES, USUAL, outcome, request
@@ -68,3 +69,24 @@ def test_band_sets_with_copies_null_ids_and_unusable_outcomes(spark, n_copies):
     )
     expected = [(number, band, band == "low") for number in (None, *range(12)) for band in ("low", "med")]
     assert sorted_rows(sets, "request_id", "band", "is_predicted") == sorted(expected, key=repr)
+
+
+def test_the_least_certain_answers_take_one_shuffle(spark, odd_dir):
+    assert shuffle_keys(physical_plan(pricing.least_certain_per_dealer(spark, odd_dir))) == ["dealer_id"]
+
+
+def test_a_flood_of_copies_collapses_before_a_dealers_answers_meet(flooded):
+    ranked = least_certain(flooded, ECHO_MODEL, per_dealer=3)
+    assert shuffle_keys(physical_plan(ranked)) == ["dealer_id", "request_id"]
+    assert sorted_rows(ranked, "review_rank", "request_id") == [(1, 0), (2, 1), (3, 2)]
+
+
+def test_copies_and_null_ids_take_one_place_among_the_least_certain(spark):
+    # The model is less sure of the maintenance cost "med" than of "low".
+    requests = [request(number, dealer_id=1) for number in (1, 1, 2, 3, 3)]
+    requests += [request(9, dealer_id=1, maintenance="med")] * 20
+    requests += [request(4, dealer_id=None), request(5, dealer_id=2, doors=""), request(6, dealer_id=2, safety=None)]
+    requests += [request(None, dealer_id=3, maintenance=value) for value in ("low", "med")] + [request(7, dealer_id=3)]
+    ranked = least_certain(frame(spark, "price_requests", requests).repartition(3), ECHO_MODEL, per_dealer=3)
+    expected = [(1, 1, 9), (1, 2, 1), (1, 3, 2), (3, 1, None), (3, 2, 7)]
+    assert sorted_rows(ranked, "dealer_id", "review_rank", "request_id") == expected
