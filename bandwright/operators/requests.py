@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bandwright.cars import BANDS, FEATURES, PRICE_TASK
 from bandwright.functions.text import all_present, missing_names, position_in, text_at
 from bandwright.model import Model
-from bandwright.operators.copies import first_of_each
+from bandwright.operators.copies import collapse_floods, first_of_each, partition_by_request
 from bandwright.operators.id_sets import pack_ids, unpack_ids
 from bandwright.operators.scoring import code_columns, predict, scorable_rows, score, score_by_key
 from bandwright.sources.models import ModelFolder
@@ -32,7 +32,9 @@ def distinct_requests(rows: DataFrame, *, partitioned_by: str | None = None) ->
 
 def complete_requests(requests: DataFrame) -> DataFrame:
     """The id and the features of each request that gives all required inputs."""
-    return requests.where(all_present(FEATURES)).select("request_id", *FEATURES).distinct()
+    complete = requests.where(all_present(FEATURES)).select("request_id", *FEATURES)
+    deliveries = collapse_floods(complete, requests, key=complete.columns)
+    return first_of_each(partition_by_request(deliveries, FEATURES), key=complete.columns)
 
 
 def incomplete_requests(requests: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Redelivered requests count once, at the cost of one shuffle and without a large task. All rows are made up."""
 
+import random
 import re
 
 import pytest
@@ -9,8 +10,9 @@ from bandwright.cars import FEATURES
 from bandwright.operators.copies import collapse_floods, partition_by_request
 from bandwright.operators.demand import least_certain
 from bandwright.operators.estimates import band_sets
+from bandwright.operators.requests import complete_requests
 from bandwright.plans import pricing
-from tests.samples import ECHO_MODEL, PRICE_RANGES, USUAL, outcome, request
+from tests.samples import ECHO_MODEL, ODD_TEXTS, PRICE_RANGES, USUAL, outcome, request
 from tests.support import frame, physical_plan, sorted_rows
 
 
@@ -26,6 +28,17 @@ def shuffle_keys(plan):
     return re.findall(r"Exchange hashpartitioning\((\w+)", plan)
 
 
+def shuffled_bytes(result):
+    """Run a plan that is one chain of steps, without adaptive execution, and add up what its shuffles wrote."""
+    result.collect()
+    step, total = result._jdf.queryExecution().executedPlan(), 0
+    while step.children().nonEmpty():
+        if step.nodeName() == "Exchange":
+            total += step.metrics().apply("shuffleBytesWritten").value()
+        step = step.children().head()
+    return total
+
+
 def test_a_flood_of_copies_leaves_the_tasks_even_and_unmerged(flooded):
     dealt = partition_by_request(collapse_floods(flooded, flooded), FEATURES)
     sizes = [n_rows for _, n_rows in dealt.groupBy(F.spark_partition_id()).count().collect()]
@@ -90,3 +103,22 @@ def test_copies_and_null_ids_take_one_place_among_the_least_certain(spark):
     ranked = least_certain(frame(spark, "price_requests", requests).repartition(3), ECHO_MODEL, per_dealer=3)
     expected = [(1, 1, 9), (1, 2, 1), (1, 3, 2), (3, 1, None), (3, 2, 7)]
     assert sorted_rows(ranked, "dealer_id", "review_rank", "request_id") == expected
+
+
+def test_complete_requests_shuffle_under_half_of_a_plain_distinct(spark, configured):
+    chance = random.Random(0)
+    ids = chance.sample(range(10**9), 30_000)
+    rows = [request(number, **{name: chance.choice(USUAL[name]) for name in FEATURES}) for number in ids]
+    requests = frame(spark, "price_requests", rows).coalesce(2)
+    with configured({"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 2}):
+        plain = shuffled_bytes(requests.select("request_id", *FEATURES).distinct())
+        assert 0 < shuffled_bytes(complete_requests(requests)) < plain / 2
+
+
+@pytest.mark.parametrize("n_copies", [2, 1500])
+@pytest.mark.parametrize("repeated_id", [None, -1])
+def test_complete_requests_drop_only_exact_copies_and_keep_odd_text(spark, n_copies, repeated_id):
+    rows = [request(number, doors=text) for number, text in enumerate(ODD_TEXTS)] * 2
+    rows += [request(repeated_id, doors=doors) for doors in ("2", "3", "")] * n_copies
+    expected = {tuple(row[name] for name in ("request_id", *FEATURES)) for row in rows if row["doors"]}
+    assert sorted_rows(complete_requests(frame(spark, "price_requests", rows))) == sorted(expected, key=repr)
